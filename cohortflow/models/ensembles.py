@@ -22,6 +22,7 @@ from cohortflow.models.learner import FittedModels, Learner, inputs_of, training
 from cohortflow.models.trees import BINS, Bank, Trees, descend, grow
 from cohortflow.operators import statistics
 from cohortflow.operators.matrices import map_rows
+from cohortflow.operators.relational import where_across
 from cohortflow.runtime import shared_folder
 
 # Bin edges are quantiles of a sample of about this many rows. All rows are used to grow the trees.
@@ -74,7 +75,7 @@ class _TreeLearner(Learner):
         sizes = {part: found.n for (part, _), found in sorted(stats.items())}
         baselines = {part: np.array([stats[part, name].mean for name in labels]) for part in sizes}
         drawn = rows.withColumn("_draw", seeded_uniform("rows", learners[0].key, vector(features)))
-        edges = _bin_edges(drawn.where(F.col("_draw") * sum(sizes.values()) < EDGE_SAMPLE_ROWS), features)
+        edges = _bin_edges(where_across(drawn, F.col("_draw") * sum(sizes.values()) < EDGE_SAMPLE_ROWS), features)
         if not sizes:
             return [_Fit(edges, {}, learner._reader()) for learner in learners]
 

@@ -182,7 +182,9 @@ class _Run:
         def spread(side, own, other, task):
             assigned = side.join(layout, ["part", "region"]).selectExpr("*", own, other).withColumn("task", F.expr(task))
             partitions = max(min(tasks, slots), math.ceil(tasks / 16), 1)
-            return assigned.select("task", *side.drop("part", "region").columns).repartition(partitions, "task")
+            # Both sides come from one table, and Spark can only tell their columns apart under fresh aliases.
+            columns = [f"{name} AS {name}" for name in side.drop("part", "region").columns]
+            return assigned.selectExpr("task", *columns).repartition(partitions, "task")
 
         task = "first + lane * shards + shard"
         visitors = spread(visits, "pmod(xxhash64(search), lanes) lane", "explode(sequence(0, shards - 1)) shard", task)

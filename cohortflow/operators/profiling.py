@@ -12,6 +12,7 @@ from cohortflow.functions.classes import digitize
 from cohortflow.functions.columns import literal, melt, quote
 from cohortflow.functions.rowwise import missing_positions, null_count
 from cohortflow.operators import statistics
+from cohortflow.operators.relational import where_across
 from cohortflow.runtime import broadcast_if_small
 
 
@@ -173,7 +174,7 @@ def imputation_audit(before: DataFrame, after: DataFrame, key: str, items: Seque
 
     A row that is absent from ``after`` counts as not filled.
     """
-    gaps = before.where(null_count(items) > 0).select(
+    gaps = where_across(before, null_count(items) > 0).select(
         key, missing_positions(items).alias("skipped_items"), F.col(total).alias("recorded_total")
     )
     outcome = after.select(key, null_count(items).alias("still_null"), F.col(total).alias("filled_total"))

@@ -35,6 +35,21 @@ BLOCKS = {
     "bia": columns_by_name(study.INSTRUMENTS["bia"], suffix="_num", invert=True),
 }
 
+# The blocks of the subset search, in the order of their bits.
+SUBSET_BLOCKS = [
+    BODY_CHECK,
+    [WAIST],
+    columns_by_name(study.INSTRUMENTS["fgc"], prefix="fgc_gs"),
+    columns_by_name(study.INSTRUMENTS["fgc"], prefix="fgc_gs", invert=True),
+    study.INSTRUMENTS["bia"],
+    ["paq_total"],
+    study.INSTRUMENTS["sds"],
+    study.INSTRUMENTS["endurance"],
+    ["age", "sex"],
+    study.ACTIVITY_FEATURES,
+    study.INSTRUMENTS["internet"],
+]
+
 # The predictors offered to the lasso: one from each group of near duplicates.
 LASSO_CANDIDATES = [
     *("age", "sex", "cgas_score", *BODY_CHECK, "fgc_cu", "fgc_pu", "fgc_srl", "fgc_tl"),
@@ -88,23 +103,10 @@ def incremental_feature_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_subset_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error, and the rows that remain, when requiring each subset of eleven instrument blocks."""
-    blocks = [
-        BODY_CHECK,
-        [WAIST],
-        columns_by_name(study.INSTRUMENTS["fgc"], prefix="fgc_gs"),
-        columns_by_name(study.INSTRUMENTS["fgc"], prefix="fgc_gs", invert=True),
-        study.INSTRUMENTS["bia"],
-        ["paq_total"],
-        study.INSTRUMENTS["sds"],
-        study.INSTRUMENTS["endurance"],
-        ["age", "sex"],
-        study.ACTIVITY_FEATURES,
-        study.INSTRUMENTS["internet"],
-    ]
     cohort = read_cohort(spark, data_dir, study.RAW_PREDICTORS, having=[TOTAL])
     features = activity_features(read_table(spark, data_dir, "actigraphy"), ActivityRules())
     rows = cohort.withColumn("paq_total", F.coalesce("paq_c_total", "paq_a_total")).join(features, "id", "left")
-    return subset_errors(rows, blocks, TOTAL, _fold(), study.FOLDS).withColumn("rows_per_mse", F.try_divide("n", "mean_mse"))
+    return subset_errors(rows, SUBSET_BLOCKS, TOTAL, _fold(), study.FOLDS).withColumn("rows_per_mse", F.try_divide("n", "mean_mse"))
 
 
 def repeated_holdout(spark: SparkSession, data_dir: str, *, repeats: int = 100) -> DataFrame:
