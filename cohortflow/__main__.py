@@ -28,9 +28,16 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="the folder that holds the study's Parquet tables")
-        command.add_argument("--output", help="a folder for the job's files and its result; without it, the result is shown")
         command.add_argument(
-            "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter, as JSON or text"
+            "--output", help="a folder for the job's files and its result; without it, the result is shown"
+        )
+        command.add_argument(
+            "--set",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="a job parameter, as JSON or text",
         )
         command.set_defaults(job=job)
     return parser

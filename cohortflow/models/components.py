@@ -26,7 +26,9 @@ class PrincipalComponents:
         _, strengths, directions = np.linalg.svd(rows.centred(features) / rows.scales(features), full_matrices=False)
         largest = np.take_along_axis(directions, np.abs(directions).argmax(axis=1, keepdims=True), axis=1)
         eigenvalues = np.square(strengths) / (rows.count - 1)
-        return cls(rows, tuple(features), (directions * np.sign(largest))[:count], eigenvalues[:count], eigenvalues.sum())
+        return cls(
+            rows, tuple(features), (directions * np.sign(largest))[:count], eigenvalues[:count], eigenvalues.sum()
+        )
 
     @property
     def loadings(self) -> np.ndarray:

@@ -144,7 +144,9 @@ class GradientBoosting(_TreeLearner):
         return self.classify, self.depth, self.rate, self.per_split, self.min_leaf, self.seed
 
     def _lanes(self, trees, depth):
-        return [_Lane(self._rule, depth, self.per_split or len(self.features), trees, self.seed, self.min_leaf, self.rate)]
+        return [
+            _Lane(self._rule, depth, self.per_split or len(self.features), trees, self.seed, self.min_leaf, self.rate)
+        ]
 
     def _reader(self):
         return partial(_boosted_sum, self.trees, self._rule)
@@ -218,7 +220,9 @@ def _seat_lanes(ensembles: list[list[_TreeLearner]], features: list[str], labels
 
 
 def _gather(grown: Mapping[tuple, list[Trees]], part: int, lanes: Sequence[tuple[int, int]]) -> Trees:
-    kept = [[array[tree] for array in stage] for bank, tree in lanes for stage in grown[part, bank] if stage.say[tree] > 0]
+    kept = [
+        [array[tree] for array in stage] for bank, tree in lanes for stage in grown[part, bank] if stage.say[tree] > 0
+    ]
     return Trees(*map(np.stack, zip(*kept)))
 
 

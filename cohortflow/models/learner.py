@@ -8,6 +8,8 @@ passes depends on the family and not on the number of candidates or folds.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 from pyspark import RDD
@@ -19,6 +21,7 @@ from cohortflow.functions.columns import literal, quote, vector, with_sql
 from cohortflow.functions.hashing import seeded_uniform
 from cohortflow.operators.matrices import matrix_blocks, part_of
 from cohortflow.operators.stages import Configured, per_group
+from cohortflow.runtime import concurrently
 
 # Iterative learners give a task at most this many rows, and no less than this many operations per pass.
 ROWS_PER_TASK = 200_000
@@ -102,11 +105,15 @@ class FittedModels(Configured, Model):
         values = F.array(*(learner.combine(outputs[name]) for name, learner in self.learners.items()))
         names = ", ".join(map(literal, self.learners))
         long = scored.select(*keep, F.posexplode(values).alias("_place", "prediction"))
-        return long.selectExpr(*map(quote, keep), f"array({names})[_place] AS model", "double(prediction) AS prediction")
+        return long.selectExpr(
+            *map(quote, keep), f"array({names})[_place] AS model", "double(prediction) AS prediction"
+        )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored, outputs = self.member_outputs(dataset)
-        predicted = scored.withColumns({name: learner.combine(outputs[name]) for name, learner in self.learners.items()})
+        predicted = scored.withColumns(
+            {name: learner.combine(outputs[name]) for name, learner in self.learners.items()}
+        )
         return predicted.selectExpr(*map(quote, dict.fromkeys([*dataset.columns, *self.learners])))
 
 
@@ -116,10 +123,12 @@ def fit_models(learners: Mapping[str, Learner], rows: DataFrame, by: str | None
     families = {}
     for member in (member for group in members.values() for member in group):
         families.setdefault(member.fit_together, []).append(member)
-    fitted = {}
-    for fit_together, family in families.items():
+
+    def fit_family(fit_together, family):
         labelled = with_sql(rows.withColumn("_part", part_of(by)), {m.label: f"double({m.label})" for m in family})
-        fitted.update(zip(family, fit_together(family, labelled), strict=True))
+        return zip(family, fit_together(family, labelled), strict=True)
+
+    fitted = dict(chain(*concurrently(rows.sparkSession, [partial(fit_family, *each) for each in families.items()])))
     fits = {name: [(member.score_together, fitted[member]) for member in group] for name, group in members.items()}
     return FittedModels(learners, fits, by)
 
@@ -144,5 +153,8 @@ def training_blocks(
     shares = {part: size / total for part, size in sizes.items()}
     place = F.expr(per_group("_part", starts)) + F.expr(per_group("_part", shares)) * seeded_uniform("block", key)
     target = F.least((place * partitions).cast("int"), F.lit(partitions - 1))
-    spread = rows.select("_part", vector(columns).alias("values"), target.alias("target")).repartitionById(partitions, "target")
+    spread = (
+        rows.select("_part", vector(columns).alias("values"), target.alias("target"))
+        .repartitionById(partitions, "target")
+    )
     return matrix_blocks(spread, F.col("values"), "_part", prepare)

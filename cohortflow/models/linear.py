@@ -29,7 +29,9 @@ class Line(NamedTuple):
         inputs = [quote(name) for name in self.features]
         if fills is not None:
             inputs = [f"coalesce({name}, {literal(fill)})" for name, fill in zip(inputs, fills)]
-        return " + ".join([literal(self.intercept), *(f"{literal(s)} * {name}" for s, name in zip(self.slopes, inputs))])
+        return " + ".join(
+            [literal(self.intercept), *(f"{literal(s)} * {name}" for s, name in zip(self.slopes, inputs))]
+        )
 
     def mse(self, rows: Summary, target: str) -> float:
         """The mean squared error over summarized rows."""

@@ -58,7 +58,9 @@ class SparkLearner(Learner):
                 return label.low
             return _fit(learner.estimator, rows.where(F.col("_part") == part), learner.features, learner.label)
 
-        models = iter(concurrently(rows.sparkSession, [partial(fit_one, each, part) for each in learners for part in parts]))
+        models = iter(
+            concurrently(rows.sparkSession, [partial(fit_one, each, part) for each in learners for part in parts])
+        )
         return [(learner.features, {part: next(models) for part in parts}) for learner in learners]
 
     @staticmethod

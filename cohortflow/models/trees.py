@@ -82,7 +82,9 @@ def descend(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int)
     return reached
 
 
-def grow(blocks: RDD, banks: Sequence[Bank], baselines: Mapping[int, np.ndarray], rows: int) -> dict[tuple, list[Trees]]:
+def grow(
+    blocks: RDD, banks: Sequence[Bank], baselines: Mapping[int, np.ndarray], rows: int
+) -> dict[tuple, list[Trees]]:
     """The trees of every stage, per (part, bank number).
 
     ``blocks`` holds ``(part, (bins, labels, draws))`` and ``baselines`` each part's label means.
@@ -157,11 +159,15 @@ def _histogram(bank: Bank, bins, label, baseline, state, feature, cut, stage: in
     trees, nodes, rows = len(bank.seed), 2**level, bins.shape[1]
     node = descend(bins, feature, cut, level) - (np.arange(trees)[:, None] + 1) * (nodes - 1)
     first_cell, row = node * BINS, np.arange(rows)
-    statistics = [values if values is None else values.ravel() for values in bank.rule.statistics(state, label, baseline)]
+    statistics = [
+        values if values is None else values.ravel() for values in bank.rule.statistics(state, label, baseline)
+    ]
     sums = np.empty((len(statistics), bank.per_split, trees * nodes * BINS))
     for slot, features in enumerate(_candidates(bank, stage, level)):
         shared = level == 0 or bank.per_split == len(bank.columns)
-        cells = (first_cell + (bins[features[:, 0]] if shared else bins.take((features * rows).take(node) + row))).ravel()
+        cells = (
+            (first_cell + (bins[features[:, 0]] if shared else bins.take((features * rows).take(node) + row))).ravel()
+        )
         for number, values in enumerate(statistics):
             sums[number, slot] = np.bincount(cells, values, sums.shape[2])
     return _pack(sums.reshape(len(statistics), -1))
@@ -210,7 +216,9 @@ def _best_splits(bank: Bank, sums: np.ndarray, stage: int, level: int) -> tuple:
 def _errors(bank: Bank, bins, label, baseline, state, feature, cut, value) -> np.ndarray:
     """Per tree: the rows, their summed weight, their weighted absolute error and the largest error."""
     errors = np.abs(value.take(descend(bins, feature, cut, bank.depth)) - label)
-    return np.stack([np.full(len(state), len(label)), state.sum(axis=1), (state * errors).sum(axis=1), errors.max(axis=1)])
+    return np.stack(
+        [np.full(len(state), len(label)), state.sum(axis=1), (state * errors).sum(axis=1), errors.max(axis=1)]
+    )
 
 
 def _merge_errors(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -240,7 +248,9 @@ class _Passes:
                 if (part, number) in requests:
                     bank = banks[number]
                     label, baseline = labels[bank.label], baselines[part][bank.label]
-                    yield (part, number), task(bank, bins, label, baseline, current(block, number), *requests[part, number])
+                    yield (part, number), task(
+                        bank, bins, label, baseline, current(block, number), *requests[part, number]
+                    )
 
         return self.cached[-1].flatMap(on_block)
 

@@ -64,7 +64,9 @@ def wear_bouts(samples: DataFrame, rules: ActivityRules) -> DataFrame:
     worn = F.col("non_wear_flag") == 0
     readings = samples.withColumns({name: F.when(worn, F.col(name)) for name in ("enmo", "anglez")})
     bouts = timeseries.resample(readings, "id", F.when(worn, rules.bout()), ["enmo", "anglez"])
-    return bouts.withColumn("enmo", timeseries.if_covered("enmo", rules.min_samples)) if rules.mask_thin_bouts else bouts
+    return (
+        bouts.withColumn("enmo", timeseries.if_covered("enmo", rules.min_samples)) if rules.mask_thin_bouts else bouts
+    )
 
 
 def _bout_counts(rules: ActivityRules) -> list[Column]:
@@ -136,7 +138,9 @@ def _with_short_gaps(samples: DataFrame, rules: ActivityRules) -> DataFrame:
     """Bouts with their runs, plus the empty bouts of short gaps."""
     bouts = checkpoint(wear_bouts(samples, rules))
     runs = timeseries.gap_runs(bouts.where("bucket IS NOT NULL"), "id", "enmo")
-    grid = timeseries.densify(runs, {"samples": 0, "enmo": None, "anglez": None}, timeseries.in_short_run(rules.max_gap))
+    grid = timeseries.densify(
+        runs, {"samples": 0, "enmo": None, "anglez": None}, timeseries.in_short_run(rules.max_gap)
+    )
     return grid.unionByName(bouts.where("bucket IS NULL"), allowMissingColumns=True)
 
 
@@ -190,7 +194,9 @@ def threshold_sweep(days: DataFrame, rules: ActivityRules) -> DataFrame:
         )
     )
     means = [
-        F.struct(F.lit(float(cutoff)).alias("cutoff"), F.try_divide(f"{name}_bouts", "kept_days").alias("mean_active_bouts"))
+        F.struct(
+            F.lit(float(cutoff)).alias("cutoff"), F.try_divide(f"{name}_bouts", "kept_days").alias("mean_active_bouts")
+        )
         for name, cutoff in rules.cutoffs.items()
     ]
     per_cutoff = swept.select("*", F.inline(F.array(*means)))

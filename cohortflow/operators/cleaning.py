@@ -88,7 +88,9 @@ def drop_outside_fences(df: DataFrame, column: str, reach: float = 1.5) -> DataF
     return drop_where(df, outside_fences(df, column, reach))
 
 
-def drop_sparse_columns(df: DataFrame, columns: Sequence[str], *, min_share: float = 0, min_count: int = 0) -> DataFrame:
+def drop_sparse_columns(
+    df: DataFrame, columns: Sequence[str], *, min_share: float = 0, min_count: int = 0
+) -> DataFrame:
     """Drop those of ``columns`` that are filled in too small a share or number of rows."""
     rows, *counts = df.selectExpr("count(*)", *(f"count({quote(name)})" for name in columns)).first()
     needed = max(min_share * rows, min_count)

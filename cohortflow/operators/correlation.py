@@ -19,13 +19,19 @@ def _varies(column: str) -> Column:
 
 def correlate_with(df: DataFrame, columns: Sequence[str], targets: Mapping[str, Column]) -> DataFrame:
     """Per ``target`` and ``feature``, the row count ``n`` and correlation ``r``; null if either side is constant."""
-    forms = F.array(*(F.struct(F.lit(name).alias("target"), value.cast("double").alias("y")) for name, value in targets.items()))
+    forms = F.array(
+        *(F.struct(F.lit(name).alias("target"), value.cast("double").alias("y")) for name, value in targets.items())
+    )
     cells = melt(df.withColumn("_forms", forms), columns, ["_forms"], name="feature", value="x", keep_nulls=True)
     pairs = cells.select("feature", "x", F.inline("_forms")).selectExpr(
         "target", "feature", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y"
     )
-    r = F.greatest(F.least(F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y"))), F.lit(1)), F.lit(-1))
-    return pairs.groupBy("target", "feature").agg(F.count("x").alias("n"), F.when(_varies("x") & _varies("y"), r).alias("r"))
+    r = F.greatest(
+        F.least(F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y"))), F.lit(1)), F.lit(-1)
+    )
+    return pairs.groupBy("target", "feature").agg(
+        F.count("x").alias("n"), F.when(_varies("x") & _varies("y"), r).alias("r")
+    )
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -138,8 +138,12 @@ class NeighbourImputerModel(Configured, Model):
             from_neighbours = f"try_element_at(_fills, {cell}) * {literal(self.scales[name])}"
             return f"coalesce({quote(name)}, {from_neighbours}, {literal(self.means[name])})"
 
-        cells = {name: number * width + place for number, block in enumerate(blocks) for place, name in enumerate(block)}
-        patched = with_sql(dataset.join(per_row, key, "left"), {name: filled(name, cell) for name, cell in cells.items()})
+        cells = {
+            name: number * width + place for number, block in enumerate(blocks) for place, name in enumerate(block)
+        }
+        patched = with_sql(
+            dataset.join(per_row, key, "left"), {name: filled(name, cell) for name, cell in cells.items()}
+        )
         return patched.selectExpr(*map(quote, dataset.columns))
 
     def _points(self, df: DataFrame, width: int) -> DataFrame:

@@ -35,7 +35,7 @@ class IterativeImputer(Configured, Estimator):
     columns: Sequence[str]
     sweeps: int = 10
     by: str | None = None
-    # Pattern summaries up to this size are solved by one task per part; larger ones by one Spark pass per step.
+    # A part's pattern summaries are solved in one task up to this size, and by one Spark pass per step beyond it.
     task_cells: int = 4_000_000
 
     def _fit(self, dataset: DataFrame) -> "IterativeImputerModel":
@@ -134,7 +134,8 @@ def _condense(*blocks: np.ndarray) -> np.ndarray:
 
 
 def _cells(blocks: RDD) -> int:
-    return blocks.map(lambda block: block[1].size).sum()
+    """The size of the largest part's summaries."""
+    return max(collect_by_key(blocks.mapValues(np.size), np.add).values(), default=0)
 
 
 def _merge_patterns(blocks: RDD, patterns_per_block: int = 512) -> RDD:

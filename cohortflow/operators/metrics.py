@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.classes import round_class
 from cohortflow.functions.columns import as_column
+from cohortflow.operators.relational import where_across
 from cohortflow.operators.stages import Configured
 
 # A metric takes (predictions, truth column, prediction column, group columns) and gives each group's ``score``.
@@ -24,7 +25,7 @@ def label_pairs(
 ) -> DataFrame:
     """The count ``n`` of each ``true_label`` and ``predicted_label`` that occur together, with any extra aggregates."""
     labelled = df.withColumns({"true_label": as_column(truth), "predicted_label": as_column(predicted)})
-    known = labelled.dropna(subset=["true_label", "predicted_label"])
+    known = where_across(labelled, F.expr("true_label IS NOT NULL AND predicted_label IS NOT NULL"))
     return known.groupBy(*by, "true_label", "predicted_label").agg(F.count("*").alias("n"), *extra)
 
 
@@ -88,12 +89,16 @@ def confusion_cells(
     pairs: DataFrame, true_labels: Sequence[int] | None = None, predicted_labels: Sequence[int] | None = None
 ) -> DataFrame:
     """The confusion matrix with its empty cells, over the given labels or else all that occur on either side."""
-    cell = F.struct(F.col("true_label").cast("long").alias("row"), F.col("predicted_label").cast("long").alias("column"))
+    cell = F.struct(
+        F.col("true_label").cast("long").alias("row"), F.col("predicted_label").cast("long").alias("column")
+    )
     counts = F.map_from_entries(F.collect_list(F.struct(cell, "n")))
     grid = pairs.agg(_labels_seen().alias("labels"), counts.alias("counts"))
     for name, labels in (("true_label", true_labels), ("predicted_label", predicted_labels)):
         grid = grid.withColumn(name, F.explode("labels" if labels is None else F.lit(list(labels))))
-    return grid.select("true_label", "predicted_label", F.coalesce(F.try_element_at("counts", cell), F.lit(0)).alias("n"))
+    return grid.select(
+        "true_label", "predicted_label", F.coalesce(F.try_element_at("counts", cell), F.lit(0)).alias("n")
+    )
 
 
 def with_signed_errors(cells: DataFrame) -> DataFrame:
@@ -115,16 +120,19 @@ def class_report(pairs: DataFrame) -> DataFrame:
         F.sum("support").alias("support"),
     )
     lines = labels.selectExpr("*", "stack(3, string(label), 1L, 'macro', 1L, 'weighted', support) AS (line, weight)")
-    means = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in ("precision_score", "recall_score", "f1_score")]
+    means = [
+        F.expr(f"sum(weight * {name}) / sum(weight) AS {name}")
+        for name in ("precision_score", "recall_score", "f1_score")
+    ]
     return lines.groupBy(F.col("line").alias("label")).agg(*means, F.sum("support").alias("support"))
 
 
 def regression_errors(df: DataFrame, truth: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group ``n``, ``mse``, ``rmse`` and ``r2``, which is null where the truth is constant."""
     mse = F.avg(F.pow(as_column(truth) - as_column(predicted), 2))
-    r2 = F.when(F.min(truth) < F.max(truth), 1 - F.try_divide(mse, F.var_pop(truth)))
-    known = df.dropna(subset=[truth, predicted])
-    return known.groupBy(*by).agg(F.count("*").alias("n"), mse.alias("mse"), F.sqrt(mse).alias("rmse"), r2.alias("r2"))
+    scored = F.when(as_column(predicted).isNotNull(), as_column(truth))
+    r2 = F.when(F.min(scored) < F.max(scored), 1 - F.try_divide(mse, F.var_pop(scored)))
+    return df.groupBy(*by).agg(F.count(scored).alias("n"), mse.alias("mse"), F.sqrt(mse).alias("rmse"), r2.alias("r2"))
 
 
 def r_squared(df: DataFrame, truth: str, predicted: str, by: Sequence[str]) -> DataFrame:

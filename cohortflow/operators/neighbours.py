@@ -117,7 +117,9 @@ class _Run:
         stock = {(part, 0): count for part, count, _, _ in sizes if count}
         if all(count <= 2 * self.search.region_rows for count in stock.values()):
             demand = {(part, 0): count for part, _, count, _ in sizes}
-            return self._best(self._visit(*(df.withColumn("region", F.lit(0)) for df in (unbounded, donors)), demand, stock))
+            return self._best(
+                self._visit(*(df.withColumn("region", F.lit(0)) for df in (unbounded, donors)), demand, stock)
+            )
         return self._search_regions(unbounded, self._with_regions(donors, sum(stock.values())))
 
     def _with_regions(self, donors: DataFrame, total: int) -> DataFrame:
@@ -128,7 +130,9 @@ class _Run:
             part: regions.split_space(points[members], min(SAMPLE_PER_REGION, self.search.region_rows))
             for part, members in rows_by_label(sample["part"].to_numpy())
         }
-        region = map_rows(lambda part, rows: regions.locate(splits.get(part, 0), rows)[:, None], F.col("point"), 1, "part")
+        region = map_rows(
+            lambda part, rows: regions.locate(splits.get(part, 0), rows)[:, None], F.col("point"), 1, "part"
+        )
         return checkpoint(donors.withColumn("region", region[0].cast("int")))
 
     def _boxes(self, donors: DataFrame) -> dict[int, regions.Boxes]:
@@ -180,7 +184,9 @@ class _Run:
         layout = F.broadcast(small_table(spark, grids, "part int, region int, first long, shards long, lanes long"))
 
         def spread(side, own, other, task):
-            assigned = side.join(layout, ["part", "region"]).selectExpr("*", own, other).withColumn("task", F.expr(task))
+            assigned = (
+                side.join(layout, ["part", "region"]).selectExpr("*", own, other).withColumn("task", F.expr(task))
+            )
             partitions = max(min(tasks, slots), math.ceil(tasks / 16), 1)
             # Both sides come from one table, and Spark can only tell their columns apart under fresh aliases.
             columns = [f"{name} AS {name}" for name in side.drop("part", "region").columns]
@@ -190,7 +196,9 @@ class _Run:
         visitors = spread(visits, "pmod(xxhash64(search), lanes) lane", "explode(sequence(0, shards - 1)) shard", task)
         hosts = spread(donors, "pmod(xxhash64(key, point), shards) shard", "explode(sequence(0, lanes - 1)) lane", task)
         key_type = donors.schema["key"].dataType.simpleString()
-        schema = StructType.fromDDL(f"search binary, place int, key {key_type}, squared_distance double, payload array<double>")
+        schema = StructType.fromDDL(
+            f"search binary, place int, key {key_type}, squared_distance double, payload array<double>"
+        )
         compare = _comparer(to_arrow_schema(schema), self.search.count, self.per_column, self.scale)
         return visitors.groupBy("task").cogroup(hosts.groupBy("task")).applyInArrow(compare, schema)
 
@@ -222,11 +230,19 @@ def _comparer(schema: pa.Schema, count: int, per_column: bool, scale: float) ->
         found = [schema.empty_table()]
         if len(visitors) and len(hosts):
             hosts = hosts.sort_by("key")
-            points, donors, radii = to_matrix(visitors["point"]), to_matrix(hosts["point"]), to_matrix(visitors["radii"])
-            for place, rows, columns, distances in regions.nearest_pairs(points, donors, radii, count, per_column, scale):
+            points, donors, radii = (
+                to_matrix(visitors["point"]), to_matrix(hosts["point"]), to_matrix(visitors["radii"])
+            )
+            for place, rows, columns, distances in regions.nearest_pairs(
+                points, donors, radii, count, per_column, scale
+            ):
                 payload = from_matrix(donors[columns, place, None]) if per_column else hosts["payload"].take(columns)
                 places = np.full(len(rows), place, dtype=np.int32)
-                found.append(pa.table([visitors["search"].take(rows), places, hosts["key"].take(columns), distances, payload], schema))
+                found.append(
+                    pa.table(
+                        [visitors["search"].take(rows), places, hosts["key"].take(columns), distances, payload], schema
+                    )
+                )
         return pa.concat_tables(found).combine_chunks()
 
     return compare

@@ -82,7 +82,9 @@ def box_statistics(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 def value_shares(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How often each non-null ``category`` of each column occurs, and its share within the group and column."""
     keys = [*by, "column_name"]
-    counts = melt(_grouped(df, by), columns, by, value="category").groupBy(*keys, "category").agg(F.count("*").alias("n"))
+    counts = (
+        melt(_grouped(df, by), columns, by, value="category").groupBy(*keys, "category").agg(F.count("*").alias("n"))
+    )
     totals = counts.groupBy(*keys).agg(F.sum("n").alias("total"))
     return counts.join(totals, keys).select(*counts.columns, (F.col("n") / F.col("total")).alias("share"))
 
@@ -111,7 +113,9 @@ def histogram_by_width(df: DataFrame, columns: Sequence[str], width: float, by:
     return _count_bins(_values(df, columns, by), by, F.floor(F.col("value") / width), lambda k: k * width)
 
 
-def histogram_by_edges(df: DataFrame, columns: Sequence[str], edges: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def histogram_by_edges(
+    df: DataFrame, columns: Sequence[str], edges: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
     """Counts between given edges, the last bin closed. Values outside the edges are skipped."""
     inside = _values(df, columns, by).where(F.col("value").between(edges[0], edges[-1]))
     return _count_bins(inside, by, digitize("value", edges, clip=True), lambda k: F.lit([float(e) for e in edges])[k])
@@ -122,7 +126,9 @@ def null_counts(df: DataFrame) -> DataFrame:
     counts = ", ".join(f"{literal(name)}, count({quote(name)})" for name in df.columns)
     return (
         df.selectExpr("count(*) AS n", f"map({counts}) AS counts")
-        .selectExpr("n", "counts", "aggregate(map_values(counts), 0L, (total, known) -> total + n - known) AS table_nulls")
+        .selectExpr(
+            "n", "counts", "aggregate(map_values(counts), 0L, (total, known) -> total + n - known) AS table_nulls"
+        )
         .selectExpr("n", "table_nulls", "explode(counts) AS (column_name, non_null_count)")
         .selectExpr(
             "column_name",
@@ -137,7 +143,9 @@ def null_counts(df: DataFrame) -> DataFrame:
 def missing_per_block(df: DataFrame, blocks: Mapping[str, Sequence[str]], by: Sequence[str] = ()) -> DataFrame:
     """How many rows miss how many cells of each block of columns, and their share of the group."""
     per_block = [
-        F.struct(F.lit(name).alias("block"), null_count(columns).alias("missing"), F.lit(len(columns)).alias("block_columns"))
+        F.struct(
+            F.lit(name).alias("block"), null_count(columns).alias("missing"), F.lit(len(columns)).alias("block_columns")
+        )
         for name, columns in blocks.items()
     ]
     rows = _grouped(df, by).select(*by, F.inline(F.array(*per_block)))

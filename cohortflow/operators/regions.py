@@ -50,7 +50,9 @@ def locate(splits: Splits, points: np.ndarray) -> np.ndarray:
             regions[members] = node
         elif len(members):
             axis, threshold, *children = node
-            pending += [(child, members[side]) for child, side in zip(children, _sides(points[members, axis], threshold))]
+            pending += [
+                (child, members[side]) for child, side in zip(children, _sides(points[members, axis], threshold))
+            ]
     return regions
 
 

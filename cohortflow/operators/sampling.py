@@ -12,6 +12,7 @@ from cohortflow.operators.neighbours import NeighbourSearch
 from cohortflow.operators.relational import position, with_group_size
 from cohortflow.operators.running import running
 from cohortflow.operators.stages import per_group
+from cohortflow.runtime import checkpoint
 
 # A stratum is shuffled in 2 ** RANK_BITS hash ranges, each sorted on its own.
 RANK_BITS = 14
@@ -52,7 +53,11 @@ def stratified_split(df: DataFrame, key: str, strata: Sequence[str], test_share:
     _check_share(test_share)
     rank = F.col("_rank")
     quota_grows = F.floor((rank + 1) * test_share + 0.5) > F.floor(rank * test_share + 0.5)
-    return with_random_rank(df, key, strata, f"split {seed}", "_rank").withColumn("split", _side(quota_grows)).drop("_rank")
+    return (
+        with_random_rank(df, key, strata, f"split {seed}", "_rank")
+        .withColumn("split", _side(quota_grows))
+        .drop("_rank")
+    )
 
 
 def stratified_folds(df: DataFrame, key: str, strata: Sequence[str], folds: int, seed: int) -> DataFrame:
@@ -119,4 +124,4 @@ def _with_copies(
         return parents.withColumn("_copies", F.expr(per_group(label, factors)) - 1)
     strata = [label, *([by] if by else [])]
     ranked = with_random_rank(with_group_size(parents, strata, "_size"), key, strata, f"parents {seed}", "_rank")
-    return ranked.withColumn("_copies", F.expr(f"({per_group(label, sizes)} - 1 - _rank) div _size"))
+    return checkpoint(ranked.withColumn("_copies", F.expr(f"({per_group(label, sizes)} - 1 - _rank) div _size")))

@@ -53,7 +53,9 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Mappi
     )
     ordered = Window.partitionBy(*keys).orderBy("low")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = stretches.withColumns({"start": F.sum("size").over(ordered) - F.col("size"), "n": F.sum("size").over(whole)})
+    ranked = stretches.withColumns(
+        {"start": F.sum("size").over(ordered) - F.col("size"), "n": F.sum("size").over(whole)}
+    )
 
     def value_at(rank):
         return f"""double(max(CASE

@@ -85,7 +85,9 @@ def densify(buckets: DataFrame, empty: Mapping[str, Column | float | None], only
     )
     stretch_end = F.least(F.col("_from") + (CHUNK_BUCKETS - 1), last)
     grid = stretches.withColumn("bucket", F.explode(F.sequence("_from", stretch_end)))
-    values = {name: F.when(F.col("bucket") == recorded, as_column(name)).otherwise(fill) for name, fill in empty.items()}
+    values = {
+        name: F.when(F.col("bucket") == recorded, as_column(name)).otherwise(fill) for name, fill in empty.items()
+    }
     return grid.withColumns(values).drop("_recorded", "_from", "next_bucket")
 
 
@@ -145,7 +147,9 @@ def slot_coverage(samples: DataFrame, key: str, slot: Column, observed: Column,
         "coalesce(next_observed, span_end, end_slot) - coalesce(last_observed, opening_start) AS closing_size",
     )
     sizes = "(first_observed - low) * (first_observed - opening_start) + inner_sizes + (high - last_observed) * closing_size"
-    measured = context.selectExpr("*", "high - low AS slots", f"coalesce(({sizes}) / slots, closing_size) AS mean_run_size")
+    measured = context.selectExpr(
+        "*", "high - low AS slots", f"coalesce(({sizes}) / slots, closing_size) AS mean_run_size"
+    )
     grid = densify(measured, {"slots": slots_per_bucket, "observed_slots": 0, "mean_run_size": F.col("closing_size")})
     return grid.select(key, "bucket", "slots", "observed_slots", "mean_run_size")
 

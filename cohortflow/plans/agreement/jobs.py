@@ -18,13 +18,17 @@ LABELS = ["sii", "internet_hours"]
 
 
 def _class_against_screen_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.label_pairs(read_cohort(spark, data_dir, [], having=LABELS), "sii", round_class("internet_hours").cast("int"))
+    return metrics.label_pairs(
+        read_cohort(spark, data_dir, [], having=LABELS), "sii", round_class("internet_hours").cast("int")
+    )
 
 
 def quadratic_kappa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kappa and four kinds of accuracy between screen time and the severity class, per age and for ``all``."""
     cohort = read_cohort(spark, data_dir, ["age", *study.ITEMS], having=LABELS)
-    grouped = cohort.withColumns({"answers": known_count(study.ITEMS), "age_group": F.expr("explode(array(string(age), 'all'))")})
+    grouped = cohort.withColumns(
+        {"answers": known_count(study.ITEMS), "age_group": F.expr("explode(array(string(age), 'all'))")}
+    )
     scores = metrics.agreement(grouped, "sii", round_class("internet_hours"), ["age_group"], weight=F.col("answers"))
     return scores.withColumnRenamed("within_tolerance", "within_one")
 
@@ -49,4 +53,6 @@ def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         errors = metrics.regression_errors(constant.transform(cohort), target, "prediction")
         return constant.transform(errors).select(F.lit(target).alias("target"), "n", "prediction", "mse")
 
-    return stack(dict(zip(targets, concurrently(spark, [partial(score, *each) for each in targets.items()]))), "strategy")
+    return stack(
+        dict(zip(targets, concurrently(spark, [partial(score, *each) for each in targets.items()]))), "strategy"
+    )

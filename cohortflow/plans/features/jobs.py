@@ -49,13 +49,17 @@ def custom_zone_rule(
 ) -> DataFrame:
     """A caller's own Python rule applied to every participant; by default, sit-and-reach marks by age band."""
     cohort = _with_combined(spark, data_dir, ["fgc_sr", *inputs])
-    return cohort.select("id", F.col("fgc_sr").alias("reach"), encoding.apply_rule(rule, inputs, result_type).alias("zone"))
+    return cohort.select(
+        "id", F.col("fgc_sr").alias("reach"), encoding.apply_rule(rule, inputs, result_type).alias("zone")
+    )
 
 
 def season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrolment season as indicators, and how each participant's visits spread over the seasons."""
     cohort = read_cohort(spark, data_dir, study.SEASON_COLUMNS)
-    enrolled = encoding.one_hot(cohort, "enroll_season", {f"enrolled_{season.lower()}": season for season in study.SEASONS})
+    enrolled = encoding.one_hot(
+        cohort, "enroll_season", {f"enrolled_{season.lower()}": season for season in study.SEASONS}
+    )
     words = {f"{season.lower()}_share": season for season in study.SEASONS}
     spread = encoding.mention_shares(enrolled, study.SEASON_COLUMNS, words, known="seasons_known")
     return spread.drop(*study.SEASON_COLUMNS).withColumns(
@@ -81,7 +85,9 @@ def standardize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     forward, back = encoding.Standardizer(study.MEASURES).fit_both_ways(read_cohort(spark, data_dir, study.MEASURES))
     scaled = forward.transform(read_cohort(spark, data_dir, study.MEASURES, table="new_participants"))
     restored = back.transform(scaled.withColumn("standardized", vector(study.MEASURES)))
-    cells = F.arrays_zip(F.lit(study.MEASURES).alias("measure"), "standardized", vector(study.MEASURES).alias("restored"))
+    cells = F.arrays_zip(
+        F.lit(study.MEASURES).alias("measure"), "standardized", vector(study.MEASURES).alias("restored")
+    )
     return restored.select("id", F.inline(cells)).withColumn("restored", F.round("restored", 9))
 
 

@@ -40,12 +40,22 @@ def stream_severity_scores(spark: SparkSession, data_dir: str, output_dir: str |
     folder, features = output_folder(spark, output_dir, "live-scores"), study.CLINIC_FEATURES
 
     def fit_and_save(path):
-        stages = [MeanImputer(features), Linear(features=features, label="pciat_total"), ClassCutter(edges=study.TUNED_EDGES)]
-        Pipeline(stages=stages).fit(checkpoint(read_cohort(spark, data_dir, features, having=["pciat_total"]))).save(path)
+        stages = [
+            MeanImputer(features), Linear(features=features, label="pciat_total"), ClassCutter(edges=study.TUNED_EDGES)
+        ]
+        Pipeline(stages=stages).fit(
+            checkpoint(read_cohort(spark, data_dir, features, having=["pciat_total"]))
+        ).save(path)
 
     chain = PipelineModel.load(run_once(spark, f"{folder}/chain", fit_and_save))
-    arriving = stream_table(spark, data_dir, "new_participants").select("id", *features, null_count(features).alias("features_filled"))
-    scored = chain.transform(arriving).selectExpr("id", "features_filled", "prediction AS predicted_total", "predicted_class AS sii")
-    table = KeyedTable(spark, f"{folder}/scores", "id string, features_filled int, predicted_total double, sii int", ["id"])
+    arriving = stream_table(spark, data_dir, "new_participants").select(
+        "id", *features, null_count(features).alias("features_filled")
+    )
+    scored = chain.transform(arriving).selectExpr(
+        "id", "features_filled", "prediction AS predicted_total", "predicted_class AS sii"
+    )
+    table = KeyedTable(
+        spark, f"{folder}/scores", "id string, features_filled int, predicted_total double, sii int", ["id"]
+    )
     store_first_scores(scored, table, f"{folder}/progress").awaitTermination()
     return table.read()

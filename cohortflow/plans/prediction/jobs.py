@@ -40,7 +40,9 @@ def _predict_new_cohort(spark: SparkSession, data_dir: str, output_dir: str | No
     def reduced(table):
         return steps.reduce_columns(steps.read_cleaned(spark, data_dir, table, clean_outcomes=False))
 
-    cohorts = [lambda: steps.score_items(reduced("participants"), study.CLOSED_EDGES), partial(reduced, "new_participants")]
+    cohorts = [
+        lambda: steps.score_items(reduced("participants"), study.CLOSED_EDGES), partial(reduced, "new_participants")
+    ]
     train, new = ready_sides(*concurrently(spark, cohorts))
     totals = model.fit(train).transform(new).withColumnRenamed("prediction", "predicted_total")
     predictions = totals.withColumn("sii", digitize("predicted_total", study.TUNED_EDGES))
@@ -57,7 +59,9 @@ def _hold_out(cohort: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def predict_severity_boosted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From raw tables and series to every new participant's total and class, by boosted trees; classes go to CSV."""
-    model = GradientBoosting(features=study.PREDICTORS, label=TOTAL, trees=100, depth=3, rate=0.07, per_split=8, min_leaf=9)
+    model = GradientBoosting(
+        features=study.PREDICTORS, label=TOTAL, trees=100, depth=3, rate=0.07, per_split=8, min_leaf=9
+    )
     return _predict_new_cohort(spark, data_dir, output_dir, model).select("id", "predicted_total", "sii")
 
 
@@ -77,8 +81,12 @@ def evaluate_final_model(
     folder = output_folder(spark, output_dir, "evaluation")
     tables = modelling_tables(spark, data_dir, stage_dir or f"{folder}/stages")
     train, test = ready_sides(tables["train"].where(KNOWN_CLASS), tables["test"].where(KNOWN_CLASS))
-    model = GradientBoosting(features=study.STEADY_PREDICTORS, label=TOTAL, trees=50, depth=3, rate=0.1, per_split=10, min_leaf=8)
-    pairs = checkpoint(metrics.label_pairs(model.fit(train).transform(test), "sii", digitize("prediction", study.TUNED_EDGES)))
+    model = GradientBoosting(
+        features=study.STEADY_PREDICTORS, label=TOTAL, trees=50, depth=3, rate=0.1, per_split=10, min_leaf=8
+    )
+    pairs = checkpoint(
+        metrics.label_pairs(model.fit(train).transform(test), "sii", digitize("prediction", study.TUNED_EDGES))
+    )
     kappa = F.lit(metrics.kappa_of_pairs(pairs).first().kappa).cast("double")
     cells = metrics.confusion_cells(pairs, study.CLASSES, range(-1, len(study.CLASSES) + 1))
     return publish_csv(cells.toDF("sii", "predicted_sii", "n").withColumn("kappa", kappa), f"{folder}/confusion")
@@ -91,11 +99,15 @@ def logistic_extreme_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = expand_folds(checkpoint(cohort), study.FOLDS)
     rows = MeanImputer(features, "fold").fit(rows.where("NOT held_out")).transform(rows)
     learners = {name: Logistic(features=features, label=label) for name, label in targets.items()}
-    chances = fit_models(learners, rows.where("NOT held_out"), "fold").predictions(rows.where("held_out"), ["id", "fold", "sii"])
+    chances = fit_models(learners, rows.where("NOT held_out"), "fold").predictions(
+        rows.where("held_out"), ["id", "fold", "sii"]
+    )
 
     label = f"int(CASE model {' '.join(f'WHEN {name!r} THEN {test}' for name, test in targets.items())} END) AS label"
     verdicts = checkpoint(
-        chances.selectExpr("model AS target", "id", "fold", label, "prediction AS probability", "int(prediction > 0.5) AS predicted")
+        chances.selectExpr(
+            "model AS target", "id", "fold", label, "prediction AS probability", "int(prediction > 0.5) AS predicted"
+        )
     )
     # One row per target and fold.
     accuracy = verdicts.groupBy("target", "fold").agg(F.expr("avg(int(predicted = label)) AS fold_accuracy"))
@@ -108,15 +120,21 @@ def logistic_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = checkpoint(read_cohort(spark, data_dir, features, having=["sii"]))
     rows = MeanImputer(features).fit(cohort).transform(cohort)
     scored = MultinomialLogistic(features=features, label="sii").fit(rows).transform(rows)
-    chances = scored.select("id", "sii", "classes", first_max_position("probabilities").alias("best"), F.posexplode("probabilities"))
-    return chances.selectExpr("id", "classes[pos] AS candidate_sii", "sii", "col AS probability", "pos = best AS is_predicted")
+    chances = scored.select(
+        "id", "sii", "classes", first_max_position("probabilities").alias("best"), F.posexplode("probabilities")
+    )
+    return chances.selectExpr(
+        "id", "classes[pos] AS candidate_sii", "sii", "col AS probability", "pos = best AS is_predicted"
+    )
 
 
 def neighbour_predictions(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """New participants' total, and their class by vote and by ordinal scores, from the nearest labelled ones."""
     labelled = checkpoint(read_cohort(spark, data_dir, FEATURES, having=[TOTAL, "sii"]).where(KNOWN_CLASS))
     fill = MeanImputer(FEATURES).fit(labelled)
-    index = TrainingNeighbours(fill.transform(labelled), "id", FEATURES, [TOTAL, "sii"], NeighbourSearch(count), standardize=True)
+    index = TrainingNeighbours(
+        fill.transform(labelled), "id", FEATURES, [TOTAL, "sii"], NeighbourSearch(count), standardize=True
+    )
     new = index.attach(fill.transform(read_cohort(spark, data_dir, FEATURES, table="new_participants")))
     shares = class_shares(index.values("sii"), study.CLASSES).alias("class_shares")
     above = [array_total(F.slice("class_shares", boundary + 2, len(study.CLASSES))) for boundary in study.CLASSES[:-1]]
@@ -167,7 +185,9 @@ def ordinal_classifiers(spark: SparkSession, data_dir: str, *, bases: Mapping[st
     train, test = _hold_out(read_cohort(spark, data_dir, FEATURES, having=["sii"]))
     fitted = fit_models({name: Ordinal(base, study.CLASSES) for name, base in bases.items()}, train)
     scored, outputs = fitted.member_outputs(test)
-    per_base = F.array(*(F.struct(F.lit(name).alias("base"), F.array(*above).alias("above")) for name, above in outputs.items()))
+    per_base = F.array(
+        *(F.struct(F.lit(name).alias("base"), F.array(*above).alias("above")) for name, above in outputs.items())
+    )
     scores = ordinal_scores([F.col("above")[boundary] for boundary in study.CLASSES[:-1]])
     long = scored.select("id", "sii", F.inline(per_base)).withColumn("scores", scores)
     return long.select("base", "id", "sii", "above", "scores", first_max_position("scores").alias("predicted_sii"))

@@ -13,7 +13,9 @@ from cohortflow.sources.delimited import publish_csv
 from cohortflow.sources.tables import read_cohort
 
 
-def clean_participants(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = study.SEED) -> DataFrame:
+def clean_participants(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = study.SEED
+) -> DataFrame:
     """The cohort with sensor features and combined measures, cleared of bad values and split by age.
 
     Writes ``train`` and ``test`` as CSV, with every column unpacked.
@@ -36,7 +38,9 @@ def score_questionnaire(spark: SparkSession, data_dir: str, output_dir: str | No
 def skipped_items_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that each labelled participant skipped, and how filling them changes the recorded total."""
     cohort = read_cohort(spark, data_dir, [*study.ITEMS, "pciat_total", "sii"])
-    return imputation_audit(cohort.where("sii IS NOT NULL"), steps.score_items(cohort), "id", study.ITEMS, "pciat_total")
+    return imputation_audit(
+        cohort.where("sii IS NOT NULL"), steps.score_items(cohort), "id", study.ITEMS, "pciat_total"
+    )
 
 
 def reduce_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,6 +62,8 @@ def prepare_study_tables(
         if stage not in stages.STAGES:
             raise ValueError(f"Unknown stage {stage!r}; use one of {', '.join(stages.STAGES)}.")
         return stack(getattr(preparation, stage)(), "table_name")
-    dropped = where_across(preparation.cleaned()["train"], known_count(study.ITEMS) == 0).selectExpr(*study.REDUCED_COLUMNS)
+    dropped = (
+        where_across(preparation.cleaned()["train"], known_count(study.ITEMS) == 0).selectExpr(*study.REDUCED_COLUMNS)
+    )
     everyone = stack(preparation.reduced() | {"dropped": dropped}, "destination")
     return everyone.selectExpr("id", "destination", *study.PREDICTORS, "pciat_total", "sii")

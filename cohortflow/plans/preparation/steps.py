@@ -34,7 +34,8 @@ def with_combined_measures(cohort: DataFrame) -> DataFrame:
 def clean_cohort(cohort: DataFrame, features: DataFrame, *, clean_outcomes: bool = True) -> DataFrame:
     """Attach sensor features, derive the combined measures and blank impossible and extreme values."""
     paq_zone = F.coalesce(
-        threshold_flag("paq_c_total", study.PAQ_CHILD_CUTOFF), threshold_flag("paq_a_total", study.PAQ_ADOLESCENT_CUTOFF)
+        threshold_flag("paq_c_total", study.PAQ_CHILD_CUTOFF),
+        threshold_flag("paq_a_total", study.PAQ_ADOLESCENT_CUTOFF),
     )
     zones = {"fgc_sr_zone": study.ZONE_RULES["fgc_sr_zone"].zone().cast("double"), "paq_zone": paq_zone.cast("double")}
     derived = with_combined_measures(cohort).withColumns(zones).join(features, "id", "left")
@@ -48,7 +49,9 @@ def clean_cohort(cohort: DataFrame, features: DataFrame, *, clean_outcomes: bool
     return cleaning.mask_sigma(possible, numbers)
 
 
-def read_cleaned(spark: SparkSession, data_dir: str, table: str = "participants", *, clean_outcomes: bool = True) -> DataFrame:
+def read_cleaned(
+    spark: SparkSession, data_dir: str, table: str = "participants", *, clean_outcomes: bool = True
+) -> DataFrame:
     """A cohort cleaned together with the features of its own sensor series."""
     features = activity_features(read_table(spark, data_dir, study.SERIES_OF[table]), ActivityRules())
     return clean_cohort(read_cohort(spark, data_dir, table=table), features, clean_outcomes=clean_outcomes)
@@ -68,7 +71,10 @@ def score_items(cohort: DataFrame, edges: Sequence[float] = study.STANDARD_EDGES
     imputer = NeighbourImputer([study.ITEMS]).fit(respondents)
     filled = imputer.transform(respondents.withColumn("items_filled", null_count(study.ITEMS)))
     totalled = filled.withColumns(
-        {"items_filled": F.col("items_filled") - null_count(study.ITEMS), "pciat_total": F.round(row_sum(study.ITEMS), 9)}
+        {
+            "items_filled": F.col("items_filled") - null_count(study.ITEMS),
+            "pciat_total": F.round(row_sum(study.ITEMS), 9),
+        }
     )
     return totalled.withColumn("sii", cut("pciat_total", edges))
 

@@ -25,6 +25,13 @@ def describe_columns(
     return profiling.describe(checkpoint(read_cohort(spark, data_dir, NUMBERS)), NUMBERS, extra=extra)
 
 
+def total_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of the questionnaire total by the season in which it was answered."""
+    cohort = checkpoint(read_cohort(spark, data_dir, ["pciat_season"], having=["pciat_total"]))
+    summary = profiling.describe(cohort, ["pciat_total"], ["pciat_season"])
+    return summary.select("pciat_season", "n", "mean", "sd", "minimum", "q1", "median", "q3", "maximum")
+
+
 def measures_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means and box-plot statistics of age and every measure within each severity class."""
     columns = ["age", *study.MEASURES]
@@ -35,7 +42,9 @@ def category_shares_by_severity(spark: SparkSession, data_dir: str) -> DataFrame
     """Counts and shares of sex, screen time and enrolment season within each severity class."""
     codes = {name: round_class(name).cast("string") for name in ("sex", "internet_hours")}
     columns = [*codes, "enroll_season"]
-    return profiling.value_shares(read_cohort(spark, data_dir, columns, having=["sii"]).withColumns(codes), columns, ["sii"])
+    return profiling.value_shares(
+        read_cohort(spark, data_dir, columns, having=["sii"]).withColumns(codes), columns, ["sii"]
+    )
 
 
 def column_histograms(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
@@ -90,6 +99,8 @@ def season_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of the total against each body and fitness measure, by the season in which it was taken."""
     seasons = {name: f"{block}_season" for block in ("physical", "fgc", "bia") for name in study.INSTRUMENTS[block]}
     cohort = read_cohort(spark, data_dir, [*seasons, *seasons.values()], having=["pciat_total"])
-    readings = ", ".join(f"struct('{name}' AS measure, {season} AS season, {name} AS reading)" for name, season in seasons.items())
+    readings = ", ".join(
+        f"struct('{name}' AS measure, {season} AS season, {name} AS reading)" for name, season in seasons.items()
+    )
     long = cohort.selectExpr("pciat_total", f"inline(array({readings}))")
     return correlation.group_trends(long, "reading", "pciat_total", ["measure", "season"])

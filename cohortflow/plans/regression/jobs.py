@@ -106,7 +106,10 @@ def block_subset_search(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = read_cohort(spark, data_dir, study.RAW_PREDICTORS, having=[TOTAL])
     features = activity_features(read_table(spark, data_dir, "actigraphy"), ActivityRules())
     rows = cohort.withColumn("paq_total", F.coalesce("paq_c_total", "paq_a_total")).join(features, "id", "left")
-    return subset_errors(rows, SUBSET_BLOCKS, TOTAL, _fold(), study.FOLDS).withColumn("rows_per_mse", F.try_divide("n", "mean_mse"))
+    return (
+        subset_errors(rows, SUBSET_BLOCKS, TOTAL, _fold(), study.FOLDS)
+        .withColumn("rows_per_mse", F.try_divide("n", "mean_mse"))
+    )
 
 
 def repeated_holdout(spark: SparkSession, data_dir: str, *, repeats: int = 100) -> DataFrame:
@@ -125,7 +128,9 @@ def ridge_path(spark: SparkSession, data_dir: str) -> DataFrame:
         count, errors = penalties.ridge_fold_errors(rows, features, TOTAL, alphas, _fold())
         return [(block, exponent, count, error) for exponent, error in zip(ALPHA_EXPONENTS, errors)]
 
-    report = small_table(spark, chain(*_per_block(spark, analyse)), "block string, alpha_exponent int, n long, mean_rmse double")
+    report = small_table(
+        spark, chain(*_per_block(spark, analyse)), "block string, alpha_exponent int, n long, mean_rmse double"
+    )
     return _with_best(report, "mean_rmse", "alpha_exponent")
 
 
@@ -150,13 +155,17 @@ def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
         for exponent in ALPHA_EXPONENTS:
             fit = Linear(features=features, label=TOTAL, lasso=10.0**exponent, standardize=True).solve(rows)
             rmse = fit.mse(rows, TOTAL) ** 0.5
-            lines += [(exponent, name, slope, rmse) for name, slope in zip(features, fit.slopes * rows.scales(features))]
+            lines += [
+                (exponent, name, slope, rmse) for name, slope in zip(features, fit.slopes * rows.scales(features))
+            ]
     return small_table(spark, lines, "alpha_exponent int, feature string, coefficient double, rmse double")
 
 
 def lasso_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictors that keep a coefficient under a lasso with a cross-validated penalty."""
-    tuned = penalties.tuned_lasso(_complete(spark, data_dir, [*LASSO_CANDIDATES, TOTAL]), LASSO_CANDIDATES, TOTAL, _fold())
+    tuned = penalties.tuned_lasso(
+        _complete(spark, data_dir, [*LASSO_CANDIDATES, TOTAL]), LASSO_CANDIDATES, TOTAL, _fold()
+    )
     lines = [(name, tuned[0], slope) for name, slope in zip(LASSO_CANDIDATES, tuned[1].slopes)] if tuned else []
     report = small_table(spark, lines, "feature string, alpha double, coefficient double")
     return report.withColumn("selected", F.abs("coefficient") >= 1e-5)
@@ -178,13 +187,22 @@ def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
     schema = "block string, component int, feature string, n long, eigenvalue double, total double, weight double, loading double"
     return small_table(spark, chain(*_per_block(spark, analyse)), schema).selectExpr(
-        "block", "component", "feature", "n", "eigenvalue", "try_divide(eigenvalue, total) AS variance_share", "weight", "loading"
+        "block",
+        "component",
+        "feature",
+        "n",
+        "eigenvalue",
+        "try_divide(eigenvalue, total) AS variance_share",
+        "weight",
+        "loading",
     )
 
 
 def principal_component_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each participant's scores on a block's three leading components, and the total fitted from them."""
-    nothing = small_table(spark, [], "id string, pc1 double, pc2 double, pc3 double, predicted_total double, rmse double")
+    nothing = small_table(
+        spark, [], "id string, pc1 double, pc2 double, pc3 double, predicted_total double, rmse double"
+    )
 
     def analyse(_, features):
         cohort = _complete(spark, data_dir, [*features, TOTAL])

@@ -13,9 +13,16 @@ from cohortflow.operators.imputation import MeanImputer
 from cohortflow.runtime import checkpoint
 from cohortflow.sources.tables import read_cohort
 
+INTERPOLATED = [*study.CLINIC_FEATURES, "pciat_total"]
+
 
 def random_split_and_folds(
-    spark: SparkSession, data_dir: str, *, seed: int = study.SEED, test_share: float = study.TEST_SHARE, folds: int = study.FOLDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seed: int = study.SEED,
+    test_share: float = study.TEST_SHARE,
+    folds: int = study.FOLDS,
 ) -> DataFrame:
     """Every participant's side of a random split and, independently, a random fold."""
     split, fold = sampling.random_split("id", test_share, seed), sampling.random_fold("id", folds, seed)
@@ -44,13 +51,30 @@ def sample_participants(spark: SparkSession, data_dir: str, *, seed: int = study
     return sampling.draw_rows(read_cohort(spark, data_dir, ["age", "sex", "enroll_season", "sii"]), "id", size, seed)
 
 
+def _labelled_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    cohort = checkpoint(read_cohort(spark, data_dir, INTERPOLATED, having=["pciat_total", "sii"]))
+    return MeanImputer(INTERPOLATED).fit(cohort).transform(cohort)
+
+
+def _grown(values: DataFrame, **growth) -> DataFrame:
+    grown = sampling.synthetic_rows(values, "id", INTERPOLATED, "sii", **growth)
+    return grown.select("id", "copy_no", "sii", "neighbour_id", "gap", *INTERPOLATED)
+
+
 def synthetic_oversample(spark: SparkSession, data_dir: str, *, seed: int = study.SEED, factor: int = 4) -> DataFrame:
     """The labelled participants, with the rarest class grown by synthetic rows between near neighbours."""
-    values = [*study.CLINIC_FEATURES, "pciat_total"]
-    cohort = checkpoint(read_cohort(spark, data_dir, values, having=["pciat_total", "sii"]))
-    complete = MeanImputer(values).fit(cohort).transform(cohort)
-    grown = sampling.synthetic_rows(complete, "id", values, "sii", factors={study.RARE_CLASS: factor}, seed=seed)
-    return grown.select("id", "copy_no", "sii", "neighbour_id", "gap", *values)
+    return _grown(_labelled_values(spark, data_dir), factors={study.RARE_CLASS: factor}, seed=seed)
+
+
+def oversample_to_sizes(
+    spark: SparkSession, data_dir: str, *, seed: int = study.SEED, sizes: Sequence[int] | None = None
+) -> DataFrame:
+    """The labelled participants, each class grown by synthetic rows to its given size or that of the largest."""
+    values = _labelled_values(spark, data_dir)
+    if sizes is None:
+        [largest] = values.groupBy("sii").count().select(F.max("count")).first()
+        sizes = [largest or 0] * len(study.CLASSES)
+    return _grown(values, sizes=dict(zip(study.CLASSES, sizes, strict=True)), seed=seed)
 
 
 def replicate_rare_class(spark: SparkSession, data_dir: str, *, copies: int = 4) -> DataFrame:

@@ -20,7 +20,9 @@ def mask_zscore_outliers(spark: SparkSession, data_dir: str, *, limit: float = 5
     return screen.mask(cohort.withColumn("cells_masked", screen.count(limit)), limit)
 
 
-def drop_outlier_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limit: float = 5) -> DataFrame:
+def drop_outlier_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limit: float = 5
+) -> DataFrame:
     """The participants without any negative or extreme measure. The others' ids are written as CSV."""
     cohort = checkpoint(read_cohort(spark, data_dir))
     screen = OutlierScreen.fit(cohort, study.MEASURES)

@@ -56,7 +56,9 @@ def bout_sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many five-second slots of each bout hold a reading, and how long the gaps around them are."""
     slot = clock.bucket_of(*DAY_AND_TIME, SAMPLE_SECONDS)
     slots_per_bout = RULES.bout_seconds // SAMPLE_SECONDS
-    bouts = timeseries.slot_coverage(read_worn_samples(spark, data_dir), "id", slot, F.col("enmo").isNotNull(), slots_per_bout)
+    bouts = timeseries.slot_coverage(
+        read_worn_samples(spark, data_dir), "id", slot, F.col("enmo").isNotNull(), slots_per_bout
+    )
     return bouts.select("id", _bout_start(), "slots", "observed_slots", "mean_run_size")
 
 

@@ -5,8 +5,9 @@ save their best candidate, refitted on all rows, as ``model`` in their output fo
 """
 
 import json
+from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from cohortflow.operators.stages import per_group
 from cohortflow.plans.preparation import model_inputs, steps
 from cohortflow.plans.preparation.stages import modelling_tables
 from cohortflow.plans.tuning import candidates, final_selection
-from cohortflow.runtime import checkpoint, output_folder, small_table
+from cohortflow.runtime import checkpoint, concurrently, output_folder, small_table
 from cohortflow.selection import cross_validation as cv
 from cohortflow.selection.cutpoints import search_cuts
 from cohortflow.selection.linear_validation import out_of_fold_predictions
@@ -44,7 +45,9 @@ def _compare(train: DataFrame, contenders: dict[str, cv.Contender]) -> DataFrame
     return cv.compare_decodings(contenders, candidates.CUTS, rows, "sii", study.FOLDS)
 
 
-def _search(table: DataFrame, grid: cv.Grid, metric: metrics.Metric, output_dir: str | None, *, oversample: bool) -> DataFrame:
+def _search(
+    table: DataFrame, grid: cv.Grid, metric: metrics.Metric, output_dir: str | None, *, oversample: bool
+) -> DataFrame:
     spark = table.sparkSession
     rows, complete = model_inputs.ready_folds(table, fill_sides_apart=False, oversample=oversample, refit=True)
     search = cv.grid_search(grid, rows, metric)
@@ -62,6 +65,25 @@ def compare_tuned_models(spark: SparkSession, data_dir: str, *, stage_dir: str |
     return final_selection.with_best(_compare(_classed_train(spark, data_dir, stage_dir), candidates.tuned_models()))
 
 
+def compare_imputers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out error of one linear model behind each way of filling its predictors."""
+    features = study.CLINIC_FEATURES
+    cohort = checkpoint(read_cohort(spark, data_dir, features, having=[TOTAL]))
+    held_out = digest_bucket("id", study.FOLDS) == 0
+    imputers = {
+        "mean": MeanImputer(features),
+        "iterative": IterativeImputer(features),
+        "neighbours": NeighbourImputer([features], standardize=True),
+    }
+
+    def errors(imputer):
+        model = Pipeline(stages=[imputer, Linear(features=features, label=TOTAL)]).fit(cohort.where(~held_out))
+        return metrics.regression_errors(model.transform(cohort.where(held_out)), TOTAL, "prediction")
+
+    reports = concurrently(spark, [partial(errors, imputer) for imputer in imputers.values()])
+    return stack(dict(zip(imputers, reports)), "filling")
+
+
 def tune_cutpoints(spark: SparkSession, data_dir: str, *, steps_down: int = 15, shortlist: int = 20) -> DataFrame:
     """The cross-validated kappa of every way to lower the three class cuts, and one chosen near the standard cuts."""
     cohort = read_cohort(spark, data_dir, study.CLINIC_FEATURES, having=[TOTAL, "sii"])
@@ -109,7 +131,9 @@ def tune_boosted_trees(
 ) -> DataFrame:
     """Grid-search boosted trees on the whole labelled cohort, with each candidate's overfitting."""
     scored = steps.score_items(steps.reduce_columns(steps.read_cleaned(spark, data_dir))).dropna(subset=target)
-    return cv.with_overfitting(_search(scored, candidates.boosting_grid(grid, target), metric, output_dir, oversample=False))
+    return cv.with_overfitting(
+        _search(scored, candidates.boosting_grid(grid, target), metric, output_dir, oversample=False)
+    )
 
 
 def tune_ordinal_logistic(
@@ -146,22 +170,36 @@ def select_final_model(
 
     One row per finding of each ``step``. The winner is saved as ``model`` and scored once on the reserved test split.
     """
-    tables = {side: table.where("sii IS NOT NULL") for side, table in modelling_tables(spark, data_dir, stage_dir).items()}
+    tables = {
+        side: table.where("sii IS NOT NULL") for side, table in modelling_tables(spark, data_dir, stage_dir).items()
+    }
     selection = final_selection.select_model(tables["train"], boosting_grid)
     save_model(spark, selection.winner, f"{output_folder(spark, output_dir, 'selection')}/model")
 
     def best_of(search):
-        best = cv.with_overfitting(search.report).where("is_best").withColumn("settings", F.lit(json.dumps(search.settings)))
+        best = cv.with_overfitting(search.report).where("is_best").withColumn(
+            "settings", F.lit(json.dumps(search.settings))
+        )
         return best.selectExpr("settings", "mean_test AS score", "ratio", "ratio_outlier")
 
     edges = F.lit(json.dumps({"edges": selection.edges}))
-    on_test = metrics.nearest_class_kappa(selection.winner.transform(tables["test"]), "sii", "predicted_sii", []).first()
+    on_test = (
+        metrics.nearest_class_kappa(selection.winner.transform(tables["test"]), "sii", "predicted_sii", []).first()
+    )
     findings = {
-        "untuned": selection.untuned.where("fold_kappas IS NOT NULL").selectExpr("model", "decoding", "mean_kappa AS score"),
-        "cuts": selection.cuts.where("chosen").selectExpr("'linear_key' AS model", "'tuned' AS decoding", "mean_kappa AS score"),
+        "untuned": selection.untuned.where("fold_kappas IS NOT NULL").selectExpr(
+            "model", "decoding", "mean_kappa AS score"
+        ),
+        "cuts": selection.cuts.where("chosen").selectExpr(
+            "'linear_key' AS model", "'tuned' AS decoding", "mean_kappa AS score"
+        ),
         "parameters": stack({name: best_of(search) for name, search in selection.searches.items()}, "model"),
-        "tuned": selection.tuned.where("fold_kappas IS NOT NULL").selectExpr("model", "decoding", "mean_kappa AS score"),
-        "winner": selection.tuned.where("is_best").select("model", "decoding", F.lit(on_test.score).cast("double").alias("score")),
+        "tuned": selection.tuned.where("fold_kappas IS NOT NULL").selectExpr(
+            "model", "decoding", "mean_kappa AS score"
+        ),
+        "winner": selection.tuned.where("is_best").select(
+            "model", "decoding", F.lit(on_test.score).cast("double").alias("score")
+        ),
     }
     settings = F.when(F.col("decoding") == "tuned", edges).otherwise(F.col("settings")).alias("settings")
     return stack(findings, "step").select("step", "model", "decoding", settings, "score", "ratio", "ratio_outlier")
@@ -174,7 +212,9 @@ def rank_feature_importance(
 
     Missing values are filled by ``iterative`` regression or from ``neighbours``.
     """
-    imputers = {"iterative": IterativeImputer(model_inputs.IMPUTED), "neighbours": NeighbourImputer([model_inputs.IMPUTED])}
+    imputers = {
+        "iterative": IterativeImputer(model_inputs.IMPUTED), "neighbours": NeighbourImputer([model_inputs.IMPUTED])
+    }
     if filling not in imputers:
         raise ValueError(f"Unknown filling {filling!r}; use one of {', '.join(imputers)}.")
     tables = modelling_tables(spark, data_dir, output_folder(spark, stage_dir, "stages"))
@@ -192,7 +232,9 @@ def interaction_candidates(
     """Pairs of predictors worth an interaction term: both important to a deep forest, and correlated."""
     features = study.CLINIC_FEATURES
     cohort = checkpoint(read_cohort(spark, data_dir, [], having=[*features, TOTAL]))
-    importances = feature_importances(Forest(features=features, label=TOTAL, trees=300, depth=12, per_split="sqrt").fit(cohort))
+    importances = feature_importances(
+        Forest(features=features, label=TOTAL, trees=300, depth=12, per_split="sqrt").fit(cohort)
+    )
     pairs = pairwise_correlations(cohort, features).selectExpr(
         *("column_a AS feature_a", "column_b AS feature_b", "r"),
         *(f"{per_group(f'column_{side}', importances)} AS importance_{side}" for side in "ab"),

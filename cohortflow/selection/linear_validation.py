@@ -63,7 +63,9 @@ def growing_feature_errors(df: DataFrame, features: Sequence[str], target: str,
     return small_table(df.sparkSession, lines, "position int, feature string, mse double")
 
 
-def repeated_split_scores(df: DataFrame, key: str, models: Mapping[str, Linear], repeats: int, one_in: int = 5) -> DataFrame:
+def repeated_split_scores(
+    df: DataFrame, key: str, models: Mapping[str, Linear], repeats: int, one_in: int = 5
+) -> DataFrame:
     """Mean train and test scores of each model over random splits of complete rows, ``one_in`` rows being test.
 
     A split is skipped if either side's target is constant or its least-squares fit is not unique.

@@ -20,7 +20,9 @@ def ridge_fold_errors(
 
     def error(alpha):
         model = Linear(features=features, label=target, ridge=alpha, standardize=True)
-        return float(np.sqrt([model.solve(rows).mse(folds[number], target) for number, rows in training.items()]).mean())
+        return float(
+            np.sqrt([model.solve(rows).mse(folds[number], target) for number, rows in training.items()]).mean()
+        )
 
     return sum(rows.count for rows in folds.values()), [error(alpha) if training else None for alpha in alphas]
 

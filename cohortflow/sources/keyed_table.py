@@ -66,7 +66,9 @@ class KeyedTable:
             rows = self.read().join(rows, list(self.keys), "left_anti").unionByName(rows)
         clustered = rows.withColumn("_shard", self._shard()).hint("rebalance", "_shard").sortWithinPartitions("_shard")
         writer = clustered.withColumn("_version", F.lit(len(changes))).write
-        write_folder(self.spark, self.path, f"{len(changes):09d}.{'full' if compact else 'part'}.{label}", writer.parquet)
+        write_folder(
+            self.spark, self.path, f"{len(changes):09d}.{'full' if compact else 'part'}.{label}", writer.parquet
+        )
 
     def _shard(self) -> Column:
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(SHARDS)).cast("int")

@@ -8,7 +8,9 @@ from cohortflow.sources.keyed_table import KeyedTable
 from cohortflow.streaming.upserts import start_upserts
 
 
-def store_first_scores(scored: DataFrame, table: KeyedTable, progress_dir: str, every: str | None = None) -> StreamingQuery:
+def store_first_scores(
+    scored: DataFrame, table: KeyedTable, progress_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Store each key's score once, however often and however far apart its row arrives.
 
     The table itself records who has been scored, so the stream keeps no state.

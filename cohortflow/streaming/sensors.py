@@ -17,7 +17,9 @@ from cohortflow.streaming.upserts import start_upserts
 
 _SIGNALS = ("enmo", "anglez")
 _BOUT_KEYS = ["id", "day", "bucket"]
-_BOUT_SCHEMA = "id string, day int, bucket long, samples long, " + ", ".join(f"{s}_sum double, {s}_n long" for s in _SIGNALS)
+_BOUT_SCHEMA = "id string, day int, bucket long, samples long, " + ", ".join(
+    f"{s}_sum double, {s}_n long" for s in _SIGNALS
+)
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,14 @@ class SensorTables:
     @property
     def _day_table(self) -> KeyedTable:
         counts = ", ".join(f"{name}_bouts long" for name in ["valid", *self.rules.features])
-        return KeyedTable(self.spark, f"{self.root}/days", f"id string, day int, {counts}, is_valid boolean", ["id", "day"])
+        return KeyedTable(
+            self.spark, f"{self.root}/days", f"id string, day int, {counts}, is_valid boolean", ["id", "day"]
+        )
 
     def _sums(self, samples: DataFrame) -> DataFrame:
-        signals = [F.expr(sql) for name in _SIGNALS for sql in (f"sum({name}) AS {name}_sum", f"count({name}) AS {name}_n")]
+        signals = [
+            F.expr(sql) for name in _SIGNALS for sql in (f"sum({name}) AS {name}_sum", f"count({name}) AS {name}_n")
+        ]
         bouts = samples.where("non_wear_flag = 0").groupBy("id", self.rules.bout().alias("bucket"))
         return checkpoint(bouts.agg(F.count("*").alias("samples"), *signals).withColumn("day", self.rules.day()))
 
@@ -74,4 +80,6 @@ class SensorTables:
 
 
 def _means(sums: DataFrame) -> DataFrame:
-    return sums.selectExpr("id", "bucket", "samples", *(f"try_divide({name}_sum, {name}_n) AS {name}" for name in _SIGNALS))
+    return sums.selectExpr(
+        "id", "bucket", "samples", *(f"try_divide({name}_sum, {name}_n) AS {name}" for name in _SIGNALS)
+    )

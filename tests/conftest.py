@@ -48,10 +48,14 @@ def odd_dir(tmp_path_factory):
         if "id" in table.column_names:
             table = table.group_by(table.column_names, use_threads=False).aggregate([])
             blanks = {c: random.random(len(table)) < (0 if c in NEVER_NULL else 0.03) for c in table.column_names}
-            table = pa.table({c: table[c].take(pa.array(np.arange(len(table)), mask=mask)) for c, mask in blanks.items()})
+            table = pa.table(
+                {c: table[c].take(pa.array(np.arange(len(table)), mask=mask)) for c, mask in blanks.items()}
+            )
             table = pa.concat_tables([table, table.slice(0, 5)])
         if name == "actigraphy":
-            table = pa.concat_tables([table, *(_gappy_series(random, number).cast(table.schema) for number in range(12))])
+            table = pa.concat_tables(
+                [table, *(_gappy_series(random, number).cast(table.schema) for number in range(12))]
+            )
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 

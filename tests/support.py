@@ -54,12 +54,19 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
 def series_table(wearer: str, bouts: list[tuple], non_wear: float = 0.0) -> pa.Table:
     """Made-up samples from (bout number, samples, movement, arm angle)."""
     samples = [
-        {"enmo": enmo, "anglez": anglez, "relative_date_pciat": bout // 288, "time_of_day": (bout % 288 * 300 + 5 * slot) * 10**9}
+        {
+            "enmo": enmo,
+            "anglez": anglez,
+            "relative_date_pciat": bout // 288,
+            "time_of_day": (bout % 288 * 300 + 5 * slot) * 10**9,
+        }
         for bout, count, enmo, anglez in bouts
         for slot in range(count)
     ]
     fixed = {"id": wearer, "non_wear_flag": non_wear, "weekday": 1, "quarter": 1}
-    return pa.Table.from_pylist([fixed | row | {"step": n} for n, row in enumerate(samples)], to_arrow_schema(study.SERIES_SCHEMA))
+    return pa.Table.from_pylist(
+        [fixed | row | {"step": n} for n, row in enumerate(samples)], to_arrow_schema(study.SERIES_SCHEMA)
+    )
 
 
 def digest_folds(texts, folds: int = 5) -> np.ndarray:

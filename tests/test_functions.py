@@ -15,7 +15,13 @@ def evaluate(spark, expression, rows, schema="a double"):
 
 
 def test_table_widths():
-    tables = [study.PARTICIPANT_COLUMNS, study.UNLABELLED_COLUMNS, study.CLEANED_COLUMNS, study.REDUCED_COLUMNS, study.PREDICTORS]
+    tables = [
+        study.PARTICIPANT_COLUMNS,
+        study.UNLABELLED_COLUMNS,
+        study.CLEANED_COLUMNS,
+        study.REDUCED_COLUMNS,
+        study.PREDICTORS,
+    ]
     assert [len(columns) for columns in tables] == [82, 59, 76, 52, 29]
 
 
@@ -28,7 +34,9 @@ def test_scores_become_classes(spark):
     assert evaluate(spark, classes.round_class("a"), [0.5, 1.5, 2.5]) == [0, 2, 2]
 
 
-@pytest.mark.parametrize("rule, scores, best", [("difference", [0.5, -0.25, 0.5, 0.25], 0), ("product", [0.5, 0.125, 0.5625, 0.25], 2)])
+@pytest.mark.parametrize(
+    "rule, scores, best", [("difference", [0.5, -0.25, 0.5, 0.25], 0), ("product", [0.5, 0.125, 0.5625, 0.25], 2)]
+)
 def test_ordinal_scores(spark, rule, scores, best):
     expression = classes.ordinal_scores([F.lit(chance) for chance in (0.5, 0.75, 0.25)], rule)
     assert tuple(spark.range(1).select(expression, rowwise.first_max_position(expression)).first()) == (scores, best)
@@ -43,18 +51,24 @@ def test_row_arithmetic_with_nulls(spark):
 
 
 def test_half_epochs_go_to_the_even_one_also_before_1970(spark):
-    times = [(0, 2_500_000_000), (0, 2_500_000_001), (0, 7_500_000_000), (-1, 86_397_500_000_000), (-1, 86_392_500_000_000)]
+    times = [
+        (0, 2_500_000_000), (0, 2_500_000_001), (0, 7_500_000_000), (-1, 86_397_500_000_000), (-1, 86_392_500_000_000)
+    ]
     assert evaluate(spark, clock.nearest_bucket("day", "nanos", 5), times, "day int, nanos long") == [0, 1, 2, 0, -2]
 
 
 def test_awkward_names_and_values_survive_sql_text(spark):
     values = {"a-b.c": "it's \\ fine", "`": 0.1 + 0.2, "low": float("-inf")}
-    assert with_sql(spark.range(1), {name: literal(value) for name, value in values.items()}).first().asDict() == {"id": 0, **values}
+    assert with_sql(
+        spark.range(1), {name: literal(value) for name, value in values.items()}
+    ).first().asDict() == {"id": 0, **values}
 
 
 def test_zones_at_odd_ages_and_sex_codes(spark):
     rows = [(0, 7.5, 50), (0, 6, 2), (1, 6, 2), (9, 6, 50), (0, 6, None)]
-    assert evaluate(spark, study.ZONE_RULES["fgc_pu_zone"].zone(), rows, "sex int, age double, fgc_pu double") == [0, 1, 0, None, None]
+    assert evaluate(
+        spark, study.ZONE_RULES["fgc_pu_zone"].zone(), rows, "sex int, age double, fgc_pu double"
+    ) == [0, 1, 0, None, None]
 
 
 def test_a_zone_without_its_input_fails_or_falls_back(spark):

@@ -34,10 +34,15 @@ def filled_row_by_row(values, sweeps):
 @pytest.mark.parametrize("task_cells", [10**6, 0])
 def test_summaries_give_the_row_level_result_for_each_part(spark, task_cells):
     random = np.random.default_rng(5)
-    values = np.where(random.random((400, 3)) < 0.25, np.nan, random.normal(size=(400, 3)) @ random.normal(size=(3, 3)) + 50)
+    values = np.where(
+        random.random((400, 3)) < 0.25, np.nan, random.normal(size=(400, 3)) @ random.normal(size=(3, 3)) + 50
+    )
     rows = pd.DataFrame(values, columns=list("abc")).assign(empty=np.nan, id=range(400), side=np.arange(400) // 200)
     table = spark.createDataFrame(pa.Table.from_pandas(rows)).repartition(3)
-    filled = to_pandas(IterativeImputer(["a", "empty", "b", "c"], 2, "side", task_cells).fit(table).transform(table)).sort_values("id")
+    filled = (
+        to_pandas(IterativeImputer(["a", "empty", "b", "c"], 2, "side", task_cells).fit(table).transform(table))
+        .sort_values("id")
+    )
     assert_close(filled[list("abc")], np.vstack([filled_row_by_row(half, 2) for half in np.split(values, 2)]), 1e-6)
     assert filled["empty"].isna().all()
 

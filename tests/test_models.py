@@ -52,7 +52,11 @@ def test_boosting_matches_exhaustive_trees_on_every_part(table, rows, monkeypatc
     monkeypatch.setattr(trees, "REPLAY_STAGES", 2)
     monkeypatch.setattr(trees, "CHECKPOINT_EVERY", 2)
     boosted = partial(GradientBoosting, features=FEATURES, label="y", depth=2, rate=0.3)
-    learners = {"long": boosted(trees=6), "short": boosted(trees=2), "adaptive": AdaptiveBoosting(features=FEATURES, label="y", trees=5, depth=2)}
+    learners = {
+        "long": boosted(trees=6),
+        "short": boosted(trees=2),
+        "adaptive": AdaptiveBoosting(features=FEATURES, label="y", trees=5, depth=2),
+    }
     found = to_pandas(fit_models(learners, table, "fold").transform(table))
     for _, part in found.groupby("fold"):
         x, y, weights = part[FEATURES].to_numpy(), part.y.to_numpy(), np.ones(len(part))
@@ -96,7 +100,9 @@ def test_ordinal_logistic_agrees_with_mllib_on_arbitrary_class_codes(table):
     inputs = {"features": FEATURES, "label": "CASE WHEN y < 2 THEN 10 WHEN y < 10 THEN 20 ELSE 70 END"}
     estimator = LogisticRegression(regParam=1 / 600, standardization=False, tol=1e-10)
     bases = {"own": Logistic(**inputs, standardize=False), "mllib": SparkLearner(**inputs, estimator=estimator)}
-    found = to_pandas(fit_models({name: Ordinal(base, [10, 20, 70]) for name, base in bases.items()}, table).transform(table))
+    found = to_pandas(
+        fit_models({name: Ordinal(base, [10, 20, 70]) for name, base in bases.items()}, table).transform(table)
+    )
     assert found.own.tolist() == found.mllib.tolist() and set(found.own) == {10, 20, 70}
 
 
@@ -105,4 +111,6 @@ def test_a_pipeline_resamples_only_while_fitting(table, rows):
     pipeline = Pipeline(stages=[Standardizer(["b", "c"]), Resampled(sampler, Linear(features=FEATURES, label="y"))])
     found = to_pandas(out_of_fold(pipeline, table, 2)).sort_values("id")
     train = pd.concat([rows.query("fold == 1"), *[rows.query("fold == 1 and a == 5")] * 2])
-    assert_close(found.query("fold == 0").prediction, linear_fit(train[FEATURES], train.y)(rows.query("fold == 0")[FEATURES]))
+    assert_close(
+        found.query("fold == 0").prediction, linear_fit(train[FEATURES], train.y)(rows.query("fold == 0")[FEATURES])
+    )

@@ -23,7 +23,9 @@ def cloud():
 
 @pytest.mark.parametrize("slack", [0.0, 1.0])
 def test_search_across_many_regions(spark, cloud, slack):
-    table = spark.createDataFrame(pa.Table.from_pandas(cloud)).selectExpr("0 AS part", "id AS key", "array(a, b, c, d) AS point")
+    table = spark.createDataFrame(pa.Table.from_pandas(cloud)).selectExpr(
+        "0 AS part", "id AS key", "array(a, b, c, d) AS point"
+    )
     found = NeighbourSearch(4, slack, region_rows=40).attach(table, table).sort("key").collect()
     points = cloud[list("abcd")].to_numpy()
     as_near = []
@@ -47,7 +49,9 @@ def test_nearest_participants(result, data_dir):
     donors, new = load_cohort(data_dir)[FEATURES], load_cohort(data_dir, "new_participants")[FEATURES]
     nearest = [[values[:5] for values in by_distance(point, donors.to_numpy(), 7)] for point in new.to_numpy()]
     order, squares = map(np.array, zip(*nearest))
-    exact, approximate = (result(name).sort_values(["id", "position"]) for name in ("nearest_participants", "approx_nearest_participants"))
+    exact, approximate = (
+        result(name).sort_values(["id", "position"]) for name in ("nearest_participants", "approx_nearest_participants")
+    )
     assert exact.neighbour_id.tolist() == donors.index[order.ravel()].tolist()
     assert_close(exact.distance, np.sqrt(squares).ravel())
     assert np.mean(approximate.distance.to_numpy().reshape(-1, 5) <= np.sqrt(squares[:, -1:]) + 1e-6) >= 0.9
@@ -88,10 +92,14 @@ def test_tune_neighbour_count(result, data_dir):
         train = cohort.drop(test.index)
         donors, points = (table[FEATURES].fillna(train[FEATURES].mean()).to_numpy() for table in (train, test))
         votes = train.sii.to_numpy()[[by_distance(point, donors, 7)[0][:24] for point in points]]
-        hits = pd.DataFrame((votes[..., None] == np.arange(4)).cumsum(axis=1).argmax(axis=2) == test[["sii"]].to_numpy())
+        hits = pd.DataFrame(
+            (votes[..., None] == np.arange(4)).cumsum(axis=1).argmax(axis=2) == test[["sii"]].to_numpy()
+        )
         scores.append([hits.mean(), hits.groupby(test.sii.to_numpy()).mean().mean()])
     (accuracy, balanced), found = np.mean(scores, axis=0), result("tune_neighbour_count").sort_values("k")
-    assert_close(found[["accuracy", "accuracy_sd", "balanced_accuracy"]].T, [accuracy, np.std(scores, axis=0)[0], balanced])
+    assert_close(
+        found[["accuracy", "accuracy_sd", "balanced_accuracy"]].T, [accuracy, np.std(scores, axis=0)[0], balanced]
+    )
     assert found.k[found.is_best].tolist() == [balanced.round(9).argmax() + 1]
 
 
@@ -105,3 +113,23 @@ def test_synthetic_oversample(result, data_dir):
         own, others = rare.loc[row.id], rare.drop(row.id)
         assert row.neighbour_id in others.index[by_distance(own.to_numpy(), others.to_numpy(), 8)[0][:5]]
         assert_close(row[values], own + row.gap * (rare.loc[row.neighbour_id] - own))
+
+
+def test_oversample_to_sizes(result, data_dir):
+    found, real = result("oversample_to_sizes"), load_cohort(data_dir).dropna(subset=["sii", "pciat_total"])
+    made = found.query("copy_no > 0")
+    assert found.sii.value_counts().tolist() == [real.sii.value_counts().max()] * 4
+    assert_close(real.sii[made.neighbour_id], made.sii)
+    assert not found.duplicated(["id", "copy_no"]).any()
+
+
+def test_compare_imputers(result, data_dir):
+    cohort, found = load_cohort(data_dir).dropna(subset="pciat_total"), result("compare_imputers").set_index("filling")
+    x, y, train = cohort[FEATURES].to_numpy(), cohort.pciat_total.to_numpy(), digest_folds(cohort.index) > 0
+    x = x / np.nanstd(x[train], axis=0)
+    fills = {
+        "mean": np.where(np.isnan(x), np.nanmean(x[train], axis=0), x), "neighbours": neighbour_filled(x, x[train])
+    }
+    for name, filled in fills.items():
+        assert_close(found.mse[name], np.square(y - linear_fit(filled[train], y[train])(filled))[~train].mean())
+    assert found.r2.iterative > 0.2

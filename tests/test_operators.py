@@ -30,18 +30,26 @@ def test_activity_features_on_hand_worked_series(spark, options, full, thin):
     ]
     features = activity_features(spark.createDataFrame(pa.concat_tables(series)), ActivityRules(**options))
     expected = {"full": full, "thin": thin, "seven blanks first": (143, 143, 0)}
-    assert {row.id: row[1:] for row in features.collect()} == dict.fromkeys(["gap", "seven blanks last", "unworn"], (0, 0, 0)) | expected
+    assert {row.id: row[1:] for row in features.collect()} == dict.fromkeys(
+        ["gap", "seven blanks last", "unworn"], (0, 0, 0)
+    ) | expected
 
 
 def test_quantiles_stay_exact_beyond_the_sketch(spark):
     table = spark.range(0, 150_001, 1, 6).selectExpr("exp(3 * sin(id)) AS wide", "if(id % 3 = 0, 0.5D, cos(id)) AS hot")
     found = to_pandas(statistics.exact_quantiles(melt(table, table.columns), ["column_name"], statistics.QUARTILES))
-    assert_close(found.set_index("column_name").loc[table.columns], to_pandas(table).quantile([0.25, 0.5, 0.75]).T, 1e-13)
+    assert_close(
+        found.set_index("column_name").loc[table.columns], to_pandas(table).quantile([0.25, 0.5, 0.75]).T, 1e-13
+    )
 
 
 def test_describe_by_group_with_an_own_statistic(spark):
     table = small_table(spark, [(1, 1.0, None), (1, 4.0, None), (None, 9.0, 9.0)], "g int, a double, b double")
-    a, b = profiling.describe(table, ["a", "b"], ["g"], {"span": lambda c: F.max(c) - F.min(c)}).sort("column_name").collect()
+    a, b = (
+        profiling.describe(table, ["a", "b"], ["g"], {"span": lambda c: F.max(c) - F.min(c)})
+        .sort("column_name")
+        .collect()
+    )
     assert (a.n, a.median, a.most_frequent, a.span, b.n, b.median) == (2, 2.5, 1, 3, 0, None)
 
 
@@ -49,11 +57,15 @@ def test_recomputing_the_deviation_uncovers_low_outliers(spark):
     table = small_table(spark, [(value, 0.1) for value in [100] * 98 + [1, 10_000]], "a double, constant double")
     counts = ["count(a)", "count(constant)"]
     assert tuple(cleaning.mask_sigma(table, table.columns).selectExpr(*counts).first()) == (98, 100)
-    assert tuple(cleaning.OutlierScreen.fit(table, table.columns).mask(table, 5).selectExpr(*counts).first()) == (99, 100)
+    assert tuple(
+        cleaning.OutlierScreen.fit(table, table.columns).mask(table, 5).selectExpr(*counts).first()
+    ) == (99, 100)
 
 
 def test_correlations_merge_across_many_partitions(spark):
-    table = spark.range(0, 400, 1, 20).selectExpr("1e9 + sin(id) AS a", "if(id % 2 = 0, sin(id) + cos(3 * id), NULL) AS b", "0.1D + id % 2 AS c")
+    table = spark.range(0, 400, 1, 20).selectExpr(
+        "1e9 + sin(id) AS a", "if(id % 2 = 0, sin(id) + cos(3 * id), NULL) AS b", "0.1D + id % 2 AS c"
+    )
     found = {(row.column_a, row.column_b): row.r for row in pairwise_correlations(table, table.columns).collect()}
     assert_close(found["a", "b"], to_pandas(table).corr().a.b, 1e-6)
     assert found["b", "c"] is None
@@ -61,7 +73,9 @@ def test_correlations_merge_across_many_partitions(spark):
 
 def test_kappa_weighs_by_position_unless_given_a_scale(spark):
     pairs = metrics.label_pairs(small_table(spark, [(0, 0), (1, 3), (3, 3), (None, 1)], "t int, p int"), "t", "p")
-    assert_close([metrics.kappa_of_pairs(pairs, labels=labels).first().kappa for labels in (None, [0, 1, 2, 3])], [0.8, 2 / 3])
+    assert_close(
+        [metrics.kappa_of_pairs(pairs, labels=labels).first().kappa for labels in (None, [0, 1, 2, 3])], [0.8, 2 / 3]
+    )
     constant = small_table(spark, [(label, 3.2) for label in (0, 1, 2, 0, 3)], "t int, prediction double")
     assert_close(metrics.MetricEvaluator(metrics.nearest_class_kappa, "t").evaluate(constant), 0)
 
@@ -79,7 +93,10 @@ def test_patching_and_dropping_respect_missing_values(spark):
 
 def test_stratified_split_ignores_the_layout(spark):
     table = spark.range(300).selectExpr("id", "nullif(id % 3, 0) AS stratum")
-    first, second = (sorted(sampling.stratified_split(t, "id", ["stratum"], 0.2, 1).select("id", "split").collect()) for t in (table, table.repartition(3)))
+    first, second = (
+        sorted(sampling.stratified_split(t, "id", ["stratum"], 0.2, 1).select("id", "split").collect())
+        for t in (table, table.repartition(3))
+    )
     assert first == second
     assert pd.Series([row.id % 3 for row in first if row.split == "test"]).value_counts().tolist() == [20, 20, 20]
 
@@ -87,4 +104,6 @@ def test_stratified_split_ignores_the_layout(spark):
 def test_classes_grow_to_given_sizes(spark):
     table = spark.range(20).selectExpr("id", "int(least(id, 1) + id div 12) AS label", "double(id) AS x")
     grown = to_pandas(sampling.synthetic_rows(table, "id", ["x"], "label", sizes={0: 3, 1: 5, 2: 21}, seed=1))
-    assert grown.groupby("label").x.agg(["size", "min", "max"]).values.tolist() == [[3, 0, 0], [11, 1, 11], [21, 12, 19]]
+    assert grown.groupby("label").x.agg(["size", "min", "max"]).values.tolist() == [
+        [3, 0, 0], [11, 1, 11], [21, 12, 19]
+    ]

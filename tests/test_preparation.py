@@ -26,7 +26,11 @@ def scored_with_numpy(cohort):
     items = cohort[study.ITEMS].dropna(how="all")
     scored = pd.DataFrame(neighbour_filled(items.to_numpy(), items.to_numpy()), items.index, items.columns)
     total = scored.sum(axis=1).round(9)
-    return scored.assign(items_filled=items.isna().sum(axis=1), pciat_total=total, sii=np.where(total < 100, np.digitize(total, [30, 49, 79]), np.nan))
+    return scored.assign(
+        items_filled=items.isna().sum(axis=1),
+        pciat_total=total,
+        sii=np.where(total < 100, np.digitize(total, [30, 49, 79]), np.nan),
+    )
 
 
 def test_clean_participants(result, data_dir):
@@ -54,8 +58,13 @@ def test_score_questionnaire_and_its_audit(result, data_dir):
     assert_close(result("score_questionnaire").set_index("id").sort_index(), expected)
     skippers = cohort[cohort.sii.notna() & cohort[study.ITEMS].isna().any(axis=1)]
     audit, totals = result("skipped_items_audit").sort_values("id"), expected.pciat_total.reindex(skippers.index)
-    assert [list(items) for items in audit.skipped_items] == [list(np.flatnonzero(row) + 1) for row in skippers[study.ITEMS].isna().to_numpy()]
-    assert_close(audit[["filled_total", "total_change", "nulls_after"]].T, [totals, skippers.pciat_total - totals, 20 * totals.isna()])
+    assert [list(items) for items in audit.skipped_items] == [
+        list(np.flatnonzero(row) + 1) for row in skippers[study.ITEMS].isna().to_numpy()
+    ]
+    assert_close(
+        audit[["filled_total", "total_change", "nulls_after"]].T,
+        [totals, skippers.pciat_total - totals, 20 * totals.isna()],
+    )
 
 
 def test_preparation_resumes_after_a_half_written_stage(spark, odd_dir, tmp_path):
@@ -64,7 +73,9 @@ def test_preparation_resumes_after_a_half_written_stage(spark, odd_dir, tmp_path
     unfinished.mkdir(parents=True)
     (unfinished / "part-0.csv").write_text("id,enroll")
     # The raw tables are not needed again, so a missing input folder proves that finished stages are reused.
-    found = to_pandas(jobs.prepare_study_tables(spark, f"{tmp_path}/absent", str(tmp_path))).set_index("id").sort_index()
+    found = (
+        to_pandas(jobs.prepare_study_tables(spark, f"{tmp_path}/absent", str(tmp_path))).set_index("id").sort_index()
+    )
     expected, outcomes = cleaned_with_pandas(odd_dir), ["pciat_total", "sii"]
     scored = scored_with_numpy(expected[found.destination != "test"])
     expected.loc[scored.index, outcomes] = scored[outcomes]

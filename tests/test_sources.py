@@ -36,11 +36,15 @@ def test_each_damaged_line_gets_its_reason(spark):
 
 def test_only_differing_headers_are_reported(spark):
     headers = small_table(spark, [('"id",age,note,x',), ("id,age,x,note",), (None,)], "line string")
-    assert [row.line for row in csv_lines.wrong_headers(headers, "line", StructType.fromDDL(SCHEMA)).collect()] == ["id,age,x,note", None]
+    assert [
+        row.line for row in csv_lines.wrong_headers(headers, "line", StructType.fromDDL(SCHEMA)).collect()
+    ] == ["id,age,x,note", None]
 
 
 def test_intake_agrees_with_the_standard_csv_reader(result, data_dir):
-    lines = pd.read_parquet(f"{data_dir}/intake_lines.parquet").query("line_no > 1").set_index("line_id").line_text.dropna()
+    lines = (
+        pd.read_parquet(f"{data_dir}/intake_lines.parquet").query("line_no > 1").set_index("line_id").line_text.dropna()
+    )
     fields = lines.str.removesuffix("\r").loc[lambda text: text != ""].map(lambda line: next(csv.reader([line])))
     parsed = result("ingest_participant_csv").set_index("line_id")
     assert sorted(parsed.index) == sorted(fields.index)
@@ -64,7 +68,9 @@ def test_series_tree_ignores_strays_and_reads_chosen_ids(spark, tmp_path):
     series_tree.write_series(spark.createDataFrame(samples), str(tree))
     (tree / "id=00000012" / "device.log").write_text("not Parquet")
     stored = series_tree.read_series_trees(spark, str(tmp_path), study.SERIES_SCHEMA)
-    assert sorted(stored.groupBy("tree", "id").count().collect()) == [("first", "00000012", 3), ("first", "00001e10", 3)]
+    assert sorted(stored.groupBy("tree", "id").count().collect()) == [
+        ("first", "00000012", 3), ("first", "00001e10", 3)
+    ]
     (tree / "id=00000012" / "broken.parquet").write_text("not Parquet")
     chosen = series_tree.read_series(spark, str(tree), study.SERIES_SCHEMA, ["00001e10", "ffffffff"])
     assert [row.id for row in chosen.collect()] == ["00001e10"] * 3
@@ -73,7 +79,9 @@ def test_series_tree_ignores_strays_and_reads_chosen_ids(spark, tmp_path):
 def test_upserts_are_atomic_repeatable_and_survive_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id string, x int", ["id"], compact_every=2)
     assert table.read().collect() == []
-    for label, rows in [("a", [("p", 1), ("q", 1)]), ("b", [("q", 2)]), ("c", [("r", 3)]), ("b", [("q", 9)]), ("d", [("p", 4)])]:
+    for label, rows in [
+        ("a", [("p", 1), ("q", 1)]), ("b", [("q", 2)]), ("c", [("r", 3)]), ("b", [("q", 9)]), ("d", [("p", 4)])
+    ]:
         table.upsert(small_table(spark, rows, table.schema), label)
     with pytest.raises(Exception, match="stopped"):
         table.upsert(spark.range(1).selectExpr("'p' AS id", "int(raise_error('stopped')) AS x"), "e")

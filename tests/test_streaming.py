@@ -10,7 +10,9 @@ from tests.support import assert_close, assert_same_rows, linear_fit, load_cohor
 
 
 def test_daily_counts_survive_late_rows_restarts_and_a_replayed_batch(spark, odd_dir, tmp_path):
-    samples, arrivals, output = pq.read_table(f"{odd_dir}/actigraphy.parquet"), tmp_path / "actigraphy.parquet", tmp_path / "out"
+    samples, arrivals, output = (
+        pq.read_table(f"{odd_dir}/actigraphy.parquet"), tmp_path / "actigraphy.parquet", tmp_path / "out"
+    )
     arrivals.mkdir()
     first, second = np.array_split(np.random.default_rng(0).permutation(len(samples)), 2)
     pq.write_table(samples.take(first), arrivals / "first.parquet")
@@ -32,8 +34,13 @@ def test_each_arriving_participant_is_scored_once(spark, odd_dir, tmp_path):
         scores = jobs.stream_severity_scores(spark, str(tmp_path), f"{tmp_path}/out")
     scores = to_pandas(scores).sort_values("id")
 
-    train, new = load_cohort(odd_dir).dropna(subset="pciat_total"), load_cohort(odd_dir, "new_participants")[study.CLINIC_FEATURES]
+    train, new = (
+        load_cohort(odd_dir).dropna(subset="pciat_total"),
+        load_cohort(odd_dir, "new_participants")[study.CLINIC_FEATURES],
+    )
     means = train[study.CLINIC_FEATURES].mean()
     expected = linear_fit(train[study.CLINIC_FEATURES].fillna(means), train.pciat_total)(new.fillna(means))
     assert scores.id.tolist() == new.index.tolist()
-    assert_close(scores.drop(columns="id").T, [new.isna().sum(axis=1), expected, np.digitize(expected, study.TUNED_EDGES) - 1])
+    assert_close(
+        scores.drop(columns="id").T, [new.isna().sum(axis=1), expected, np.digitize(expected, study.TUNED_EDGES) - 1]
+    )

@@ -25,7 +25,9 @@ def assert_search(found, candidates, low, high):
 
 def assert_comparison(found, models):
     unable = found.model.str.startswith("ordinal_") & found.decoding.ne("direct")
-    assert len(found) == 3 * models and found.fold_kappas.isna().equals(unable) and found.mean_kappa.isna().equals(unable)
+    assert len(found) == 3 * models and found.fold_kappas.isna().equals(
+        unable
+    ) and found.mean_kappa.isna().equals(unable)
     assert_close(found.mean_kappa[~unable], np.stack(found.fold_kappas[~unable]).mean(axis=1))
     assert 0.35 < found.mean_kappa.max() < 0.75
 
@@ -59,7 +61,9 @@ def test_tune_boosted_trees_on_a_callers_grid(spark, data_dir):
 
 def test_the_saved_winner_reproduces_its_test_score(spark, data_dir, stage_dir, tmp_path):
     report = to_pandas(jobs.select_final_model(spark, data_dir, str(tmp_path), stage_dir=stage_dir))
-    [winner], best = report.query("step == 'winner'").itertuples(), report.query("step == 'tuned'").nlargest(1, "score").iloc[0]
+    [winner], best = (
+        report.query("step == 'winner'").itertuples(), report.query("step == 'tuned'").nlargest(1, "score").iloc[0]
+    )
     assert (winner.model, winner.decoding) == (best.model, best.decoding) and winner.score > 0.3
     test = modelling_tables(spark, data_dir, stage_dir)["test"].where("sii IS NOT NULL")
     scored = to_pandas(load_model(spark, f"{tmp_path}/model").transform(test))
