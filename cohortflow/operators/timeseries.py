@@ -146,7 +146,9 @@ def slot_coverage(samples: DataFrame, key: str, slot: Column, observed: Column,
         "coalesce(previous_observed, span_start, first_slot) AS opening_start",
         "coalesce(next_observed, span_end, end_slot) - coalesce(last_observed, opening_start) AS closing_size",
     )
-    sizes = "(first_observed - low) * (first_observed - opening_start) + inner_sizes + (high - last_observed) * closing_size"
+    sizes = """(first_observed - low) * (first_observed - opening_start)
+        + inner_sizes
+        + (high - last_observed) * closing_size"""
     measured = context.selectExpr(
         "*", "high - low AS slots", f"coalesce(({sizes}) / slots, closing_size) AS mean_run_size"
     )

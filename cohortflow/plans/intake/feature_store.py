@@ -9,7 +9,7 @@ from cohortflow.sources.keyed_table import KeyedTable
 
 
 class FeatureStore:
-    """One row per wearer. ``origin`` tells whether it was ``kept`` from the first load, ``inserted`` or ``replaced``."""
+    """One row per wearer. Its ``origin`` is ``kept`` from the first load, ``inserted`` or ``replaced``."""
 
     def __init__(self, spark: SparkSession, path: str, rules: ActivityRules):
         features = ", ".join(f"{name} double" for name in rules.features)

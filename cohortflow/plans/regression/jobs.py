@@ -185,7 +185,10 @@ def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, weight, loading in zip(features, pca.weights[number], pca.loadings[number])
         ]
 
-    schema = "block string, component int, feature string, n long, eigenvalue double, total double, weight double, loading double"
+    schema = (
+        "block string, component int, feature string, n long,"
+        " eigenvalue double, total double, weight double, loading double"
+    )
     return small_table(spark, chain(*_per_block(spark, analyse)), schema).selectExpr(
         "block",
         "component",

@@ -11,6 +11,7 @@ from cohortflow.plans import all_jobs
 from cohortflow.runtime import build_session
 from tests.support import series_table, to_pandas
 
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+ExitOnOutOfMemoryError -XX:ReservedCodeCacheSize=512m"
 NEVER_NULL = {"id", "age", "sex", "step", "time_of_day", "weekday", "quarter", "relative_date_pciat"}
 
 
@@ -21,7 +22,7 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+ExitOnOutOfMemoryError -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
     }
     session = build_session("cohortflow-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -7,7 +7,7 @@ from cohortflow import study
 from cohortflow.functions.columns import columns_by_name
 from cohortflow.operators.imputation import NeighbourImputer
 from cohortflow.operators.neighbours import NeighbourSearch
-from tests.support import assert_close, by_distance, digest_folds, load_cohort, neighbour_filled, to_pandas
+from tests.support import assert_close, by_distance, digest_folds, linear_fit, load_cohort, neighbour_filled, to_pandas
 
 FEATURES = study.CLINIC_FEATURES
 
