@@ -34,7 +34,7 @@ MAX_REGIONS = 8192
 
 # A task takes at most this many points, and work is not split into smaller portions of pairs than this.
 POINTS_PER_TASK = 8192
-MIN_PAIRS_PER_TASK = 1_000_000
+MIN_PAIRS_PER_TASK = 4_000_000
 
 Counts = Mapping[tuple[int, int], int]
 
@@ -173,7 +173,7 @@ class _Run:
         spark = visits.sparkSession
         slots = spark.sparkContext.defaultParallelism
         pairs = {region: demand[region] * stock[region] for region in stock if demand.get(region)}
-        pairs_per_task = max(sum(pairs.values()) / slots, MIN_PAIRS_PER_TASK)
+        pairs_per_task = max(sum(pairs.values()) / (2 * slots), MIN_PAIRS_PER_TASK)
         grids, tasks = [], 0
         for region in pairs:
             shards = math.ceil(stock[region] / (2 * self.search.region_rows))
@@ -187,7 +187,7 @@ class _Run:
             assigned = (
                 side.join(layout, ["part", "region"]).selectExpr("*", own, other).withColumn("task", F.expr(task))
             )
-            partitions = max(min(tasks, slots), math.ceil(tasks / 16), 1)
+            partitions = max(min(tasks, 4 * slots), math.ceil(tasks / 16), 1)
             # Both sides come from one table, and Spark can only tell their columns apart under fresh aliases.
             columns = [f"{name} AS {name}" for name in side.drop("part", "region").columns]
             return assigned.selectExpr("task", *columns).repartition(partitions, "task")

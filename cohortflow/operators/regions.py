@@ -90,10 +90,11 @@ class Boxes(NamedTuple):
         return reached
 
     def _demands(self, points: np.ndarray, per_column: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for place, seekers in _seekers(points, per_column):
-            donors = self.known[:, place] if per_column else self.size
-            if donors.any():
-                yield place, seekers, donors
+        """Each place that some point wants and some donor offers, with those points and each region's donors."""
+        wanted = np.isnan(points) if per_column else np.ones((len(points), 1), dtype=bool)
+        offered = self.known if per_column else self.size[:, None]
+        for place in np.flatnonzero(wanted.any(axis=0) & offered.any(axis=0)):
+            yield place, np.flatnonzero(wanted[:, place]), offered[:, place]
 
     def _least_distance(self, points: np.ndarray) -> np.ndarray:
         """Only coordinates that all of a region's points have add to the sum; any that some have may divide it."""
@@ -111,6 +112,7 @@ def nearest_pairs(
     Ties at 9 decimals of ``scale`` times the distance go to the earlier donor.
     """
     has = ~np.isnan(donors)
+    offers = np.ascontiguousarray(has.T) if per_column else np.ones((1, len(donors)), dtype=bool)
     centre = np.ma.median(np.ma.masked_invalid(donors[:: len(donors) // 64 + 1]), axis=0).filled(0.0)
     shifted = np.where(has, donors - centre, 0.0)
     donor_terms = np.vstack([has.T, np.square(shifted).T, -2 * shifted.T])
@@ -122,24 +124,42 @@ def nearest_pairs(
         shared = known.astype(float) @ donor_terms[: donors.shape[1]]
         rough = _mean(np.hstack([np.square(moved), known, moved]) @ donor_terms, shared)
         error = 1e-13 * np.square(moved).sum(axis=1)
-        for place, seekers in _seekers(chunk, per_column):
-            offering = np.flatnonzero(has[:, place]) if per_column else np.arange(len(donors))
-            table = rough[seekers][:, offering] if per_column else rough
-            limit = radii[start + seekers, place] / scale
-            if len(offering) > count:
-                limit = np.minimum(limit, np.partition(table, count - 1, axis=1)[:, count - 1])
-            rows, columns = np.nonzero(table <= _widen(limit + error[seekers])[:, None])
-            rows, columns = seekers[rows], offering[columns]
+        wanted = np.isnan(chunk) if per_column else True
+        limits = np.where(wanted, radii[start : start + step] / scale, -np.inf)
+        for place, rows, columns in _shortlists(rough, error, limits, offers, count):
             exact = np.nansum(np.square(chunk[rows] - donors[columns]), axis=1) * (scale / shared[rows, columns])
             order = np.lexsort((columns, np.rint(exact * 1e9), rows))
             best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
             yield place, start + rows[best], columns[best], exact[best]
 
 
-def _seekers(points: np.ndarray, per_column: bool) -> Iterator[tuple[int, np.ndarray]]:
-    """Each place that is wanted, with the points that want it."""
-    wanted = np.isnan(points) if per_column else np.ones((len(points), 1), dtype=bool)
-    return ((int(place), np.flatnonzero(wanted[:, place])) for place in np.flatnonzero(wanted.any(axis=0)))
+def _shortlists(
+    rough: np.ndarray, error: np.ndarray, limits: np.ndarray, offers: np.ndarray, count: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per place, the (point, donor) pairs that may be among the nearest, ordered by point.
+
+    The nearest of any few donors bound the true radius from above. Tightening the limits that way lets a single
+    scan of the table find the candidates of all places.
+    """
+    for place, offered in enumerate(offers):
+        seekers, offering = np.flatnonzero(limits[:, place] >= 0), np.flatnonzero(offered)
+        if len(seekers) and len(offering):
+            probes, rank = offering[:: max(len(offering) // (64 * count), 1)], min(count, len(offering)) - 1
+            bound = np.partition(rough[np.ix_(seekers, probes)], rank, axis=1)[:, rank]
+            limits[seekers, place] = _widen(np.minimum(limits[seekers, place], bound) + error[seekers])
+        else:
+            limits[:, place] = -np.inf
+    points, donors = np.divmod(np.flatnonzero(rough <= limits.max(axis=1, keepdims=True)), rough.shape[1])
+    donors = donors[np.lexsort((rough[points, donors], points))]
+    distances = rough[points, donors]
+    for place in np.flatnonzero(limits.max(axis=0) >= 0):
+        kept = np.flatnonzero(offers[place][donors] & (distances <= limits[:, place][points]))
+        if len(kept):
+            rows = points[kept]
+            sizes = np.bincount(rows)
+            last_needed = kept[sizes.cumsum() - sizes + np.minimum(sizes, count) - 1]
+            kept = kept[distances[kept] <= _widen(distances[last_needed][rows] + error[rows])]
+            yield int(place), points[kept], donors[kept]
 
 
 def _mean(total: np.ndarray, shared: np.ndarray) -> np.ndarray:
