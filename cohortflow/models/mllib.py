@@ -13,7 +13,7 @@ from cohortflow.functions.columns import as_column, quote, vector
 from cohortflow.functions.rowwise import first_max_position
 from cohortflow.models.learner import Learner, inputs_of
 from cohortflow.operators import statistics
-from cohortflow.operators.stages import Configured, FunctionTransformer
+from cohortflow.operators.stages import Configured, FunctionTransformer, Projection
 from cohortflow.runtime import concurrently
 
 _WORKING_COLUMNS = {
@@ -94,7 +94,10 @@ class SparkClassifier(Configured, Estimator):
     label: str
     classes: int
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
+    def _fit(self, dataset: DataFrame) -> Model:
+        if dataset.isEmpty():
+            return Projection({"probabilities": "CAST(NULL AS array<double>)", "prediction": "int(NULL)"})
+
         def finish(scored):
             chances = scored.withColumn("probabilities", F.array(*map(_chance, range(self.classes))))
             kept = [name for name in chances.columns if name not in _WORKING_COLUMNS.values()]

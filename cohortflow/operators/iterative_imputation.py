@@ -94,7 +94,10 @@ def bayesian_ridge(products: np.ndarray, target: int) -> np.ndarray:
     scatter = products - count * np.outer(means, means)
     inputs = np.delete(np.arange(len(products)), [0, target])
     spectrum, axes = np.linalg.eigh(scatter[np.ix_(inputs, inputs)])
-    spectrum = np.maximum(spectrum, 0)
+    # With few or collinear rows some directions are pure noise, which a small penalty would blow up.
+    spanned = np.arange(len(spectrum))[::-1] < np.rint(count) - 1
+    real = spanned & (spectrum > 1e-15 * products.diagonal()[inputs].max(initial=0))
+    spectrum, axes = spectrum[real], axes[:, real]
     pull = axes.T @ scatter[inputs, target]
     spread = max(scatter[target, target], 0)
     noise_precision, weight_precision = 1 / (spread / count + np.finfo(float).eps), 1.0

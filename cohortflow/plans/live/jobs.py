@@ -43,9 +43,8 @@ def stream_severity_scores(spark: SparkSession, data_dir: str, output_dir: str |
         stages = [
             MeanImputer(features), Linear(features=features, label="pciat_total"), ClassCutter(edges=study.TUNED_EDGES)
         ]
-        Pipeline(stages=stages).fit(
-            checkpoint(read_cohort(spark, data_dir, features, having=["pciat_total"]))
-        ).save(path)
+        labelled = checkpoint(read_cohort(spark, data_dir, features, having=["pciat_total"]))
+        Pipeline(stages=stages).fit(labelled).save(path)
 
     chain = PipelineModel.load(run_once(spark, f"{folder}/chain", fit_and_save))
     arriving = stream_table(spark, data_dir, "new_participants").select(

@@ -11,7 +11,10 @@ from cohortflow.plans import all_jobs
 from cohortflow.runtime import build_session
 from tests.support import series_table, to_pandas
 
-JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+ExitOnOutOfMemoryError -XX:ReservedCodeCacheSize=512m"
+JAVA_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+ExitOnOutOfMemoryError -XX:ReservedCodeCacheSize=512m"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 NEVER_NULL = {"id", "age", "sex", "step", "time_of_day", "weekday", "quarter", "relative_date_pciat"}
 
 
@@ -19,6 +22,8 @@ NEVER_NULL = {"id", "age", "sex", "step", "time_of_day", "weekday", "quarter", "
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",

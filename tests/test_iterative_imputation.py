@@ -3,7 +3,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from cohortflow.operators.iterative_imputation import IterativeImputer
+from cohortflow.operators.iterative_imputation import IterativeImputer, bayesian_ridge
 from cohortflow.plans.imputation.jobs import ANCHORS, READINGS
 from tests.support import assert_close, load_cohort, to_pandas
 
@@ -47,6 +47,16 @@ def test_summaries_give_the_row_level_result_for_each_part(spark, task_cells):
     assert filled["empty"].isna().all()
 
 
+@pytest.mark.parametrize("observations", [2, 3, 6])
+def test_regression_with_fewer_rows_than_columns(observations):
+    for seed in range(20):
+        values = np.random.default_rng(seed).normal(3, 1, (observations + 5, 20)) * np.geomspace(300, 1, 20)
+        rows = np.column_stack([np.ones(len(values)), values])
+        weights = bayesian_ridge(rows[:observations].T @ rows[:observations], 1)
+        expected = bayesian_ridge_on_rows(values[:observations, 1:], values[:observations, 0])(values[:, 1:])
+        assert_close(rows @ weights, expected, 1e-4)
+
+
 def test_iterative_impute(result, data_dir):
     cohort = load_cohort(data_dir)[[*ANCHORS, *READINGS]]
     found = result("iterative_impute").pivot(index="id", columns="measure")
