@@ -74,6 +74,22 @@ def test_boosting_matches_exhaustive_trees_on_every_part(table, rows, monkeypatc
         assert_close(part.adaptive, np.quantile(outputs, 0.5, axis=0, weights=says, method="inverted_cdf"))
 
 
+def test_boosting_survives_losing_its_cached_blocks(table, monkeypatch):
+    learner = GradientBoosting(features=FEATURES, label="y", trees=5, depth=1)
+    undisturbed = learner.fit(table).transform(table).withColumnRenamed("prediction", "undisturbed")
+    apply = trees._Passes.apply
+
+    def lose_cache_then_apply(passes, finished):
+        passes.release()
+        apply(passes, finished)
+
+    monkeypatch.setattr(trees._Passes, "apply", lose_cache_then_apply)
+    monkeypatch.setattr(trees, "REPLAY_STAGES", 1)
+    monkeypatch.setattr(trees, "CHECKPOINT_EVERY", 2)
+    found = to_pandas(learner.fit(table).transform(undisturbed))
+    assert_close(found.prediction, found.undisturbed)
+
+
 def test_a_forest_read_from_a_larger_one_equals_one_grown_alone(table, monkeypatch):
     small = Forest(features=FEATURES, label="y", trees=5, depth=2, min_split=250)
     shared = fit_models({"shared": small, "large": Forest(features=FEATURES, label="y", trees=20, depth=4)}, table)

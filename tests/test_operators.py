@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import melt
-from cohortflow.operators import cleaning, metrics, profiling, relational, sampling, statistics
+from cohortflow.operators import cleaning, metrics, profiling, relational, sampling, statistics, timeseries
 from cohortflow.operators.activity import ActivityRules, activity_features
 from cohortflow.operators.correlation import pairwise_correlations
 from cohortflow.operators.imputation import GroupImputer
@@ -34,6 +34,16 @@ def test_activity_features_on_hand_worked_series(spark, options, full, thin):
     ) | expected
 
 
+def test_gaps_are_measured_and_filled_across_chunks(spark):
+    edge = timeseries.CHUNK_BUCKETS
+    readings = [("a", edge - 3, 1.0), ("a", edge + 4, 2.0), ("a", edge + 12, 3.0), ("a", 4 * edge, 4.0)]
+    runs = timeseries.gap_runs(small_table(spark, readings, "id string, bucket long, x double"), "id", "x")
+    grid = to_pandas(timeseries.densify(runs, {"x": None}).withColumn("x", timeseries.fill_forward("x", 6)))
+    assert sorted(grid.bucket) == list(range(edge - 3, 4 * edge + 1))
+    assert grid.x.value_counts().to_dict() == {1: 7, 2: 1, 3: 1, 4: 1}
+    assert grid.groupby("run_id").run_size.max().tolist() == [7, 8, 3 * edge - 12, 1]
+
+
 def test_quantiles_stay_exact_beyond_the_sketch(spark):
     table = spark.range(0, 150_001, 1, 6).selectExpr("exp(3 * sin(id)) AS wide", "if(id % 3 = 0, 0.5D, cos(id)) AS hot")
     found = to_pandas(statistics.exact_quantiles(melt(table, table.columns), ["column_name"], statistics.QUARTILES))
