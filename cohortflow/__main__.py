@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
-from cohortflow.plans import all_jobs
+from cohortflow.plans import Job, all_jobs
 from cohortflow.runtime import build_session
 from cohortflow.sources.folders import write_folder
 
@@ -21,13 +21,13 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cohortflow", description="Run one of the study's Spark jobs.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cohortflow", description="Run one Spark job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--input", required=True, help="the folder that holds the study's Parquet tables")
+        command.add_argument("--input", required=True, help="the folder that holds the Parquet tables")
         command.add_argument(
             "--output", help="a folder for the job's files and its result; without it, the result is shown"
         )
@@ -43,8 +43,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    parser = _parser(jobs or all_jobs())
     arguments = parser.parse_args(argv)
     job, settings = arguments.job, dict(arguments.set)
     signature = inspect.signature(job)

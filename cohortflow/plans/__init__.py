@@ -8,23 +8,28 @@ import re
 from collections.abc import Callable
 from importlib import import_module, resources
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of each area's ``jobs`` module."""
-    modules = [import_module(f"{__name__}.{area.name}.jobs") for area in iter_modules(__path__) if area.ispkg]
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a ``jobs`` module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def all_jobs() -> dict[str, Job]:
+    """Every job of every area by name."""
+    modules = [import_module(f"{__name__}.{area.name}.jobs") for area in iter_modules(__path__) if area.ispkg]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
 def equivalent_sql(name: str) -> str | None:
     """The SQL statement of this name, with each ``{{other}}`` replaced by that statement; None if there is none."""
     for area in resources.files(__name__).iterdir():

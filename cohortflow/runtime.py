@@ -14,10 +14,16 @@ from pyspark.sql.types import StructType
 
 SMALL_TABLE_ROWS = 100_000
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A UTC session. Sizing is left to ``spark-submit`` unless ``settings`` says otherwise."""
-    builder = SparkSession.builder.appName(name).config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})})
+    """A UTC session that releases unused checkpoints. Sizing is left to ``spark-submit`` or to ``settings``."""
+    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -45,6 +51,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: for large tables of which later steps read only some columns."""
+    folder = output_folder(df.sparkSession, None, name)
+    df.write.parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def spread_out(stored: DataFrame) -> DataFrame:
     """A checkpointed table in at least one partition per core, ahead of work that is heavy for its size."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

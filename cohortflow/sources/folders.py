@@ -18,6 +18,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority under which Spark would open it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def matching_paths(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """The paths under ``parent`` that match a glob pattern, sorted, on any file system that Spark can reach."""
     files, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent) + "/" + pattern)
