@@ -1,6 +1,7 @@
 """Token ids from the ``tokenizers`` library, which is asked only once for each distinct word."""
 
 import json
+import re
 from pathlib import Path
 
 import numpy as np
@@ -8,11 +9,13 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cohortflow.llm.batches import PerWorker, binaries, flat_values, offsets_of, slices
+from cohortflow.llm.batches import PerWorker, binaries, flat_values
 from cohortflow.llm.words import WordCache, Words, byte_classes
 
 ID_TYPE = "<u4"
-CALL_BYTES = 2048
+
+# Latin, Greek and Cyrillic letters that no normalizer below merges or splits. A run of them is one pre-token.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]+")
 
 # The steps of a tokenizer definition that are known never to look across the cuts made by ``split_at_word_ends``.
 LOCAL_NORMALIZERS = [
@@ -70,6 +73,8 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = keeps_words_apart(json.loads(definition))
+        plain = [" ", *filter(PLAIN_WORD.fullmatch, map(chr, range(0x500)))] if self._by_word else []
+        self._spelling = {ord(character): self._pre_token(character) for character in plain}
         self._cache = WordCache(self._encode_words, pa.list_(pa.uint32()))
         self._end_id = end_id
 
@@ -82,13 +87,21 @@ class DocumentEncoder:
         return np.insert(ids.values.to_numpy(), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for rows in slices(words, CALL_BYTES):
-            strings = words[rows].cast(pa.string()).to_pylist()
-            encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(strings)))
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(sizes)), pa.array(ids, pa.uint32()))
+        """Plain words go straight to the model, which spares the library its costly tracking of offsets."""
+        tokenize = self._tokenizer.model.tokenize
+        ids = [
+            [token.id for token in tokenize(word.translate(self._spelling))]
+            if self._by_word and PLAIN_WORD.fullmatch(word)
+            else self._tokenizer.encode(word, add_special_tokens=False).ids
+            for word in words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        ]
+        return pa.array(ids, pa.list_(pa.uint32()))
+
+    def _pre_token(self, character: str) -> str:
+        """What the tokenizer's own normalizer and pre-tokenizer make of a character."""
+        normalizer = self._tokenizer.normalizer
+        normalized = normalizer.normalize_str(character) if normalizer else character
+        return "".join(piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
 
 
 def shared_encoder(spark: SparkSession, tokenizer: Path | str, end_id: int) -> PerWorker:

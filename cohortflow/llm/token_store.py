@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.batches import Batches, PerWorker, binaries, offsets_of, slices, slices_by_size
-from cohortflow.llm.documents import annotate, bounded_sample, doc_id, text_hash, whole_text
+from cohortflow.llm.documents import annotate, bounded_sample, doc_id, whole_text
 from cohortflow.llm.encoding import ID_TYPE, largest_id, shared_encoder
 from cohortflow.operators.running import running
 from cohortflow.runtime import broadcast_if_small, stored_table
@@ -60,7 +60,7 @@ def write_token_store(
     session's shuffle partitions.
 
     Every row gets a frame, repeated ones too. A null or empty text is the end id alone. Rows that share an id are
-    ordered by a hash of their text, and null ids come last. An empty table gives a store with an empty index.
+    ordered by their text, and null ids come last. An empty table gives a store with an empty index.
     """
     spark = docs.sparkSession
     rows = docs.select(doc_id(), whole_text())
@@ -74,8 +74,7 @@ def write_token_store(
         "end_id": end_id,
         "tokenizer_sha256": hashlib.sha256(Path(tokenizer).read_bytes()).hexdigest(),
     }
-    order = [F.asc_nulls_last("doc_id"), F.asc("text_hash")]
-    ranges = rows.select("*", text_hash()).repartitionByRange(*([shards] if shards else []), *order)
+    ranges = _id_ranges(rows, shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def write(folder: str) -> None:
         files, root = _open(folder)
@@ -84,7 +83,7 @@ def write_token_store(
             with files.open_output_stream(f"{root}/{name}") as file:
                 file.write(content)
         write_shard = partial(_write_shard, folder, encoder, id_type, dictionary, level)
-        frames = ranges.sortWithinPartitions(*order).mapInArrow(write_shard, _FRAMES)
+        frames = ranges.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text").mapInArrow(write_shard, _FRAMES)
         _with_global_starts(stored_table(frames, "frames")).write.parquet(f"{folder}/index")
 
     return write_folder(spark, qualified(spark, parent), "tokens", write)
@@ -115,6 +114,15 @@ def _read_file(location: str) -> bytes:
         return file.read()
 
 
+def _id_ranges(rows: DataFrame, shards: int) -> DataFrame:
+    """Like ``repartitionByRange``, whose sampling would read all texts again. Here only the ids give the bounds."""
+    shares = np.linspace(0, 1, shards + 1)[1:].tolist()
+    bounds = rows.agg(F.percentile_approx("doc_id", shares, 100 * shards)).first()[0] or []
+    number = f"""aggregate(sequence({shards.bit_length()}, 0), 0, (passed, bit) -> passed + IF(
+        get(array({", ".join(map(str, bounds[:-1]))}), passed + shiftleft(1, bit) - 1) < doc_id, shiftleft(1, bit), 0))"""
+    return rows.repartitionById(shards, F.expr(f"IF(doc_id IS NULL, {shards - 1}, {number})"))
+
+
 def _train_dictionary(sample: DataFrame, encoder: PerWorker, id_type: str, size: int, level: int) -> bytes:
     def serialize(texts: pa.Array) -> dict:
         ids, offsets = encoder.get()(texts)
