@@ -3,10 +3,14 @@
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
+# The most pieces in a complement, and how many complements are weighed by their stock before one is taken.
+STRATEGIES = [(3, 1), (3, 16), (2, 1), (1, 1)]
+
 
 class Pattern(NamedTuple):
     """``repeats`` sequences, each with ``copies[length]`` pieces of every length."""
@@ -23,18 +27,18 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that together hold exactly ``histogram[length]`` pieces of every length from 1 to ``capacity``.
 
     Longest first, each length is completed by one, two or three others that fill its gap exactly, as often as
-    their counts allow. What has no exact complement is then placed by best fit. Triples and pairs can use up short
-    pieces that the rest would need, so plans without them are made too, and the one with the fewest sequences wins.
+    their counts allow. What has no exact complement is then placed by best fit. A greedy choice can use up pieces
+    that the rest would need, so a plan is made for each of the ``STRATEGIES`` and that with the fewest sequences wins.
     """
-    plans = (_plan(histogram, capacity, most_pieces) for most_pieces in (3, 2, 1))
+    plans = (_plan(histogram, capacity, *strategy) for strategy in STRATEGIES)
     return min(plans, key=lambda patterns: sum(pattern.repeats for pattern in patterns))
 
 
-def _plan(histogram: Mapping[int, int], capacity: int, most_pieces: int) -> list[Pattern]:
+def _plan(histogram: Mapping[int, int], capacity: int, most_pieces: int, options: int) -> list[Pattern]:
     stock = _Stock(histogram, capacity)
     patterns, residuals = [], {}
     for length in sorted(histogram, reverse=True):
-        while stock.counts[length] and (copies := stock.complete(length, capacity - length, most_pieces)):
+        while stock.counts[length] and (copies := stock.complete(length, capacity - length, most_pieces, options)):
             patterns.append(Pattern(copies, stock.take(copies)))
         if stock.counts[length]:
             residuals[length] = stock.take(Counter([length]))
@@ -51,12 +55,15 @@ class _Stock:
         # sum, which keeps triples to quadratic space. Entries are made on first use and shrink with the stock.
         self._shortest = {}
 
-    def complete(self, length: int, gap: int, most_pieces: int) -> Counter | None:
-        """``length`` with the fewest and most even pieces that fill ``gap``. Short ones are spared for later gaps."""
+    def complete(self, length: int, gap: int, most_pieces: int, options: int) -> Counter | None:
+        """``length`` with the fewest pieces that fill ``gap``: the best stocked of the most even ``options``.
+
+        Even pieces come first because that spares the short ones for later gaps.
+        """
         for pieces in range(most_pieces + 1):
-            for others in self._combinations(pieces, gap):
-                if self._repeats(copies := Counter([length, *others])):
-                    return copies
+            exact = (Counter([length, *others]) for others in self._combinations(pieces, gap))
+            if stocked := list(islice(filter(self._repeats, exact), options)):
+                return max(stocked, key=self._repeats)
         return None
 
     def take(self, copies: Counter) -> int:
