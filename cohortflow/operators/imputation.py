@@ -11,6 +11,7 @@ from cohortflow.functions.columns import as_column, literal, melt, quote, with_s
 from cohortflow.functions.rowwise import null_count
 from cohortflow.operators import statistics
 from cohortflow.operators.neighbours import NeighbourSearch
+from cohortflow.operators.relational import patch_nulls
 from cohortflow.operators.stages import Configured, Projection, per_group
 from cohortflow.runtime import broadcast_if_small, collect_small
 
@@ -134,17 +135,13 @@ class NeighbourImputerModel(Configured, Model):
         entry = F.struct(F.col("part") * width + F.col("place"), "mean")
         per_row = fills.groupBy(F.col("key").alias(key)).agg(F.map_from_entries(F.collect_list(entry)).alias("_fills"))
 
-        def filled(name, cell):
-            from_neighbours = f"try_element_at(_fills, {cell}) * {literal(self.scales[name])}"
-            return f"coalesce({quote(name)}, {from_neighbours}, {literal(self.means[name])})"
-
-        cells = {
-            name: number * width + place for number, block in enumerate(blocks) for place, name in enumerate(block)
+        from_neighbours = {
+            name: f"try_element_at(_fills, {number * width + place}) * {literal(self.scales[name])}"
+            for number, block in enumerate(blocks)
+            for place, name in enumerate(block)
         }
-        patched = with_sql(
-            dataset.join(per_row, key, "left"), {name: filled(name, cell) for name, cell in cells.items()}
-        )
-        return patched.selectExpr(*map(quote, dataset.columns))
+        patched = patch_nulls(dataset, with_sql(per_row, from_neighbours), key, list(from_neighbours))
+        return with_sql(patched, {n: f"coalesce({quote(n)}, {literal(self.means[n])})" for n in from_neighbours})
 
     def _points(self, df: DataFrame, width: int) -> DataFrame:
         """One point per row and block. Narrow blocks are padded with nulls, which no distance counts."""

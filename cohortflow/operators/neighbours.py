@@ -1,55 +1,44 @@
 """A k-nearest-neighbour join that tolerates missing values and does not compare all pairs.
 
 1. Copies are set aside: equal points are searched for once, and only the first few equal donors can ever win.
-2. The donors are cut into compact regions, each described by a bounding box.
-3. Every point visits a promising region, which gives it a radius that its neighbours must lie within.
-4. It then visits only the regions whose box reaches into that radius, so the result is exact.
-
-A visit is an equi-join on the region. Crowded regions are sharded and popular ones replicated, so every task
-compares a bounded number of points with a bounded number of donors and emits only its best few.
+2. The donors are cut into a tree of compact regions with bounding boxes. Its upper levels are tables, and there are
+   as many as it takes for a region to fit a task (``region_index``). The task cuts the last level (``regions``).
+3. Every point descends to a promising leaf, which gives it a radius that its neighbours must lie within.
+4. It descends again, into only those boxes that reach into that radius, so the result is exact.
 
 Both sides are tables of ``part`` (an integer; parts are searched separately), ``key`` and ``point``
 (equally long arrays of doubles). Ties at 9 decimals go to the smaller donor key.
 """
 
-import math
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from cohortflow.functions.hashing import seeded_hash, seeded_uniform
+from cohortflow.functions.hashing import seeded_hash
 from cohortflow.operators import regions
-from cohortflow.operators.matrices import from_matrix, map_rows, rows_by_label, to_matrix
+from cohortflow.operators.matrices import from_matrix, to_matrix
+from cohortflow.operators.region_index import RegionIndex, meet
 from cohortflow.runtime import checkpoint, collect_small, small_table
 
-# Regions are drawn from a sample of this many points each; their number bounds the boxes sent to every task.
-SAMPLE_PER_REGION = 32
-MAX_REGIONS = 8192
-
-# A task takes at most this many points, and work is not split into smaller portions of pairs than this.
-POINTS_PER_TASK = 8192
-MIN_PAIRS_PER_TASK = 4_000_000
-
-Counts = Mapping[tuple[int, int], int]
-
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds the ``count`` nearest donors of each point.
 
-    With ``slack`` above 0 the search is approximate: it skips regions that could only improve on a neighbour's
-    distance by a factor under 1 + slack (Arya et al., 1998). That pays most with many coordinates.
+    With ``slack`` above 0 the search is approximate at every size: it skips boxes that could only improve on a
+    neighbour's distance by a factor of up to 1 + slack (Arya et al., 1998), and leaves ties open. A task holds at
+    most about ``region_rows`` donors and a leaf ``leaf_rows``. ``compared`` counts the pairs that were measured.
     """
 
     count: int
     slack: float = 0.0
-    region_rows: int = 8192
+    region_rows: int = 32_768
+    leaf_rows: int = 256
+    compared: Accumulator | None = None
 
     def attach(self, rows: DataFrame, donors: DataFrame) -> DataFrame:
         """Add ``neighbours``: nearest first, each donor's ``key``, ``squared_distance`` and any ``payload`` array.
@@ -58,7 +47,7 @@ class NeighbourSearch:
         (Dixon, 1979). A row without any neighbour gets null. ``rows`` is read twice.
         """
         tagged = _with_search_id(rows)
-        hits = _Run(self, per_column=False).hits(tagged, donors)
+        hits = self._hits(tagged, donors, per_column=False)
         neighbour = F.struct(_closeness().alias("closeness"), "key", "squared_distance", "payload")
         found = hits.groupBy("search").agg(F.sort_array(F.collect_list(neighbour)).alias("neighbours"))
         return tagged.join(found, "search", "left").drop("search")
@@ -66,10 +55,50 @@ class NeighbourSearch:
     def column_means(self, rows: DataFrame, donors: DataFrame) -> DataFrame:
         """Per row and missing coordinate ``place``, its ``mean`` over the nearest donors that have it."""
         tagged = _with_search_id(rows)
-        hits = _Run(self, per_column=True).hits(tagged, donors)
+        hits = self._hits(tagged, donors, per_column=True)
         means = hits.groupBy("search", "place").agg(F.avg(F.col("payload")[0]).alias("mean"))
         return tagged.join(means, "search").select("part", "key", "place", "mean")
 
+    def _hits(self, tagged: DataFrame, donors: DataFrame, per_column: bool) -> DataFrame:
+        """The nearest donors per ``search`` and ``place``."""
+        if "payload" not in donors.columns:
+            donors = donors.withColumn("payload", F.array().cast("array<double>"))
+        copy_number = F.row_number().over(Window.partitionBy("part", "point").orderBy("key"))
+        first_copies = donors.select("part", "key", "point", "payload", copy_number.alias("copy"))
+        both = first_copies.where(F.col("copy") <= self.count).unionByName(
+            tagged.select("part", "search", "point").distinct(), allowMissingColumns=True
+        )
+        both = checkpoint(both.withColumn("region", F.col("part").cast("long")))
+        parts = collect_small(both.groupBy("region").agg(F.count("copy"), F.count("search"), F.max(F.size("point"))))
+        roots = small_table(both.sparkSession, parts, "region long, size long, visitors long, width int")
+        aim = regions.Aim(self.count, per_column, 1 if per_column or not parts else parts[0][-1], self.slack)
+        # Keys need not be unique, so ``id`` tells whether both descents have met the same donor.
+        identity = F.xxhash64("copy", F.col("point").cast("string")).alias("id")
+        donors = both.where("search IS NULL").select("region", "key", "point", "payload", identity)
+        index = RegionIndex(donors, roots, max((part[1] for part in parts), default=0), self.region_rows)
+
+        key_type = donors.schema["key"].dataType.simpleString()
+        schema = f"search binary, place int, key {key_type}, squared_distance double, payload array<double>, id long"
+        compare = partial(_compare, aim, self.leaf_rows, self.compared)
+        unbounded = "transform(point, x -> IF(x IS NULL, double('inf'), -1))" if per_column else "array(double('inf'))"
+        seekers = both.where("search IS NOT NULL").selectExpr("region", "search", "point", f"{unbounded} AS radii")
+        if not index.levels:
+            # The roots have been counted above, and no other region is left for a second descent.
+            return self._best(meet(seekers, index.donors, F.broadcast(roots), compare, schema))
+
+        scouts = checkpoint(index.descend(seekers, aim, scouting=True))
+        first_hits = checkpoint(self._best(index.visit(scouts, compare, schema)))
+        farthest = F.map_from_entries(F.collect_list(F.struct("place", F.col("squared_distance") / aim.scale)))
+        reach = first_hits.where(F.col("rank") == self.count).groupBy("search").agg(farthest.alias("reach"))
+        radii = F.transform("radii", lambda radius, place: F.coalesce(F.try_element_at("reach", place), radius))
+        bounded = seekers.join(reach, "search", "left").withColumn("radii", radii).drop("reach")
+        hits = index.visit(checkpoint(index.descend(bounded, aim, scouting=False)), compare, schema)
+        return self._best(hits.unionByName(first_hits.drop("rank")).repartition("search").distinct())
+
+    def _best(self, hits: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("search", "place").orderBy(_closeness(), "key", "payload"))
+        return hits.repartition("search").withColumn("rank", rank).where(F.col("rank") <= self.count)
+
 
 def _with_search_id(rows: DataFrame) -> DataFrame:
     """Equal points share a search. The salt keeps a very common point from landing in one task on the way back."""
@@ -81,168 +110,14 @@ def _closeness() -> Column:
     return F.rint(F.col("squared_distance") * 1e9)
 
 
-class _Run:
-    """One execution of a search."""
-
-    def __init__(self, search: NeighbourSearch, per_column: bool):
-        self.search = search
-        self.per_column = per_column
-        self.width = 1
-
-    @property
-    def places(self) -> int:
-        return self.width if self.per_column else 1
-
-    @property
-    def scale(self) -> int:
-        """What the mean squared difference is multiplied by."""
-        return 1 if self.per_column else self.width
-
-    def hits(self, tagged: DataFrame, donors: DataFrame) -> DataFrame:
-        """The nearest donors per ``search`` and ``place``."""
-        if "payload" not in donors.columns:
-            donors = donors.withColumn("payload", F.array().cast("array<double>"))
-        copy_number = F.row_number().over(Window.partitionBy("part", "point").orderBy("key"))
-        first_copies = donors.select("part", "key", "point", "payload", copy_number.alias("copy"))
-        both = checkpoint(
-            first_copies.where(F.col("copy") <= self.search.count).unionByName(
-                tagged.select("part", "search", "point").distinct(), allowMissingColumns=True
-            )
-        )
-        donors = both.where("search IS NULL").select("part", "key", "point", "payload")
-        seekers = both.where("search IS NOT NULL").select("part", "search", "point")
-        sizes = collect_small(both.groupBy("part").agg(F.count("copy"), F.count("search"), F.max(F.size("point"))))
-        self.width = max((width for *_, width in sizes), default=1)
-        unbounded = seekers.withColumn("radii", F.array_repeat(F.lit(math.inf), self.places))
-        stock = {(part, 0): count for part, count, _, _ in sizes if count}
-        if all(count <= 2 * self.search.region_rows for count in stock.values()):
-            demand = {(part, 0): count for part, _, count, _ in sizes}
-            return self._best(
-                self._visit(*(df.withColumn("region", F.lit(0)) for df in (unbounded, donors)), demand, stock)
-            )
-        return self._search_regions(unbounded, self._with_regions(donors, sum(stock.values())))
-
-    def _with_regions(self, donors: DataFrame, total: int) -> DataFrame:
-        share = SAMPLE_PER_REGION / max(self.search.region_rows, total / MAX_REGIONS)
-        sample = donors.where(seeded_uniform("regions", "key", "point") < share).select("part", "point").toArrow()
-        points = to_matrix(sample["point"])
-        splits = {
-            part: regions.split_space(points[members], min(SAMPLE_PER_REGION, self.search.region_rows))
-            for part, members in rows_by_label(sample["part"].to_numpy())
-        }
-        region = map_rows(
-            lambda part, rows: regions.locate(splits.get(part, 0), rows)[:, None], F.col("point"), 1, "part"
-        )
-        return checkpoint(donors.withColumn("region", region[0].cast("int")))
-
-    def _boxes(self, donors: DataFrame) -> dict[int, regions.Boxes]:
-        cells = donors.select("part", "region", F.posexplode("point").alias("axis", "value"))
-        measures = [F.count("*"), F.count("value"), F.min("value"), F.max("value"), F.avg("value")]
-        table = cells.groupBy("part", "region", "axis").agg(*measures).toArrow()
-        table = table.sort_by([(name, "ascending") for name in ("part", "region", "axis")])
-        parts, region, _, size, *extents = (column.to_numpy().reshape(-1, self.width) for column in table.columns)
-        return {
-            part: regions.Boxes(region[members, 0], size[members, 0], *(extent[members] for extent in extents))
-            for part, members in rows_by_label(parts[:, 0])
-        }
-
-    def _search_regions(self, seekers: DataFrame, donors: DataFrame) -> DataFrame:
-        boxes = self._boxes(donors)
-        stock = {(part, int(r)): int(n) for part, box in boxes.items() for r, n in zip(box.region, box.size)}
-        count, per_column = self.search.count, self.per_column
-        shrink = self.scale * (1 + self.search.slack) ** 2
-
-        def visit(routed):
-            visits = routed.select("part", "search", "point", "radii", F.explode("route").alias("region"))
-            demand = {(part, region): n for part, region, n in visits.groupBy("part", "region").count().collect()}
-            return self._visit(visits, donors, demand, stock)
-
-        promising = _route(boxes, lambda box, points, _: box.promising(points, count, per_column))
-        scouted = checkpoint(seekers.withColumn("route", promising))
-        first_hits = checkpoint(self._best(visit(scouted)))
-        farthest = F.map_from_entries(F.collect_list(F.struct("place", "squared_distance")))
-        reach = first_hits.where(F.col("rank") == count).groupBy("search").agg(farthest.alias("reach"))
-        radii = F.transform("radii", lambda unbounded, place: F.coalesce(F.try_element_at("reach", place), unbounded))
-        within = _route(boxes, lambda box, points, radii: box.within(points, radii / shrink, per_column))
-        bounded = scouted.join(reach, "search", "left").withColumn("radii", radii).drop("reach")
-        remaining = checkpoint(bounded.withColumn("route", F.array_except(within, "route")))
-        return self._best(visit(remaining).unionByName(first_hits.drop("rank")))
-
-    def _visit(self, visits: DataFrame, donors: DataFrame, demand: Counts, stock: Counts) -> DataFrame:
-        """Compare each region's visitors with its donors, in ``shards`` of donors by ``lanes`` of visitors."""
-        spark = visits.sparkSession
-        slots = spark.sparkContext.defaultParallelism
-        pairs = {region: demand[region] * stock[region] for region in stock if demand.get(region)}
-        pairs_per_task = max(sum(pairs.values()) / (2 * slots), MIN_PAIRS_PER_TASK)
-        grids, tasks = [], 0
-        for region in pairs:
-            shards = math.ceil(stock[region] / (2 * self.search.region_rows))
-            lanes = math.ceil(max(demand[region] / POINTS_PER_TASK, pairs[region] / shards / pairs_per_task))
-            grids.append((*region, tasks, shards, lanes))
-            tasks += shards * lanes
-        # One row per region, and ``MAX_REGIONS`` bounds those.
-        layout = F.broadcast(small_table(spark, grids, "part int, region int, first long, shards long, lanes long"))
-
-        def spread(side, own, other, task):
-            assigned = (
-                side.join(layout, ["part", "region"]).selectExpr("*", own, other).withColumn("task", F.expr(task))
-            )
-            partitions = max(min(tasks, 4 * slots), math.ceil(tasks / 16), 1)
-            # Both sides come from one table, and Spark can only tell their columns apart under fresh aliases.
-            columns = [f"{name} AS {name}" for name in side.drop("part", "region").columns]
-            return assigned.selectExpr("task", *columns).repartition(partitions, "task")
-
-        task = "first + lane * shards + shard"
-        visitors = spread(visits, "pmod(xxhash64(search), lanes) lane", "explode(sequence(0, shards - 1)) shard", task)
-        hosts = spread(donors, "pmod(xxhash64(key, point), shards) shard", "explode(sequence(0, lanes - 1)) lane", task)
-        key_type = donors.schema["key"].dataType.simpleString()
-        schema = StructType.fromDDL(
-            f"search binary, place int, key {key_type}, squared_distance double, payload array<double>"
-        )
-        compare = _comparer(to_arrow_schema(schema), self.search.count, self.per_column, self.scale)
-        return visitors.groupBy("task").cogroup(hosts.groupBy("task")).applyInArrow(compare, schema)
-
-    def _best(self, hits: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("search", "place").orderBy(_closeness(), "key", "payload"))
-        return hits.repartition("search").withColumn("rank", rank).where(F.col("rank") <= self.search.count)
-
-
-def _route(boxes: Mapping[int, regions.Boxes], choose: Callable) -> Column:
-    """For each seeker, the numbers of the regions that ``choose(boxes, points, radii)`` marks."""
-
-    @F.arrow_udf("array<int>")
-    def route_batch(parts: pa.Array, points: pa.Array, radii: pa.Array) -> pa.Array:
-        points, radii = to_matrix(points), to_matrix(radii)
-        routes = [[]] * len(points)
-        for part, members in rows_by_label(parts.to_numpy()):
-            if box := boxes.get(part):
-                step = max(regions.WORKING_CELLS // box.known.size, 1)
-                for chunk in np.split(members, range(step, len(members), step)):
-                    for row, marks in zip(chunk, choose(box, points[chunk], radii[chunk])):
-                        routes[row] = box.region[marks]
-        return pa.array(routes, pa.list_(pa.int32()))
-
-    return route_batch("part", "point", "radii")
-
-
-def _comparer(schema: pa.Schema, count: int, per_column: bool, scale: float) -> Callable:
-    def compare(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        found = [schema.empty_table()]
-        if len(visitors) and len(hosts):
-            hosts = hosts.sort_by("key")
-            points, donors, radii = (
-                to_matrix(visitors["point"]), to_matrix(hosts["point"]), to_matrix(visitors["radii"])
-            )
-            for place, rows, columns, distances in regions.nearest_pairs(
-                points, donors, radii, count, per_column, scale
-            ):
-                payload = from_matrix(donors[columns, place, None]) if per_column else hosts["payload"].take(columns)
-                places = np.full(len(rows), place, dtype=np.int32)
-                found.append(
-                    pa.table(
-                        [visitors["search"].take(rows), places, hosts["key"].take(columns), distances, payload], schema
-                    )
-                )
-        return pa.concat_tables(found).combine_chunks()
-
-    return compare
+def _compare(
+    aim: regions.Aim, leaf_rows: int, compared: Accumulator | None, visitors: pa.Table, hosts: pa.Table
+) -> list:
+    hosts = hosts.sort_by("key")
+    points, radii, donors = map(to_matrix, (visitors["point"], visitors["radii"], hosts["point"]))
+    (rows, places, columns, distances), pairs = regions.search(points, radii, donors, aim, leaf_rows)
+    if compared is not None:
+        compared.add(pairs)
+    payload = from_matrix(donors[columns, places, None]) if aim.per_column else hosts["payload"].take(columns)
+    keys, ids = hosts.select(["key", "id"]).take(columns).columns
+    return [visitors["search"].take(rows), places, keys, distances, payload, ids]

@@ -2,40 +2,65 @@
 
 Points may miss coordinates (NaN). Distance is the mean squared difference over the coordinates both points have.
 A search has one ``place`` per set of neighbours it wants: a single one, or one for each missing coordinate.
+Its ``radii`` say how far each place still has to look, and are negative for a place that is not sought.
 """
 
 import itertools
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from cohortflow.operators.matrices import rows_by_label
+
 # Distances are compared at 9 decimals, so anything this close may turn out to be a tie.
 TIE = 2e-9
 
 # The most numbers held at once when comparing points with points or with regions.
 WORKING_CELLS = 1_000_000
 
-# A region number, or (coordinate, threshold, at or below, above, missing).
+# A region's number, or (direction, threshold, at or below, above, elsewhere). A direction is a coordinate, or a
+# pattern of known coordinates, which stands for their sum among the points that have just these.
 Splits = int | tuple
 
+# Columns of point rows, places, donor rows and distances.
+Hits = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+class Aim(NamedTuple):
+    """The ``count`` nearest donors by ``scale`` times the distance, overall or ``per_column`` that a point misses."""
+
+    count: int
+    per_column: bool
+    scale: float
+    slack: float
+
 
-def split_space(sample: np.ndarray, region_size: int) -> Splits:
-    """Halve a sample along its widest coordinate until at most ``region_size`` of its points share a region."""
+def split_space(sample: np.ndarray, region_size: float) -> Splits:
+    """Halve a sample along its widest direction until at most ``region_size`` of its points share a region.
+
+    Coordinates that rise together, like the items of a questionnaire, spread most along their sum. Splitting on it
+    also sets the commonest pattern of missing values apart, which lets its boxes use every coordinate.
+    """
     numbers = itertools.count()
 
     def split(points):
         if len(points) <= region_size:
             return next(numbers)
-        known = (~np.isnan(points)).sum(axis=0)
-        ranks = (np.array([[0.1], [0.5], [0.9]]) * np.maximum(known - 1, 0)).astype(int)
-        low, middle, high = np.take_along_axis(np.sort(points, axis=0), ranks, axis=0)
-        widths = np.nan_to_num(high - low) * known
-        axis = int(widths.argmax())
-        if widths[axis] == 0:
+        pattern = np.frombuffer(Counter(map(bytes, ~np.isnan(points))).most_common(1)[0][0], bool)
+        along = np.column_stack([points, _along(pattern, points)])
+        known = (~np.isnan(along)).sum(axis=0)
+        ranks = (np.array([[0], [0.1], [0.5], [0.9], [1]]) * np.maximum(known - 1, 0)).astype(int)
+        least, low, middle, high, most = np.take_along_axis(np.sort(along, axis=0), ranks, axis=0)
+        # The full range only decides where the bulk of the points is equal in every direction.
+        widths = np.nan_to_num(high - low + 1e-9 * (most - least)) * known
+        axis = int(widths.argmax()) if widths.any() else points.shape[1]
+        if not widths.any() and known[axis] == len(points):
             return next(numbers)
-        threshold = middle[axis] if middle[axis] < high[axis] else np.nextafter(middle[axis], -np.inf)
-        return axis, threshold, *(split(points[side]) for side in _sides(points[:, axis], threshold))
+        threshold = middle[axis] if middle[axis] < most[axis] else np.nextafter(middle[axis], -np.inf)
+        children = (split(points[side]) for side in _sides(along[:, axis], threshold))
+        return axis if axis < points.shape[1] else pattern, threshold, *children
 
     return split(sample)
 
@@ -49,71 +74,140 @@ def locate(splits: Splits, points: np.ndarray) -> np.ndarray:
         if isinstance(node, int):
             regions[members] = node
         elif len(members):
-            axis, threshold, *children = node
-            pending += [
-                (child, members[side]) for child, side in zip(children, _sides(points[members, axis], threshold))
-            ]
+            direction, threshold, *children = node
+            sides = _sides(_along(direction, points[members]), threshold)
+            pending += [(child, members[side]) for child, side in zip(children, sides)]
     return regions
 
 
+def _along(direction: int | np.ndarray, points: np.ndarray) -> np.ndarray:
+    if isinstance(direction, int):
+        return points[:, direction]
+    has_pattern = (np.isnan(points) != direction).all(axis=1)
+    return np.where(has_pattern, np.nansum(points, axis=1) / max(direction.sum(), 1) ** 0.5, np.nan)
+
+
 def _sides(values: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
     return values <= threshold, values > threshold, np.isnan(values)
 
 
 class Boxes(NamedTuple):
-    """Per region, its number and size and, per coordinate, how many points have it and where they lie."""
+    """Per region, its size and the range of its points' sums; per coordinate, how many have it and where they lie."""
 
-    region: np.ndarray
     size: np.ndarray
+    least_sum: np.ndarray
+    most_sum: np.ndarray
     known: np.ndarray
     low: np.ndarray
     high: np.ndarray
     centre: np.ndarray
 
-    def promising(self, points: np.ndarray, count: int, per_column: bool) -> np.ndarray:
-        """A points-by-regions mask of where to look first: for each place, a close region with enough donors."""
-        offsets = np.square(points[:, None] - self.centre)
-        typical = np.nansum(offsets, axis=2) / np.maximum((~np.isnan(offsets)).sum(axis=2), 1)
-        remoteness = self._least_distance(points) + typical / 8
-        chosen = np.zeros(remoteness.shape, dtype=bool)
-        for _, seekers, donors in self._demands(points, per_column):
-            stocked = np.flatnonzero(donors >= min(count, donors.max()))
-            chosen[seekers, stocked[remoteness[np.ix_(seekers, stocked)].argmin(axis=1)]] = True
+    @classmethod
+    def around(cls, groups: Sequence[np.ndarray]) -> "Boxes":
+        """The boxes of groups of points, none of them empty."""
+
+        def box(points):
+            sums, known = np.nansum(points, axis=1), (~np.isnan(points)).sum(axis=0)
+            centre = np.nansum(points, axis=0) / np.where(known > 0, known, np.nan)
+            return len(points), sums.min(), sums.max(), known, np.fmin.reduce(points), np.fmax.reduce(points), centre
+
+        return cls(*map(np.array, zip(*map(box, groups))))
+
+    def least_distances(self, points: np.ndarray) -> np.ndarray:
+        """Points by regions: a distance that no donor of the region is below. It takes the better of two bounds.
+
+        The first adds up the gaps to the box over the coordinates that all donors have. One that only some have may
+        dilute that mean, though only with its own gap. The second is the gap between the sums of those coordinates.
+        """
+        step = max(WORKING_CELLS // self.known.size, 1)
+        return np.vstack([self._least(points[start : start + step]) for start in range(0, len(points), step)])
+
+    def promising(self, points: np.ndarray, radii: np.ndarray, least: np.ndarray, aim: Aim) -> np.ndarray:
+        """Points by places: where to look first, a close region with enough donors; -1 where nothing is sought."""
+        has, centres = ~np.isnan(points), np.nan_to_num(self.centre)
+        values, offered = np.nan_to_num(points), (self.known > 0).astype(float).T
+        offsets = np.square(values) @ offered - 2 * values @ centres.T + has @ np.square(centres).T
+        remoteness = least + _mean(offsets, has @ offered) / 8
+        chosen = np.full(radii.shape, -1)
+        for place, seekers, donors in self._demands(radii, aim):
+            stocked = np.flatnonzero(donors >= min(aim.count, donors.max()))
+            chosen[seekers, place] = stocked[remoteness[np.ix_(seekers, stocked)].argmin(axis=1)]
         return chosen
 
-    def within(self, points: np.ndarray, radii: np.ndarray, per_column: bool) -> np.ndarray:
-        """A points-by-regions mask of all that might hold a donor within a place's radius."""
-        least = self._least_distance(points)
+    def within(self, radii: np.ndarray, least: np.ndarray, aim: Aim) -> np.ndarray:
+        """Points by regions: whether a donor there might be within a place's radius, less the slack."""
         reached = np.zeros(least.shape, dtype=bool)
-        for place, seekers, donors in self._demands(points, per_column):
-            reached[seekers] |= (least[seekers] <= _widen(radii[seekers, place, None])) & (donors > 0)
+        for place, seekers, donors in self._demands(radii, aim):
+            radius = radii[seekers, place, None]
+            near = least[seekers] * (1 + aim.slack) ** 2 < radius if aim.slack else least[seekers] <= _widen(radius)
+            reached[seekers] |= near & (donors > 0)
         return reached
 
-    def _demands(self, points: np.ndarray, per_column: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each place that some point wants and some donor offers, with those points and each region's donors."""
-        wanted = np.isnan(points) if per_column else np.ones((len(points), 1), dtype=bool)
-        offered = self.known if per_column else self.size[:, None]
-        for place in np.flatnonzero(wanted.any(axis=0) & offered.any(axis=0)):
-            yield place, np.flatnonzero(wanted[:, place]), offered[:, place]
+    def _demands(self, radii: np.ndarray, aim: Aim) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each place that some point seeks and some donor offers, with those points and each region's donors."""
+        offered = self.known if aim.per_column else self.size[:, None]
+        for place in np.flatnonzero((radii >= 0).any(axis=0) & offered.any(axis=0)):
+            yield place, np.flatnonzero(radii[:, place] >= 0), offered[:, place]
+
+    def _least(self, points: np.ndarray) -> np.ndarray:
+        has, certain = (~np.isnan(points)).astype(float), (self.known == self.size[:, None]).astype(float)
+        most_shared = has @ (self.known > 0).T
+        gaps = np.square(np.fmax(np.fmax(self.low - points[:, None], points[:, None] - self.high), 0))
+        total = np.einsum("prc,rc->pr", gaps, certain)
+        # The mean is at least ``floor``, so an absent coordinate may be counted as if it had that gap.
+        uncertain = (self.known > 0) - certain
+        floor = _mean(total, most_shared)
+        diluted = total + np.einsum("prc,rc->pr", np.minimum(gaps, floor[..., None], out=gaps), uncertain)
+
+        low, high = np.nan_to_num(self.low), np.nan_to_num(self.high)
+        low, high = np.where(certain, low, np.minimum(low, 0)), np.where(certain, high, np.maximum(high, 0))
+        own = np.nan_to_num(points) @ certain.T
+        short = self.least_sum - high.sum(axis=1) + has @ (high * certain).T - own
+        over = own - self.most_sum + low.sum(axis=1) - has @ (low * certain).T
+        noise = 1e-12 * (np.abs(low) + np.abs(high)).sum(axis=1)
+        along_sum = np.square(np.maximum(np.maximum(short, over) - noise, 0)) / np.maximum(has @ certain.T, 1)
+        return _mean(np.maximum(diluted, along_sum), most_shared)
+
+
+def search(points: np.ndarray, radii: np.ndarray, donors: np.ndarray, aim: Aim, leaf_rows: int) -> tuple[Hits, int]:
+    """The last level of the index, inside a task: the best hits within the radii, and how many pairs that took."""
+    leaves = [members for _, members in rows_by_label(locate(split_space(donors, leaf_rows), donors))]
+    boxes = Boxes.around([donors[members] for members in leaves])
+    least, found = boxes.least_distances(points), [(*np.empty((3, 0), int), np.empty(0))]
+
+    def visit(marks, limits):
+        for members, visitors in zip(leaves, map(np.flatnonzero, marks.T)):
+            pairs = nearest_pairs(points[visitors], donors[members], limits[visitors], aim) if len(visitors) else ()
+            found.extend((visitors[r], np.full(len(r), place), members[c], exact) for place, r, c, exact in pairs)
+        rows, places, columns, distances = hits = tuple(map(np.concatenate, zip(*found)))
+        order = np.lexsort((columns, np.rint(distances * 1e9), places, rows))
+        searches = (rows * radii.shape[1] + places)[order]
+        ranks = np.arange(len(order)) - np.searchsorted(searches, searches)
+        found[:] = [tuple(column[order[ranks < aim.count]] for column in hits)]
+        return tuple(column[order[ranks == aim.count - 1]] for column in hits)
 
-    def _least_distance(self, points: np.ndarray) -> np.ndarray:
-        """Only coordinates that all of a region's points have add to the sum; any that some have may divide it."""
-        gaps = np.fmax(np.fmax(self.low - points[:, None], points[:, None] - self.high), 0)
-        total = np.einsum("prc,prc,rc->pr", gaps, gaps, (self.known == self.size[:, None]).astype(float))
-        return _mean(total, (~np.isnan(points)).astype(float) @ (self.known > 0).T)
+    first = np.zeros((len(points), len(leaves) + 1), dtype=bool)
+    np.put_along_axis(first, boxes.promising(points, radii, least, aim), True, axis=1)
+    first = first[:, :-1] & boxes.within(radii, least, aim)
+    rows, places, _, farthest = visit(first, radii)
+    radii = radii.copy()
+    radii[rows, places] = np.minimum(radii[rows, places], farthest / aim.scale)
+    second = boxes.within(radii, least, aim) & ~first
+    visit(second, radii)
+    return found[0], int((first | second).sum(axis=0) @ boxes.size)
 
 
 def nearest_pairs(
-    points: np.ndarray, donors: np.ndarray, radii: np.ndarray, count: int, per_column: bool, scale: float
+    points: np.ndarray, donors: np.ndarray, radii: np.ndarray, aim: Aim
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Yield (place, point rows, donor rows, distances) for the ``count`` nearest donors within each radius.
 
     A matrix product shortlists donors, allowing for its error, and only those are measured exactly.
     Ties at 9 decimals of ``scale`` times the distance go to the earlier donor.
     """
-    has = ~np.isnan(donors)
+    (count, per_column, scale, _), has = aim, ~np.isnan(donors)
     offers = np.ascontiguousarray(has.T) if per_column else np.ones((1, len(donors)), dtype=bool)
-    centre = np.ma.median(np.ma.masked_invalid(donors[:: len(donors) // 64 + 1]), axis=0).filled(0.0)
+    centre = np.nan_to_num(np.take_along_axis(np.sort(donors, axis=0), has.sum(axis=0, keepdims=True) // 2, axis=0))
     shifted = np.where(has, donors - centre, 0.0)
     donor_terms = np.vstack([has.T, np.square(shifted).T, -2 * shifted.T])
     step = max(WORKING_CELLS // len(donors), 1)
@@ -124,8 +218,7 @@ def nearest_pairs(
         shared = known.astype(float) @ donor_terms[: donors.shape[1]]
         rough = _mean(np.hstack([np.square(moved), known, moved]) @ donor_terms, shared)
         error = 1e-13 * np.square(moved).sum(axis=1)
-        wanted = np.isnan(chunk) if per_column else True
-        limits = np.where(wanted, radii[start : start + step] / scale, -np.inf)
+        limits = radii[start : start + step].copy()
         for place, rows, columns in _shortlists(rough, error, limits, offers, count):
             exact = np.nansum(np.square(chunk[rows] - donors[columns]), axis=1) * (scale / shared[rows, columns])
             order = np.lexsort((columns, np.rint(exact * 1e9), rows))

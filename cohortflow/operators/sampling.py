@@ -1,6 +1,7 @@
 """Splits, folds, samples and oversampling. All draws are hashes of a unique key, so they are repeatable."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ def synthetic_rows(
     parents = _with_copies(df.where(F.col(label).isin(classes)), key, label, by, factors, sizes, seed)
     part = part_of(by) * len(classes) + F.expr(per_group(label, {value: n for n, value in enumerate(classes)}))
     points = parents.withColumns({"part": part, "key": F.col(key), "point": vector(columns)})
-    wider = NeighbourSearch(search.count + 1, search.slack, search.region_rows)
+    wider = replace(search, count=search.count + 1)
     near = wider.attach(points.where("_copies > 0"), points.withColumn("payload", F.col("point")))
 
     others = F.slice(F.filter("neighbours", lambda other: other["key"] != F.col("key")), 1, search.count)

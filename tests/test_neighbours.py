@@ -5,6 +5,7 @@ import pytest
 
 from cohortflow import study
 from cohortflow.functions.columns import columns_by_name
+from cohortflow.operators import region_index, regions
 from cohortflow.operators.imputation import NeighbourImputer
 from cohortflow.operators.neighbours import NeighbourSearch
 from tests.support import assert_close, by_distance, digest_folds, linear_fit, load_cohort, neighbour_filled, to_pandas
@@ -22,11 +23,12 @@ def cloud():
 
 
 @pytest.mark.parametrize("slack", [0.0, 1.0])
-def test_search_across_many_regions(spark, cloud, slack):
+def test_search_across_many_regions(spark, cloud, slack, monkeypatch):
+    monkeypatch.setattr(region_index, "FAN_OUT", 16)
     table = spark.createDataFrame(pa.Table.from_pandas(cloud)).selectExpr(
         "0 AS part", "id AS key", "array(a, b, c, d) AS point"
     )
-    found = NeighbourSearch(4, slack, region_rows=40).attach(table, table).sort("key").collect()
+    found = NeighbourSearch(4, slack, region_rows=40, leaf_rows=10).attach(table, table).sort("key").collect()
     points = cloud[list("abcd")].to_numpy()
     as_near = []
     for row, point in zip(found, points, strict=True):
@@ -40,11 +42,38 @@ def test_search_across_many_regions(spark, cloud, slack):
 
 def test_imputation_across_many_regions(spark, cloud):
     table = spark.createDataFrame(pa.Table.from_pandas(cloud))
-    filled = NeighbourImputer([list("abcd")], search=NeighbourSearch(5, region_rows=40)).fit(table).transform(table)
+    filled = NeighbourImputer([list("abcd")], search=NeighbourSearch(5, 0, 40, 10)).fit(table).transform(table)
     points = cloud[list("abcd")].to_numpy()
     assert_close(to_pandas(filled.sort("id").drop("id")), neighbour_filled(points, points))
 
 
+def test_no_donor_is_nearer_than_its_box():
+    random = np.random.default_rng(0)
+    for missing in (0, 0.02, 0.3, 0.8):
+        values = (random.normal(size=(600, 1)) * 3 + random.normal(size=(600, 6))).round()
+        points, donors = np.split(np.where(random.random(values.shape) < missing, np.nan, values), [100])
+        leaves = regions.locate(regions.split_space(donors, 20), donors)
+        bounds = regions.Boxes.around([donors[leaves == leaf] for leaf in np.unique(leaves)]).least_distances(points)
+        for point, least in zip(points, bounds):
+            order, distances = by_distance(point, donors, 1)
+            assert (least[np.searchsorted(np.unique(leaves), leaves[order])] <= distances + 1e-9).all()
+
+
+def test_compared_pairs_grow_about_as_the_rows_and_slack_saves_most_of_them(spark):
+    def compared(rows, slack):
+        random, counter = np.random.default_rng(rows), spark.sparkContext.accumulator(0)
+        values = random.normal(size=(rows, 1)) * 2 + random.normal(size=(rows, 4))
+        values[:, 1:][random.random((rows, 3)) < 0.02] = np.nan
+        table = spark.createDataFrame(pa.Table.from_pandas(pd.DataFrame(values, columns=[*"abcd"]).reset_index()))
+        points = table.selectExpr("0 AS part", "index AS key", "array(a, b, c, d) AS point")
+        NeighbourSearch(5, slack, leaf_rows=32, compared=counter).attach(points, points).toArrow()
+        return counter.value
+
+    few, many = compared(2000, 0), compared(8000, 0)
+    assert many < 7 * few and many < 0.05 * 8000**2
+    assert compared(8000, 1) < 0.6 * many
+
+
 def test_nearest_participants(result, data_dir):
     donors, new = load_cohort(data_dir)[FEATURES], load_cohort(data_dir, "new_participants")[FEATURES]
     nearest = [[values[:5] for values in by_distance(point, donors.to_numpy(), 7)] for point in new.to_numpy()]
