@@ -16,7 +16,7 @@ def seeded_uniform(seed: int | str, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(seeded_hash(seed, *keys), 11) / float(2**53)
 
 
-def digest_bucket(text: Column | str, buckets: int) -> Column:
-    """The first 8 hex digits of the text's MD5, modulo ``buckets``: an assignment that any tool can repeat."""
-    leading = F.conv(F.substring(F.md5(as_column(text)), 1, 8), 16, 10)
+def digest_bucket(text: Column | str, buckets: int, start: int = 1) -> Column:
+    """Eight hex digits of the text's MD5 from ``start``, modulo ``buckets``: an assignment that any tool can repeat."""
+    leading = F.conv(F.substring(F.md5(as_column(text)), start, 8), 16, 10)
     return (leading.cast("long") % buckets).cast("int")

@@ -48,11 +48,15 @@ class ZoneRule:
 
     def zone(self) -> Column:
         """1 if the row meets a standard that covers it, else 0; null if an input is."""
+        return F.expr(self.sql())
+
+    def sql(self) -> str:
+        """The zone as SQL text."""
         known = [f"{quote(name)} IS NOT NULL" for name in self.inputs]
         if self.sexes:
             known.append(f"{quote(self.sex)} IN ({', '.join(map(literal, self.sexes))})")
         met = " OR ".join(map(self._meets, self.standards))
-        return F.expr(f"if({' AND '.join(known)}, int({met}), NULL)")
+        return f"if({' AND '.join(known)}, int({met}), NULL)"
 
     def _meets(self, standard: Standard) -> str:
         tests = [

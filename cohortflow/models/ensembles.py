@@ -1,5 +1,6 @@
 """Random forests, gradient boosting and adaptive boosting as learners that share their passes and their trees.
 
+They serve searches and comparisons, and what MLlib lacks; a single ensemble is best left to ``mllib.SparkLearner``.
 Candidates that differ only in their number of trees read the first trees of one ensemble. Forests also share
 across ``depth`` and ``min_split``, since a smaller tree is the top of a larger one.
 """
@@ -8,31 +9,34 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.columns import literal, vector
+from cohortflow.functions.columns import vector
 from cohortflow.functions.hashing import seeded_uniform
 from cohortflow.models import weighting
-from cohortflow.models.learner import FittedModels, Learner, inputs_of, training_blocks
-from cohortflow.models.trees import BINS, Bank, Trees, descend, grow
+from cohortflow.models.binning import bin_edges, binned, feature_quantiles
+from cohortflow.models.learner import FittedModels, Learner, Tables, inputs_of, training_blocks
+from cohortflow.models.splitting import LEAF, UNLIMITED, Bank, Trees
+from cohortflow.models.trees import grow
 from cohortflow.operators import statistics
 from cohortflow.operators.matrices import map_rows
-from cohortflow.operators.relational import where_across
-from cohortflow.runtime import shared_folder
+from cohortflow.runtime import concurrently, shared_folder
 
-# Bin edges are quantiles of a sample of about this many rows. All rows are used to grow the trees.
-EDGE_SAMPLE_ROWS = 10_000
 TREES_PER_BANK = 16
-SCORED_CELLS = 200_000
+SCORED_CELLS = 100_000
+
+_NODE_COLUMNS = {"feature": "i2", "cut": "i2", "left": "i4", "value": "f8", "rows": "i4"}
 
 
 class _Lane(NamedTuple):
-    """A sequence of trees, one per stage. Lanes with equal ``shape`` can share a bank."""
+    """A sequence of trees, one per stage. Lanes that agree up to ``stages`` can share a bank."""
 
     rule: type
     depth: int
@@ -40,21 +44,32 @@ class _Lane(NamedTuple):
     stages: int
     seed: int
     min_leaf: float = 0.0
+    min_split: int = 2
     rate: float = 1.0
 
 
+class _Ensemble(NamedTuple):
+    """One part's trees, which several learners may share, with its label's mean and each feature's bin edges."""
+
+    trees: Trees
+    baseline: float
+    edges: Sequence[np.ndarray]
+
+
 class _Fit(NamedTuple):
-    edges: Mapping[str, np.ndarray]
-    # Per part, the trees, which other learners may share, and the label's mean.
-    parts: Mapping[int, tuple[Trees, float]]
-    # Given these two, makes the function from the leaves that rows reach to their predictions.
+    features: Sequence[str]
+    parts: Mapping[int, _Ensemble]
+    # Given trees and baseline, makes the function from the leaves that rows reach to their predictions.
     reader: Callable
 
 
 @dataclass(eq=False, kw_only=True)
 class _TreeLearner(Learner):
+    """Splits lie between at most ``bins`` bins per feature, drawn from all training rows of each part."""
+
     trees: int = 100
-    depth: int = 3
+    depth: int | None = 3
+    bins: int = 32
     seed: int = 0
 
     def _shared_by(self) -> tuple:
@@ -71,60 +86,64 @@ class _TreeLearner(Learner):
     @staticmethod
     def fit_together(learners: Sequence["_TreeLearner"], rows: DataFrame) -> list[_Fit]:
         features, labels = inputs_of(learners)
-        stats = statistics.column_stats(rows, labels, "_part", n="count(*)", mean=statistics.MEAN)
+        label_stats = partial(statistics.column_stats, rows, labels, "_part", n="count(*)", mean=statistics.MEAN)
+        stats, quantiles = concurrently(rows.sparkSession, [label_stats, partial(feature_quantiles, rows, features, "_part")])
         sizes = {part: found.n for (part, _), found in sorted(stats.items())}
         baselines = {part: np.array([stats[part, name].mean for name in labels]) for part in sizes}
-        drawn = rows.withColumn("_draw", seeded_uniform("rows", learners[0].key, vector(features)))
-        edges = _bin_edges(where_across(drawn, F.col("_draw") * sum(sizes.values()) < EDGE_SAMPLE_ROWS), features)
-        if not sizes:
-            return [_Fit(edges, {}, learner._reader()) for learner in learners]
-
-        def prepare(matrix):
-            inputs, outcomes, draws = np.split(matrix, [len(features), -1], axis=1)
-            return _binned(inputs, edges), np.ascontiguousarray(outcomes.T), (draws[:, 0] * 2**53).astype(np.uint64)
-
         ensembles = {}
-        for each in learners:
-            ensembles.setdefault((type(each), tuple(each.features), each.label, *each._shared_by()), []).append(each)
-        banks, seats = _seat_lanes(list(ensembles.values()), features, labels)
-        work = sum(len(bank.seed) * bank.per_split for bank in banks)
-        blocks = training_blocks(drawn, [*features, *labels, "_draw"], learners[0].key, sizes, work, prepare)
-        shared_folder(rows.sparkSession)
-        grown = grow(blocks, banks, baselines, sum(sizes.values()))
-
-        fits = {}
-        for sharers, lanes in zip(ensembles.values(), seats):
-            label = labels.index(sharers[0].label)
-            parts = {part: (_gather(grown, part, lanes), baselines[part][label]) for part in sizes}
-            fits.update((learner, _Fit(edges, parts, learner._reader())) for learner in sharers)
-        return [fits[learner] for learner in learners]
+        for bins in {learner.bins for learner in learners} if sizes else ():
+            edges = {part: [bin_edges(own, bins) for own in quantiles[part]] for part in sizes}
+            alike = [learner for learner in learners if learner.bins == bins]
+            ensembles |= _fit_ensembles(alike, rows, features, labels, sizes, baselines, edges)
+        return [_Fit(features, ensembles.get(learner, {}), learner._reader()) for learner in learners]
 
     @staticmethod
     def score_together(fits: Sequence[_Fit], rows: DataFrame, output: str) -> DataFrame:
         return rows.withColumn(output, _read(fits, len(fits), "_part"))
 
+    def to_tables(self, fit: _Fit, part: int) -> Tables:
+        if part not in fit.parts:
+            return {}
+        shared, baseline, edges = fit.parts[part]
+        trees = shared.only(slice(self.trees)).compact()
+        return {
+            "nodes": pa.table({name: getattr(trees, name).astype(kind) for name, kind in _NODE_COLUMNS.items()}),
+            "trees": pa.table({"root": trees.root, "say": trees.say, "baseline": np.full(len(trees.say), baseline)}),
+            "edges": pa.table({"feature": fit.features, "edges": pa.array(edges, pa.list_(pa.float64()))}),
+        }
+
+    def from_tables(self, tables: Tables) -> _Fit:
+        if not tables:
+            return _Fit(self.features, {}, self._reader())
+        root, say, baseline = (column.to_numpy() for column in tables["trees"].columns)
+        trees = Trees(*(tables["nodes"][name].to_numpy() for name in _NODE_COLUMNS), root, say)
+        features, edges = (column.to_pylist() for column in tables["edges"].columns)
+        return _Fit(features, {0: _Ensemble(trees, float(baseline[0]), edges)}, self._reader())
+
 
 @dataclass(eq=False, kw_only=True)
 class Forest(_TreeLearner):
-    """A random forest. ``per_split`` is a number of candidate features, ``sqrt`` or ``third`` of them all.
+    """A random forest, grown until nothing splits unless a ``depth`` is given.
 
-    Nodes with under ``min_split`` rows are never split.
+    ``per_split`` is a number of candidate features, or ``all``, a ``third`` or the ``sqrt`` of them. Nodes with
+    under ``min_split`` distinct rows are never split.
     """
 
-    depth: int = 8
-    per_split: int | str = "third"
+    depth: int | None = None
+    per_split: int | str = "all"
     min_split: int = 2
 
     def _shared_by(self):
-        return self.per_split, self.seed
+        return self.per_split, self.seed, self.depth is None
 
     def _lanes(self, trees, depth):
-        named = {"sqrt": math.isqrt(len(self.features)), "third": math.ceil(len(self.features) / 3)}
+        count = len(self.features)
+        named = {"all": count, "third": math.ceil(count / 3), "sqrt": math.isqrt(count)}
         per_split = named[self.per_split] if isinstance(self.per_split, str) else self.per_split
         return [_Lane(weighting.Bootstrap, depth, per_split, 1, self.seed << 32 | tree) for tree in range(trees)]
 
     def _reader(self):
-        return partial(_forest_mean, self.trees, self.depth, self.min_split)
+        return partial(_forest_mean, self.trees, self.depth or UNLIMITED, self.min_split)
 
 
 @dataclass(eq=False, kw_only=True)
@@ -134,19 +153,23 @@ class GradientBoosting(_TreeLearner):
     rate: float = 0.1
     per_split: int | None = None
     min_leaf: int = 1
+    min_split: int = 2
     classify: bool = False
 
     @property
     def _rule(self) -> type:
         return weighting.LogLoss if self.classify else weighting.SquaredLoss
 
+    @property
+    def _smallest_parent(self) -> int:
+        return max(self.min_split, 2 * self.min_leaf)
+
     def _shared_by(self):
-        return self.classify, self.depth, self.rate, self.per_split, self.min_leaf, self.seed
+        return self.classify, self.depth, self.rate, self.per_split, self.min_leaf, self._smallest_parent, self.seed
 
     def _lanes(self, trees, depth):
-        return [
-            _Lane(self._rule, depth, self.per_split or len(self.features), trees, self.seed, self.min_leaf, self.rate)
-        ]
+        per_split = self.per_split or len(self.features)
+        return [_Lane(self._rule, depth, per_split, trees, self.seed, self.min_leaf, self._smallest_parent, self.rate)]
 
     def _reader(self):
         return partial(_boosted_sum, self.trees, self._rule)
@@ -173,88 +196,100 @@ class AdaptiveBoosting(_TreeLearner):
         return partial(_weighted_vote if self.classify else _weighted_median, self.trees)
 
 
-def feature_importances(model: FittedModels) -> dict[str, float]:
-    """Each feature's share of a single tree model's reduction in squared error; all 0 if nothing was split."""
-    fit = model.only_fit()
-    gains = np.zeros(len(fit.edges))
-    if model.part in fit.parts:
-        trees, _ = fit.parts[model.part]
-        gains = np.bincount(trees.feature.ravel(), trees.gain.ravel(), len(fit.edges))
-    return dict(zip(fit.edges, (gains / (gains.sum() or 1)).tolist()))
-
-
 def tree_outputs(model: FittedModels) -> tuple[Column, list[float]]:
     """For a single tree model, the array of every tree's value for a row, and the trees' weights."""
     fit = model.only_fit()._replace(reader=lambda trees, _: lambda leaves: trees.value.take(leaves).T)
-    weights = fit.parts[model.part][0].say.tolist() if model.part in fit.parts else []
+    weights = fit.parts[model.part].trees.say.tolist() if model.part in fit.parts else []
     return _read([fit], len(weights), F.lit(model.part)), weights
 
 
-def _bin_edges(sample: DataFrame, features: Sequence[str]) -> dict[str, np.ndarray]:
-    shares = ", ".join(literal(number / BINS) for number in range(1, BINS))
-    stats = statistics.column_stats(sample, features, edges=f"percentile(value, array({shares}))")
-    return {name: np.unique(stats[name].edges or []) for name in features}
-
-
-def _binned(matrix: np.ndarray, edges: Mapping[str, np.ndarray]) -> np.ndarray:
-    return np.stack([np.searchsorted(cuts, values).astype(np.uint8) for cuts, values in zip(edges.values(), matrix.T)])
+def _fit_ensembles(
+    learners: Sequence[_TreeLearner],
+    rows: DataFrame,
+    features: list[str],
+    labels: list[str],
+    sizes: Mapping[int, int],
+    baselines: Mapping[int, np.ndarray],
+    edges: Mapping[int, list[np.ndarray]],
+) -> dict[_TreeLearner, dict[int, _Ensemble]]:
+    """Grow all that some learners with the same bins need. Those that read the same trees get the same mapping."""
+
+    def prepare(block):
+        part, matrix = block
+        inputs, outcomes, draws = np.split(matrix, [len(features), -1], axis=1)
+        return part, (binned(inputs, edges[part]), outcomes.T.copy(), (draws[:, 0] * 2**53).astype(np.uint64))
+
+    sharers = {}
+    for each in learners:
+        sharers.setdefault((type(each), tuple(each.features), each.label, *each._shared_by()), []).append(each)
+    banks, seats = _seat_lanes(list(sharers.values()), features, labels)
+    key, work = learners[0].key, sum(len(bank.seed) * bank.per_split for bank in banks)
+    drawn = rows.withColumn("_draw", seeded_uniform("rows", key, vector(features)))
+    blocks = training_blocks(drawn, [*features, *labels, "_draw"], key, sizes, work, np.asarray).map(prepare)
+    shared_folder(rows.sparkSession)
+    grown = grow(blocks, banks, baselines, sizes)
+
+    def gather(part, lanes):
+        for number, own in groupby(lanes, itemgetter(0)):
+            trees = grown[part, number]
+            lane = np.arange(len(trees.say)) % len(banks[number].seed)
+            yield trees.only(np.isin(lane, [tree for _, tree in own]) & (trees.say > 0))
+
+    ensembles = {}
+    for group, lanes in zip(sharers.values(), seats):
+        label = labels.index(group[0].label)
+        parts = {p: _Ensemble(Trees.join([*gather(p, lanes)]), baselines[p][label], edges[p]) for p in sizes}
+        ensembles |= dict.fromkeys(group, parts)
+    return ensembles
 
 
 def _seat_lanes(ensembles: list[list[_TreeLearner]], features: list[str], labels: list[str]) -> tuple[list[Bank], list]:
     """The banks to grow, and for each ensemble the (bank number, tree number) of its lanes."""
     by_shape = {}
     for number, sharers in enumerate(ensembles):
-        first = sharers[0]
+        first, depth = sharers[0], max(each.depth or UNLIMITED for each in sharers)
         columns, label = tuple(features.index(name) for name in first.features), labels.index(first.label)
-        for lane in first._lanes(max(each.trees for each in sharers), max(each.depth for each in sharers)):
-            shape = (lane.rule, columns, label, lane.depth, min(lane.per_split, len(columns)), lane.stages)
+        for lane in first._lanes(max(each.trees for each in sharers), depth):
+            shape = (lane.rule, columns, label, lane.depth, min(lane.per_split, len(columns)), lane.stages, first.bins)
             by_shape.setdefault(shape, []).append((number, lane))
     banks, seats = [], [[] for _ in ensembles]
     for (rule, columns, *sizes), waiting in by_shape.items():
         for seated in batched(waiting, TREES_PER_BANK):
             for tree, (number, _) in enumerate(seated):
                 seats[number].append((len(banks), tree))
-            settings = zip(*((lane.seed, lane.min_leaf, lane.rate) for _, lane in seated))
+            settings = zip(*((lane.seed, lane.min_leaf, lane.min_split, lane.rate) for _, lane in seated))
             banks.append(Bank(rule, np.array(columns), *sizes, *map(np.array, settings)))
     return banks, seats
 
 
-def _gather(grown: Mapping[tuple, list[Trees]], part: int, lanes: Sequence[tuple[int, int]]) -> Trees:
-    kept = [
-        [array[tree] for array in stage] for bank, tree in lanes for stage in grown[part, bank] if stage.say[tree] > 0
-    ]
-    return Trees(*map(np.stack, zip(*kept)))
-
-
 def _read(fits: Sequence[_Fit], width: int, part: Column | str) -> Column:
     """Rows descend each shared ensemble once, a slice at a time, and every fit reads the leaves its own way."""
-    edges = fits[0].edges
+    sharers = {}
+    for place, fit in enumerate(fits):
+        sharers.setdefault(id(fit.parts), (fit.parts, {}))[1][place] = fit.reader
 
     def predict(part, matrix):
-        if part not in fits[0].parts:
-            return None
-        readers = [(id(fit.parts), fit.reader(*fit.parts[part])) for fit in fits]
-        ensembles = {id(fit.parts): fit.parts[part][0] for fit in fits}
-        step = max(SCORED_CELLS // max(len(trees.say) for trees in ensembles.values()), 1)
-        slices = []
-        for start in range(0, len(matrix), step):
-            bins, outputs = _binned(matrix[start : start + step], edges), [None] * len(fits)
-            for name, trees in ensembles.items():
-                leaves = descend(bins, trees.feature, trees.cut, trees.depth)
-                outputs = [read(leaves) if source == name else done for (source, read), done in zip(readers, outputs)]
-            slices.append(np.column_stack(outputs))
-        return np.vstack(slices)
-
-    return map_rows(predict, vector(edges), width, part)
+        outputs = np.full((len(matrix), len(fits), width // len(fits)), np.nan)
+        for parts, makers in sharers.values():
+            if part in parts:
+                trees, baseline, edges = parts[part]
+                readers = {place: make(trees, baseline) for place, make in makers.items()}
+                step = max(SCORED_CELLS // len(trees.say), 1)
+                for rows in (slice(start, start + step) for start in range(0, len(matrix), step)):
+                    leaves = trees.descend(binned(matrix[rows], edges))
+                    for place, read in readers.items():
+                        outputs[rows, place] = read(leaves).reshape(leaves.shape[1], -1)
+        return outputs.reshape(len(matrix), width)
+
+    return map_rows(predict, vector(fits[0].features), width, part)
 
 
 def _forest_mean(count: int, depth: int, min_split: int, trees: Trees, baseline: float) -> Callable:
-    value = trees.value[:count].copy()
-    for level in range(trees.depth):
-        children = np.arange(2 ** (level + 1) - 1, 2 ** (level + 2) - 1)
-        parents = (children - 1) // 2
-        closed = (trees.weight[:count, parents] < min_split) | (level >= depth)
-        value[:, children] = np.where(closed, value[:, parents], value[:, children])
+    """Below a node that this forest would not have split, every node takes that node's value."""
+    value = trees.value.copy()
+    for level, nodes in enumerate(trees.only(slice(count)).levels()):
+        closed = nodes[(trees.cut[nodes] != LEAF) & ((trees.rows[nodes] < min_split) | (level >= depth))]
+        value[trees.left[closed]] = value[trees.left[closed] + 1] = value[closed]
     return lambda leaves: value.take(leaves[:count]).mean(axis=0)
 
 

@@ -12,6 +12,7 @@ from functools import partial
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,8 @@ from cohortflow.runtime import concurrently
 ROWS_PER_TASK = 200_000
 MIN_WORK_PER_TASK = 500_000
 
+Tables = Mapping[str, pa.Table]
+
 
 @dataclass(eq=False, kw_only=True)
 class Learner(Configured, Estimator):
@@ -58,6 +61,14 @@ class Learner(Configured, Estimator):
         """Add an array with each fit's output, using the model of the row's ``_part``."""
         raise NotImplementedError
 
+    def to_tables(self, fit: object, part: int) -> Tables:
+        """What was learned on one part, for storage; nothing if that part had no rows."""
+        raise NotImplementedError
+
+    def from_tables(self, tables: Tables) -> object:
+        """The fit that ``to_tables`` stored, as part 0."""
+        raise NotImplementedError
+
     def _fit(self, dataset: DataFrame) -> Model:
         return fit_models({"prediction": self}, dataset)
 

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortflow.functions.columns import literal, quote, vector
-from cohortflow.models.learner import Learner, fit_models, inputs_of
-from cohortflow.operators.matrices import map_rows
+from cohortflow.functions.columns import literal, quote
+from cohortflow.models.learner import Learner, Tables, fit_models, inputs_of
 from cohortflow.operators.stages import Projection
 from cohortflow.operators.summaries import Summary, summarize
 
@@ -73,14 +74,28 @@ class Linear(Learner):
     def score_together(fits: Sequence[Mapping[int, Line]], rows: DataFrame, output: str) -> DataFrame:
         features = list(dict.fromkeys(name for fit in fits for line in fit.values() for name in line.features))
 
-        def evaluate(part, matrix):
-            if part not in fits[0]:
-                return None
-            lines = [fit[part] for fit in fits]
-            inputs = (matrix[:, [features.index(name) for name in line.features]] for line in lines)
-            return np.column_stack([line.intercept + x @ line.slopes for line, x in zip(lines, inputs)])
-
-        return rows.withColumn(output, map_rows(evaluate, vector(features or ["_part"]), len(fits), "_part"))
+        def weights(line):
+            slopes = dict(zip(line.features, line.slopes))
+            return f"array({', '.join(map(literal, [line.intercept, *map(slopes.get, features)]))})"
+
+        # One expression over a table of weights stays small, however many candidates and folds there are.
+        tables = [f"WHEN {part} THEN array({', '.join(weights(fit[part]) for fit in fits)})" for part in fits[0]]
+        table = f"CASE _part {' '.join(tables)} END" if tables else "CAST(NULL AS array<array<double>>)"
+        terms = [f"IF(_w[{at}] IS NULL, 0D, _w[{at}] * {quote(name)})" for at, name in enumerate(features, 1)]
+        return rows.withColumn(output, F.expr(f"transform({table}, _w -> {' + '.join(['_w[0]', *terms])})"))
+
+    def to_tables(self, fit: Mapping[int, Line], part: int) -> Tables:
+        if part not in fit:
+            return {}
+        line = fit[part]
+        features = pa.array([None, *line.features], pa.string())
+        return {"weights": pa.table({"feature": features, "weight": [line.intercept, *line.slopes]})}
+
+    def from_tables(self, tables: Tables) -> dict[int, Line]:
+        if not tables:
+            return {}
+        (_, *features), (intercept, *slopes) = (column.to_pylist() for column in tables["weights"].columns)
+        return {0: Line(tuple(features), intercept, np.array(slopes))}
 
     def _fit(self, dataset: DataFrame) -> Projection:
         line = fit_models({"prediction": self}, dataset).only_fit().get(0)
@@ -106,7 +121,7 @@ def lasso_slopes(gram: np.ndarray, moments: np.ndarray, alpha: float, start: np.
     """
     slopes = np.zeros(len(moments)) if start is None else start.copy()
     signs = np.sign(slopes)
-    solvable = gram + np.diag(np.diag(gram)) * 1e-13
+    solvable, settled = gram + np.diag(np.diag(gram)) * 1e-13, set()
     for _ in range(100 * (len(moments) + 1)):
         active = signs != 0
         goal = np.zeros_like(slopes)
@@ -120,8 +135,10 @@ def lasso_slopes(gram: np.ndarray, moments: np.ndarray, alpha: float, start: np.
             continue
         slopes = goal
         pull = np.where(active, 0.0, moments - gram @ slopes)
-        if np.abs(pull).max(initial=0) <= alpha * (1 + 1e-9):
+        # Exact arithmetic never returns to the same signs, so what pulls then is only rounding noise.
+        if np.abs(pull).max(initial=0) <= alpha * (1 + 1e-9) or tuple(signs) in settled:
             return slopes
+        settled.add(tuple(signs))
         entering = np.abs(pull).argmax()
         signs[entering] = np.sign(pull[entering])
     raise ArithmeticError("The lasso search did not settle.")

@@ -1,20 +1,26 @@
 """MLlib's own estimators on named feature columns."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml import Estimator, Model, PipelineModel, Predictor
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.columns import as_column, quote, vector
+from cohortflow.functions.columns import as_column, literal, quote, vector
 from cohortflow.functions.rowwise import first_max_position
-from cohortflow.models.learner import Learner, inputs_of
+from cohortflow.models.learner import FittedModels, Learner, inputs_of
 from cohortflow.operators import statistics
 from cohortflow.operators.stages import Configured, FunctionTransformer, Projection
-from cohortflow.runtime import concurrently
+from cohortflow.runtime import collect_small, concurrently, shared_folder
+
+# MLlib numbers the nodes of a tree in 32 bits, so this depth is its way to say "until nothing splits".
+DEEPEST = 30
+MAX_CLASSES = 1000
 
 _WORKING_COLUMNS = {
     "featuresCol": "_features",
@@ -30,6 +36,7 @@ def _with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _fit(estimator: Predictor, rows: DataFrame, features: Sequence[str], label: str) -> Model:
+    shared_folder(rows.sparkSession)
     names = {estimator.getParam(param): name for param, name in _WORKING_COLUMNS.items() if estimator.hasParam(param)}
     return estimator.fit(_with_features(rows, features).select("_features", as_column(label).alias("_label")), names)
 
@@ -46,17 +53,21 @@ class SparkLearner(Learner):
     """
 
     estimator: Predictor
+    rows_per_task: int = 20_000
 
     @staticmethod
     def fit_together(learners: Sequence["SparkLearner"], rows: DataFrame) -> list[tuple]:
-        stats = statistics.column_stats(rows, inputs_of(learners)[1], "_part", low="min(value)", high="max(value)")
+        extent = {"n": "count(*)", "low": "min(value)", "high": "max(value)"}
+        stats = statistics.column_stats(rows, inputs_of(learners)[1], "_part", **extent)
         parts = sorted({part for part, _ in stats})
 
         def fit_one(learner, part):
             label = stats[part, learner.label]
             if label.low == label.high:
                 return label.low
-            return _fit(learner.estimator, rows.where(F.col("_part") == part), learner.features, learner.label)
+            # Every level of every tree is a job, so tasks should not be smaller than is worth their start.
+            own = rows.where(F.col("_part") == part).repartition(math.ceil(label.n / learner.rows_per_task))
+            return _fit(learner.estimator, own, learner.features, learner.label)
 
         models = iter(
             concurrently(rows.sparkSession, [partial(fit_one, each, part) for each in learners for part in parts])
@@ -82,6 +93,48 @@ class SparkLearner(Learner):
         return reduce(DataFrame.unionByName, map(score, parts), unseen)
 
 
+def boosted_trees(trees: int, depth: int, rate: float, per_split: int, min_leaf: int, seed: int) -> GBTRegressor:
+    """MLlib's boosting on squared error. It fits twice the residual, so half the step is the usual ``rate``."""
+    sizes = {"maxIter": trees, "maxDepth": depth, "minInstancesPerNode": min_leaf}
+    return GBTRegressor(**sizes, stepSize=rate / 2, featureSubsetStrategy=str(per_split), seed=seed)
+
+
+def feature_importances(model: FittedModels) -> dict[str, float]:
+    """Each feature's share of a fitted ``SparkLearner``'s reduction in error; all 0 if nothing was split."""
+    features, models = model.only_fit()
+    fitted = models.get(model.part)
+    shares = fitted.featureImportances.toArray().tolist() if isinstance(fitted, Model) else [0.0] * len(features)
+    return dict(zip(features, shares, strict=True))
+
+
+@dataclass(eq=False, kw_only=True)
+class LikeliestValue(Configured, Estimator):
+    """An MLlib classifier for which each distinct number in ``label`` is a class. Adds that as ``prediction``.
+
+    Ties go to the lower value. Without features, it predicts the commonest one.
+    """
+
+    estimator: Predictor
+    features: Sequence[str]
+    label: str
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        counts = dict(sorted(collect_small(dataset.groupBy(self.label).count(), MAX_CLASSES)))
+        if not self.features or len(counts) < 2:
+            return Projection({"prediction": f"double({literal(max(counts, key=counts.get, default=None))})"})
+        values = F.lit(list(counts))
+
+        def finish(scored):
+            likeliest = values[F.col("_prediction").cast("int")].cast("double")
+            return scored.withColumn("prediction", likeliest).drop(*_WORKING_COLUMNS.values())
+
+        number = (F.array_position(values, as_column(self.label)) - 1).cast("double")
+        classes = number.alias("_class", metadata={"ml_attr": {"type": "nominal", "num_vals": len(counts)}})
+        model = _fit(self.estimator, dataset.select("*", classes), self.features, "_class")
+        assemble = partial(_with_features, features=self.features)
+        return PipelineModel([FunctionTransformer(assemble), model, FunctionTransformer(finish)])
+
+
 @dataclass(eq=False, kw_only=True)
 class SparkClassifier(Configured, Estimator):
     """An MLlib classifier for the labels 0 to ``classes`` - 1.

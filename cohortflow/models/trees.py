@@ -1,293 +1,197 @@
-"""Growing many regression trees in the same Spark passes (Panda et al., 2009; Sparks et al., 2015).
+"""Growing many regression trees in the same Spark jobs (Panda et al., 2009; Sparks et al., 2015).
 
-MLlib fits one ensemble at a time, which for a boosting grid means over a hundred thousand passes. Here a pass
-takes all trees that are due, of every candidate and fold, down one level: tasks sum the label statistics of
-their rows per node, feature and bin, and the best split of each node is read off the merged sums.
-
-A ``Bank`` is a few trees of one shape that are handled as one array. Its ``rule`` (see ``ensembles``) says how rows
-are weighted and how that changes from stage to stage.
+MLlib fits one ensemble at a time, which for a boosting grid means over a hundred thousand passes. Here all candidates
+and folds advance together, under one rule. A node with more rows than a task should hold is split from histograms that
+tasks sum over their own rows. A node that fits a task has nothing to merge, so that task grows all that lies under it,
+and if it is a root, the later stages too. The trees are the same either way.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 
-from cohortflow.operators.matrices import DIRECT_MERGE_PARTITIONS, collect_by_key, reduce_by_key
-
-BINS = 32
-UNSPLIT = 255
-
-# Histograms with more cells than this in all are searched for splits by executors instead of being fetched.
-FETCHED_CELLS = 2_000_000
-
-# Finished trees are replayed in every pass until that takes this many steps per task, or this many stages.
-REPLAY_STEPS = 1_500_000
-REPLAY_STAGES = 16
-CHECKPOINT_EVERY = 6
-
+from cohortflow.models import splitting
+from cohortflow.models.splitting import Bank, Seating, Trees
+from cohortflow.operators.matrices import collect_by_key, reduce_by_key, rows_by_label
 
-class Bank(NamedTuple):
-    """Trees that differ only in ``seed``, ``min_leaf`` and ``rate``, which have one entry per tree."""
+TASK_ROWS = 65_536
+TASKS_PER_CORE = 4
+CHECKPOINT_EVERY = 10
 
-    rule: type
-    columns: np.ndarray
-    label: int
-    depth: int
-    per_split: int
-    stages: int
-    seed: np.ndarray
-    min_leaf: np.ndarray
-    rate: np.ndarray
+# A part and a bank's number.
+Name = tuple[int, int]
 
 
-class Trees(NamedTuple):
-    """Trees by nodes, node k having the children 2k + 1 and 2k + 2. An unsplit node sends every row left."""
-
-    feature: np.ndarray
-    cut: np.ndarray
-    value: np.ndarray
-    weight: np.ndarray
-    gain: np.ndarray
-    # One weight per tree, for combining them.
-    say: np.ndarray
+def grow(
+    blocks: RDD, banks: Sequence[Bank], baselines: Mapping[int, np.ndarray], sizes: Mapping[int, int]
+) -> dict[Name, Trees]:
+    """The trees of every stage, one stage after the other, per part and bank.
 
-    @property
-    def depth(self) -> int:
-        return self.feature.shape[1].bit_length() - 1
+    ``blocks`` holds ``(part, (bins, labels, draws))``, ``baselines`` each part's label means and ``sizes`` its rows.
+    """
 
+    def finish(item):
+        (part, number), own_blocks = item
+        bank, (bins, labels, draws) = banks[number], (np.concatenate(arrays, axis=-1) for arrays in zip(*own_blocks))
+        return (part, number), Trees.join([*_stages(bank, baselines[part][bank.label], bins, labels[bank.label], draws)])
+
+    names = [(part, number) for number in range(len(banks)) for part in sizes]
+    small = {name for name in names if sizes[name[0]] <= TASK_ROWS}
+    copies = blocks.flatMap(lambda block: ((name, block[1]) for name in small if name[0] == block[0]))
+    grown = _in_tasks(copies, [name for name in names if name in small], finish)
+    if large := [name for name in names if name not in small]:
+        grown |= _grow_in_passes(_Passes(blocks, banks, baselines, large), large, sizes)
+    return grown
 
-def scramble(*numbers: np.ndarray | int) -> np.ndarray:
-    """Random-looking 64-bit numbers that depend only on the given ones (the SplitMix64 finalizer)."""
-    mixed = np.zeros(1, dtype=np.uint64)
-    for number in numbers:
-        mixed = mixed + np.asarray(number).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-        mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
-        mixed ^= mixed >> 31
-    return mixed
 
+def _in_tasks(pieces: RDD, keys: Sequence, finish: Callable) -> dict:
+    """``finish((key, all its pieces))`` for every key, dealt evenly over the cluster."""
+    if not keys:
+        return {}
+    tasks = min(len(keys), TASKS_PER_CORE * pieces.context.defaultParallelism)
+    return pieces.groupByKey(tasks, {key: place for place, key in enumerate(keys)}.get).map(finish).collectAsMap()
 
-def descend(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
-    """For features-by-rows ``bins``, the flat index of the node that each row reaches in each tree."""
-    (trees, nodes), rows = feature.shape, bins.shape[1]
-    roots = np.arange(trees)[:, None] * nodes
-    if levels == 0:
-        return np.repeat(roots, rows, axis=1)
-    reached = roots + 1 + (bins[feature[:, 0]] > cut[:, :1])
-    left, start, row = roots + 2 * np.arange(nodes) + 1, feature.astype(np.intp) * rows, np.arange(rows)
-    for _ in range(1, levels):
-        reached = left.take(reached) + (bins.take(start.take(reached) + row) > cut.take(reached))
-    return reached
 
+def _stages(bank: Bank, baseline: float, bins: np.ndarray, label: np.ndarray, draws: np.ndarray) -> Iterator[Trees]:
+    state, own_root = bank.rule.start(bank, draws), np.arange(len(bank.seed))[:, None]
+    for stage in range(1, bank.stages + 1):
+        seating = splitting.seat(bank, baseline, bins, label, state, own_root)
+        trees, _ = Trees.of_nodes(splitting.grow_subtrees(bank, baseline, splitting.roots(bank, stage, 0), seating))
+        review = _errors(bank, baseline, bins, label, state, trees) if bank.rule.reviews else None
+        trees.say[:], carry_on = bank.rule.judge(bank, review, stage)
+        yield trees
+        if not carry_on or stage == bank.stages:
+            return
+        state = _advance(bank, baseline, bins, label, state, trees, review)
 
-def grow(
-    blocks: RDD, banks: Sequence[Bank], baselines: Mapping[int, np.ndarray], rows: int
-) -> dict[tuple, list[Trees]]:
-    """The trees of every stage, per (part, bank number).
 
-    ``blocks`` holds ``(part, (bins, labels, draws))`` and ``baselines`` each part's label means.
-    """
-    grown = {(part, number): [] for part in baselines for number in range(len(banks))}
-    passes = _Passes(blocks, banks, baselines, rows)
-    due, stage = list(grown), 0
+def _grow_in_passes(passes: "_Passes", due: list[Name], sizes: Mapping[int, int]) -> dict[Name, Trees]:
+    grown, stage = {name: [] for name in due}, 0
     try:
         while due:
-            trees = _grow_stage(passes, {name: banks[name[1]] for name in due}, stage)
-            shapes = {name: (t.feature, t.cut, t.value) for name, t in trees.items()}
-            reviewed = {name: shape for name, shape in shapes.items() if banks[name[1]].rule.reviews}
+            stage += 1
+            tops = {name: splitting.roots(passes.bank(name)[0], stage, sizes[name[0]]) for name in due}
+            trees = _grow_stage(passes, tops)
+            reviewed = {name: (trees[name],) for name in due if passes.bank(name)[0].rule.reviews}
             reviews = collect_by_key(passes.run(_errors, reviewed), _merge_errors) if reviewed else {}
-            due, stage = [], stage + 1
+            due = []
             for name, finished in trees.items():
-                bank = banks[name[1]]
+                bank, _ = passes.bank(name)
                 finished.say[:], carry_on = bank.rule.judge(bank, reviews.get(name), stage)
                 grown[name].append(finished)
                 if carry_on and stage < bank.stages:
                     due.append(name)
-            passes.apply({name: (*shapes[name], reviews.get(name)) for name in due})
+            passes.apply({name: (trees[name], reviews.get(name)) for name in due})
     finally:
         passes.release()
-    return grown
+    return {name: Trees.join(stages) for name, stages in grown.items()}
+
+
+def _grow_stage(passes: "_Passes", frontier: dict[Name, np.ndarray]) -> dict[Name, Trees]:
+    """One pass per level for the large nodes, then one shuffle of the rows under the small ones."""
+    banks = {name: passes.bank(name) for name in frontier}
+    closed, small = ({name: nodes[:0] for name, nodes in frontier.items()} for _ in range(2))
+
+    def split(opened, item):
+        (name, sums), (bank, baseline) = item, banks[item[0]]
+        return name, splitting.split(bank, baseline, opened[name], splitting.candidates(bank, opened[name]), sums)
+
+    def finish(item):
+        (name, place), pieces = item
+        bins, statistics = (np.concatenate(arrays, axis=1) for arrays in zip(*pieces))
+        seating = Seating(np.ascontiguousarray(bins), np.arange(bins.shape[1]), np.zeros(bins.shape[1], int), statistics)
+        return (name, place), splitting.grow_subtrees(*banks[name], small[name][[place]], seating)
+
+    while frontier:
+        requests = {name: (nodes, np.concatenate([closed[name], small[name]])) for name, nodes in frontier.items()}
+        splits = reduce_by_key(passes.run(_histogram, requests), np.add).map(partial(split, frontier)).collectAsMap()
+        frontier = {}
+        for name, (decided, children) in splits.items():
+            bank, goes_on = banks[name][0], splitting.is_open(banks[name][0], children)
+            # Moving a node's rows only pays if its subtree may have about as many leaves.
+            moves = children["rows"] <= np.minimum(TASK_ROWS, 2.0 ** np.minimum(bank.depth - children["level"], 62))
+            closed[name] = np.concatenate([closed[name], decided, children[~goes_on]])
+            small[name] = np.concatenate([small[name], children[goes_on & moves]])
+            if (goes_on & ~moves).any():
+                frontier[name] = children[goes_on & ~moves]
 
+    rows = passes.run(_rows_by_node, {name: (nodes, closed[name]) for name, nodes in small.items() if len(nodes)})
+    pieces = rows.flatMap(lambda item: (((item[0], place), piece) for place, piece in item[1]))
+    keys = {name: [(name, place) for place in range(len(nodes))] for name, nodes in small.items()}
+    subtrees = _in_tasks(pieces, [key for own in keys.values() for key in own], finish)
+    return {name: Trees.of_nodes(np.concatenate([closed[name], *map(subtrees.get, keys[name])]))[0] for name in closed}
 
-def _grow_stage(passes: "_Passes", due: Mapping[tuple, Bank], stage: int) -> dict[tuple, Trees]:
-    trees = {name: _unsplit(bank) for name, bank in due.items()}
-    for level in range(max(bank.depth for bank in due.values())):
-        growing = {name: bank for name, bank in due.items() if bank.depth > level}
-        above = slice(2 ** (level + 1) - 1)
-        shapes = {name: (trees[name].feature[:, above], trees[name].cut[:, above], stage, level) for name in growing}
-        for name, split in _splits(passes.run(_histogram, shapes), growing, stage, level).items():
-            _attach(trees[name], growing[name], passes.baselines[name[0]], level, *split)
-    return trees
-
-
-def _splits(histograms: RDD, growing: Mapping[tuple, Bank], stage: int, level: int) -> dict[tuple, tuple]:
-    def best(item):
-        name, packed = item
-        return name, _best_splits(growing[name], _unpack(packed), stage, level)
-
-    cells = sum(len(bank.seed) * 2**level * bank.per_split * BINS for bank in growing.values())
-    if cells > FETCHED_CELLS or histograms.getNumPartitions() > DIRECT_MERGE_PARTITIONS:
-        return reduce_by_key(histograms, _merge_histograms).map(best).collectAsMap()
-    return dict(map(best, collect_by_key(histograms, _merge_histograms).items()))
-
-
-def _unsplit(bank: Bank) -> Trees:
-    shape = (len(bank.seed), 2 ** (bank.depth + 1) - 1)
-    feature, cut = np.zeros(shape, dtype=np.int16), np.full(shape, UNSPLIT, dtype=np.uint8)
-    return Trees(feature, cut, np.zeros(shape), *np.zeros((2, *shape), dtype=np.float32), np.ones(shape[0]))
-
-
-def _attach(trees: Trees, bank: Bank, baselines: np.ndarray, level: int, feature, cut, gain, children) -> None:
-    first, after = 2**level - 1, 2 ** (level + 1) - 1
-    trees.feature[:, first:after], trees.cut[:, first:after], trees.gain[:, first:after] = feature, cut, gain
-    parents = children[..., 0::2] + children[..., 1::2]
-    for nodes, sums in ((slice(first, after), parents), (slice(after, 2 * after + 1), children)):
-        trees.weight[:, nodes], trees.value[:, nodes] = sums[0], bank.rule.node_value(sums, baselines[bank.label])
-
-
-def _candidates(bank: Bank, stage: int, level: int) -> np.ndarray:
-    """The features that each node of a level may split on, as slots by trees by nodes."""
-    nodes = np.arange(2**level - 1, 2 ** (level + 1) - 1)
-    lots = scramble(bank.seed[:, None, None], stage, nodes[:, None], np.arange(len(bank.columns)))
-    return bank.columns[np.sort(lots.argsort(axis=2)[..., : bank.per_split], axis=2)].transpose(2, 0, 1)
-
-
-def _histogram(bank: Bank, bins, label, baseline, state, feature, cut, stage: int, level: int) -> tuple:
-    """Each statistic summed per slot, tree, node and bin."""
-    trees, nodes, rows = len(bank.seed), 2**level, bins.shape[1]
-    node = descend(bins, feature, cut, level) - (np.arange(trees)[:, None] + 1) * (nodes - 1)
-    first_cell, row = node * BINS, np.arange(rows)
-    statistics = [
-        values if values is None else values.ravel() for values in bank.rule.statistics(state, label, baseline)
-    ]
-    sums = np.empty((len(statistics), bank.per_split, trees * nodes * BINS))
-    for slot, features in enumerate(_candidates(bank, stage, level)):
-        shared = level == 0 or bank.per_split == len(bank.columns)
-        cells = (
-            (first_cell + (bins[features[:, 0]] if shared else bins.take((features * rows).take(node) + row))).ravel()
-        )
-        for number, values in enumerate(statistics):
-            sums[number, slot] = np.bincount(cells, values, sums.shape[2])
-    return _pack(sums.reshape(len(statistics), -1))
-
-
-def _pack(sums: np.ndarray) -> tuple:
-    """Deep levels leave most cells empty, so only the occupied ones travel."""
-    occupied = sums[0] != 0
-    return np.packbits(occupied), sums.compress(occupied, axis=1)
-
-
-def _unpack(packed: tuple) -> np.ndarray:
-    bits, values = packed
-    sums = np.zeros((len(values), 8 * len(bits)))
-    occupied = np.flatnonzero(np.unpackbits(bits).view(bool))
-    for number, statistic in enumerate(values):
-        sums[number, occupied] = statistic
-    return sums
-
-
-def _merge_histograms(left: tuple, right: tuple) -> tuple:
-    return _pack(_unpack(left) + _unpack(right))
-
-
-def _best_splits(bank: Bank, sums: np.ndarray, stage: int, level: int) -> tuple:
-    """Per node the feature and cut that most reduce squared error, that gain, and its children's sums."""
-    trees, nodes = len(bank.seed), 2**level
-    left = sums.reshape(len(sums), bank.per_split, trees, nodes, BINS).cumsum(axis=4)
-    right = left[..., -1:] - left
-    whole = left[0, ..., -1:]
-    allowed = np.minimum(left[0], right[0]) >= np.maximum(bank.min_leaf[:, None, None], 1e-12 * whole + 1e-100)
-    contrast = np.square(left[1] * right[0] - right[1] * left[0])
-    gains = np.divide(contrast, left[0] * right[0] * whole, out=np.zeros(contrast.shape), where=allowed)
-    # Single precision makes gains that differ only by summation order tie, and ties go to the first.
-    gains = gains.astype(np.float32).transpose(1, 2, 0, 3).reshape(trees, nodes, -1)
-    tree, node = np.indices((trees, nodes))
-    slot, cut = np.divmod(gains.argmax(axis=2), BINS)
-    gain, totals = gains.max(axis=2), left[:, 0, :, :, -1]
-    splits = gain * totals[0] > 1e-24 * np.square(totals[1])
-    cut = np.where(splits, cut, BINS - 1)
-    children = np.stack([left[:, slot, tree, node, cut], right[:, slot, tree, node, cut]], axis=3)
-    feature = _candidates(bank, stage, level)[slot, tree, node]
-    return feature, np.where(splits, cut, UNSPLIT), gain * splits, children.reshape(len(sums), trees, 2 * nodes)
-
-
-def _errors(bank: Bank, bins, label, baseline, state, feature, cut, value) -> np.ndarray:
+
+def _seating(bank: Bank, baseline, bins, label, state, opened: np.ndarray, others: np.ndarray) -> Seating:
+    trees, places = Trees.of_nodes(np.concatenate([opened, others]))
+    node = np.where(places < len(opened), places, -1)[trees.descend(bins)]
+    return splitting.seat(bank, baseline, bins, label, state, node)
+
+
+def _histogram(bank: Bank, baseline, bins, label, state, opened: np.ndarray, others: np.ndarray) -> np.ndarray:
+    seating = _seating(bank, baseline, bins, label, state, opened, others)
+    return splitting.histogram(bank, splitting.candidates(bank, opened), seating)
+
+
+def _rows_by_node(*arguments) -> list[tuple[int, tuple]]:
+    bins, row, node, statistics = _seating(*arguments)
+    return [(place, (bins[:, row[own]], statistics[:, own])) for place, own in rows_by_label(node)]
+
+
+def _errors(bank: Bank, baseline, bins, label, state, trees: Trees) -> np.ndarray:
     """Per tree: the rows, their summed weight, their weighted absolute error and the largest error."""
-    errors = np.abs(value.take(descend(bins, feature, cut, bank.depth)) - label)
-    return np.stack(
-        [np.full(len(state), len(label)), state.sum(axis=1), (state * errors).sum(axis=1), errors.max(axis=1)]
-    )
+    errors = np.abs(trees.value[trees.descend(bins)] - label)
+    rows = np.full(len(state), len(label))
+    return np.stack([rows, state.sum(axis=1), (state * errors).sum(axis=1), errors.max(axis=1)])
 
 
 def _merge_errors(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.vstack([left[:-1] + right[:-1], np.maximum(left[-1], right[-1])])
 
 
+def _advance(bank: Bank, baseline, bins, label, state, trees: Trees, review: np.ndarray | None) -> np.ndarray:
+    return bank.rule.advance(bank, state, label, trees.value[trees.descend(bins)], review)
+
+
 class _Passes:
-    """The cached blocks with each bank's state per row, brought up to date lazily and checkpointed now and then."""
+    """The cached blocks with each bank's state per row, advanced once per stage and checkpointed now and then."""
+
+    def __init__(self, blocks: RDD, banks: Sequence[Bank], baselines: Mapping[int, np.ndarray], names: Iterable[Name]):
+        self._banks = settings = {(part, n): (banks[n], baselines[part][banks[n].label]) for part, n in names}
 
-    def __init__(self, blocks: RDD, banks: Sequence[Bank], baselines: Mapping[int, np.ndarray], rows: int):
         def start(block):
-            bins, labels, draws = block
-            return bins, labels, {number: bank.rule.start(bank, draws) for number, bank in enumerate(banks)}
-
-        self.banks, self.baselines = banks, baselines
-        self.rows_per_task = rows / blocks.getNumPartitions()
-        self.cached = [blocks.mapValues(start).persist(StorageLevel.MEMORY_AND_DISK)]
-        self.pending, self.updates = [], 0
-
-    def run(self, task: Callable, requests: Mapping[tuple, tuple]) -> RDD:
-        """``task`` applied to every block, for each requested (part, bank number) with its arguments."""
-        banks, baselines, current = self.banks, self.baselines, self._current_state()
-
-        def on_block(block):
-            part, (bins, labels, states) = block
-            for number in states:
-                if (part, number) in requests:
-                    bank = banks[number]
-                    label, baseline = labels[bank.label], baselines[part][bank.label]
-                    yield (part, number), task(
-                        bank, bins, label, baseline, current(block, number), *requests[part, number]
-                    )
-
-        return self.cached[-1].flatMap(on_block)
-
-    def apply(self, finished: Mapping[tuple, tuple]) -> None:
-        """Let later passes see a stage's trees. Banks that are not among them are done."""
-        for stale in self.cached[:-1]:
-            stale.unpersist()
-        self.cached, self.pending = self.cached[-1:], [*self.pending, finished]
-        banks = [self.banks[number] for stage in self.pending for _, number in stage]
-        steps = self.rows_per_task * sum(len(bank.seed) * bank.depth for bank in banks) / len(self.baselines)
-        if not finished or (steps < REPLAY_STEPS and len(self.pending) < REPLAY_STAGES):
-            return
-        current, due = self._current_state(), set(finished)
+            part, (bins, labels, draws) = block
+            return bins, labels, {name: b.rule.start(b, draws) for name, (b, _) in settings.items() if name[0] == part}
+
+        self._cached, self._stages = [blocks.map(start).persist(StorageLevel.MEMORY_AND_DISK)], 0
 
-        def update(block):
-            part, (bins, labels, states) = block
-            return part, (bins, labels, {number: current(block, number) for number in states if (part, number) in due})
+    def bank(self, name: Name) -> tuple[Bank, float]:
+        """A bank and the mean of its label."""
+        return self._banks[name]
 
-        self.cached.append(self.cached[-1].map(update).persist(StorageLevel.MEMORY_AND_DISK))
-        self.pending, self.updates = [], self.updates + 1
-        if self.updates % CHECKPOINT_EVERY == 0:
-            self.cached[-1].checkpoint()
+    def run(self, task: Callable, requests: Mapping[Name, tuple]) -> RDD:
+        """``(name, result)`` of ``task`` on every block, for each requested name with its arguments."""
+        return self._cached[-1].flatMap(partial(_on_block, self._banks, task, requests))
+
+    def apply(self, finished: Mapping[Name, tuple]) -> None:
+        """Let later passes see a stage's trees. Banks that are not among them are done."""
+        for stale in self._cached[:-1]:
+            stale.unpersist()
+        advance = partial(_on_block, self._banks, _advance, finished)
+        advanced = self._cached[-1].map(lambda block: (*block[:2], dict(advance(block))))
+        self._cached, self._stages = [self._cached[-1], advanced.persist(StorageLevel.MEMORY_AND_DISK)], self._stages + 1
+        if self._stages % CHECKPOINT_EVERY == 0:
+            advanced.checkpoint()
 
     def release(self) -> None:
-        for blocks in self.cached:
+        for blocks in self._cached:
             blocks.unpersist()
 
-    def _current_state(self) -> Callable:
-        banks, pending = self.banks, self.pending
-
-        def current(block, number):
-            part, (bins, labels, states) = block
-            bank, state = banks[number], states[number]
-            for stage in pending:
-                feature, cut, value, review = stage[part, number]
-                outputs = value.take(descend(bins, feature, cut, bank.depth))
-                state = bank.rule.advance(bank, state, labels[bank.label], outputs, review)
-            return state
 
-        return current
+def _on_block(banks: Mapping[Name, tuple], task: Callable, requests: Mapping[Name, tuple], block: tuple) -> Iterator:
+    bins, labels, states = block
+    for name in states.keys() & requests.keys():
+        bank, baseline = banks[name]
+        yield name, task(bank, baseline, bins, labels[bank.label], states[name], *requests[name])

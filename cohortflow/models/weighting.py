@@ -1,14 +1,14 @@
 """How each kind of tree ensemble weights its rows, values its leaves and moves from one stage to the next.
 
-A state has one number per tree and row. A tree is grown on two statistics, a weight (None for 1) and the
-weighted target; any further one only enters the leaf values.
+A state has one number per tree and row. A tree is grown on two sums, of a weight and of the weighted target; any
+further one only enters the leaf values. A rule that is not ``weighted`` leaves out the weight, which is then 1.
 """
 
 import math
 
 import numpy as np
 
-from cohortflow.models.trees import Bank, scramble
+from cohortflow.models.splitting import Bank, scramble
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 
@@ -28,6 +28,7 @@ class Bootstrap:
     """Random forests (Breiman, 2001): each tree sees each row a Poisson number of times. There is one stage."""
 
     reviews = False
+    weighted = True
 
     @staticmethod
     def start(bank: Bank, draws: np.ndarray) -> np.ndarray:
@@ -50,13 +51,15 @@ class Bootstrap:
 class SquaredLoss(Bootstrap):
     """Gradient boosting (Friedman, 2001): the state is what the trees so far add to the label's mean."""
 
+    weighted = False
+
     @staticmethod
     def start(bank, draws):
         return np.zeros((len(bank.seed), len(draws)), dtype=np.float32)
 
     @staticmethod
     def statistics(state, label, baseline):
-        return None, label - baseline - state
+        return (label - baseline - state,)
 
     @staticmethod
     def node_value(sums, baseline):
@@ -77,7 +80,7 @@ class LogLoss(SquaredLoss):
     @classmethod
     def statistics(cls, state, label, baseline):
         chance = cls.prediction(state.astype(float), baseline)
-        return None, label - chance, chance * (1 - chance)
+        return label - chance, chance * (1 - chance)
 
     @staticmethod
     def node_value(sums, baseline):

@@ -92,6 +92,17 @@ def polynomial_terms(df: DataFrame, key: str, powers: Mapping[str, str], degree:
     return df.selectExpr(quote(key), f"inline(array({', '.join(terms)}))")
 
 
+def polynomial_columns(columns: Sequence[str], degree: int) -> dict[str, str]:
+    """The name and the SQL of every product of up to ``degree`` factors, to be added as inputs of a model."""
+    products = (each for size in range(1, degree + 1) for each in combinations_with_replacement(columns, size))
+    return {
+        "_".join(f"{name}_{factors.count(name)}" for name in dict.fromkeys(factors)): " * ".join(
+            f"double({quote(name)})" for name in factors
+        )
+        for factors in products
+    }
+
+
 @dataclass(eq=False)
 class Standardizer(Configured, Estimator):
     """Centres columns and divides them by their population standard deviation, 1 if constant. Nulls stay."""

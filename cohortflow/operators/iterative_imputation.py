@@ -5,21 +5,32 @@ columns, each filled value is one and the same affine function of the observed o
 rows of each missingness pattern (see ``summaries``), and the regressions give identical results on that.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from cohortflow.functions.columns import vector, with_sql
-from cohortflow.operators.matrices import collect_by_key, map_rows, matrix_blocks, reduce_by_key, rows_by_label
+from cohortflow.operators.matrices import (
+    collect_by_key,
+    map_rows,
+    matrix_blocks,
+    reduce_by_key,
+    rows_by_label,
+    to_matrix,
+)
 from cohortflow.operators.stages import Configured
 from cohortflow.operators.summaries import condense
+from cohortflow.runtime import shared_folder
 
 # Shape and rate of the gamma priors on the noise and weight precisions.
 PRIOR = 1e-6
+CHECKPOINT_EVERY = 20
 
 # Rows carry a leading constant. A chain is the columns' means and, in order, (column, weights) regression steps.
 Chain = tuple[np.ndarray, list[tuple[int, np.ndarray]]]
@@ -51,6 +62,7 @@ class IterativeImputer(Configured, Estimator):
             if small:
                 chains = reduce_by_key(blocks, _condense).mapValues(lambda rows: _solve(rows, sweeps)).collectAsMap()
             else:
+                shared_folder(dataset.sparkSession)
                 chains = _solve_in_passes(blocks, sweeps)
         finally:
             for stored in cached:
@@ -70,6 +82,22 @@ class IterativeImputerModel(Configured, Model):
         """One part's chain, for use on whole tables."""
         return replace(self, chains={0: self.chains[part]} if part in self.chains else {}, by=None)
 
+    def to_tables(self) -> dict[str, pa.Table]:
+        """The chain for storage: the means as step -1, then each regression's column and weights."""
+        if 0 not in self.chains:
+            return {}
+        means, steps = self.chains[0]
+        columns, weights = zip((-1, means), *steps)
+        return {"steps": pa.table({"column": columns, "weights": list(weights)})}
+
+    @classmethod
+    def from_tables(cls, columns: Sequence[str], tables: Mapping[str, pa.Table]) -> "IterativeImputerModel":
+        """The model that ``to_tables`` stored."""
+        if not tables:
+            return cls(columns, {})
+        (_, means), *steps = zip(tables["steps"]["column"].to_pylist(), to_matrix(tables["steps"]["weights"]))
+        return cls(columns, {0: (means, steps)})
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         chains = self.chains
 
@@ -153,7 +181,7 @@ def _merge_patterns(blocks: RDD, patterns_per_block: int = 512) -> RDD:
         yield from ((part, np.vstack(rest)) for part, rest in waiting.items())
 
     keyed = blocks.flatMap(lambda block: (((block[0], pattern), rows) for pattern, rows in _by_pattern(block[1])))
-    return reduce_by_key(keyed, _condense_pattern).mapPartitions(pack)
+    return keyed.reduceByKey(_condense_pattern, blocks.getNumPartitions()).mapPartitions(pack)
 
 
 def _column_totals(rows: np.ndarray) -> np.ndarray:
@@ -181,37 +209,57 @@ def _replay(rows: np.ndarray, chain: Chain) -> np.ndarray:
     return current
 
 
-def _observed_products(rows: np.ndarray, current: np.ndarray, column: int) -> np.ndarray:
-    observed = current[~np.isnan(rows[:, column])]
+def _observed_products(current: np.ndarray, missing: np.ndarray, column: int) -> np.ndarray:
+    observed = current[~missing[:, column]]
     return observed.T @ observed
 
 
 def _solve(rows: np.ndarray, sweeps: int) -> Chain:
     (means, steps), order = _start(_column_totals(rows), sweeps)
-    current = _replay(rows, (means, steps))
+    current, missing = _replay(rows, (means, steps)), np.isnan(rows)
     for column in order:
-        weights = bayesian_ridge(_observed_products(rows, current, column), column)
-        np.copyto(current[:, column], current @ weights, where=np.isnan(rows[:, column]))
+        weights = bayesian_ridge(_observed_products(current, missing, column), column)
+        np.copyto(current[:, column], current @ weights, where=missing[:, column])
         steps.append((column, weights))
     return means, steps
 
 
-def _products_for(chains: Mapping[int, Chain], targets: Mapping[int, int]) -> Callable:
-    def products(block):
-        part, rows = block
-        if part in targets:
-            yield part, _observed_products(rows, _replay(rows, chains[part]), targets[part])
+def _products(targets: Mapping[int, int], block: tuple) -> Iterator[tuple[int, np.ndarray]]:
+    part, current, missing = block
+    if part in targets:
+        yield part, _observed_products(current, missing, targets[part])
+
 
-    return products
+def _advance(steps: Mapping[int, tuple[int, np.ndarray]], block: tuple) -> Iterator[tuple]:
+    """A block after its part's newest step. Blocks of parts that are finished drop out."""
+    part, current, missing = block
+    if part in steps:
+        (column, weights), advanced = steps[part], current.copy()
+        np.copyto(advanced[:, column], current @ weights, where=missing[:, column])
+        yield part, advanced, missing
 
 
 def _solve_in_passes(blocks: RDD, sweeps: int) -> dict[int, Chain]:
-    """Each pass replays the steps so far on the unchanged summaries, so no lineage builds up."""
+    """The filled blocks stay cached. Each pass applies the one newest step and sums the products for the next."""
     chains, orders = {}, {}
     for part, totals in collect_by_key(blocks.mapValues(_column_totals), np.add).items():
         chains[part], orders[part] = _start(totals, sweeps)
-    for step in range(max(map(len, orders.values()), default=0)):
-        targets = {part: order[step] for part, order in orders.items() if step < len(order)}
-        for part, products in collect_by_key(blocks.flatMap(_products_for(chains, targets)), np.add).items():
-            chains[part][1].append((targets[part], bayesian_ridge(products, targets[part])))
+    means = {part: chain[0] for part, chain in chains.items()}
+    previous, filled = None, blocks.map(lambda b: (b[0], _replay(b[1], (means[b[0]], [])), np.isnan(b[1])))
+    try:
+        for number in range(max(map(len, orders.values()), default=0)):
+            filled.persist(StorageLevel.MEMORY_AND_DISK)
+            if number % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+                filled.checkpoint()
+            targets = {part: order[number] for part, order in orders.items() if number < len(order)}
+            sums = collect_by_key(filled.flatMap(partial(_products, targets)), np.add)
+            steps = {part: (targets[part], bayesian_ridge(products, targets[part])) for part, products in sums.items()}
+            for part, step in steps.items():
+                chains[part][1].append(step)
+            if previous:
+                previous.unpersist()
+            previous, filled = filled, filled.flatMap(partial(_advance, steps))
+    finally:
+        for cached in filter(None, (previous, filled)):
+            cached.unpersist()
     return chains

@@ -110,8 +110,8 @@ def with_signed_errors(cells: DataFrame) -> DataFrame:
 def class_report(pairs: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per ``label``, plus ``macro`` and ``weighted`` means; 0 if undefined."""
     sides = pairs.selectExpr(
-        "stack(2, bigint(true_label), n, 0L, if(true_label = predicted_label, n, 0),"
-        " bigint(predicted_label), 0L, n, 0L) AS (label, support, predictions, hits)"
+        "stack(2, array(true_label, predicted_label)[0], n, 0L, if(true_label = predicted_label, n, 0),"
+        " array(true_label, predicted_label)[1], 0L, n, 0L) AS (label, support, predictions, hits)"
     )
     labels = sides.groupBy("label").agg(
         F.expr("coalesce(try_divide(sum(hits), sum(predictions)), 0) AS precision_score"),

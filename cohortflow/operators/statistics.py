@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import literal, melt
-from cohortflow.runtime import broadcast_if_small, collect_small
+from cohortflow.operators.running import running
+from cohortflow.runtime import broadcast_if_small, checkpoint, collect_small
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -17,6 +18,7 @@ POPULATION_SD = "if(min(value) = max(value), 0, stddev_pop(value))"
 SAMPLE_SD = "if(min(value) = max(value) AND count(value) > 1, 0, stddev_samp(value))"
 
 _SKETCH_ACCURACY = 10_000
+_BRACKET_CHUNKS = 256
 
 
 def column_stats(df: DataFrame, columns: Sequence[str], by: str | None = None, **aggregates: str) -> Mapping:
@@ -46,16 +48,16 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Mappi
     lower_ends = range(0, len(ends), 2)
     inside = " OR ".join(f"value BETWEEN ends[{i}] AND ends[{i + 1}]" for i in lower_ends)
     passed = " + ".join(f"int(value > ends[{i + 1}])" for i in lower_ends)
+    # A bracket holds a fixed share of the values, so it is ranked in chunks that each task can sort.
+    chunk = " + ".join(f"nvl(width_bucket(value, ends[{i}], ends[{i + 1}], {_BRACKET_CHUNKS}), 0)" for i in lower_ends)
     stretches = (
         values.join(broadcast_if_small(brackets), list(keys))
         .groupBy(*keys, F.expr(f"if({inside}, value, NULL) AS bracketed"), F.expr(f"{passed} AS passed"))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
-    )
-    ordered = Window.partitionBy(*keys).orderBy("low")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = stretches.withColumns(
-        {"start": F.sum("size").over(ordered) - F.col("size"), "n": F.sum("size").over(whole)}
+        .agg(*map(F.expr, ["min(value) AS low", "max(value) AS high", "count(*) AS size", f"min({chunk}) AS chunk"]))
     )
+    sizes = ("sum", F.col("size"))
+    ranked = running(checkpoint(stretches), keys, "chunk", ["low"], {"start": sizes}, {"later": sizes})
+    ranked = ranked.withColumn("n", F.expr("start + size + later"))
 
     def value_at(rank):
         return f"""double(max(CASE

@@ -156,10 +156,14 @@ def slot_coverage(samples: DataFrame, key: str, slot: Column, observed: Column,
     return grid.select(key, "bucket", "slots", "observed_slots", "mean_run_size")
 
 
-def first_rows(df: DataFrame, key: str, order: Sequence[str], count: int, *, from_end: bool = False) -> DataFrame:
-    """The first or last ``count`` rows of each series, numbered by ``position`` from that end.
+def series_ends(df: DataFrame, key: str, order: Sequence[str], head: int, tail: int) -> DataFrame:
+    """In one scan, the first and the last rows of each series, with their ``side`` and ``position`` from that end.
 
-    Spark applies the limit inside every input partition first, so a long series is never gathered.
+    ``order`` names numbers, the first of them a period such as the day. Rows are ranked within their period
+    first and only each period's ends go on, so a long series is never gathered.
     """
-    window = Window.partitionBy(key).orderBy(*map(F.desc if from_end else F.asc, order))
-    return df.withColumn("position", F.row_number().over(window)).where(F.col("position") <= count)
+    ends = df.selectExpr("*", f"stack(2, 'head', 1, {head}, 'tail', -1, {tail}) AS (side, _sign, _wanted)")
+    for group in ([key, "side", order[0]], [key, "side"]):
+        window = Window.partitionBy(*group).orderBy(*(F.col("_sign") * F.col(name) for name in order))
+        ends = ends.withColumn("position", F.row_number().over(window)).where(F.col("position") <= max(head, tail))
+    return ends.where("position <= _wanted").drop("_sign", "_wanted")

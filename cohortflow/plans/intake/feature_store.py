@@ -7,6 +7,8 @@ from cohortflow.operators.activity import ActivityRules, activity_features
 from cohortflow.runtime import checkpoint
 from cohortflow.sources.keyed_table import KeyedTable
 
+UNNAMED = "unnamed"
+
 
 class FeatureStore:
     """One row per wearer. Its ``origin`` is ``kept`` from the first load, ``inserted`` or ``replaced``."""
@@ -20,10 +22,27 @@ class FeatureStore:
         """Store the features of the first delivery, unless that has been done."""
         self.table.upsert(activity_features(samples, self.rules).withColumn("origin", F.lit("kept")), "first-load")
 
-    def deliver(self, samples: DataFrame, delivery: str) -> None:
-        """Recompute the delivered wearers from these samples alone. A delivery's name takes effect once."""
-        if self.table.has_applied(delivery):
+    def deliver(self, samples: DataFrame, name: str | None = None) -> None:
+        """Recompute the delivered wearers from these samples alone.
+
+        A delivery is known by its content, so the same samples take effect once, whatever their files are called.
+        It is an error if a ``name`` comes again with other samples.
+        """
+        if name == UNNAMED:
+            raise ValueError(f"The name {UNNAMED!r} is reserved.")
+        digest, known = _content_digest(samples), [label.rpartition("-") for label in self.table.labels()]
+        if any(earlier == name and content != digest for earlier, _, content in known):
+            raise ValueError(f"A delivery named {name!r} has been applied before, with other samples.")
+        if any(content == digest for _, _, content in known):
             return
         features = checkpoint(activity_features(samples, self.rules))
-        known = self.table.lookup(features.select("id")).select("id", F.lit("replaced").alias("origin"))
-        self.table.upsert(features.join(known, "id", "left").fillna("inserted", "origin"), delivery)
+        stored = self.table.lookup(features.select("id")).select("id", F.lit("replaced").alias("origin"))
+        changed = features.join(stored, "id", "left").fillna("inserted", "origin")
+        self.table.upsert(changed, f"{name or UNNAMED}-{digest}")
+
+
+def _content_digest(samples: DataFrame) -> str:
+    """The same for the same rows in any order. Columns are hashed with their null flags, so nulls keep their place."""
+    row_hash = F.xxhash64(*samples.columns, *map(F.isnull, samples.columns)).cast("decimal(20, 0)")
+    rows, total = samples.agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{rows}x{int(total or 0) % 2**64:016x}"

@@ -17,17 +17,21 @@ from cohortflow.streaming.scoring import store_first_scores
 from cohortflow.streaming.sensors import SensorTables
 
 
-def stream_sensor_bouts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sensor_bouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, buckets: int = 1
+) -> DataFrame:
     """The stored table of five-minute sensor means, brought up to date with the samples that have arrived."""
-    tables = SensorTables(spark, output_folder(spark, output_dir, "live-bouts"))
+    tables = SensorTables(spark, output_folder(spark, output_dir, "live-bouts"), buckets=buckets)
     tables.follow_bouts(stream_table(spark, data_dir, "actigraphy")).awaitTermination()
     bout_start = bucket_start("bucket", tables.rules.bout_seconds).alias("bout_start")
     return tables.bouts().select("id", bout_start, "samples", "enmo", "anglez")
 
 
-def stream_daily_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, buckets: int = 1
+) -> DataFrame:
     """The stored table of daily wear and activity counts, brought up to date with the samples that have arrived."""
-    tables = SensorTables(spark, output_folder(spark, output_dir, "live-days"))
+    tables = SensorTables(spark, output_folder(spark, output_dir, "live-days"), buckets=buckets)
     tables.follow_days(stream_table(spark, data_dir, "actigraphy")).awaitTermination()
     return tables.days().withColumnRenamed("day", "relative_date_pciat")
 

@@ -17,18 +17,21 @@ from cohortflow.models.ensembles import AdaptiveBoosting, Forest, GradientBoosti
 from cohortflow.models.learner import Learner, fit_models
 from cohortflow.models.linear import Linear
 from cohortflow.models.logistic import Logistic, MultinomialLogistic
-from cohortflow.models.mllib import SparkClassifier, SparkLearner
+from cohortflow.models.mllib import SparkClassifier, SparkLearner, boosted_trees
 from cohortflow.models.neighbours import Neighbours, TrainingNeighbours, class_shares
 from cohortflow.models.ordinal import Ordinal
 from cohortflow.operators import metrics
 from cohortflow.operators.imputation import MeanImputer
 from cohortflow.operators.neighbours import NeighbourSearch
 from cohortflow.plans.preparation import steps
-from cohortflow.plans.preparation.model_inputs import ready_sides
+from cohortflow.plans.preparation.model_inputs import ready_sides, self_completed
 from cohortflow.plans.preparation.stages import modelling_tables
+from cohortflow.plans.tuning import candidates, final_selection
+from cohortflow.plans.tuning.jobs import compare_tuned_models
 from cohortflow.runtime import checkpoint, concurrently, output_folder
 from cohortflow.selection.cross_validation import expand_folds
 from cohortflow.sources.delimited import publish_csv, write_csv
+from cohortflow.sources.model_files import load_model, save_model
 from cohortflow.sources.tables import read_cohort
 
 TOTAL = "pciat_total"
@@ -36,14 +39,21 @@ FEATURES = study.CLINIC_FEATURES
 KNOWN_CLASS = f"sii BETWEEN {study.CLASSES[0]} AND {study.CLASSES[-1]}"
 
 
-def _predict_new_cohort(spark: SparkSession, data_dir: str, output_dir: str | None, model: Learner) -> DataFrame:
-    def reduced(table):
-        return steps.reduce_columns(steps.read_cleaned(spark, data_dir, table, clean_outcomes=False))
+def _reduced(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return steps.reduce_columns(steps.read_cleaned(spark, data_dir, table, clean_outcomes=False))
+
+
+def _ready_cohorts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The whole labelled cohort and the new one, each cleaned and completed on its own."""
+
+    def labelled():
+        return steps.score_items(_reduced(spark, data_dir, "participants"), study.CLOSED_EDGES)
 
-    cohorts = [
-        lambda: steps.score_items(reduced("participants"), study.CLOSED_EDGES), partial(reduced, "new_participants")
-    ]
-    train, new = ready_sides(*concurrently(spark, cohorts))
+    return ready_sides(*concurrently(spark, [labelled, partial(_reduced, spark, data_dir, "new_participants")]))
+
+
+def _predict_new_cohort(spark: SparkSession, data_dir: str, output_dir: str | None, model: Learner) -> DataFrame:
+    train, new = _ready_cohorts(spark, data_dir)
     totals = model.fit(train).transform(new).withColumnRenamed("prediction", "predicted_total")
     predictions = totals.withColumn("sii", digitize("predicted_total", study.TUNED_EDGES))
     write_csv(predictions.select("id", "sii"), f"{output_folder(spark, output_dir, 'severity')}/predictions")
@@ -59,9 +69,8 @@ def _hold_out(cohort: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def predict_severity_boosted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From raw tables and series to every new participant's total and class, by boosted trees; classes go to CSV."""
-    model = GradientBoosting(
-        features=study.PREDICTORS, label=TOTAL, trees=100, depth=3, rate=0.07, per_split=8, min_leaf=9
-    )
+    boosting = boosted_trees(trees=100, depth=3, rate=0.07, per_split=8, min_leaf=9, seed=study.SEED)
+    model = SparkLearner(estimator=boosting, features=study.PREDICTORS, label=TOTAL)
     return _predict_new_cohort(spark, data_dir, output_dir, model).select("id", "predicted_total", "sii")
 
 
@@ -71,6 +80,35 @@ def predict_severity_linear(spark: SparkSession, data_dir: str, output_dir: str
     return predictions.select("id", *study.KEY_FEATURES, "predicted_total", "sii")
 
 
+def predict_with_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    stage_dir: str | None = None,
+) -> DataFrame:
+    """Every new participant's class under a saved winner, whichever model and decoding it is; classes go to CSV.
+
+    ``model_dir`` names a ``model`` saved by ``select_final_model``, and then no labelled data is read. Otherwise the
+    best of ``compare_tuned_models`` is refitted on the whole labelled cohort and saved first.
+    """
+    folder = output_folder(spark, output_dir, "severity")
+    if model_dir:
+        new = self_completed(_reduced(spark, data_dir, "new_participants"))
+    else:
+        compare = partial(compare_tuned_models, spark, data_dir, stage_dir=stage_dir)
+        comparison, (train, new) = concurrently(spark, [compare, partial(_ready_cohorts, spark, data_dir)])
+        best, model_dir = comparison.where("is_best").first(), f"{folder}/model"
+        learner = candidates.tuned_models()[best.model].learner_for(best.decoding)
+        fitted = learner.fit(train.dropna(subset=learner.label))
+        save_model(spark, final_selection.winner([fitted], best.model, best.decoding, candidates.CUTS), model_dir)
+    scored = load_model(spark, model_dir).transform(new)
+    predictions = checkpoint(scored.selectExpr("id", "model", "decoding", "edges", "prediction", "predicted_sii AS sii"))
+    write_csv(predictions.select("id", "sii"), f"{folder}/predictions")
+    return predictions
+
+
 def evaluate_final_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stage_dir: str | None = None
 ) -> DataFrame:
@@ -81,9 +119,8 @@ def evaluate_final_model(
     folder = output_folder(spark, output_dir, "evaluation")
     tables = modelling_tables(spark, data_dir, stage_dir or f"{folder}/stages")
     train, test = ready_sides(tables["train"].where(KNOWN_CLASS), tables["test"].where(KNOWN_CLASS))
-    model = GradientBoosting(
-        features=study.STEADY_PREDICTORS, label=TOTAL, trees=50, depth=3, rate=0.1, per_split=10, min_leaf=8
-    )
+    boosting = boosted_trees(trees=50, depth=3, rate=0.1, per_split=10, min_leaf=8, seed=study.SEED)
+    model = SparkLearner(estimator=boosting, features=study.STEADY_PREDICTORS, label=TOTAL)
     pairs = checkpoint(
         metrics.label_pairs(model.fit(train).transform(test), "sii", digitize("prediction", study.TUNED_EDGES))
     )

@@ -5,6 +5,8 @@ from functools import partial
 from itertools import chain
 
 import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,19 +14,25 @@ from cohortflow import study
 from cohortflow.functions.columns import columns_by_name
 from cohortflow.functions.hashing import digest_bucket
 from cohortflow.functions.rowwise import row_sum
+from cohortflow.models import mllib
 from cohortflow.models.components import PrincipalComponents
 from cohortflow.models.linear import Linear
+from cohortflow.models.polynomial import lasso_curves
+from cohortflow.operators import metrics
 from cohortflow.operators.activity import ActivityRules, activity_features
 from cohortflow.operators.relational import lowest, position, stack
 from cohortflow.operators.summaries import summarize
-from cohortflow.runtime import concurrently, small_table
+from cohortflow.plans.preparation import steps
+from cohortflow.runtime import checkpoint, concurrently, output_folder, small_table
 from cohortflow.selection import linear_validation, penalties
 from cohortflow.selection.block_subsets import subset_errors
+from cohortflow.sources.delimited import write_csv
 from cohortflow.sources.tables import read_cohort, read_table
 
 TOTAL = "pciat_total"
 ALPHA_EXPONENTS = range(-5, 4)
 COMPONENTS = 3
+LASSO_REPORT = "feature string, alpha double, coefficient double, selected boolean"
 
 WAIST = "physical_waist_circumference"
 BODY_CHECK = [name for name in study.INSTRUMENTS["physical"] if name != WAIST]
@@ -166,9 +174,57 @@ def lasso_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     tuned = penalties.tuned_lasso(
         _complete(spark, data_dir, [*LASSO_CANDIDATES, TOTAL]), LASSO_CANDIDATES, TOTAL, _fold()
     )
-    lines = [(name, tuned[0], slope) for name, slope in zip(LASSO_CANDIDATES, tuned[1].slopes)] if tuned else []
-    report = small_table(spark, lines, "feature string, alpha double, coefficient double")
-    return report.withColumn("selected", F.abs("coefficient") >= 1e-5)
+    return small_table(spark, tuned.report() if tuned else [], LASSO_REPORT)
+
+
+def lasso_selected_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, depth: int = mllib.DEEPEST
+) -> DataFrame:
+    """Held-out participants' likeliest total under a forest on the predictors that a lasso picks on the training rows.
+
+    Writes the lasso's ``coefficients`` and the held-out ``class_report`` as CSV.
+    """
+    folder = output_folder(spark, output_dir, "lasso-forest")
+    cohort = checkpoint(_complete(spark, data_dir, [*LASSO_CANDIDATES, TOTAL]))
+    train, test = cohort.where(_fold() != 0), cohort.where(_fold() == 0)
+    inner_fold = digest_bucket("id", study.FOLDS, start=9)
+    selection = penalties.tuned_lasso(train, LASSO_CANDIDATES, TOTAL, inner_fold, min_folds=2)
+    if selection is None:
+        schema = f"id string, {TOTAL} double, alpha double, features array<string>, predicted_total double"
+        return small_table(spark, [], schema)
+
+    forest = RandomForestClassifier(numTrees=100, maxDepth=depth, featureSubsetStrategy="sqrt", seed=study.SEED)
+    likeliest = mllib.LikeliestValue(estimator=forest, features=selection.selected, label=TOTAL)
+    scored = checkpoint(Pipeline(stages=[selection, likeliest]).fit(train).transform(test))
+    write_csv(small_table(spark, selection.report(), LASSO_REPORT).coalesce(1), f"{folder}/coefficients")
+    pairs = scored.groupBy(F.col(TOTAL).alias("true_label"), F.col("prediction").alias("predicted_label"))
+    write_csv(metrics.class_report(pairs.agg(F.count("*").alias("n"))), f"{folder}/class_report")
+    return scored.select(
+        "id",
+        TOTAL,
+        F.lit(selection.alpha).alias("alpha"),
+        F.lit(selection.selected).cast("array<string>").alias("features"),
+        F.col("prediction").alias("predicted_total"),
+    )
+
+
+def polynomial_regression(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features: Sequence[str] = tuple(study.KEY_FEATURES),
+    degree: int = 10,
+    alpha_exponents: Sequence[int] = ALPHA_EXPONENTS,
+) -> DataFrame:
+    """The total as a curve of each key feature alone, and which of its powers a growing lasso penalty keeps."""
+    cleaned = checkpoint(steps.read_cleaned(spark, data_dir).select(*features, TOTAL))
+    exponents, lines = {10.0**exponent: exponent for exponent in alpha_exponents}, []
+    for (feature, alpha), curve in lasso_curves(cleaned, features, TOTAL, degree, list(exponents)).items():
+        _, intercept, slopes = curve.line
+        objective = curve.mse / 2 + alpha * np.abs(slopes).sum()
+        lines.append((feature, exponents[alpha], curve.rows, intercept, slopes.tolist(), objective, curve.mse**0.5))
+    fit = "intercept double, coefficients array<double>, objective double, rmse double"
+    return small_table(spark, lines, f"feature string, alpha_exponent int, n long, {fit}")
 
 
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cohortflow.functions import clock
 from cohortflow.operators import activity, statistics, timeseries
 from cohortflow.operators.activity import ActivityRules
-from cohortflow.operators.relational import stack
 from cohortflow.runtime import checkpoint, output_folder
 from cohortflow.sources.delimited import publish_csv
 from cohortflow.sources.tables import read_table, read_worn_samples
@@ -95,17 +94,13 @@ def epoch_magnitude(spark: SparkSession, data_dir: str, *, seconds: int = SAMPLE
 def series_head_tail(spark: SparkSession, data_dir: str, *, head: int = 30, tail: int = 5) -> DataFrame:
     """The first and the last samples of every series in time order, for a look at how recordings start and end."""
     samples, order = read_table(spark, data_dir, "actigraphy"), [*DAY_AND_TIME, "step"]
-    ends = {
-        "head": timeseries.first_rows(samples, "id", order, head),
-        "tail": timeseries.first_rows(samples, "id", order, tail, from_end=True),
-    }
+    ends = timeseries.series_ends(samples, "id", order, head, tail)
     sample_time = clock.sample_time(*DAY_AND_TIME).alias("sample_time")
-    return stack(ends, "side").select("id", "side", "position", sample_time, "step", "enmo", "anglez", "non_wear_flag")
+    return ends.select("id", "side", "position", sample_time, "step", "enmo", "anglez", "non_wear_flag")
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of movement, arm angle and light, for every wearer and for ``all`` together."""
     samples, signals = read_worn_samples(spark, data_dir), ["enmo", "anglez", "light"]
-    per_wearer = statistics.approximate_quartiles(samples, signals, ["id"])
-    overall = statistics.approximate_quartiles(samples, signals, []).withColumn("id", F.lit("all"))
-    return per_wearer.unionByName(overall).withColumnsRenamed({"id": "wearer", "column_name": "signal"})
+    twice = samples.withColumn("wearer", F.explode(F.array("id", F.lit("all"))))
+    return statistics.approximate_quartiles(twice, signals, ["wearer"]).withColumnRenamed("column_name", "signal")

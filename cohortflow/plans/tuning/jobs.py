@@ -1,27 +1,31 @@
 """Model comparisons, parameter searches and feature rankings.
 
 Jobs on the modelling tables take ``stage_dir``, to reuse the output of ``prepare_study_tables``. Grid searches
-save their best candidate, refitted on all rows, as ``model`` in their output folder.
+save their best candidate, refitted on all rows, as ``model`` in their output folder. Untuned forests are grown in full,
+so they grow with the cohort; ``forest_depth`` bounds them.
 """
 
 import json
+import math
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import study
 from cohortflow.functions.hashing import digest_bucket
 from cohortflow.functions.rowwise import holds
-from cohortflow.models.ensembles import Forest, feature_importances
+from cohortflow.models import mllib
 from cohortflow.models.linear import Linear
 from cohortflow.operators import metrics
 from cohortflow.operators.correlation import pairwise_correlations
 from cohortflow.operators.imputation import MeanImputer, NeighbourImputer
 from cohortflow.operators.iterative_imputation import IterativeImputer
 from cohortflow.operators.relational import highest, position, stack
-from cohortflow.operators.stages import per_group
+from cohortflow.operators.sampling import replicate_rows, synthetic_rows
+from cohortflow.operators.stages import ClassCutter, Resampled, per_group
 from cohortflow.plans.preparation import model_inputs, steps
 from cohortflow.plans.preparation.stages import modelling_tables
 from cohortflow.plans.tuning import candidates, final_selection
@@ -31,7 +35,7 @@ from cohortflow.selection.cutpoints import search_cuts
 from cohortflow.selection.linear_validation import out_of_fold_predictions
 from cohortflow.selection.neighbour_count import search_neighbour_count
 from cohortflow.sources.model_files import save_model
-from cohortflow.sources.tables import read_cohort
+from cohortflow.sources.tables import nan_as_null, read_cohort
 
 TOTAL = "pciat_total"
 
@@ -55,14 +59,49 @@ def _search(
     return search.report
 
 
-def compare_models(spark: SparkSession, data_dir: str, *, stage_dir: str | None = None) -> DataFrame:
+def _forest_importances(rows: DataFrame, features: list[str], depth: int) -> dict[str, float]:
+    per_split = str(math.isqrt(len(features)))
+    forest = RandomForestRegressor(numTrees=300, maxDepth=depth, featureSubsetStrategy=per_split, seed=study.SEED)
+    return mllib.feature_importances(mllib.SparkLearner(estimator=forest, features=features, label=TOTAL).fit(rows))
+
+
+def compare_models(
+    spark: SparkSession, data_dir: str, *, forest_depth: int | None = None, stage_dir: str | None = None
+) -> DataFrame:
     """Cross-validated kappas of twelve untuned models under three ways of getting a severity class."""
-    return _compare(_classed_train(spark, data_dir, stage_dir), candidates.untuned_models())
+    return _compare(_classed_train(spark, data_dir, stage_dir), candidates.untuned_models(forest_depth))
 
 
-def compare_tuned_models(spark: SparkSession, data_dir: str, *, stage_dir: str | None = None) -> DataFrame:
+def compare_tuned_models(
+    spark: SparkSession, data_dir: str, *, forest_depth: int | None = None, stage_dir: str | None = None
+) -> DataFrame:
     """Cross-validated kappas of the tuned candidates and the untuned leaders, marking the best."""
-    return final_selection.with_best(_compare(_classed_train(spark, data_dir, stage_dir), candidates.tuned_models()))
+    train = _classed_train(spark, data_dir, stage_dir)
+    return final_selection.with_best(_compare(train, candidates.tuned_models(forest_depth)))
+
+
+def compare_oversampling(spark: SparkSession, data_dir: str, *, growth: int = 4) -> DataFrame:
+    """What growing the rarest class in training, by copies or by synthetic rows, does to out-of-fold agreement."""
+    features, rare = study.CLINIC_FEATURES, F.col("sii") == study.RARE_CLASS
+    cohort = read_cohort(spark, data_dir, features, having=[TOTAL, "sii"])
+    cohort = checkpoint(cohort.withColumn("fold", digest_bucket("id", study.FOLDS)))
+    grown = {"key": "id", "columns": [*features, TOTAL], "label": "sii", "factors": {study.RARE_CLASS: growth}}
+    samplers = {
+        "none": lambda rows: rows,
+        "copies": partial(replicate_rows, condition=rare, copies=growth - 1),
+        "synthetic": partial(synthetic_rows, **grown, seed=study.SEED),
+    }
+
+    def scores(name):
+        model = Resampled(samplers[name], Linear(features=features, label=TOTAL))
+        chain = Pipeline(stages=[MeanImputer(features), model, ClassCutter(edges=study.STANDARD_EDGES)])
+        scored = checkpoint(cv.out_of_fold(chain, cohort, study.FOLDS))
+        kappa = metrics.MetricEvaluator(metrics.nearest_class_kappa, "sii", "predicted_class").evaluate(scored)
+        errors = (metrics.regression_errors(rows, TOTAL, "prediction") for rows in (scored, scored.where(rare)))
+        return name, kappa, *(report.first().rmse for report in errors)
+
+    schema = "oversampling string, kappa double, rmse double, rare_class_rmse double"
+    return nan_as_null(small_table(spark, map(scores, samplers), schema))
 
 
 def compare_imputers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,14 +167,29 @@ def tune_boosted_trees(
     grid: candidates.Values = candidates.BOOSTING_GRID,
     target: str = TOTAL,
     metric: metrics.Metric = metrics.r_squared,
+    oversample: bool = False,
 ) -> DataFrame:
     """Grid-search boosted trees on the whole labelled cohort, with each candidate's overfitting."""
     scored = steps.score_items(steps.reduce_columns(steps.read_cleaned(spark, data_dir))).dropna(subset=target)
     return cv.with_overfitting(
-        _search(scored, candidates.boosting_grid(grid, target), metric, output_dir, oversample=False)
+        _search(scored, candidates.boosting_grid(grid, target), metric, output_dir, oversample=oversample)
     )
 
 
+def tune_boosted_class(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    grid: candidates.Values = candidates.BOOSTING_CLASS_GRID,
+    metric: metrics.Metric = metrics.nearest_class_kappa,
+    stage_dir: str | None = None,
+) -> DataFrame:
+    """Grid-search boosted trees for the class, oversampling inside each fold, with each candidate's overfitting."""
+    train, boosted = _classed_train(spark, data_dir, stage_dir), candidates.boosting_grid(grid, "sii")
+    return cv.with_overfitting(_search(train, boosted, metric, output_dir, oversample=True))
+
+
 def tune_ordinal_logistic(
     spark: SparkSession,
     data_dir: str,
@@ -163,7 +217,8 @@ def select_final_model(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    boosting_grid: candidates.Values = candidates.COARSE_BOOSTING_GRID,
+    boosting_grid: candidates.Values = candidates.BOOSTING_GRID,
+    forest_depth: int | None = None,
     stage_dir: str | None = None,
 ) -> DataFrame:
     """The whole selection: compare models, tune cuts and parameters, check overfitting, compare again.
@@ -173,7 +228,7 @@ def select_final_model(
     tables = {
         side: table.where("sii IS NOT NULL") for side, table in modelling_tables(spark, data_dir, stage_dir).items()
     }
-    selection = final_selection.select_model(tables["train"], boosting_grid)
+    selection = final_selection.select_model(tables["train"], boosting_grid, forest_depth)
     save_model(spark, selection.winner, f"{output_folder(spark, output_dir, 'selection')}/model")
 
     def best_of(search):
@@ -220,21 +275,24 @@ def rank_feature_importance(
     tables = modelling_tables(spark, data_dir, output_folder(spark, stage_dir, "stages"))
     train = checkpoint(tables["train"].selectExpr(*model_inputs.MODEL_COLUMNS))
     rows = checkpoint(model_inputs.completing(imputers[filling].fit(train)).transform(train))
-    forest = Forest(features=study.PREDICTORS, label=TOTAL, trees=300, depth=5, per_split="sqrt").fit(rows)
-    return small_table(spark, feature_importances(forest).items(), "feature string, importance double").withColumns(
+    importances = _forest_importances(rows, study.PREDICTORS, depth=5)
+    return small_table(spark, importances.items(), "feature string, importance double").withColumns(
         {"position": position(highest("importance"), "feature"), "is_key": F.col("importance") >= 0.05}
     )
 
 
 def interaction_candidates(
-    spark: SparkSession, data_dir: str, *, min_importance: float = 0.1, min_correlation: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_importance: float = 0.1,
+    min_correlation: float = 0.5,
+    depth: int = mllib.DEEPEST,
 ) -> DataFrame:
     """Pairs of predictors worth an interaction term: both important to a deep forest, and correlated."""
     features = study.CLINIC_FEATURES
     cohort = checkpoint(read_cohort(spark, data_dir, [], having=[*features, TOTAL]))
-    importances = feature_importances(
-        Forest(features=features, label=TOTAL, trees=300, depth=12, per_split="sqrt").fit(cohort)
-    )
+    importances = _forest_importances(cohort, features, depth)
     pairs = pairwise_correlations(cohort, features).selectExpr(
         *("column_a AS feature_a", "column_b AS feature_b", "r"),
         *(f"{per_group(f'column_{side}', importances)} AS importance_{side}" for side in "ab"),

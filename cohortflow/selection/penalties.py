@@ -1,15 +1,20 @@
 """Ridge and lasso over many penalties. Rows must be complete, and are summarized once for all penalties."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 
 from cohortflow.functions.columns import vector
 from cohortflow.models.linear import Line, Linear, lasso_slopes, line_through_means
 from cohortflow.operators.matrices import collect_by_key, matrix_blocks
+from cohortflow.operators.stages import Configured
 from cohortflow.operators.summaries import Summary, summarize, training_summaries
 
+LEAST_SLOPE = 1e-5
+
 
 def ridge_fold_errors(
     df: DataFrame, features: Sequence[str], target: str, alphas: Sequence[float], fold: Column
@@ -63,15 +68,41 @@ def lasso_lines(rows: Summary, features: Sequence[str], target: str, alphas: Seq
     return lines
 
 
+@dataclass(eq=False)
+class LassoSelection(Configured, Model):
+    """A tuned lasso as a stage before another model: it drops the features that it gave no weight."""
+
+    alpha: float
+    line: Line
+
+    @property
+    def selected(self) -> list[str]:
+        return sorted(name for name, slope in zip(self.line.features, self.line.slopes) if abs(slope) >= LEAST_SLOPE)
+
+    def report(self) -> list[tuple[str, float, float, bool]]:
+        """Per feature: its name, the alpha, its coefficient and whether it is selected."""
+        slopes = zip(self.line.features, self.line.slopes)
+        return [(name, self.alpha, slope, name in self.selected) for name, slope in slopes]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.drop(*set(self.line.features).difference(self.selected))
+
+
 def tuned_lasso(
-    df: DataFrame, features: Sequence[str], target: str, fold: Column, tries: int = 100, span: float = 1e-3
-) -> tuple[float, Line] | None:
-    """The cross-validated alpha and its fit on all rows; None without rows.
+    df: DataFrame,
+    features: Sequence[str],
+    target: str,
+    fold: Column,
+    tries: int = 100,
+    span: float = 1e-3,
+    min_folds: int = 1,
+) -> LassoSelection | None:
+    """The cross-validated alpha and its fit on all rows; None with fewer than ``min_folds`` folds that have rows.
 
     Alphas run geometrically from the smallest that zeroes every slope down to ``span`` times that; ties go up.
     """
     folds = summarize(df, [*features, target], fold)
-    if not folds:
+    if len(folds) < min_folds:
         return None
     rows = Summary.combine(folds.values())
     largest = np.abs(rows.centred(features).T @ rows.centred([target])).max() / rows.count
@@ -80,4 +111,4 @@ def tuned_lasso(
     for number, training in training_summaries(folds).items():
         errors += [line.mse(folds[number], target) for line in lasso_lines(training, features, target, alphas)]
     alpha = float(alphas[errors.argmin()])
-    return alpha, lasso_lines(rows, features, target, [alpha])[0]
+    return LassoSelection(alpha, lasso_lines(rows, features, target, [alpha])[0])

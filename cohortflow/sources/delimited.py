@@ -11,18 +11,25 @@ from cohortflow.sources.tables import nan_as_null
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, *, quote_all: bool = False) -> None:
     """Write a new folder of headered CSV files, one per partition."""
-    df.write.options(**_DIALECT).csv(path, header=True)
+    df.write.options(**_DIALECT).csv(path, header=True, quoteAll=quote_all)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str,
+    *,
+    multi_line: bool = True,
+    check_header: bool = True,
+) -> DataFrame:
     """Read headered CSV, failing on a header or a value that does not fit the schema.
 
     Turn ``multi_line`` off for very large files without line breaks in their values, so that they can be split.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return nan_as_null(reader.csv(path, header=True, enforceSchema=False, multiLine=multi_line, mode="FAILFAST"))
+    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=not check_header)
+    return nan_as_null(reader.csv(path, header=True, multiLine=multi_line, mode="FAILFAST"))
 
 
 def publish_csv(df: DataFrame, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ rather than cleaned up, and nothing depends on renaming or deleting, which objec
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,9 +25,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, such as a manifest."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file without starting a job."""
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def literal_path(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """The paths under ``parent`` that match a glob pattern, sorted, on any file system that Spark can reach."""
-    files, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent) + "/" + pattern)
+    files, location = _locate(spark, f"{literal_path(parent)}/{pattern}")
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
@@ -39,8 +59,7 @@ def write_folder(spark: SparkSession, parent: str, name: str, write: Callable[[s
     """Let ``write`` fill a new folder whose name starts with ``name``, then mark it complete."""
     folder = f"{parent}/{name}.{uuid.uuid4().hex}"
     write(folder)
-    files, marker = _locate(spark, f"{folder}/{MARKER}")
-    files.create(marker, False).close()
+    write_text(spark, f"{folder}/{MARKER}", "")
     return folder
 
 

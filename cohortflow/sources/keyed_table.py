@@ -1,91 +1,104 @@
 """Upserts into plain Parquet, for clusters without a transactional table format."""
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortflow.runtime import collect_small
-from cohortflow.sources.folders import complete_folders, write_folder
+from cohortflow.runtime import checkpoint, collect_small
+from cohortflow.sources.folders import complete_folders, read_text, write_folder, write_text
 
-SHARDS = 4096
+MANIFEST = "_partitions.json"
 
-
-class _Change(NamedTuple):
-    folder: str
-    kind: str
-    label: str
+# For each partition, the folders that hold its current rows, oldest first.
+Manifest = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key and a single writer.
+    """A table with one row per key and a single writer, in which a change costs only what it touches.
 
-    Each upsert is a folder of the changed rows, and readers take the newest row of each key, so they see an
-    upsert wholly or not at all. Every ``compact_every`` upserts the table is written out in full, after which
-    older folders are no longer read. Rows are clustered by a hash of the first key, which lookups filter on.
+    Rows are partitioned by the integer key ``period``, such as a day, and by one of a few ``buckets`` of the first
+    key. Each upsert is a folder of the changed rows, and readers take the newest row of each key, so they see an
+    upsert wholly or not at all. A partition that has been changed ``compact_every`` times is written anew with its
+    next change. Lookups open only the partitions that they ask about.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    period: str | None = None
+    buckets: int = 8
     compact_every: int = 16
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = self._live(self._changes())
-        return self._newest(self._scan(folders), len(folders))
+        manifest = self._manifest()
+        return self._newest(self._scan(manifest, manifest), manifest)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are the first key and any other keys."""
-        folders = self._live(self._changes())
-        stored = self._scan(folders)
-        if folders:
-            shards = [row[0] for row in collect_small(wanted.select(self._shard()).distinct(), SHARDS)]
-            nearby = stored.where(f"_shard IN ({', '.join(map(str, shards or [-1]))})")
-            stored = nearby.join(wanted, wanted.columns, "left_semi")
-        return self._newest(stored, len(folders))
-
-    def has_applied(self, label: str) -> bool:
-        """Whether an upsert with this label has finished."""
-        return any(change.label == label for change in self._changes())
+        """The current rows that match a row of ``wanted``: the first key, the ``period`` and any other keys."""
+        manifest = self._manifest()
+        stored = self._scan(manifest, self._partitions_of(wanted) if manifest else [])
+        return self._newest(stored.join(wanted, wanted.columns, "left_semi"), manifest)
+
+    def labels(self) -> list[str]:
+        """The labels of all finished upserts, oldest first."""
+        return [folder.split(".")[-2] for folder in complete_folders(self.spark, self.path)]
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which hold each key once. Repeating a label changes nothing."""
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"The label {label!r} may hold only letters, digits, hyphens and underscores.")
-        changes = self._changes()
-        if any(change.label == label for change in changes):
+        labels = self.labels()
+        if label in labels:
             return
-        compact = len(self._live(changes)) >= self.compact_every
-        if compact:
-            rows = self.read().join(rows, list(self.keys), "left_anti").unionByName(rows)
-        clustered = rows.withColumn("_shard", self._shard()).hint("rebalance", "_shard").sortWithinPartitions("_shard")
-        writer = clustered.withColumn("_version", F.lit(len(changes))).write
-        write_folder(
-            self.spark, self.path, f"{len(changes):09d}.{'full' if compact else 'part'}.{label}", writer.parquet
-        )
-
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(SHARDS)).cast("int")
-
-    def _changes(self) -> list[_Change]:
-        return [_Change(folder, *folder.split(".")[-3:-1]) for folder in complete_folders(self.spark, self.path)]
-
-    @staticmethod
-    def _live(changes: list[_Change]) -> list[str]:
-        start = max((place for place, change in enumerate(changes) if change.kind == "full"), default=0)
-        return [change.folder for change in changes[start:]]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, _shard int, _version int").parquet(*folders)
-
-    def _newest(self, stored: DataFrame, versions: int) -> DataFrame:
-        if versions > 1:
+        rows, manifest = checkpoint(rows), self._manifest()
+        touched = self._partitions_of(rows)
+        crowded = {name for name in touched if len(manifest.get(name, [])) >= self.compact_every}
+        if crowded:
+            untouched = self._newest(self._scan(manifest, crowded), manifest).join(rows, list(self.keys), "left_anti")
+            rows = untouched.unionByName(rows)
+
+        def write(folder):
+            placed = rows.withColumns({"_version": F.lit(len(labels)), "part": self._partition()})
+            clustered = placed.hint("rebalance", "part").sortWithinPartitions("part", *self.keys)
+            clustered.write.partitionBy("part").parquet(folder)
+            own = folder.rpartition("/")[2]
+            changed = {name: [own] if name in crowded else [*manifest.get(name, []), own] for name in touched}
+            write_text(self.spark, f"{folder}/{MANIFEST}", json.dumps([self._layout, {**manifest, **changed}]))
+
+        write_folder(self.spark, self.path, f"{len(labels):09d}.{label}", write)
+
+    @property
+    def _layout(self) -> dict:
+        return {"period": self.period, "buckets": self.buckets}
+
+    def _partition(self) -> Column:
+        periods = [self.period] if self.period else []
+        return F.concat_ws("_", *periods, F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)))
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in collect_small(rows.select(self._partition()).distinct())]
+
+    def _manifest(self) -> Manifest:
+        if not (folders := complete_folders(self.spark, self.path)):
+            return {}
+        layout, manifest = json.loads(read_text(self.spark, f"{folders[-1]}/{MANIFEST}"))
+        if layout != self._layout:
+            raise ValueError(f"{self.path} is partitioned by {layout}, not by {self._layout}.")
+        return manifest
+
+    def _scan(self, manifest: Manifest, partitions: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}/part={name}" for name in partitions for folder in manifest.get(name, [])]
+        return self.spark.read.schema(f"{self.schema}, _version int").parquet(*paths, recursiveFileLookup=True)
+
+    def _newest(self, stored: DataFrame, manifest: Manifest) -> DataFrame:
+        if any(len(folders) > 1 for folders in manifest.values()):
             recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             stored = stored.withColumn("_recency", recency).where("_recency = 1")
-        return stored.drop("_shard", "_version", "_recency")
+        return stored.drop("_version", "_recency")

@@ -20,4 +20,4 @@ def store_first_scores(
         arrived = checkpoint(batch.dropDuplicates(list(table.keys)))
         table.upsert(arrived.join(table.lookup(arrived.select(*table.keys)), list(table.keys), "left_anti"), label)
 
-    return start_upserts(scored, store, progress_dir, every)
+    return start_upserts(scored, "scores", table, store, progress_dir, every)

@@ -24,19 +24,23 @@ _BOUT_SCHEMA = "id string, day int, bucket long, samples long, " + ", ".join(
 
 @dataclass(frozen=True)
 class SensorTables:
-    """The bout table, the day table and the stream's progress, all under ``root``. One stream feeds one root."""
+    """The bout table, the day table and the stream's progress, all under ``root``, which one stream owns.
+
+    Both tables are partitioned by day and by ``buckets`` of wearers. Choose about a bucket per million wearers a day.
+    """
 
     spark: SparkSession
     root: str
     rules: ActivityRules = field(default_factory=ActivityRules)
+    buckets: int = 1
 
     def follow_bouts(self, samples: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep ``bouts()`` current."""
-        return start_upserts(samples, self._update_bouts, f"{self.root}/progress", every)
+        return start_upserts(samples, "bouts", self._bout_table, self._update_bouts, f"{self.root}/progress", every)
 
     def follow_days(self, samples: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep ``bouts()`` and ``days()`` current."""
-        return start_upserts(samples, self._update_days, f"{self.root}/progress", every)
+        return start_upserts(samples, "days", self._bout_table, self._update_days, f"{self.root}/progress", every)
 
     def bouts(self) -> DataFrame:
         """Per wearer and ``bucket``, the worn ``samples`` and their mean movement and arm angle."""
@@ -48,14 +52,13 @@ class SensorTables:
 
     @property
     def _bout_table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/bouts", _BOUT_SCHEMA, _BOUT_KEYS)
+        return KeyedTable(self.spark, f"{self.root}/bouts", _BOUT_SCHEMA, _BOUT_KEYS, "day", self.buckets)
 
     @property
     def _day_table(self) -> KeyedTable:
         counts = ", ".join(f"{name}_bouts long" for name in ["valid", *self.rules.features])
-        return KeyedTable(
-            self.spark, f"{self.root}/days", f"id string, day int, {counts}, is_valid boolean", ["id", "day"]
-        )
+        schema = f"id string, day int, {counts}, is_valid boolean"
+        return KeyedTable(self.spark, f"{self.root}/days", schema, ["id", "day"], "day", self.buckets)
 
     def _sums(self, samples: DataFrame) -> DataFrame:
         signals = [
@@ -67,7 +70,7 @@ class SensorTables:
     def _update_bouts(self, samples: DataFrame, label: str) -> DataFrame:
         """Add a batch to the stored sums, and return the batch's own."""
         table, arrived = self._bout_table, self._sums(samples)
-        if not table.has_applied(label):
+        if label not in table.labels():
             both = table.lookup(arrived.select(*_BOUT_KEYS)).unionByName(arrived)
             totals = [F.sum(name).alias(name) for name in both.drop(*_BOUT_KEYS).columns]
             table.upsert(both.groupBy(*_BOUT_KEYS).agg(*totals), label)

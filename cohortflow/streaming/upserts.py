@@ -1,19 +1,39 @@
 """Running a stream into keyed tables."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortflow.sources.folders import matching_paths, read_text
+from cohortflow.sources.keyed_table import KeyedTable
+
 
 def start_upserts(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], progress_dir: str, every: str | None = None
+    stream: DataFrame,
+    kind: str,
+    table: KeyedTable,
+    apply: Callable[[DataFrame, str], None],
+    progress_dir: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Call ``apply(batch, label)`` for each micro-batch: at an interval such as "1 minute", or until caught up.
 
-    Spark replays an unfinished batch with the same rows and label, and a keyed table skips a label it has
-    seen, so every row takes effect exactly once.
+    Spark replays an unfinished batch with the same rows and label, and a keyed table skips a label it has seen, so
+    every row takes effect exactly once. Labels name the stream's ``kind`` and query id. If ``table``, the first that
+    ``apply`` writes, was fed under others, rows would be missed or counted twice, so the stream refuses to start.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+
+    def owner():
+        started = matching_paths(table.spark, progress_dir, "metadata")
+        return f"{kind}-{json.loads(read_text(table.spark, started[0]))['id']}" if started else None
+
+    if others := {label.rpartition("-")[0] for label in table.labels()} - {owner()}:
+        raise ValueError(
+            f"{table.path} was fed by another stream ({min(others)}), or {progress_dir} has been reset. "
+            f"Give this {kind} stream a folder of its own."
+        )
+    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"{owner()}-{number}"))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()

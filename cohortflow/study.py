@@ -33,6 +33,29 @@ MEASURES = [column for name, columns in INSTRUMENTS.items() if name != "pciat" f
 RAW_PREDICTORS = ["age", "sex", *MEASURES]
 SEASONS = ["Winter", "Spring", "Summer", "Fall"]
 
+# The codebook's names, which are a prefix and a field, for the columns between id and sii in table order.
+CODEBOOK_FIELDS = {
+    "Basic_Demos": "Enroll_Season Age Sex",
+    "CGAS": "Season CGAS_Score",
+    "Physical": "Season BMI Height Weight Waist_Circumference Diastolic_BP HeartRate Systolic_BP",
+    "Fitness_Endurance": "Season Max_Stage Time_Mins Time_Sec",
+    "FGC": "Season " + " ".join(f"FGC_{test} FGC_{test}_Zone" for test in "CU GSND GSD PU SRL SRR TL".split()),
+    "BIA": "Season BIA_Activity_Level_num BIA_BMC BIA_BMI BIA_BMR BIA_DEE BIA_ECW BIA_FFM BIA_FFMI BIA_FMI BIA_Fat"
+    " BIA_Frame_num BIA_ICW BIA_LDM BIA_LST BIA_SMM BIA_TBW",
+    "PAQ_A": "Season PAQ_A_Total",
+    "PAQ_C": "Season PAQ_C_Total",
+    "PCIAT": f"Season {' '.join(ITEMS).upper()} PCIAT_Total",
+    "SDS": "Season SDS_Total_Raw SDS_Total_T",
+    "PreInt_EduHx": "Season computerinternet_hoursday",
+}
+CODEBOOK_NAMES = dict(
+    zip(
+        PARTICIPANT_COLUMNS[1:-1],
+        (f"{prefix}-{field}" for prefix, fields in CODEBOOK_FIELDS.items() for field in fields.split()),
+        strict=True,
+    )
+)
+
 # Reports fold these wide column groups into one array each.
 PACKED_COLUMNS = {"bia_values": INSTRUMENTS["bia"], "pciat_items": ITEMS}
 

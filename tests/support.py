@@ -1,6 +1,7 @@
 """Loading the test tables without Spark, brute-force versions of the algorithms, and comparing results."""
 
 import hashlib
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -28,6 +29,12 @@ def load_cohort(data_dir: str, table: str = "participants") -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{table}.parquet").drop_duplicates("id").set_index("id").sort_index()
 
 
+def read_csv_folder(folder: Path) -> pd.DataFrame:
+    """A folder of headered CSV files, read without Spark."""
+    files = (pd.read_csv(file, dtype={"id": str}, float_precision="round_trip") for file in folder.glob("part-*"))
+    return pd.concat([rows for rows in files if len(rows)], ignore_index=True)
+
+
 def assert_close(actual, expected, tolerance: float = 1e-7) -> None:
     actual, expected = (np.asarray(values, dtype=float) for values in (actual, expected))
     np.testing.assert_allclose(actual, expected, rtol=tolerance, atol=tolerance)

@@ -3,8 +3,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from cohortflow.operators import iterative_imputation
 from cohortflow.operators.iterative_imputation import IterativeImputer, bayesian_ridge
 from cohortflow.plans.imputation.jobs import ANCHORS, READINGS
+from cohortflow.sources.tables import read_cohort
 from tests.support import assert_close, load_cohort, to_pandas
 
 
@@ -64,3 +66,17 @@ def test_iterative_impute(result, data_dir):
     assert_close(found.filled[READINGS].where(cohort[READINGS].notna()), cohort[READINGS], 0)
     errors = (found.filled[READINGS] - filled_row_by_row(cohort.to_numpy(), 10)[:, 2:]) / cohort[READINGS].std()
     assert errors.abs().to_numpy().max() < 0.01
+
+
+def test_the_plan_for_large_tables_applies_each_step_once_per_block(spark, data_dir, monkeypatch):
+    columns, applied, advance = [*ANCHORS, *READINGS], spark.sparkContext.accumulator(0), iterative_imputation._advance
+
+    def counted(steps, block):
+        applied.add(1)
+        return advance(steps, block)
+
+    monkeypatch.setattr(iterative_imputation, "_advance", counted)
+    table, cohort = read_cohort(spark, data_dir, columns).repartition(2), load_cohort(data_dir)[columns]
+    filled = to_pandas(IterativeImputer(columns, task_cells=0).fit(table).transform(table)).set_index("id").sort_index()
+    assert ((filled - filled_row_by_row(cohort.to_numpy(), 10)) / cohort.std()).abs().to_numpy().max() < 0.01
+    assert 0 < applied.value <= 2 * 10 * len(columns)

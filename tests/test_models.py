@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from cohortflow.models import trees
+from cohortflow.models.binning import bin_edges
 from cohortflow.models.ensembles import AdaptiveBoosting, Forest, GradientBoosting
 from cohortflow.models.learner import fit_models
 from cohortflow.models.linear import Linear
@@ -19,6 +20,7 @@ from cohortflow.operators.encoding import Standardizer
 from cohortflow.operators.sampling import replicate_rows
 from cohortflow.operators.stages import Resampled
 from cohortflow.selection.cross_validation import out_of_fold
+from cohortflow.sources.model_files import load_model, save_model
 from tests.support import assert_close, linear_fit, to_pandas
 
 FEATURES = ["a", "b", "c"]
@@ -48,8 +50,9 @@ def exhaustive_tree(x, y, weights, depth):
     return fitted
 
 
-def test_boosting_matches_exhaustive_trees_on_every_part(table, rows, monkeypatch):
-    monkeypatch.setattr(trees, "REPLAY_STAGES", 2)
+@pytest.mark.parametrize("task_rows", [trees.TASK_ROWS, 0])
+def test_boosting_matches_exhaustive_trees_on_every_part(table, rows, monkeypatch, task_rows):
+    monkeypatch.setattr(trees, "TASK_ROWS", task_rows)
     monkeypatch.setattr(trees, "CHECKPOINT_EVERY", 2)
     boosted = partial(GradientBoosting, features=FEATURES, label="y", depth=2, rate=0.3)
     learners = {
@@ -84,7 +87,7 @@ def test_boosting_survives_losing_its_cached_blocks(table, monkeypatch):
         apply(passes, finished)
 
     monkeypatch.setattr(trees._Passes, "apply", lose_cache_then_apply)
-    monkeypatch.setattr(trees, "REPLAY_STAGES", 1)
+    monkeypatch.setattr(trees, "TASK_ROWS", 0)
     monkeypatch.setattr(trees, "CHECKPOINT_EVERY", 2)
     found = to_pandas(learner.fit(table).transform(undisturbed))
     assert_close(found.prediction, found.undisturbed)
@@ -93,12 +96,64 @@ def test_boosting_survives_losing_its_cached_blocks(table, monkeypatch):
 def test_a_forest_read_from_a_larger_one_equals_one_grown_alone(table, monkeypatch):
     small = Forest(features=FEATURES, label="y", trees=5, depth=2, min_split=250)
     shared = fit_models({"shared": small, "large": Forest(features=FEATURES, label="y", trees=20, depth=4)}, table)
-    monkeypatch.setattr(trees, "FETCHED_CELLS", 0)
+    monkeypatch.setattr(trees, "TASK_ROWS", 0)
     found = to_pandas(small.fit(table.repartition(5)).transform(shared.transform(table)))
     assert_close(found.shared, found.prediction)
     assert (found.large - found.y).std() < (found.shared - found.y).std() < found.y.std()
 
 
+def test_an_untuned_forest_grows_in_full_and_alike_wherever_its_nodes_are_split(spark, monkeypatch):
+    # Each label is far above all smaller ones together, so every split peels off the last few rows.
+    steep = spark.range(1000, numPartitions=2).selectExpr("id", "id % 50 AS a", "id % 7 AS b", "pow(2, id % 50) AS y")
+    forest = Forest(features=["a", "b"], label="y", trees=3, bins=64)
+    in_one_task = forest.fit(steep)
+    assert len(list(in_one_task.only_fit().parts[0].trees.levels())) > 20
+    monkeypatch.setattr(trees, "TASK_ROWS", 500)
+    found = to_pandas(forest.fit(steep).transform(in_one_task.transform(steep).withColumnRenamed("prediction", "first")))
+    assert_close([found["first"], found.prediction], [found.y, found.y])
+
+
+def test_a_rare_flag_is_learned_under_both_codings(spark):
+    flags = spark.range(12_000, numPartitions=2).selectExpr("id", "int(id % 50 = 0) AS rare", "1 - rare AS common")
+    learners = {f"by_{name}": Forest(features=[name], label="100 * rare", trees=3) for name in ("rare", "common")}
+    found = to_pandas(fit_models(learners, flags).transform(flags))
+    assert_close([found.by_rare, found.by_common], [100 * found.rare] * 2)
+
+
+def test_a_value_that_fills_many_bins_hides_no_rare_neighbours():
+    edges = bin_edges(np.r_[-1.0, np.zeros(300), np.arange(1, 200)], 8)
+    assert len(edges) < 8 and {-0.5, 0.5} < set(edges)
+
+
+def test_min_split_counts_rows_and_not_their_weights(spark):
+    pair = spark.range(2, numPartitions=1).selectExpr("id", "id AS a", "10 * id AS y")
+    learners = {f"from_{size}": Forest(features=["a"], label="y", trees=30, min_split=size) for size in (2, 3)}
+    found = to_pandas(fit_models(learners, pair).transform(pair))
+    assert found.from_2.nunique() == 2 and found.from_3.nunique() == 1
+
+
+def test_each_part_has_bins_of_its_own(spark):
+    apart = spark.range(400, numPartitions=2).selectExpr("id", "int(id >= 200) AS fold", "id % 4 + 1000 * fold AS a")
+    learner = GradientBoosting(features=["a"], label="a", trees=1, depth=2, rate=1.0, bins=4)
+    found = to_pandas(fit_models({"prediction": learner}, apart, "fold").transform(apart))
+    assert_close(found.prediction, found.a)
+
+
+def test_stored_models_predict_as_before(spark, table, tmp_path):
+    inputs = {"features": FEATURES, "label": "y"}
+    learners = {
+        "linear": Linear(**inputs),
+        "forest": Forest(**inputs, trees=3, depth=3, min_split=100),
+        "larger": Forest(**inputs, trees=20, depth=5),
+        "adaptive": AdaptiveBoosting(**inputs, trees=3),
+        "ordinal": Ordinal(GradientBoosting(**inputs, trees=4, rate=1.0, classify=True), [0, 5, 10]),
+        "logistic": Logistic(features=FEATURES, label="y > 5"),
+    }
+    model = fit_models(learners, table)
+    save_model(spark, model, f"{tmp_path}/model")
+    assert load_model(spark, f"{tmp_path}/model").transform(table).collect() == model.transform(table).collect()
+
+
 def test_constant_labels_predict_themselves(table):
     inputs = {"features": FEATURES, "label": "fold"}
     learners = {

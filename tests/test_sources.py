@@ -3,11 +3,13 @@ from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from cohortflow import study
 from cohortflow.__main__ import main
+from cohortflow.plans.intake.jobs import upsert_activity_features
 from cohortflow.runtime import small_table
 from cohortflow.sources import csv_lines, delimited, series_tree
 from cohortflow.sources.keyed_table import KeyedTable
@@ -67,11 +69,15 @@ def test_series_tree_ignores_strays_and_reads_chosen_ids(spark, tmp_path):
     tree = tmp_path / "first"
     series_tree.write_series(spark.createDataFrame(samples), str(tree))
     (tree / "id=00000012" / "device.log").write_text("not Parquet")
+    (tree / "id=00000012" / "log é.parquet").write_text("not Parquet")
     stored = series_tree.read_series_trees(spark, str(tmp_path), study.SERIES_SCHEMA)
     assert sorted(stored.groupBy("tree", "id").count().collect()) == [
         ("first", "00000012", 3), ("first", "00001e10", 3)
     ]
-    (tree / "id=00000012" / "broken.parquet").write_text("not Parquet")
+    # A real file, deliberately cut short for the test.
+    (tree / "id=00000012" / "broken.parquet").write_bytes(next(tree.glob("*/part-*")).read_bytes()[:-20])
+    with pytest.raises(Exception, match="broken.parquet"):
+        series_tree.read_series_trees(spark, str(tmp_path), study.SERIES_SCHEMA).collect()
     chosen = series_tree.read_series(spark, str(tree), study.SERIES_SCHEMA, ["00001e10", "ffffffff"])
     assert [row.id for row in chosen.collect()] == ["00001e10"] * 3
 
@@ -89,6 +95,37 @@ def test_upserts_are_atomic_repeatable_and_survive_compaction(spark, tmp_path):
     assert dict(table.lookup(small_table(spark, [("p",), ("z",)], "id string")).collect()) == {"p": 4}
 
 
+def test_a_change_to_one_day_reads_and_compacts_only_that_day(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id string, day int, x int", ["id", "day"], "day", 1, compact_every=2)
+    table.upsert(small_table(spark, [(key, day, 0) for key in "pq" for day in range(-5, 20)], table.schema), "history")
+    # Every other day's files are deliberately made unreadable for a while.
+    others = {file: file.read_bytes() for file in tmp_path.glob("*/*/*.parquet") if file.parent.name != "part=7_0"}
+    for file in others:
+        file.write_text("unreadable")
+    for x in (1, 2, 3):
+        table.upsert(small_table(spark, [("p", 7, x)], table.schema), f"change{x}")
+    found = table.lookup(small_table(spark, [("p", 7), ("q", 7)], "id string, day int"))
+    assert sorted(found.collect()) == [("p", 7, 3), ("q", 7, 0)] and len(found.inputFiles()) == 2
+    assert len(others) == 24 and {folder.name for folder in tmp_path.glob("*.change*/part=*")} == {"part=7_0"}
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert table.read().selectExpr("count(*)", "sum(x)").first() == (50, 3)
+
+
+def test_every_new_delivery_is_applied_and_a_repeated_one_is_not(spark, tmp_path):
+    def deliver(wearer, **settings):
+        pq.write_table(series_table(wearer, [(0, 3, 0.1, 1.0)]), tmp_path / "new_actigraphy.parquet")
+        stored = upsert_activity_features(spark, str(tmp_path), f"{tmp_path}/out", **settings)
+        return {row.id: row.origin for row in stored.collect()}
+
+    pq.write_table(series_table("a", [(0, 3, 0.1, 1.0)]), tmp_path / "actigraphy.parquet")
+    deliver("b")
+    assert deliver("c") == deliver("c") == {"a": "kept", "b": "inserted", "c": "inserted"}
+    assert deliver("a", delivery="week-3")["a"] == "replaced"
+    with pytest.raises(ValueError, match="other samples"):
+        deliver("d", delivery="week-3")
+
+
 def test_command_line_passes_locations_and_cutoffs(spark, odd_dir, tmp_path):
     main(["activity_features", "--input", odd_dir, "--output", str(tmp_path), "--set", 'cutoffs={"brisk": 0.2}'])
     assert spark.read.csv(f"{tmp_path}/activity_features", header=True).columns == ["id", "brisk", "positive_anglez"]

@@ -2,6 +2,7 @@ import shutil
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from cohortflow import study
 from cohortflow.plans import equivalent_sql
@@ -25,6 +26,15 @@ def test_daily_counts_survive_late_rows_restarts_and_a_replayed_batch(spark, odd
     assert_same_rows(to_pandas(days), run_sql(odd_dir, equivalent_sql("daily_activity_counts")))
 
 
+def test_a_shared_or_reset_folder_is_refused(spark, odd_dir, tmp_path):
+    jobs.stream_sensor_bouts(spark, odd_dir, f"{tmp_path}/shared")
+    with pytest.raises(ValueError, match="another stream"):
+        jobs.stream_daily_activity(spark, odd_dir, f"{tmp_path}/shared")
+    shutil.copytree(tmp_path / "shared" / "bouts", tmp_path / "reset" / "bouts")
+    with pytest.raises(ValueError, match="has been reset"):
+        jobs.stream_sensor_bouts(spark, odd_dir, f"{tmp_path}/reset")
+
+
 def test_each_arriving_participant_is_scored_once(spark, odd_dir, tmp_path):
     shutil.copy(f"{odd_dir}/participants.parquet", tmp_path)
     people, arrivals = pq.read_table(f"{odd_dir}/new_participants.parquet"), tmp_path / "new_participants.parquet"

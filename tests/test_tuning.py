@@ -1,12 +1,15 @@
 """The selection jobs, sharing one set of stage files."""
 
+import shutil
+
 import numpy as np
 import pytest
 
+from cohortflow.plans.prediction.jobs import predict_with_saved_model
 from cohortflow.plans.preparation.stages import modelling_tables
 from cohortflow.plans.tuning import jobs
 from cohortflow.sources.model_files import load_model
-from tests.support import assert_close, kappa, to_pandas
+from tests.support import assert_close, assert_same_rows, kappa, load_cohort, read_csv_folder, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +33,16 @@ def assert_comparison(found, models):
     ) and found.mean_kappa.isna().equals(unable)
     assert_close(found.mean_kappa[~unable], np.stack(found.fold_kappas[~unable]).mean(axis=1))
     assert 0.35 < found.mean_kappa.max() < 0.75
+    assert found.mean_kappa.min() > 0.2, found.nsmallest(3, "mean_kappa")
+
+
+def assert_scored_by(found, model, decoding, data_dir):
+    found, new = found.set_index("id").sort_index(), load_cohort(data_dir, "new_participants")
+    assert found.index.equals(new.index) and set(zip(found.model, found.decoding)) == {(model, decoding)}
+    edges = found.edges.iloc[0]
+    assert len(edges) == (0 if decoding == "direct" else 5)
+    assert_close(found.sii, np.digitize(found.prediction, edges) - 1 if len(edges) else np.rint(found.prediction))
+    assert new.internet_hours.corr(found.prediction) > 0.4
 
 
 def test_compare_models(result, stage_dir):
@@ -59,6 +72,31 @@ def test_tune_boosted_trees_on_a_callers_grid(spark, data_dir):
     assert_search(to_pandas(jobs.tune_boosted_trees(spark, data_dir, grid=grid)), 4, 0.25, 0.65)
 
 
+def test_tune_boosted_class_on_a_callers_grid(spark, data_dir, stage_dir, tmp_path):
+    grid = {"rate": [0.1], "depth": [3, 7], "features": [10], "min_leaf": [5], "min_split": [3, 7, 90], "trees": [20, 50]}
+    found = to_pandas(jobs.tune_boosted_class(spark, data_dir, str(tmp_path), grid=grid, stage_dir=stage_dir))
+    assert_search(found, 12, 0.3, 0.75)
+    assert all(found.groupby(name).mean_train.mean().diff().iloc[1] > 0 for name in ("depth", "trees"))
+    by_min_split = found.groupby("min_split").mean_train.mean()
+    assert by_min_split[3] == pytest.approx(by_min_split[7]) and by_min_split[7] > by_min_split[90]
+    test = modelling_tables(spark, data_dir, stage_dir)["test"].where("sii IS NOT NULL")
+    scored = to_pandas(load_model(spark, f"{tmp_path}/model").transform(test))
+    assert kappa(scored.sii, np.rint(scored.prediction)) > 0.25
+
+
+def test_the_best_tuned_model_scores_new_participants(result, data_dir, stage_dir, tmp_path):
+    found = result("predict_with_saved_model", output_dir=str(tmp_path), stage_dir=stage_dir)
+    [best] = result("compare_tuned_models", stage_dir=stage_dir).query("is_best").itertuples()
+    assert_scored_by(found, best.model, best.decoding, data_dir)
+    assert_same_rows(read_csv_folder(tmp_path / "predictions"), found[["id", "sii"]])
+
+
+def test_compare_oversampling(result):
+    found = result("compare_oversampling").set_index("oversampling")
+    assert_close(found.rmse["none"] ** 2, np.square(result("linear_residuals").residual).mean())
+    assert found.kappa.min() > 0.3 and found.rare_class_rmse.idxmax() == "none"
+
+
 def test_the_saved_winner_reproduces_its_test_score(spark, data_dir, stage_dir, tmp_path):
     report = to_pandas(jobs.select_final_model(spark, data_dir, str(tmp_path), stage_dir=stage_dir))
     [winner], best = (
@@ -69,6 +107,11 @@ def test_the_saved_winner_reproduces_its_test_score(spark, data_dir, stage_dir,
     scored = to_pandas(load_model(spark, f"{tmp_path}/model").transform(test))
     assert_close(kappa(scored.sii, scored.predicted_sii), winner.score)
 
+    for table in ("new_participants", "new_actigraphy"):
+        shutil.copy(f"{data_dir}/{table}.parquet", tmp_path)
+    without_labelled_data = predict_with_saved_model(spark, str(tmp_path), model_dir=f"{tmp_path}/model")
+    assert_scored_by(to_pandas(without_labelled_data), winner.model, winner.decoding, data_dir)
+
 
 def test_rank_feature_importance(result, stage_dir):
     found = result("rank_feature_importance", stage_dir=stage_dir).set_index("feature").sort_values("position")
