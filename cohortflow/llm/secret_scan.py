@@ -29,7 +29,7 @@ SAMPLE_PATHS = r"test|example|sample|fixture|mock|docs?/|\.md$|\block\b"
 SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.(ini|toml|ya?ml|properties|pem)$"
 
 # Whatever is assigned to a credential word, or 16 or more key characters with a digit or in mixed case.
-_ASSIGNED = rf"""(?<=[:=] ?["']?)(?<=(?i:{CREDENTIAL_WORDS})["']? ?[:=] ?["']?)[^\s"'\[][^\s"']{{7,}}+"""
+_ASSIGNED = rf"""(?<=[:=] ?["']?)(?<=(?i:{CREDENTIAL_WORDS})["']? ?[:=] ?["']?)[^\s"'\[][^\s"']{{6,}}[^\s"',.;]"""
 _KEY_LIKE = r"(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++(?:==?(?![\w+/-]))?"
 CANDIDATE = rf"(?<![\w+/-])(?=\S{{8}})(?:{_ASSIGNED}|{_KEY_LIKE})"
 

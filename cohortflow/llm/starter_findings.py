@@ -44,6 +44,7 @@ _LAYERS = [
         "location": "concat_ws('/', '', first, second, string(2000 + size), third)",
         "name": f"""concat_ws({_one_of("joint", "", "_", "-", ".")}, first, initcap(second), initcap(third),
             {_one_of("ending", "", "2", "V1", "Utf8", "2024")})""",
+        "word": "first || second || 'ed'",
         "filler": f"repeat({_one_of('filler', 'x', 'X', '0', '*')}, 8 + size)",
         "hint": f"replace({_one_of('hint', 'your_@_key_here', '${@_TOKEN}', '<@-secret>')}, '@', first)",
         "prose": "concat_ws(' ', next, near, link, '')",
@@ -73,7 +74,7 @@ _KINDS = [
     ("digest digest uuid number", "prose harmless", _ANY_FILE, False),
     ("random encoded", "prose harmless", "other_file", False),
     ("name name location", "prose credential login", _ANY_FILE, False),
-    ("filler hint", "credential login", _ANY_FILE, False),
+    ("filler hint word", "credential login", _ANY_FILE, False),
 ]
 
 
