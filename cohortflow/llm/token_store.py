@@ -118,8 +118,10 @@ def _id_ranges(rows: DataFrame, shards: int) -> DataFrame:
     """Like ``repartitionByRange``, whose sampling would read all texts again. Here only the ids give the bounds."""
     shares = np.linspace(0, 1, shards + 1)[1:].tolist()
     bounds = rows.agg(F.percentile_approx("doc_id", shares, 100 * shards)).first()[0] or []
-    number = f"""aggregate(sequence({shards.bit_length()}, 0), 0, (passed, bit) -> passed + IF(
-        get(array({", ".join(map(str, bounds[:-1]))}), passed + shiftleft(1, bit) - 1) < doc_id, shiftleft(1, bit), 0))"""
+    inner = f"array({', '.join(map(str, bounds[:-1]))})"
+    # A binary search for the number of bounds below the id.
+    number = f"""aggregate(sequence({shards.bit_length()}, 0), 0,
+        (passed, bit) -> passed + IF(get({inner}, passed + shiftleft(1, bit) - 1) < doc_id, shiftleft(1, bit), 0))"""
     return rows.repartitionById(shards, F.expr(f"IF(doc_id IS NULL, {shards - 1}, {number})"))
 
 

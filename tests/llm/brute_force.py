@@ -41,7 +41,8 @@ def quality_counts(text: str | None) -> tuple[int, ...]:
         if times[tuple(words[at : at + 3])] > 1:
             repeated[at : at + 3] = True
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    return len(words), len("".join(words)), symbols, sum(line in lines[:n] for n, line in enumerate(lines)), repeated.sum()
+    repeated_lines = sum(line in lines[:number] for number, line in enumerate(lines))
+    return len(words), len("".join(words)), symbols, repeated_lines, repeated.sum()
 
 
 def overlaps(texts, items, window: int) -> list[tuple[int, int, list[str]]]:

@@ -20,8 +20,8 @@ def small_dir() -> str:
 def odd_docs(spark):
     """The odd rows, with extra columns under names that the operators use for their own."""
     clashing = """document row path word group point ids start length rank task findings removed fingerprint
-        Score n_tokens n_words candidates column_0 text_hash"""
-    return table_of(spark, odd_rows()).selectExpr("*", *(f"'extra' AS {name}" for name in clashing.split()), "1 AS `a.b`")
+        Score n_tokens n_words candidates column_0 text_hash a.b"""
+    return table_of(spark, odd_rows()).selectExpr("*", *(f"'extra' AS `{name}`" for name in clashing.split()))
 
 
 @pytest.fixture(scope="session")

@@ -81,9 +81,11 @@ def test_the_files_are_plain_frames_in_id_order_and_are_checked(spark, data_dir,
 
 def test_odd_rows_and_ids_beyond_16_bits(spark, odd_docs, no_docs, tmp_path):
     tokenizer, docs = tokenizer_file(presets.STORE_TOKENIZER), odd_rows()
-    rows = read_token_store(spark, write_token_store(odd_docs, str(tmp_path), tokenizer, 70_000)).sort("start").collect()
-    expected = zip(docs, token_ids([doc.text for doc in docs], presets.STORE_TOKENIZER, 70_000))
+    folder = write_token_store(odd_docs, str(tmp_path), tokenizer, 70_000)
+    rows = read_token_store(spark, folder).sort("start").collect()
+    encoded = token_ids([doc.text for doc in docs], presets.STORE_TOKENIZER, 70_000)
+    expected = {(doc.doc_id, np.array(ids, "<u4").tobytes()) for doc, ids in zip(docs, encoded)}
     assert [row.doc_id for row in rows] == [*sorted(doc.doc_id for doc in docs if doc.doc_id), None]
-    assert {(row.doc_id, row.ids) for row in rows} == {(d.doc_id, np.array(ids, "<u4").tobytes()) for d, ids in expected}
+    assert {(row.doc_id, row.ids) for row in rows} == expected
     assert [row.start for row in rows[1:]] == [row.start + row.n_tokens for row in rows[:-1]]
     assert read_token_store(spark, write_token_store(no_docs, str(tmp_path), tokenizer, 1)).collect() == []
