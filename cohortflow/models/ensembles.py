@@ -87,7 +87,8 @@ class _TreeLearner(Learner):
     def fit_together(learners: Sequence["_TreeLearner"], rows: DataFrame) -> list[_Fit]:
         features, labels = inputs_of(learners)
         label_stats = partial(statistics.column_stats, rows, labels, "_part", n="count(*)", mean=statistics.MEAN)
-        stats, quantiles = concurrently(rows.sparkSession, [label_stats, partial(feature_quantiles, rows, features, "_part")])
+        feature_stats = partial(feature_quantiles, rows, features, "_part")
+        stats, quantiles = concurrently(rows.sparkSession, [label_stats, feature_stats])
         sizes = {part: found.n for (part, _), found in sorted(stats.items())}
         baselines = {part: np.array([stats[part, name].mean for name in labels]) for part in sizes}
         ensembles = {}

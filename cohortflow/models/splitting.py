@@ -39,7 +39,10 @@ class Bank(NamedTuple):
 
 
 class Trees(NamedTuple):
-    """Nodes, where a bin above ``cut`` leads to ``left`` + 1 and a leaf is its own left child. Then one entry per tree."""
+    """Five arrays over nodes, then each tree's ``root`` and its ``say`` in the ensemble.
+
+    A bin above ``cut`` leads to ``left`` + 1. A leaf is its own left child, and no bin is above its cut.
+    """
 
     feature: np.ndarray
     cut: np.ndarray
@@ -71,7 +74,7 @@ class Trees(NamedTuple):
         if len(groups) == 1:
             return groups[0]
         firsts = np.cumsum([0, *(len(group.left) for group in groups)]).tolist()
-        moved = (group._replace(left=group.left + first, root=group.root + first) for group, first in zip(groups, firsts))
+        moved = (own._replace(left=own.left + first, root=own.root + first) for own, first in zip(groups, firsts))
         return cls(*map(np.concatenate, zip(*moved)))
 
     def only(self, trees: np.ndarray | slice) -> "Trees":
@@ -129,8 +132,10 @@ def roots(bank: Bank, stage: int, rows: int) -> np.ndarray:
     return nodes
 
 
-def seat(bank: Bank, baseline: float, bins: np.ndarray, label: np.ndarray, state: np.ndarray, node: np.ndarray) -> Seating:
-    """The entries for a trees-by-rows table of open nodes. Rows in none, marked -1, and rows without weight stay out."""
+def seat(
+    bank: Bank, baseline: float, bins: np.ndarray, label: np.ndarray, state: np.ndarray, node: np.ndarray
+) -> Seating:
+    """The entries for a trees-by-rows table of open nodes. Rows marked -1 and rows without weight stay out."""
     statistics = np.stack(bank.rule.statistics(state, label, baseline)).reshape(-1, state.size)
     node = np.broadcast_to(node, state.shape).ravel()
     entries = np.flatnonzero((node >= 0) & (statistics[0] > 0) if bank.rule.weighted else node >= 0)

@@ -35,7 +35,8 @@ def grow(
     def finish(item):
         (part, number), own_blocks = item
         bank, (bins, labels, draws) = banks[number], (np.concatenate(arrays, axis=-1) for arrays in zip(*own_blocks))
-        return (part, number), Trees.join([*_stages(bank, baselines[part][bank.label], bins, labels[bank.label], draws)])
+        stages = _stages(bank, baselines[part][bank.label], bins, labels[bank.label], draws)
+        return (part, number), Trees.join(list(stages))
 
     names = [(part, number) for number in range(len(banks)) for part in sizes]
     small = {name for name in names if sizes[name[0]] <= TASK_ROWS}
@@ -101,7 +102,8 @@ def _grow_stage(passes: "_Passes", frontier: dict[Name, np.ndarray]) -> dict[Nam
     def finish(item):
         (name, place), pieces = item
         bins, statistics = (np.concatenate(arrays, axis=1) for arrays in zip(*pieces))
-        seating = Seating(np.ascontiguousarray(bins), np.arange(bins.shape[1]), np.zeros(bins.shape[1], int), statistics)
+        row = np.arange(bins.shape[1])
+        seating = Seating(np.ascontiguousarray(bins), row, np.zeros_like(row), statistics)
         return (name, place), splitting.grow_subtrees(*banks[name], small[name][[place]], seating)
 
     while frontier:
@@ -181,7 +183,8 @@ class _Passes:
             stale.unpersist()
         advance = partial(_on_block, self._banks, _advance, finished)
         advanced = self._cached[-1].map(lambda block: (*block[:2], dict(advance(block))))
-        self._cached, self._stages = [self._cached[-1], advanced.persist(StorageLevel.MEMORY_AND_DISK)], self._stages + 1
+        self._cached = [self._cached[-1], advanced.persist(StorageLevel.MEMORY_AND_DISK)]
+        self._stages += 1
         if self._stages % CHECKPOINT_EVERY == 0:
             advanced.checkpoint()
 

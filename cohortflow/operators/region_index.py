@@ -81,9 +81,10 @@ def meet(visitors: DataFrame, hosts: DataFrame, loads: DataFrame, work: Callable
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
 
     def spread(side, own, other):
-        places = [f"pmod(xxhash64({', '.join(side.columns)}), {own}s) {own}", f"explode(sequence(0, {other}s - 1)) {other}"]
+        one = f"pmod(xxhash64({', '.join(side.columns)}), {own}s) AS {own}"
+        every = f"explode(sequence(0, {other}s - 1)) AS {other}"
         # Both sides may come from one table, and Spark can only tell their columns apart under fresh aliases.
-        placed = side.join(layout, "region").selectExpr(*(f"{name} AS {name}" for name in side.columns), *places)
+        placed = side.join(layout, "region").selectExpr(*(f"{name} AS {name}" for name in side.columns), one, every)
         return placed.repartition(partitions, "region", "lane", "shard").groupBy("region", "lane", "shard")
 
     def work_on_task(own_visitors: pa.Table, own_hosts: pa.Table) -> pa.Table:
@@ -112,7 +113,8 @@ def _subdivide(donors: DataFrame, crowded: DataFrame, region_rows: int) -> DataF
 
     columns, crowded = donors.columns, broadcast_if_small(crowded)
     wanted = SAMPLE_PER_CHILD * F.least(F.lit(FAN_OUT), 4 * F.col("size") / region_rows)
-    sample = donors.join(crowded, "region").where(seeded_uniform("cuts", "region", "key", "id") * F.col("size") < wanted)
+    drawn = seeded_uniform("cuts", "region", "key", "id") * F.col("size") < wanted
+    sample = donors.join(crowded, "region").where(drawn)
     # The rows of ``crowded`` make sure that a region has a plan even if its sample is empty.
     sample = sample.select("region", "size", "point").unionByName(crowded, allowMissingColumns=True)
     plans = sample.groupBy("region").applyInArrow(plan, "region long, splits binary")
@@ -125,7 +127,7 @@ def _boxes(donors: DataFrame) -> DataFrame:
     """One row per ``child``, under its parent as ``region``, with the fields of ``regions.Boxes``."""
     summed = donors.selectExpr("parent", "region", "point", "aggregate(point, 0D, (sum, x) -> sum + nvl(x, 0D)) AS sum")
     cells = summed.select("parent", "region", "sum", F.posexplode("point").alias("axis", "value"))
-    extent = "struct(axis, count(value) AS known, min(value) AS low, max(value) AS high, avg(value) AS centre) AS extent"
+    extent = "struct(axis, count(value) AS known, min(value) AS low, max(value) AS high, avg(value) AS centre) extent"
     overall = ["count(*) AS size", "min(sum) AS least_sum", "max(sum) AS most_sum"]
     axes = cells.groupBy("parent", "region", "axis").agg(*map(F.expr, [extent, *overall]))
     boxes = axes.groupBy("parent", "region", "size", "least_sum", "most_sum")

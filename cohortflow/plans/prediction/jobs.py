@@ -103,8 +103,8 @@ def predict_with_saved_model(
         learner = candidates.tuned_models()[best.model].learner_for(best.decoding)
         fitted = learner.fit(train.dropna(subset=learner.label))
         save_model(spark, final_selection.winner([fitted], best.model, best.decoding, candidates.CUTS), model_dir)
-    scored = load_model(spark, model_dir).transform(new)
-    predictions = checkpoint(scored.selectExpr("id", "model", "decoding", "edges", "prediction", "predicted_sii AS sii"))
+    scored = load_model(spark, model_dir).transform(new).withColumn("sii", F.col("predicted_sii"))
+    predictions = checkpoint(scored.select("id", "model", "decoding", "edges", "prediction", "sii"))
     write_csv(predictions.select("id", "sii"), f"{folder}/predictions")
     return predictions
 

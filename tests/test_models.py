@@ -109,7 +109,8 @@ def test_an_untuned_forest_grows_in_full_and_alike_wherever_its_nodes_are_split(
     in_one_task = forest.fit(steep)
     assert len(list(in_one_task.only_fit().parts[0].trees.levels())) > 20
     monkeypatch.setattr(trees, "TASK_ROWS", 500)
-    found = to_pandas(forest.fit(steep).transform(in_one_task.transform(steep).withColumnRenamed("prediction", "first")))
+    scored = in_one_task.transform(steep).withColumnRenamed("prediction", "first")
+    found = to_pandas(forest.fit(steep).transform(scored))
     assert_close([found["first"], found.prediction], [found.y, found.y])
 
 

@@ -37,7 +37,8 @@ def least_objectives(x, y, alphas):
                 line[active] = exact_solve(gram[np.ix_(active, active)], target[active])
             pull, turn = moments - gram @ base, gram @ drift
             events = [(base[j] / drift[j], j, 0) for j in active if drift[j]]
-            events += [(pull[j] / (s - turn[j]), j, s) for j in np.flatnonzero(signs == 0) for s in (1, -1) if s != turn[j]]
+            for j in np.flatnonzero(signs == 0):
+                events += [(pull[j] / (sign - turn[j]), j, sign) for sign in (1, -1) if sign != turn[j]]
             at, column, sign = max((event for event in events if event[0] < reached), default=(0, 0, 0))
             if at <= alpha:
                 break
@@ -53,7 +54,8 @@ def test_polynomial_regression_reaches_the_minimum(spark, result, data_dir):
     for feature, fits in found.sort_values("alpha_exponent", ascending=False).groupby("feature"):
         values, y = cleaned[[feature, "pciat_total"]].dropna().to_numpy().T
         x, slopes = ((values - values.mean()) / values.std())[:, None] ** np.arange(1, 11), np.stack(fits.coefficients)
-        mse, alphas = np.square(x @ slopes.T + fits.intercept.to_numpy() - y[:, None]).mean(axis=0), 10.0**fits.alpha_exponent
+        mse = np.square(x @ slopes.T + fits.intercept.to_numpy() - y[:, None]).mean(axis=0)
+        alphas = 10.0**fits.alpha_exponent
         assert_close([fits.rmse**2, fits.objective], [mse, mse / 2 + alphas * np.abs(slopes).sum(axis=1)], 1e-6)
         assert (fits.n == len(y)).all()
         assert_close(fits.objective, list(least_objectives(x, y, alphas)), 1e-4)
@@ -89,4 +91,5 @@ def test_any_number_can_be_a_class(spark):
     forest = RandomForestClassifier(numTrees=1, maxDepth=3, maxBins=200, bootstrap=False)
     found = to_pandas(LikeliestValue(estimator=forest, features=["a"], label="y").fit(table).transform(table))
     assert found.prediction.nunique() > 1 and set(found.prediction) <= set(rows.y)
-    assert LikeliestValue(estimator=forest, features=[], label="y").fit(table).transform(table).first().prediction == -2.75
+    commonest = LikeliestValue(estimator=forest, features=[], label="y").fit(table)
+    assert commonest.transform(table).first().prediction == -2.75

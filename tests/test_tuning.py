@@ -73,7 +73,7 @@ def test_tune_boosted_trees_on_a_callers_grid(spark, data_dir):
 
 
 def test_tune_boosted_class_on_a_callers_grid(spark, data_dir, stage_dir, tmp_path):
-    grid = {"rate": [0.1], "depth": [3, 7], "features": [10], "min_leaf": [5], "min_split": [3, 7, 90], "trees": [20, 50]}
+    grid = dict(rate=[0.1], depth=[3, 7], features=[10], min_leaf=[5], min_split=[3, 7, 90], trees=[20, 50])
     found = to_pandas(jobs.tune_boosted_class(spark, data_dir, str(tmp_path), grid=grid, stage_dir=stage_dir))
     assert_search(found, 12, 0.3, 0.75)
     assert all(found.groupby(name).mean_train.mean().diff().iloc[1] > 0 for name in ("depth", "trees"))
