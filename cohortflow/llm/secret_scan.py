@@ -54,14 +54,15 @@ def train_secret_forest(
     """Fit on at most ``max_findings`` reviewed rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
     ``before`` and ``after`` are the text around the value. Null contexts and paths count as empty, and rows without
-    a value or a label are ignored. A repeated finding counts once. It is an error unless both labels occur.
+    a value or a label are ignored. Repeated rows count each time. It is an error unless both labels occur.
     """
     columns = ["value", "before", "after", "path"]
     labelled = findings.where("value != '' AND is_secret IS NOT NULL").selectExpr(
         *(f"nvl(string({name}), '') AS {name}" for name in columns), "double(is_secret) AS label"
     )
     features = F.expr(_features_sql(*columns, dictionary)).alias("features")
-    examples = checkpoint(bounded_sample(labelled.distinct(), max_findings, *columns).select(features, "label"))
+    numbered = labelled.withColumn("number", F.monotonically_increasing_id())
+    examples = checkpoint(bounded_sample(numbered, max_findings, "number").select(features, "label"))
     if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
         raise ValueError("The findings must include both secrets and false alarms.")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
