@@ -186,15 +186,16 @@ def search(points: np.ndarray, radii: np.ndarray, donors: np.ndarray, aim: Aim,
         found[:] = [tuple(column[order[ranks < aim.count]] for column in hits)]
         return tuple(column[order[ranks == aim.count - 1]] for column in hits)
 
-    first = np.zeros((len(points), len(leaves) + 1), dtype=bool)
-    np.put_along_axis(first, boxes.promising(points, radii, least, aim), True, axis=1)
-    first = first[:, :-1] & boxes.within(radii, least, aim)
-    rows, places, _, farthest = visit(first, radii)
-    radii = radii.copy()
-    radii[rows, places] = np.minimum(radii[rows, places], farthest / aim.scale)
-    second = boxes.within(radii, least, aim) & ~first
-    visit(second, radii)
-    return found[0], int((first | second).sum(axis=0) @ boxes.size)
+    chosen = np.zeros((len(points), len(leaves) + 1), dtype=bool)
+    np.put_along_axis(chosen, boxes.promising(points, radii, least, aim), True, axis=1)
+    visited, radii = np.zeros(least.shape, dtype=bool), radii.copy()
+    # A promising leaf, then those well inside the radius that it gave, then all that the final radius still reaches.
+    for among, slack in ((chosen[:, :-1], aim.slack), (True, 2 * aim.slack + 1), (True, aim.slack)):
+        marks = among & boxes.within(radii, least, aim._replace(slack=slack)) & ~visited
+        rows, places, _, farthest = visit(marks, radii)
+        radii[rows, places] = np.minimum(radii[rows, places], farthest / aim.scale)
+        visited |= marks
+    return found[0], int(visited.sum(axis=0) @ boxes.size)
 
 
 def nearest_pairs(
