@@ -47,18 +47,19 @@ def document_key(hashed_text: Column | None = None) -> Column:
     return F.struct(F.isnull("doc_id").alias("unnumbered"), doc_id(), hashed_text.alias("text_hash")).alias("document")
 
 
-def annotate(docs: DataFrame, measure: Callable[[pa.Array], dict], schema: str) -> DataFrame:
-    """Add the columns of ``schema``, which ``measure`` computes from a few megabytes of whole texts at a time."""
+def annotate(docs: DataFrame, measure: Callable[..., dict], schema: str, *inputs: str) -> DataFrame:
+    """Add the columns of ``schema``, which ``measure(texts, *inputs)`` computes a few megabytes at a time."""
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
-    def measure_texts(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(measure(texts[rows]), arrow_fields) for rows in slices(texts)]
+    def measure_texts(*columns: pa.Array) -> pa.Array:
+        measured = (measure(*(column[rows] for column in columns)) for rows in slices(columns[0]))
+        parts = [pa.record_batch(results, arrow_fields) for results in measured]
         return pa.Table.from_batches(parts, arrow_fields).to_struct_array().combine_chunks()
 
     # Filters cannot be pushed through a generator, so they do not cause a second evaluation.
-    return docs.drop(*fields.names).select("*", F.inline(F.array(measure_texts(whole_text()))))
+    return docs.drop(*fields.names).select("*", F.inline(F.array(measure_texts(whole_text(), *inputs))))
 
 
 def bounded_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:

@@ -9,7 +9,8 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import batched, chain, count, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import quote
-from cohortflow.llm.batches import Batches, slices
-from cohortflow.llm.documents import doc_id, document_key, text_hash, whole_text
+from cohortflow.llm.batches import Batches, offsets_of, owners_of, slices
+from cohortflow.llm.documents import annotate, doc_id, document_key, text_hash, whole_text
 
 BATCH_BYTES = 32 << 20
 
@@ -31,77 +32,90 @@ UNIT_ENDS = {
     "clause": r"[.,;:!?] +|[\n。，；！？]",
 }
 
-_UNIT = np.dtype([("unit", "i4"), ("start", "i4"), ("end", "i4"), ("words", "i4"), ("digest", "V16")])
-_UNITS = "doc_id long, text_hash long, unit int, start int, end int, words int, high long, low long, beaten boolean"
+_UNITS = "doc_id long, text_hash long, unit int, high long, low long"
+_CUT = "kept string, removed array<struct<start: int, end: int, words: int>>"
 
 
-def find_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1) -> DataFrame:
-    """One row per stretch to remove: ``doc_id``, ``document`` (its key), ``start``, ``end`` and ``words``.
+class _Unit(NamedTuple):
+    number: int
+    start: int
+    end: int
+    words: list[str]
+
+
+def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1) -> DataFrame:
+    """Every row, with its repeated stretches cut from ``text`` and listed in ``removed``.
 
     A stretch is a maximal run of units that all occurred earlier, in a document with a smaller id or in the same
-    one, and that together have at least ``min_words`` words. ``start`` and ``end`` count the original text's code
-    points from 0, the end excluded. Units are equal if they are after NFKC, case folding and collapsing white space.
+    one, and that together have at least ``min_words`` ``words``. Its ``start`` and ``end`` count the original text's
+    code points from 0, the end excluded. One that starts inside a line leaves the line break at its end. Units are
+    equal if they are after NFKC, case folding and collapsing white space.
 
-    Blank units are never repeats and do not interrupt a run, so null and empty texts have no stretches. Rows equal
-    in id and text are one document and do not repeat each other. Null ids rank last.
+    Blank units are never repeats and do not interrupt a run. Untouched texts stay as they are, null and empty ones
+    included, and a text that is removed entirely becomes empty. Rows equal in id and text are one document: they do
+    not repeat each other and get equal results. Null ids rank last, and an empty table gives no rows.
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"The unit must be one of {', '.join(UNIT_ENDS)}.")
-    hash_units = partial(_hash_units, re.compile(UNIT_ENDS[unit]))
-    units = docs.select(doc_id(), text_hash(), whole_text()).mapInArrow(hash_units, _UNITS)
-
-    # A unit that lost within its batch needs no group, so it is spread by its own position.
-    rivals = Window.partitionBy("high", "low", F.when(F.col("beaten"), F.hash("doc_id", "text_hash", "unit")))
+    unit_end, others = re.compile(UNIT_ENDS[unit]), docs.drop("removed")
+    rows = others.select(document_key(), F.struct("*").alias("row"))
+    rows = rows.join(_repeated_units(docs, unit_end), "document", "left").select("row", "row.text", "repeated")
+    cut = annotate(rows, partial(_cut_texts, unit_end, min_words), _CUT, "repeated")
+    text = "IF(size(removed) = 0, row.text, kept) AS text"
+    return cut.selectExpr(*(text if name == "text" else f"row.{quote(name)}" for name in others.columns), "removed")
+
+
+def _repeated_units(docs: DataFrame, unit_end: re.Pattern) -> DataFrame:
+    """Per ``document``, the numbers of its units that are not the first with their digest."""
+    units = docs.select(doc_id(), text_hash(), whole_text()).mapInArrow(partial(_hash_units, unit_end), _UNITS)
+    # A unit that lost within its batch has no digest and needs no group, so it is spread by its own position.
+    beaten = F.isnull("high")
+    rivals = Window.partitionBy("high", "low", F.when(beaten, F.hash("doc_id", "text_hash", "unit")))
     rank = F.rank().over(rivals.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "unit"))
-    repeated = units.withColumn("rank", rank).where("beaten OR rank > 1")
-    repeated = repeated.select(document_key(F.col("text_hash")), "unit", "start", "end", "words").distinct()
-
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("document").orderBy("unit"))
-    runs = repeated.withColumn("run", run).groupBy("document", "run")
-    stretches = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-    return stretches.where(F.col("words") >= min_words).select("document.doc_id", "document", "start", "end", "words")
+    repeated = units.withColumn("rank", rank).where(beaten | (F.col("rank") > 1))
+    by_document = repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("unit").alias("repeated"))
+    return by_document.select(document_key(F.col("text_hash")), "repeated")
 
 
-def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1) -> DataFrame:
-    """Every row, with the stretches of ``find_repeats`` cut from ``text`` and listed in ``removed``.
-
-    A stretch that starts inside a line leaves the line break at its end. Untouched texts stay as they are, null
-    included, and a text that is removed entirely becomes empty. Repeated rows get equal results.
-    """
-    listed = F.array_sort(F.collect_list(F.struct("start", "end", "words"))).alias("found")
-    found = find_repeats(docs, unit, min_words).groupBy("document").agg(listed)
-    others = docs.drop("removed")
-    rows = others.select(document_key(), F.struct("*").alias("row")).join(found, "document", "left")
-    rows = rows.selectExpr("row", "make_valid_utf8(row.text) AS original", "nvl(found, array()) AS found")
-
-    joins_lines = r"s.start > 0 AND substr(original, s.start, 1) != '\n' AND substr(original, s.end, 1) = '\n'"
-    removed = f"transform(found, s -> struct(s.start AS start, s.end - int({joins_lines}) AS end, s.words AS words))"
-    kept = """zip_with(array_prepend(removed.end, 0), array_append(removed.start, length(original)),
-        (head, tail) -> substr(original, head + 1, tail - head))"""
-    text = f"IF(size(removed) = 0, row.text, array_join({kept}, '')) AS text"
-    columns = [text if name == "text" else f"row.{quote(name)}" for name in others.columns]
-    return rows.withColumn("removed", F.expr(removed)).selectExpr(*columns, "removed")
-
-
-def _units(text: str, unit_end: re.Pattern) -> Iterator[tuple]:
-    number = 0
+def _units(text: str, unit_end: re.Pattern) -> Iterator[_Unit]:
+    numbers = count()
     for start, end in pairwise(chain([0], (match.end() for match in unit_end.finditer(text)), [len(text)])):
         if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
-            yield number, start, end, len(words), xxhash.xxh3_128_digest(" ".join(words).encode())
-            number += 1
+            yield _Unit(next(numbers), start, end, words)
 
 
 def _hash_units(unit_end: re.Pattern, batches: Batches) -> Batches:
+    def digests_of(text):
+        digests = b"".join(xxhash.xxh3_128_digest(" ".join(unit.words).encode()) for unit in _units(text, unit_end))
+        return np.frombuffer(digests, np.int64).reshape(-1, 2)
+
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"], BATCH_BYTES)):
         keys = pa.table({"doc_id": part["doc_id"], "text_hash": part["text_hash"], "row": np.arange(len(part))})
         ranked = keys.group_by(["doc_id", "text_hash"], use_threads=False).aggregate([("row", "min")])
         rows = ranked.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])["row_min"].to_numpy()
 
-        by_document = [np.fromiter(_units(part["text"][row].as_py(), unit_end), _UNIT) for row in rows]
-        units, owners = np.concatenate(by_document), np.repeat(rows, [len(own) for own in by_document])
-        digests = pd.DataFrame(units["digest"].copy().view(np.int64).reshape(-1, 2), columns=["high", "low"])
+        by_document = [digests_of(part["text"][row].as_py()) for row in rows]
+        digests, offsets = pd.DataFrame(np.concatenate(by_document)), offsets_of([len(own) for own in by_document])
+        owners, beaten = owners_of(offsets), digests.duplicated().to_numpy()
         yield pa.record_batch(
-            {name: part[name].take(owners) for name in ("doc_id", "text_hash")}
-            | {name: units[name] for name in ("unit", "start", "end", "words")}
-            | {"high": digests["high"], "low": digests["low"], "beaten": digests.duplicated()}
+            {name: part[name].take(rows[owners]) for name in ("doc_id", "text_hash")}
+            | {"unit": (np.arange(len(owners)) - offsets[owners]).astype(np.int32)}
+            | {name: pa.array(digests[half], mask=beaten) for half, name in enumerate(("high", "low"))}
         )
+
+
+def _cut_texts(unit_end: re.Pattern, min_words: int, texts: pa.Array, repeated: pa.Array) -> dict:
+    def stretches(text, numbers):
+        runs = groupby(_units(text, unit_end), lambda unit: unit.number in numbers)
+        for run in (list(units) for is_repeat, units in runs if is_repeat):
+            start, end, words = run[0].start, run[-1].end, sum(len(unit.words) for unit in run)
+            if words >= min_words:
+                joins_lines = start > 0 and text[start - 1] != "\n" and text[end - 1] == "\n"
+                yield start, end - joins_lines, words
+
+    kept, removed = [], []
+    for text, numbers in zip(texts.to_pylist(), repeated.to_pylist(), strict=True):
+        removed.append(list(stretches(text, set(numbers))) if numbers else [])
+        bounds = [0, *(bound for start, end, _ in removed[-1] for bound in (start, end)), len(text)]
+        kept.append("".join(text[start:end] for start, end in batched(bounds, 2)) if removed[-1] else None)
+    return {"kept": kept, "removed": removed}
