@@ -142,9 +142,10 @@ def _windows(
     padded = np.full(len(ids) + network.radius * len(offsets), network.tokens, np.uint16)
     padded[moved] = ids
     steps = np.r_[-network.radius : 0, 1 : network.radius + 1]
+    neighbours = np.stack([padded.take(moved + step) for step in steps], axis=1)
     for start in range(0, len(order), BATCH_TOKENS):
         places = order[start : start + BATCH_TOKENS]
-        yield places, padded[moved[places, None] + steps]
+        yield places, neighbours.take(places, axis=0)
 
 
 def _train_replica(network: WindowNetwork, weights: np.ndarray, rate: float, seed: int, batches: Batches) -> Batches:

@@ -1,31 +1,37 @@
 """A small network that predicts a masked token from its neighbours on both sides."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from cohortflow.llm.batches import offsets_of
 
+# Scores of up to this size can be exponentiated and summed in single precision as they are.
+SAFE_SCORE = 80
+# A softmax takes at most this many tokens at once, so that its scores stay in a core's cache.
+TOKENS_IN_CACHE = 2000
+
 
 class _Layers(NamedTuple):
-    """Views of a flat vector. The last of the ``outputs`` and ``biases`` choose the class, the others its member."""
+    """Views of a flat vector. ``outputs`` has a row per token and then per class, and the biases as its last column."""
 
     embeddings: np.ndarray
     mixing: np.ndarray
     offsets: np.ndarray
     outputs: np.ndarray
-    biases: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
     """Embeddings of ``radius`` tokens to each side, one tanh layer, and a softmax in two levels.
 
-    Token t is member ``t % side`` of class ``t // side``. Its probability is that of its class times that of the
-    member, which is exactly normalised and takes ``2 * side`` scores instead of ``side ** 2``. The weights are one
-    flat float32 vector, so that replicas are easy to average.
+    There are ``side`` classes, and class c holds the tokens from c squared on, so low ids, the frequent ones, have
+    few rivals. A token's probability is that of its class times its own within the class, which is exactly
+    normalised and far cheaper than one softmax. The weights are one flat vector, so replicas are easy to average.
     """
 
     side: int = 64
@@ -42,61 +48,67 @@ class WindowNetwork:
         """Weights that predict every token by its share of ``counts``, whatever its neighbours."""
         random = np.random.default_rng(seed)
         weights = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
-        embeddings, mixing, _, _, biases = self._layers(weights)
+        embeddings, mixing, _, outputs = self._layers(weights)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
         mixing[:] = random.normal(0, mixing.shape[1] ** -0.5, mixing.shape)
-        by_class = counts.reshape(self.side, self.side)
-        biases[:-1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
-        biases[-1] = np.log(by_class.sum(axis=1) / counts.sum())
+        by_class = np.add.reduceat(counts, np.arange(self.side) ** 2)
+        outputs[: self.tokens, -1] = np.log(counts / by_class.repeat(2 * np.arange(self.side) + 1))
+        outputs[self.tokens :, -1] = np.log(by_class / counts.sum())
         return weights
 
     def log_probabilities(
         self, weights: np.ndarray, neighbours: np.ndarray, masked: np.ndarray, gradient: np.ndarray | None = None
     ) -> np.ndarray:
         """Of each ``masked`` token, given its row of ``neighbours``. Adds the slope of their sum to ``gradient``."""
-        embeddings, mixing, offsets, outputs, biases = self._layers(weights)
+        layers, slopes = self._layers(weights), None if gradient is None else self._layers(gradient)
         order = np.argsort(masked, kind="stable")
-        neighbours, (classes, members) = neighbours[order], np.divmod(masked[order].astype(np.intp), self.side)
-        inputs = embeddings.take(neighbours, axis=0).reshape(len(masked), -1)
-        hidden = np.tanh(mixing @ inputs.T + offsets[:, None])
-
-        # One softmax over the classes for all tokens, and one over the members of each class for its own tokens.
-        bounds = offsets_of(np.bincount(classes)).tolist()
-        own_columns = ((own, slice(bounds[own], bounds[own + 1])) for own in np.unique(classes).tolist())
-        choices = [(-1, slice(None), classes), *((own, columns, members[columns]) for own, columns in own_columns)]
-        result, pull = np.zeros(len(masked)), np.zeros_like(hidden)
-        slopes = None if gradient is None else self._layers(gradient)
-        for layer, columns, right in choices:
-            scores = outputs[layer] @ hidden[:, columns]
-            scores += biases[layer][:, None]
-            scores -= scores.max(axis=0)
+        neighbours, masked = neighbours.take(order, axis=0).astype(np.intp), masked[order].astype(np.intp)
+        inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(masked), -1)
+        hidden = np.ones((self.hidden + 1, len(masked)), inputs.dtype)
+        active = np.matmul(layers.mixing, inputs.T, out=hidden[:-1])
+        np.tanh(np.add(active, layers.offsets[:, None], out=active), out=active)
+
+        result, pull = np.zeros(len(masked)), np.zeros_like(active) if slopes else None
+        may_overflow = np.abs(layers.outputs).sum(axis=1).max() > SAFE_SCORE
+        for rivals, columns, right in self._choices(masked):
+            scores = layers.outputs[rivals] @ hidden[:, columns]
+            if may_overflow:
+                scores -= scores.max(axis=0)
             picked = right * len(right) + np.arange(len(right))
             right_scores = scores.take(picked)
             totals = np.exp(scores, out=scores).sum(axis=0)
             result[columns] += right_scores - np.log(totals)
             if slopes:
-                errors = np.divide(scores, -totals, out=scores)
+                errors = np.multiply(scores, -1 / totals, out=scores)
                 errors.reshape(-1)[picked] += 1
-                slopes.outputs[layer] += errors @ hidden[:, columns].T
-                slopes.biases[layer] += errors.sum(axis=1)
-                pull[:, columns] += outputs[layer].T @ errors
+                slopes.outputs[rivals] += errors @ hidden[:, columns].T
+                pull[:, columns] += layers.outputs[rivals, :-1].T @ errors
         if slopes:
-            pull *= 1 - hidden**2
+            pull *= np.subtract(1, np.square(active, out=active), out=active)
             slopes.mixing[:] += pull @ inputs
             slopes.offsets[:] += pull.sum(axis=1)
-            tokens, pulls = neighbours.ravel().astype(np.intp), (pull.T @ mixing).reshape(-1, self.embedding)
-            for column, values in zip(slopes.embeddings.T, pulls.T, strict=True):
-                column += np.bincount(tokens, values, len(column))
+            by_neighbour = (layers.mixing.T @ pull).reshape(-1, self.embedding, len(masked))
+            for tokens, pulls in zip(neighbours.T.copy(), by_neighbour, strict=True):
+                slopes.embeddings[:] += np.transpose([np.bincount(tokens, own, self.tokens + 1) for own in pulls])
         result[order] = result.copy()
         return result
 
+    def _choices(self, masked: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """The softmaxes for tokens in ascending order: their rows of ``outputs``, their tokens and the right rows."""
+        classes = np.sqrt(masked).astype(np.intp)
+        for start in range(0, len(masked), TOKENS_IN_CACHE):
+            own = slice(start, start + TOKENS_IN_CACHE)
+            yield slice(self.tokens, None), own, classes[own]
+        for start, end in pairwise(np.flatnonzero(np.diff(classes, prepend=-1, append=-1)).tolist()):
+            own = int(classes[start])
+            yield slice(own**2, (own + 1) ** 2), slice(start, end), masked[start:end] - own**2
+
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
             (self.tokens + 1, self.embedding),
             (self.hidden, 2 * self.radius * self.embedding),
             (self.hidden,),
-            (self.side + 1, self.side, self.hidden),
-            (self.side + 1, self.side),
+            (self.tokens + self.side, self.hidden + 1),
         ]
 
     def _layers(self, weights: np.ndarray) -> _Layers:

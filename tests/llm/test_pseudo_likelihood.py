@@ -25,8 +25,9 @@ def model(spark):
     return train_masked_model(table_of(spark, docs), WindowNetwork(side=20), rounds=2, replica_tokens=80_000)
 
 
-def test_predictions_are_normalised(tiny):
-    network, weights = tiny
+@pytest.mark.parametrize("scale", [1, 100])
+def test_predictions_are_normalised(tiny, scale):
+    network, weights = tiny[0], tiny[1] * scale
     assert_close(np.exp(network.log_probabilities(weights, np.tile([4, 9], (9, 1)), np.arange(9))).sum(), 1)
 
 
