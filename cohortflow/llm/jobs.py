@@ -114,12 +114,15 @@ def pack_sequences(
     return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")
 
 
-def cut_repeated_passages(spark: SparkSession, data_dir: str, unit: str = "clause", min_words: int = 20) -> DataFrame:
+def cut_repeated_passages(
+    spark: SparkSession, data_dir: str, unit: str = "clause", min_words: int = 20, min_unit_words: int = 4
+) -> DataFrame:
     """Cut every passage that already occurred earlier in the corpus, and list where it stood.
 
     Lines are compared clause by clause, and a repeat of under ``min_words`` words is a stock phrase and stays.
+    Clauses of under ``min_unit_words`` words do not count towards that.
     """
-    return remove_repeats(read_documents(spark, data_dir), unit, min_words).selectExpr(
+    return remove_repeats(read_documents(spark, data_dir), unit, min_words, min_unit_words).selectExpr(
         "doc_id",
         "size(removed) AS n_removed",
         "aggregate(removed, 0L, (total, stretch) -> total + stretch.words) AS removed_words",

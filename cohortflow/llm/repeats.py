@@ -43,11 +43,12 @@ class _Unit(NamedTuple):
     words: list[str]
 
 
-def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1) -> DataFrame:
+def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1, min_unit_words: int = 1) -> DataFrame:
     """Every row, with its repeated stretches cut from ``text`` and listed in ``removed``.
 
     A stretch is a maximal run of units that all occurred earlier, in a document with a smaller id or in the same
-    one, and that together have at least ``min_words`` ``words``. Its ``start`` and ``end`` count the original text's
+    one. It needs ``min_words`` words, counted in units of at least ``min_unit_words``, since shorter ones recur by
+    chance. It is listed with all its ``words``, and with a ``start`` and an ``end`` that count the original text's
     code points from 0, the end excluded. One that starts inside a line leaves the line break at its end. Units are
     equal if they are after NFKC, case folding and collapsing white space.
 
@@ -60,7 +61,7 @@ def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1) -> D
     unit_end, others = re.compile(UNIT_ENDS[unit]), docs.drop("removed")
     rows = others.select(document_key(), F.struct("*").alias("row"))
     rows = rows.join(_repeated_units(docs, unit_end), "document", "left").select("row", "row.text", "repeated")
-    cut = annotate(rows, partial(_cut_texts, unit_end, min_words), _CUT, "repeated")
+    cut = annotate(rows, partial(_cut_texts, unit_end, min_words, min_unit_words), _CUT, "repeated")
     text = "IF(size(removed) = 0, row.text, kept) AS text"
     return cut.selectExpr(*(text if name == "text" else f"row.{quote(name)}" for name in others.columns), "removed")
 
@@ -104,14 +105,14 @@ def _hash_units(unit_end: re.Pattern, batches: Batches) -> Batches:
         )
 
 
-def _cut_texts(unit_end: re.Pattern, min_words: int, texts: pa.Array, repeated: pa.Array) -> dict:
+def _cut_texts(unit_end: re.Pattern, min_words: int, min_unit_words: int, texts: pa.Array, repeated: pa.Array) -> dict:
     def stretches(text, numbers):
         runs = groupby(_units(text, unit_end), lambda unit: unit.number in numbers)
         for run in (list(units) for is_repeat, units in runs if is_repeat):
-            start, end, words = run[0].start, run[-1].end, sum(len(unit.words) for unit in run)
-            if words >= min_words:
+            start, end, sizes = run[0].start, run[-1].end, [len(unit.words) for unit in run]
+            if sum(size for size in sizes if size >= min_unit_words) >= min_words:
                 joins_lines = start > 0 and text[start - 1] != "\n" and text[end - 1] == "\n"
-                yield start, end - joins_lines, words
+                yield start, end - joins_lines, sum(sizes)
 
     kept, removed = [], []
     for text, numbers in zip(texts.to_pylist(), repeated.to_pylist(), strict=True):

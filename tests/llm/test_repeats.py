@@ -34,6 +34,12 @@ def test_clauses_find_a_passage_inside_a_line_and_spare_stock_phrases(spark):
     assert first == (texts[0],) and second == ("Thank you. Other words: \nNext line.", (24, 24 + len(passage), 54))
 
 
+def test_short_clauses_in_a_new_order_are_no_passage(spark):
+    words = [f"{word}," for word in prose(0, 60).split()]
+    texts = [" ".join(words), " ".join(reversed(words))]
+    assert cleaned(spark, texts, "clause", 20, 4) == [(text,) for text in texts]
+
+
 def test_the_job_equals_one_pass_in_id_order(spark, data_dir, corpus):
     seen, expected = set(), []
     for text in corpus.text:
@@ -42,8 +48,11 @@ def test_the_job_equals_one_pass_in_id_order(spark, data_dir, corpus):
             if words := tuple(unicodedata.normalize("NFKC", clause).casefold().split()):
                 marked.append((words in seen, clause.split()))
                 seen.add(words)
-        runs = [(old, sum((words for _, words in run), [])) for old, run in groupby(marked, lambda unit: unit[0])]
-        expected.append([word for old, words in runs if not (old and len(words) >= 20) for word in words])
+        expected.append([])
+        for old, run in groupby(marked, lambda unit: unit[0]):
+            clauses = [words for _, words in run]
+            if not old or sum(len(words) for words in clauses if len(words) >= 4) < 20:
+                expected[-1] += sum(clauses, [])
     found = to_pandas(jobs.cut_repeated_passages(spark, data_dir)).sort_values("doc_id")
     assert found.text.str.split().tolist() == expected
     assert found.removed_words.tolist() == [len(text.split()) - len(kept) for text, kept in zip(corpus.text, expected)]
