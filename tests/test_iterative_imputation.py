@@ -59,16 +59,21 @@ def test_regression_with_fewer_rows_than_columns(observations):
         assert_close(rows @ weights, expected, 1e-4)
 
 
-def test_iterative_impute(result, data_dir):
+@pytest.fixture(scope="module")
+def row_level(data_dir):
+    return filled_row_by_row(load_cohort(data_dir)[[*ANCHORS, *READINGS]].to_numpy(), 10)
+
+
+def test_iterative_impute(result, data_dir, row_level):
     cohort = load_cohort(data_dir)[[*ANCHORS, *READINGS]]
     found = result("iterative_impute").pivot(index="id", columns="measure")
     assert_close(found.observed[READINGS], cohort[READINGS], 0)
     assert_close(found.filled[READINGS].where(cohort[READINGS].notna()), cohort[READINGS], 0)
-    errors = (found.filled[READINGS] - filled_row_by_row(cohort.to_numpy(), 10)[:, 2:]) / cohort[READINGS].std()
+    errors = (found.filled[READINGS] - row_level[:, 2:]) / cohort[READINGS].std()
     assert errors.abs().to_numpy().max() < 0.01
 
 
-def test_the_plan_for_large_tables_applies_each_step_once_per_block(spark, data_dir, monkeypatch):
+def test_the_plan_for_large_tables_applies_each_step_once_per_block(spark, data_dir, row_level, monkeypatch):
     columns, applied, advance = [*ANCHORS, *READINGS], spark.sparkContext.accumulator(0), iterative_imputation._advance
 
     def counted(steps, block):
@@ -78,5 +83,5 @@ def test_the_plan_for_large_tables_applies_each_step_once_per_block(spark, data_
     monkeypatch.setattr(iterative_imputation, "_advance", counted)
     table, cohort = read_cohort(spark, data_dir, columns).repartition(2), load_cohort(data_dir)[columns]
     filled = to_pandas(IterativeImputer(columns, task_cells=0).fit(table).transform(table)).set_index("id").sort_index()
-    assert ((filled - filled_row_by_row(cohort.to_numpy(), 10)) / cohort.std()).abs().to_numpy().max() < 0.01
+    assert ((filled - row_level) / cohort.std()).abs().to_numpy().max() < 0.01
     assert 0 < applied.value <= 2 * 10 * len(columns)
