@@ -44,7 +44,9 @@ def text_hash() -> Column:
 def document_key(hashed_text: Column | None = None) -> Column:
     """A value that identifies a document, is never null, and sorts documents by rank."""
     hashed_text = text_hash() if hashed_text is None else hashed_text
-    return F.struct(F.isnull("doc_id").alias("unnumbered"), doc_id(), hashed_text.alias("text_hash")).alias("document")
+    # Typed as it is after storage, or a join with stored keys would cast it and shuffle its side once more.
+    key = F.struct(F.isnull("doc_id"), doc_id(), hashed_text)
+    return key.cast("struct<unnumbered: boolean, doc_id: long, text_hash: long>").alias("document")
 
 
 def annotate(docs: DataFrame, measure: Callable[..., dict], schema: str, *inputs: str) -> DataFrame:

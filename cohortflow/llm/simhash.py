@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import Batches
+from cohortflow.llm.batches import Batches, slices_by_size
 from cohortflow.llm.components import LINKS, connected_components, spanning_links
 from cohortflow.llm.documents import annotate, document_key
 from cohortflow.runtime import broadcast_if_small, stored_table
@@ -26,8 +26,11 @@ from cohortflow.runtime import broadcast_if_small, stored_table
 BITS = 64
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 15
+MEMBERS_AT_ONCE = 1 << 16
+FINGERPRINTS_PER_TASK = 100_000
 
-_SIGNATURE = ["wildcard", "rest"]
+# The more varied column comes first, since sorts compare only that one without following a pointer.
+_SIGNATURE = ["rest", "wildcard"]
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -47,7 +50,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, block_size: int = 1024
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, block_size: int = 8192
 ) -> DataFrame:
     """One row per input row, with the first document that links of at most ``max_distance`` bits lead to.
 
@@ -93,14 +96,19 @@ def close_links(fingerprints: DataFrame, max_distance: int, block_size: int) ->
     """Links between distinct values of ``fingerprint`` that connect just what all pairs within the distance would."""
     cuts = np.linspace(0, BITS, max_distance // 2 + 2).round().astype(int)
     spans = ", ".join(f"struct({low}, {high - low})" for low, high in pairwise(cuts))
-    segments = fingerprints.selectExpr("fingerprint", f"inline(array({spans})) AS (low, width)").withColumn(
+    # Rows are about to multiply by 64, so the splits of their table would be far too large.
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    spread = fingerprints.select("fingerprint").repartition(max(fingerprints.count() // FINGERPRINTS_PER_TASK, cores))
+    segments = spread.selectExpr("fingerprint", f"inline(array({spans})) AS (low, width)").withColumn(
         "segment", F.expr(f"shiftrightunsigned(shiftleft(fingerprint, {BITS} - low - width), {BITS} - width)")
     )
     # A signature joins two values of a segment, so only values with over half a block can crowd it.
     frequent = segments.groupBy("low", "width", "segment").count().where(F.col("count") > block_size / 2)
     crowded = _variants(frequent).groupBy(*_SIGNATURE).agg(F.ceil(F.sum("count") / block_size).alias("blocks"))
     dealt = _variants(segments).join(broadcast_if_small(crowded), _SIGNATURE, "left").fillna({"blocks": 1})
-    blocks = dealt.groupBy(*_SIGNATURE, "blocks", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
+    # Shuffled before they are listed: within one task hardly any two rows share a signature.
+    blocks = dealt.repartition(*_SIGNATURE, "block").groupBy(*_SIGNATURE, "block", "blocks")
     blocks = blocks.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1 OR blocks > 1")
     blocks = stored_table(blocks, "signatures")
 
@@ -119,7 +127,12 @@ def _variants(segments: DataFrame) -> DataFrame:
 
 
 def _verified_links(max_distance: int, batches: Batches) -> Batches:
-    return spanning_links(links for batch in batches for links in _close_pairs(batch["members"], max_distance))
+    def pairs():
+        for lists in (batch["members"] for batch in batches):
+            for rows in slices_by_size(lists.value_lengths().to_numpy(), MEMBERS_AT_ONCE):
+                yield from _close_pairs(lists[rows], max_distance)
+
+    return spanning_links(pairs())
 
 
 def _close_pairs(lists: pa.Array, max_distance: int) -> Iterator[np.ndarray]:
