@@ -58,6 +58,7 @@ def annotate(docs: DataFrame, measure: Callable[..., dict], schema: str, *inputs
     def measure_texts(*columns: pa.Array) -> pa.Array:
         measured = (measure(*(column[rows] for column in columns)) for rows in slices(columns[0]))
         parts = [pa.record_batch(results, arrow_fields) for results in measured]
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(parts, arrow_fields).to_struct_array().combine_chunks()
 
     # Filters cannot be pushed through a generator, so they do not cause a second evaluation.

@@ -13,7 +13,7 @@ from cohortflow.llm.batches import Batches, binaries, flat_values, offsets_of, o
 from cohortflow.llm.documents import whole_text
 
 CACHE_BYTES = 48 << 20
-FRESH_WORD_BYTES = 128 << 10
+FRESH_WORD_BYTES = 64 << 10
 
 # All words of some texts as binaries, and the offset of each text's first word.
 Words = tuple[pa.Array, np.ndarray]
@@ -79,4 +79,5 @@ class WordCache:
         computed = [self._compute(fresh[rows]) for rows in slices(fresh, FRESH_WORD_BYTES)]
         self._words = pa.concat_arrays([self._words, fresh])
         self._values = pa.concat_arrays([self._values, *computed])
+        pa.default_memory_pool().release_unused()
         return self._values.take(places), encoded.indices.to_numpy()
