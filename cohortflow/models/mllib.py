@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml import Estimator, Model, PipelineModel, Predictor
+import numpy as np
+from pyspark.ml import Estimator, Model, PipelineModel, Predictor, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import as_column, literal, quote, vector
 from cohortflow.functions.rowwise import first_max_position
-from cohortflow.models.learner import FittedModels, Learner, inputs_of
+from cohortflow.models.learner import Learner, inputs_of
 from cohortflow.operators import statistics
 from cohortflow.operators.stages import Configured, FunctionTransformer, Projection
 from cohortflow.runtime import collect_small, concurrently, shared_folder
@@ -22,6 +23,10 @@ from cohortflow.runtime import collect_small, concurrently, shared_folder
 DEEPEST = 30
 MAX_CLASSES = 1000
 
+# Every level of every tree is a job, so a task should have enough rows to be worth its start.
+ROWS_PER_TASK = 20_000
+FOREST_TASKS = 8
+
 _WORKING_COLUMNS = {
     "featuresCol": "_features",
     "labelCol": "_label",
@@ -53,7 +58,6 @@ class SparkLearner(Learner):
     """
 
     estimator: Predictor
-    rows_per_task: int = 20_000
 
     @staticmethod
     def fit_together(learners: Sequence["SparkLearner"], rows: DataFrame) -> list[tuple]:
@@ -65,8 +69,7 @@ class SparkLearner(Learner):
             label = stats[part, learner.label]
             if label.low == label.high:
                 return label.low
-            # Every level of every tree is a job, so tasks should not be smaller than is worth their start.
-            own = rows.where(F.col("_part") == part).repartition(math.ceil(label.n / learner.rows_per_task))
+            own = rows.where(F.col("_part") == part).repartition(math.ceil(label.n / ROWS_PER_TASK))
             return _fit(learner.estimator, own, learner.features, learner.label)
 
         models = iter(
@@ -99,17 +102,30 @@ def boosted_trees(trees: int, depth: int, rate: float, per_split: int, min_leaf:
     return GBTRegressor(**sizes, stepSize=rate / 2, featureSubsetStrategy=str(per_split), seed=seed)
 
 
-def feature_importances(model: FittedModels) -> dict[str, float]:
-    """Each feature's share of a fitted ``SparkLearner``'s reduction in error; all 0 if nothing was split."""
-    features, models = model.only_fit()
-    fitted = models.get(model.part)
-    shares = fitted.featureImportances.toArray().tolist() if isinstance(fitted, Model) else [0.0] * len(features)
-    return dict(zip(features, shares, strict=True))
+def forest_importances(forest: Predictor, rows: DataFrame, features: Sequence[str], label: str) -> dict[str, float]:
+    """Each feature's share of an MLlib forest's reduction in error; all 0 if nothing is split."""
+    total = np.zeros(len(features))
+    for share in _fit_in_shares(forest, rows, features, label):
+        total += share.getNumTrees * share.featureImportances.toArray()
+    return dict(zip(features, (total / (total.sum() or 1)).tolist(), strict=True))
+
+
+def _fit_in_shares(forest: Predictor, rows: DataFrame, features: Sequence[str], label: str) -> list[Model]:
+    """A forest as several that hold its trees between them; none without rows.
+
+    Every task sends statistics for every node, so rows that fill few tasks are better spread by trees.
+    """
+    if not (tasks := math.ceil(rows.count() / ROWS_PER_TASK)):
+        return []
+    shares = filter(len, np.array_split(np.arange(forest.getNumTrees()), math.ceil(FOREST_TASKS / tasks)))
+    settings = [{forest.numTrees: len(own), forest.seed: forest.getSeed() + (int(own[0]) << 20)} for own in shares]
+    fits = [partial(_fit, forest.copy(own), rows.repartition(tasks), features, label) for own in settings]
+    return concurrently(rows.sparkSession, fits)
 
 
 @dataclass(eq=False, kw_only=True)
 class LikeliestValue(Configured, Estimator):
-    """An MLlib classifier for which each distinct number in ``label`` is a class. Adds that as ``prediction``.
+    """An MLlib forest classifier for which each distinct number in ``label`` is a class. Adds ``prediction``.
 
     Ties go to the lower value. Without features, it predicts the commonest one.
     """
@@ -118,21 +134,24 @@ class LikeliestValue(Configured, Estimator):
     features: Sequence[str]
     label: str
 
-    def _fit(self, dataset: DataFrame) -> Model:
+    def _fit(self, dataset: DataFrame) -> Transformer:
         counts = dict(sorted(collect_small(dataset.groupBy(self.label).count(), MAX_CLASSES)))
         if not self.features or len(counts) < 2:
             return Projection({"prediction": f"double({literal(max(counts, key=counts.get, default=None))})"})
         values = F.lit(list(counts))
-
-        def finish(scored):
-            likeliest = values[F.col("_prediction").cast("int")].cast("double")
-            return scored.withColumn("prediction", likeliest).drop(*_WORKING_COLUMNS.values())
-
         number = (F.array_position(values, as_column(self.label)) - 1).cast("double")
         classes = number.alias("_class", metadata={"ml_attr": {"type": "nominal", "num_vals": len(counts)}})
-        model = _fit(self.estimator, dataset.select("*", classes), self.features, "_class")
-        assemble = partial(_with_features, features=self.features)
-        return PipelineModel([FunctionTransformer(assemble), model, FunctionTransformer(finish)])
+        shares = _fit_in_shares(self.estimator, dataset.select("*", classes), self.features, "_class")
+
+        def predict(rows):
+            scored = rows.withColumn("_votes", F.array_repeat(F.lit(0.0), len(counts)))
+            for share in shares:
+                votes = F.zip_with("_votes", vector_to_array(F.col("_raw_prediction")), lambda old, new: old + new)
+                scored = share.transform(_with_features(scored, self.features)).withColumn("_votes", votes)
+                scored = scored.drop(*_WORKING_COLUMNS.values())
+            return scored.withColumn("prediction", values[first_max_position("_votes")].cast("double")).drop("_votes")
+
+        return FunctionTransformer(predict)
 
 
 @dataclass(eq=False, kw_only=True)

@@ -62,7 +62,7 @@ def _search(
 def _forest_importances(rows: DataFrame, features: list[str], depth: int) -> dict[str, float]:
     per_split = str(math.isqrt(len(features)))
     forest = RandomForestRegressor(numTrees=300, maxDepth=depth, featureSubsetStrategy=per_split, seed=study.SEED)
-    return mllib.feature_importances(mllib.SparkLearner(estimator=forest, features=features, label=TOTAL).fit(rows))
+    return mllib.forest_importances(forest, rows, features, TOTAL)
 
 
 def compare_models(
