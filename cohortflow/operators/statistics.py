@@ -44,7 +44,8 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Mappi
     """
     margin = 3 / _SKETCH_ACCURACY
     ends = [min(max(p + side * margin, 0.0), 1.0) for p in probabilities.values() for side in (-1, 1)]
-    brackets = values.groupBy(*keys).agg(F.percentile_approx("value", ends, _SKETCH_ACCURACY).alias("ends"))
+    sketch = F.percentile_approx("value", ends, _SKETCH_ACCURACY)
+    brackets = values.groupBy(*keys).agg(sketch.alias("ends"), F.count("*").alias("n"))
     lower_ends = range(0, len(ends), 2)
     inside = " OR ".join(f"value BETWEEN ends[{i}] AND ends[{i + 1}]" for i in lower_ends)
     passed = " + ".join(f"int(value > ends[{i + 1}])" for i in lower_ends)
@@ -52,12 +53,10 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Mappi
     chunk = " + ".join(f"nvl(width_bucket(value, ends[{i}], ends[{i + 1}], {_BRACKET_CHUNKS}), 0)" for i in lower_ends)
     stretches = (
         values.join(broadcast_if_small(brackets), list(keys))
-        .groupBy(*keys, F.expr(f"if({inside}, value, NULL) AS bracketed"), F.expr(f"{passed} AS passed"))
+        .groupBy(*keys, "n", F.expr(f"if({inside}, value, NULL) AS bracketed"), F.expr(f"{passed} AS passed"))
         .agg(*map(F.expr, ["min(value) AS low", "max(value) AS high", "count(*) AS size", f"min({chunk}) AS chunk"]))
     )
-    sizes = ("sum", F.col("size"))
-    ranked = running(checkpoint(stretches), keys, "chunk", ["low"], {"start": sizes}, {"later": sizes})
-    ranked = ranked.withColumn("n", F.expr("start + size + later"))
+    ranked = running(checkpoint(stretches), keys, "chunk", ["low"], {"start": ("sum", F.col("size"))})
 
     def value_at(rank):
         return f"""double(max(CASE
