@@ -3,13 +3,16 @@
 Units are normalised and hashed to 128 bits, equal digests are grouped over the whole corpus, and the occurrence that
 ranks first by ``doc_id`` and offset stays. Each batch of documents settles its own repeats before the shuffle, so a
 line that a third of all documents have reaches its group once per batch.
+
+Short units recur by chance, so spans of units are hashed too: they tell a copy from the same units in a new order.
 """
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, chain, count, groupby, pairwise
+from itertools import accumulate, batched, chain, count, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +35,12 @@ UNIT_ENDS = {
     "clause": r"[.,;:!?] +|[\n。，；！？]",
 }
 
-_UNITS = "doc_id long, text_hash long, unit int, high long, low long"
+# A digest's place is the number of its first unit times this, plus the length of its span, or 0 for a unit alone.
+_PLACE = 1 << 32
+# Seeds that keep the digests of spans apart from each other and from those of units.
+_LINE, _PASSAGE = 1, 2
+
+_UNITS = "doc_id long, text_hash long, place long, high long, low long"
 _CUT = "kept string, removed array<struct<start: int, end: int, words: int>>"
 
 
@@ -40,15 +48,18 @@ class _Unit(NamedTuple):
     number: int
     start: int
     end: int
-    words: list[str]
+    line: int
+    words: int
+    normalised: bytes
 
 
 def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1, min_unit_words: int = 1) -> DataFrame:
     """Every row, with its repeated stretches cut from ``text`` and listed in ``removed``.
 
     A stretch is a maximal run of units that all occurred earlier, in a document with a smaller id or in the same
-    one. It needs ``min_words`` words, counted in units of at least ``min_unit_words``, since shorter ones recur by
-    chance. It is listed with all its ``words``, and with a ``start`` and an ``end`` that count the original text's
+    one. It needs ``min_words`` words. Units of under ``min_unit_words`` recur by chance, so they count only as the
+    clauses of a repeated line, or within ``min_words`` words of units that occurred earlier in the same order.
+    A stretch is listed with all its ``words``, and with a ``start`` and an ``end`` that count the original text's
     code points from 0, the end excluded. One that starts inside a line leaves the line break at its end. Units are
     equal if they are after NFKC, case folding and collapsing white space.
 
@@ -60,63 +71,92 @@ def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1, min_
         raise ValueError(f"The unit must be one of {', '.join(UNIT_ENDS)}.")
     unit_end, others = re.compile(UNIT_ENDS[unit]), docs.drop("removed")
     rows = others.select(document_key(), F.struct("*").alias("row"))
-    rows = rows.join(_repeated_units(docs, unit_end), "document", "left").select("row", "row.text", "repeated")
+    digests_of = partial(_digests, unit_end, unit == "clause", min_words, min_unit_words)
+    rows = rows.join(_repeated_places(docs, digests_of), "document", "left").select("row", "row.text", "repeated")
     cut = annotate(rows, partial(_cut_texts, unit_end, min_words, min_unit_words), _CUT, "repeated")
     text = "IF(size(removed) = 0, row.text, kept) AS text"
     return cut.selectExpr(*(text if name == "text" else f"row.{quote(name)}" for name in others.columns), "removed")
 
 
-def _repeated_units(docs: DataFrame, unit_end: re.Pattern) -> DataFrame:
-    """Per ``document``, the numbers of its units that are not the first with their digest."""
-    units = docs.select(doc_id(), text_hash(), whole_text()).mapInArrow(partial(_hash_units, unit_end), _UNITS)
+def _repeated_places(docs: DataFrame, digests_of: Callable) -> DataFrame:
+    """Per ``document``, the places of its units and spans that are not the first with their digest."""
+    units = docs.select(doc_id(), text_hash(), whole_text()).mapInArrow(partial(_hash_units, digests_of), _UNITS)
     # A unit that lost within its batch has no digest and needs no group, so it is spread by its own position.
     beaten = F.isnull("high")
-    rivals = Window.partitionBy("high", "low", F.when(beaten, F.hash("doc_id", "text_hash", "unit")))
-    rank = F.rank().over(rivals.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "unit"))
+    rivals = Window.partitionBy("high", "low", F.when(beaten, F.hash("doc_id", "text_hash", "place")))
+    rank = F.rank().over(rivals.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "place"))
     repeated = units.withColumn("rank", rank).where(beaten | (F.col("rank") > 1))
-    by_document = repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("unit").alias("repeated"))
+    by_document = repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("repeated"))
     return by_document.select(document_key(F.col("text_hash")), "repeated")
 
 
 def _units(text: str, unit_end: re.Pattern) -> Iterator[_Unit]:
-    numbers = count()
+    numbers, line = count(), 0
     for start, end in pairwise(chain([0], (match.end() for match in unit_end.finditer(text)), [len(text)])):
         if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
-            yield _Unit(next(numbers), start, end, words)
-
-
-def _hash_units(unit_end: re.Pattern, batches: Batches) -> Batches:
-    def digests_of(text):
-        digests = b"".join(xxhash.xxh3_128_digest(" ".join(unit.words).encode()) for unit in _units(text, unit_end))
-        return np.frombuffer(digests, np.int64).reshape(-1, 2)
-
+            yield _Unit(next(numbers), start, end, line, len(words), " ".join(words).encode())
+        line += text[end - 1 : end] == "\n"
+
+
+def _passages(sizes: list[int], min_words: int, min_unit_words: int) -> Iterator[tuple[int, int]]:
+    """From each unit on, the shortest span of ``min_words`` words, unless its long units alone have that many."""
+    words = [0, *accumulate(sizes)]
+    in_long = [0, *accumulate(size if size >= min_unit_words else 0 for size in sizes)]
+    for first in range(len(sizes)):
+        stop = bisect_left(words, words[first] + min_words, first + 1)
+        if stop < len(words) and in_long[stop] - in_long[first] < min_words:
+            yield first, stop
+
+
+def _digests(
+    unit_end: re.Pattern, with_lines: bool, min_words: int, min_unit_words: int, text: str
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a text's units and spans, and the two halves of their digests."""
+    units = list(_units(text, unit_end))
+    contents = [unit.normalised for unit in units]
+    places, digests = list(range(0, len(units) * _PLACE, _PLACE)), list(map(xxhash.xxh3_128_digest, contents))
+    if with_lines and units:
+        breaks = (unit.number for before, unit in pairwise(units) if unit.line != before.line)
+        for first, stop in pairwise([0, *breaks, len(units)]):
+            places.append(first * _PLACE + stop - first)
+            digests.append(xxhash.xxh3_128_digest(b" ".join(contents[first:stop]), _LINE))
+    for first, stop in _passages([unit.words for unit in units], min_words, min_unit_words):
+        places.append(first * _PLACE + stop - first)
+        digests.append(xxhash.xxh3_128_digest(b"\n".join(contents[first:stop]), _PASSAGE))
+    return np.array(places, np.int64), np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+
+
+def _hash_units(digests_of: Callable, batches: Batches) -> Batches:
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"], BATCH_BYTES)):
         keys = pa.table({"doc_id": part["doc_id"], "text_hash": part["text_hash"], "row": np.arange(len(part))})
         ranked = keys.group_by(["doc_id", "text_hash"], use_threads=False).aggregate([("row", "min")])
         rows = ranked.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])["row_min"].to_numpy()
 
-        by_document = [digests_of(part["text"][row].as_py()) for row in rows]
+        places, by_document = zip(*(digests_of(part["text"][row].as_py()) for row in rows), strict=True)
         digests, offsets = pd.DataFrame(np.concatenate(by_document)), offsets_of([len(own) for own in by_document])
         owners, beaten = owners_of(offsets), digests.duplicated().to_numpy()
         yield pa.record_batch(
             {name: part[name].take(rows[owners]) for name in ("doc_id", "text_hash")}
-            | {"unit": (np.arange(len(owners)) - offsets[owners]).astype(np.int32)}
+            | {"place": np.concatenate(places)}
             | {name: pa.array(digests[half], mask=beaten) for half, name in enumerate(("high", "low"))}
         )
 
 
 def _cut_texts(unit_end: re.Pattern, min_words: int, min_unit_words: int, texts: pa.Array, repeated: pa.Array) -> dict:
-    def stretches(text, numbers):
+    def stretches(text, places):
+        spans = [divmod(place, _PLACE) for place in places]
+        copied = {number for first, length in spans if length for number in range(first, first + length)}
+        numbers = copied.union(first for first, _ in spans)
         runs = groupby(_units(text, unit_end), lambda unit: unit.number in numbers)
         for run in (list(units) for is_repeat, units in runs if is_repeat):
-            start, end, sizes = run[0].start, run[-1].end, [len(unit.words) for unit in run]
-            if sum(size for size in sizes if size >= min_unit_words) >= min_words:
+            if sum(unit.words for unit in run if unit.words >= min_unit_words or unit.number in copied) >= min_words:
+                start, end = run[0].start, run[-1].end
                 joins_lines = start > 0 and text[start - 1] != "\n" and text[end - 1] == "\n"
-                yield start, end - joins_lines, sum(sizes)
+                yield start, end - joins_lines, sum(unit.words for unit in run)
 
     kept, removed = [], []
-    for text, numbers in zip(texts.to_pylist(), repeated.to_pylist(), strict=True):
-        removed.append(list(stretches(text, set(numbers))) if numbers else [])
+    for text, places in zip(texts.to_pylist(), repeated.to_pylist(), strict=True):
+        removed.append(list(stretches(text, places)) if places else [])
         bounds = [0, *(bound for start, end, _ in removed[-1] for bound in (start, end)), len(text)]
         kept.append("".join(text[start:end] for start, end in batched(bounds, 2)) if removed[-1] else None)
     return {"kept": kept, "removed": removed}

@@ -40,19 +40,52 @@ def test_short_clauses_in_a_new_order_are_no_passage(spark):
     assert cleaned(spark, texts, "clause", 20, 4) == [(text,) for text in texts]
 
 
+def test_a_copy_made_of_short_clauses_is_cut(spark):
+    # The spam is made up for the test.
+    spam = " ".join(f"{word}!!" for word in prose(0, 60).upper().split())
+    assert cleaned(spark, [spam, spam], "clause", 20, 4) == [(spam,), ("", (0, len(spam), 60))]
+
+
+def test_short_clauses_in_their_old_order_count_inside_a_new_line(spark):
+    words = [f"{word}, " for word in prose(0, 60).split()]
+    enough, too_few = "".join(words[5:25]), "".join(words[30:49])
+    texts = ["".join(words), f"New: {enough}end", f"Other: {too_few}stop"]
+    assert cleaned(spark, texts, "clause", 20, 4) == [(texts[0],), ("New: end", (5, 5 + len(enough), 20)), (texts[2],)]
+
+
+def test_every_word_of_a_repeated_line_counts(spark):
+    lines = [", ".join(prose(seed, 7).split()) for seed in range(3)]
+    texts = ["\n".join(lines), " \n".join(reversed(lines)), "\n".join(lines).replace(" ", "\t")]
+    assert cleaned(spark, texts, "clause", 20, 4) == [(texts[0],), *(("", (0, len(text), 21)) for text in texts[1:])]
+
+
 def test_the_job_equals_one_pass_in_id_order(spark, data_dir, corpus):
     seen, expected = set(), []
+
+    def met_before(kind, *parts):
+        key = (kind, *(tuple(unicodedata.normalize("NFKC", part).casefold().split()) for part in parts))
+        met = key in seen
+        seen.add(key)
+        return met
+
     for text in corpus.text:
-        marked = []
-        for clause in re.split(r"\n|(?<=[.,;:!?]) ", text):
-            if words := tuple(unicodedata.normalize("NFKC", clause).casefold().split()):
-                marked.append((words in seen, clause.split()))
-                seen.add(words)
+        clauses, copied = [], set()
+        for line in filter(str.split, text.split("\n")):
+            first = len(clauses)
+            clauses += filter(str.split, re.split(r"(?<=[.,;:!?]) ", line))
+            if met_before("line", line):
+                copied.update(range(first, len(clauses)))
+        sizes = [len(clause.split()) for clause in clauses]
+        for first in range(len(clauses)):
+            stop = next((stop for stop in range(first, len(clauses) + 1) if sum(sizes[first:stop]) >= 20), None)
+            if stop and met_before("passage", *clauses[first:stop]):
+                copied.update(range(first, stop))
+        marked = [met_before("clause", clause) or at in copied for at, clause in enumerate(clauses)]
         expected.append([])
-        for old, run in groupby(marked, lambda unit: unit[0]):
-            clauses = [words for _, words in run]
-            if not old or sum(len(words) for words in clauses if len(words) >= 4) < 20:
-                expected[-1] += sum(clauses, [])
+        for old, run in groupby(range(len(clauses)), marked.__getitem__):
+            run = list(run)
+            if not old or sum(sizes[at] for at in run if sizes[at] >= 4 or at in copied) < 20:
+                expected[-1] += [word for at in run for word in clauses[at].split()]
     found = to_pandas(jobs.cut_repeated_passages(spark, data_dir)).sort_values("doc_id")
     assert found.text.str.split().tolist() == expected
     assert found.removed_words.tolist() == [len(text.split()) - len(kept) for text, kept in zip(corpus.text, expected)]
