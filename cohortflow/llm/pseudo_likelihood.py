@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a window network trained on a corpus.
 
-Tokens are lower-case runs of letters and digits, or of punctuation. The most frequent ones of the whole corpus have
-ids of their own. Any other is predicted by its first byte and then spelled out by a byte-bigram model of all rare
-tokens, so that gibberish does not hide behind one likely "unknown" id.
+Tokens are lower-case runs of letters and digits, or of punctuation. Every token that the corpus has often enough gets
+an id of its own, so the vocabulary grows with the corpus. The network spells out any other to its end, each byte
+given the tokens on both sides and the bytes just before it. As a neighbour, such a token is read from all its bytes.
 
 Training is one epoch over every token. The documents are dealt into rounds. In each, replicas start from the same
 weights and learn from a bounded share, and their weights are averaged. A lost replica simply runs again.
@@ -10,7 +10,7 @@ weights and learn from a bounded share, and their weights are averaged. A lost r
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,14 +19,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import Batches, binaries, flat_values, owners_of, slices, sum_tables, weighted_mean
+from cohortflow.llm.batches import (
+    Batches,
+    binaries,
+    flat_values,
+    offsets_of,
+    owners_of,
+    slices,
+    sum_tables,
+    weighted_mean,
+)
 from cohortflow.llm.documents import annotate, doc_id
-from cohortflow.llm.window_network import WindowNetwork
+from cohortflow.llm.window_network import BYTES, WindowNetwork
 from cohortflow.llm.words import Words, byte_classes, split_runs, word_counts
 from cohortflow.runtime import stored_table
 
-# Ids below this are the first bytes of rare tokens. In the bigram table it stands for the start or end of a token.
-BYTES = 256
+# Closes the bytes of a rare token. No token has a space.
+END = ord(" ")
+PREFIX_BYTES = 2
 PRIOR_COUNT = 0.01
 BATCH_TOKENS = 16384
 SHUFFLE_BYTES = 2 << 20
@@ -36,10 +46,9 @@ _TOKEN_BYTES = byte_classes(rb"[a-z0-9\x80-\xff]", rb"\S")
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The frequent tokens, ``spelling[byte, next byte]`` as log-probabilities, and the network with its weights."""
+    """The frequent tokens, whose ids follow those of the bytes, and the network with its weights."""
 
     vocabulary: pa.Array
-    spelling: np.ndarray
     network: WindowNetwork
     weights: np.ndarray
 
@@ -48,6 +57,7 @@ def train_masked_model(
     docs: DataFrame,
     network: WindowNetwork = WindowNetwork(),
     *,
+    min_count: int = 20,
     rounds: int = 4,
     replica_tokens: int = 2_000_000,
     learning_rate: float = 0.15,
@@ -55,21 +65,23 @@ def train_masked_model(
 ) -> MaskedModel:
     """Learn from every token of every row. A replica takes about ``replica_tokens`` in each of the ``rounds``.
 
+    Tokens that occur ``min_count`` times get an id, and the network's ``tail`` and ``prefix`` are set to fit.
     Null and empty texts add nothing, and repeated rows count each time. Without any token the model is uniform.
     """
-    if not BYTES < network.tokens < 1 << 16:
-        raise ValueError("The network's side must be from 17 to 255.")
+    if network.side**2 <= BYTES:
+        raise ValueError("The network's side must be at least 17.")
     words = stored_table(word_counts(docs, _split), "token-counts")
-    frequent = words.orderBy(F.desc("count"), "word").limit(network.tokens - BYTES).toArrow()
+    is_frequent = F.col("count") >= min_count
+    frequent = words.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     vocabulary = frequent["word"].combine_chunks()
-    bigrams = PRIOR_COUNT + sum_tables(words, partial(_count_bigrams, vocabulary), (BYTES + 1, BYTES + 1))
-    spelling = np.log(bigrams / bigrams.sum(axis=1, keepdims=True), dtype=np.float32)
+    network = replace(network, tail=max(BYTES + len(vocabulary) - network.side**2, 0), prefix=PREFIX_BYTES)
+    letters = PRIOR_COUNT + sum_tables(words.where(~is_frequent), _count_bytes, (BYTES,))
     unused = np.full(network.tokens - BYTES - len(vocabulary), PRIOR_COUNT)
-    weights = network.initial_weights(np.concatenate([bigrams[BYTES, :BYTES], frequent["count"], unused]), seed)
+    weights = network.initial_weights(np.concatenate([letters, frequent["count"], unused]), seed)
 
     def encode(texts: pa.Array) -> dict:
-        ids, offsets, _ = _encode(texts, vocabulary)
-        return {"ids": binaries(ids, offsets), "n_tokens": np.diff(offsets)}
+        ids, offsets, n_tokens = _encode(texts, vocabulary)
+        return {"ids": binaries(ids, offsets), "n_tokens": n_tokens}
 
     encoded = annotate(docs.select(doc_id(), "text"), encode, "ids binary, n_tokens long")
     draw = F.xxhash64(F.lit(seed), "doc_id", "ids")
@@ -79,7 +91,7 @@ def train_masked_model(
         shares = encoded.where(F.col("round") == number).repartition(math.ceil(tokens / replica_tokens))
         train = partial(_train_replica, network, weights, learning_rate / math.sqrt(1 + number), seed)
         weights = weighted_mean(shares.sortWithinPartitions("draw").mapInArrow(train, "vector binary, weight long"))
-    return MaskedModel(vocabulary, spelling, network, weights)
+    return MaskedModel(vocabulary, network, weights)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -90,14 +102,11 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """
 
     def score(texts: pa.Array) -> dict:
-        ids, offsets, rare = _encode(texts, model.vocabulary)
+        ids, offsets, n_tokens = _encode(texts, model.vocabulary)
         scores = np.zeros(len(ids))
-        for places, neighbours in _windows(model.network, ids, offsets, np.arange(len(ids))):
-            scores[places] = model.network.log_probabilities(model.weights, neighbours, ids[places])
-        word, byte, following = _bigrams(rare)
-        scores[ids < BYTES] += np.bincount(word, model.spelling[byte, following], len(rare))
-        totals = np.bincount(owners_of(offsets), scores, len(texts))
-        return {"n_tokens": np.diff(offsets), "pseudo_log_likelihood": totals}
+        for places, neighbours, rare in _windows(model.network, ids, offsets, np.arange(len(ids))):
+            scores[places] = model.network.log_probabilities(model.weights, neighbours, ids[places], spelled=rare)
+        return {"n_tokens": n_tokens, "pseudo_log_likelihood": np.bincount(owners_of(offsets), scores, len(texts))}
 
     scored = annotate(docs, score, "n_tokens long, pseudo_log_likelihood double")
     return scored.withColumn("pseudo_perplexity", F.expr("exp(-try_divide(pseudo_log_likelihood, n_tokens))"))
@@ -108,56 +117,57 @@ def _split(texts: pa.Array) -> Words:
 
 
 def _encode(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The ids of all tokens, the offset of each text's first one, and the rare tokens in their order."""
+    """All ids, a rare token being its bytes and ``END``, with each text's offset in them and its number of tokens."""
     words, offsets = _split(texts)
-    ranks = pc.index_in(words, vocabulary)
-    rare = words.filter(ranks.is_null())
-    data, starts = flat_values(rare)
-    ids = (ranks.fill_null(-1).to_numpy() + BYTES).astype(np.uint16)
-    ids[ids < BYTES] = data[starts[:-1]]
-    return ids, offsets, rare
+    ranks = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
+    rare, sizes = ranks < 0, np.ones(len(ranks), np.int64)
+    data, starts = flat_values(words.filter(rare))
+    sizes[rare] += np.diff(starts)
+    ids = np.repeat(ranks + BYTES, sizes).astype(np.int32, copy=False)
+    ids[ids < BYTES] = np.insert(data, starts[1:], END)
+    return ids, offsets_of(sizes)[offsets], np.diff(offsets)
 
 
-def _bigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of the words: its word, itself, and what follows it."""
-    data, offsets = flat_values(words)
-    following = np.roll(data, -1).astype(np.uint16)
-    following[offsets[1:] - 1] = BYTES
-    return owners_of(offsets), data, following
-
-
-def _count_bigrams(vocabulary: pa.Array, batch: pa.RecordBatch, table: np.ndarray) -> None:
-    rare = batch.filter(pc.invert(pc.is_in(batch["word"], vocabulary)))
-    counts, (data, starts) = rare["count"].to_numpy().astype(float), flat_values(rare["word"])
-    word, byte, following = _bigrams(rare["word"])
-    np.add.at(table, (byte, following), counts[word])
-    np.add.at(table[BYTES], data[starts[:-1]], counts)
+def _count_bytes(rare: pa.RecordBatch, table: np.ndarray) -> None:
+    counts, (data, starts) = rare["count"].to_numpy(), flat_values(rare["word"])
+    table += np.bincount(data, counts[owners_of(starts)], BYTES)
+    table[END] += counts.sum()
 
 
 def _windows(
     network: WindowNetwork, ids: np.ndarray, offsets: np.ndarray, order: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the places in ``order`` with their neighbours, which never reach into another document."""
-    moved = np.arange(len(ids)) + network.radius * (owners_of(offsets) + 1)
-    padded = np.full(len(ids) + network.radius * len(offsets), network.tokens, np.uint16)
-    padded[moved] = ids
-    steps = np.r_[-network.radius : 0, 1 : network.radius + 1]
-    neighbours = np.stack([padded.take(moved + step) for step in steps], axis=1)
+) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Batches of the places in ``order``, their neighbours within the document, and the rare tokens these refer to."""
+    is_byte = ids < BYTES
+    bounds = np.r_[0, np.flatnonzero(~is_byte | (ids == END)) + 1]
+    tokens, owners = ids[bounds[:-1]], owners_of(bounds)
+    spelled = np.flatnonzero(tokens < BYTES)
+    rare = binaries(ids[is_byte].astype(np.uint8), offsets_of(np.diff(bounds)[spelled]))
+    tokens[spelled] = network.tokens + 1 + np.arange(len(spelled))
+
+    moved = np.arange(len(tokens)) + network.radius * (owners_of(np.searchsorted(bounds, offsets)) + 1)
+    padded = np.full(len(tokens) + network.radius * len(offsets), network.tokens, np.int32)
+    padded[moved] = tokens
+    centres, written = moved.take(owners), np.arange(len(ids)) - bounds.take(owners)
+    sides = [padded.take(centres + step) for step in np.r_[-network.radius : 0, 1 : network.radius + 1]]
+    prefix = [np.where(written >= back, np.roll(ids, back), network.tokens) for back in range(network.prefix, 0, -1)]
+    neighbours = np.stack(sides + prefix, axis=1)
     for start in range(0, len(order), BATCH_TOKENS):
         places = order[start : start + BATCH_TOKENS]
-        yield places, neighbours.take(places, axis=0)
+        yield places, neighbours.take(places, axis=0), rare
 
 
 def _train_replica(network: WindowNetwork, weights: np.ndarray, rate: float, seed: int, batches: Batches) -> Batches:
     """AdaGrad over all tokens of a partition, shuffled a few megabytes at a time."""
-    weights, squares = weights.copy(), np.ones_like(weights)
     random, tokens = np.random.default_rng(seed), 0
-    for documents in (batch["ids"][rows] for batch in batches for rows in slices(batch["ids"], SHUFFLE_BYTES)):
-        ids, offsets = flat_values(documents, np.uint16)
-        for places, neighbours in _windows(network, ids, offsets, random.permutation(len(ids))):
-            gradient = np.zeros_like(weights)
-            network.log_probabilities(weights, neighbours, ids[places], gradient)
-            squares += gradient**2
-            weights += rate * gradient / np.sqrt(squares)
-        tokens += len(ids)
+
+    def examples():
+        nonlocal tokens
+        for part in (batch[rows] for batch in batches for rows in slices(batch["ids"], SHUFFLE_BYTES)):
+            ids, offsets = flat_values(part["ids"], np.int32)
+            for places, neighbours, rare in _windows(network, ids, offsets, random.permutation(len(ids))):
+                yield neighbours, ids[places], rare
+            tokens += pc.sum(part["n_tokens"]).as_py()
+
+    weights = network.learn(weights, rate, examples())
     yield pa.record_batch({"vector": [weights.tobytes()], "weight": [tokens]})

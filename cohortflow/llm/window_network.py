@@ -1,15 +1,18 @@
 """A small network that predicts a masked token from its neighbours on both sides."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from cohortflow.llm.batches import offsets_of
+from cohortflow.llm.batches import flat_values, offsets_of, owners_of
 
+# In a network that reads spelled tokens, the ids below this are bytes.
+BYTES = 256
 # Scores of up to this size can be exponentiated and summed in single precision as they are.
 SAFE_SCORE = 80
 # A softmax takes at most this many tokens at once, so that its scores stay in a core's cache.
@@ -23,6 +26,8 @@ class _Layers(NamedTuple):
     mixing: np.ndarray
     offsets: np.ndarray
     outputs: np.ndarray
+    narrowing: np.ndarray
+    forks: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -32,38 +37,64 @@ class WindowNetwork:
     There are ``side`` classes, and class c holds the tokens from c squared on, so low ids, the frequent ones, have
     few rivals. A token's probability is that of its class times its own within the class, which is exactly
     normalised and far cheaper than one softmax. The weights are one flat vector, so replicas are easy to average.
+
+    Any number of further tokens form the ``tail``. That is one more class, whose tokens are the leaves of a binary
+    tree (Morin and Bengio, 2005), so the work for one grows only with the logarithm of their number.
+    A row of neighbours ends with ``prefix`` more ids: the bytes so far of a token that is being spelled out.
     """
 
     side: int = 64
     radius: int = 2
     embedding: int = 8
     hidden: int = 32
+    tail: int = 0
+    prefix: int = 0
 
     @property
     def tokens(self) -> int:
         """The size of the vocabulary, and the id that stands for the outside of a document."""
-        return self.side**2
+        return self.side**2 + self.tail
 
     def initial_weights(self, counts: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict every token by its share of ``counts``, whatever its neighbours."""
         random = np.random.default_rng(seed)
         weights = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
-        embeddings, mixing, _, outputs = self._layers(weights)
+        embeddings, mixing, _, outputs, narrowing, forks = self._layers(weights)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
         mixing[:] = random.normal(0, mixing.shape[1] ** -0.5, mixing.shape)
-        by_class = np.add.reduceat(counts, np.arange(self.side) ** 2)
-        outputs[: self.tokens, -1] = np.log(counts / by_class.repeat(2 * np.arange(self.side) + 1))
-        outputs[self.tokens :, -1] = np.log(by_class / counts.sum())
+        narrowing[:] = random.normal(0, self.hidden**-0.5, narrowing.shape)
+        head = self.side**2
+        by_class = np.add.reduceat(counts, np.arange(self.side + bool(self.tail)) ** 2)
+        outputs[:head, -1] = np.log(counts[:head] / by_class[: self.side].repeat(2 * np.arange(self.side) + 1))
+        outputs[head:, -1] = np.log(by_class / counts.sum())
+        under = np.zeros(2 * self.tail)
+        for own, nodes in self._paths(np.arange(head, self.tokens)):
+            under += np.bincount(nodes, counts[head:][own], len(under))
+        forks[1:, -1] = np.log(under[3::2] / under[2::2])
         return weights
 
     def log_probabilities(
-        self, weights: np.ndarray, neighbours: np.ndarray, masked: np.ndarray, gradient: np.ndarray | None = None
+        self,
+        weights: np.ndarray,
+        neighbours: np.ndarray,
+        masked: np.ndarray,
+        gradient: np.ndarray | None = None,
+        spelled: pa.Array = pa.array([], pa.binary()),
     ) -> np.ndarray:
-        """Of each ``masked`` token, given its row of ``neighbours``. Adds the slope of their sum to ``gradient``."""
+        """Of each ``masked`` token, given its row of ``neighbours``. Adds the slope of their sum to ``gradient``.
+
+        The neighbour ``tokens + 1 + k`` is ``spelled[k]``: the embeddings of all its bytes, weighted by position.
+        """
         layers, slopes = self._layers(weights), None if gradient is None else self._layers(gradient)
         order = np.argsort(masked, kind="stable")
         neighbours, masked = neighbours.take(order, axis=0).astype(np.intp), masked[order].astype(np.intp)
-        inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(masked), -1)
+        neighbours = neighbours.ravel()
+        inputs = layers.embeddings.take(neighbours, axis=0, mode="clip")
+        slots = np.flatnonzero(neighbours > self.tokens)
+        letters, owners, shares = _spellings(spelled.take(neighbours[slots] - self.tokens - 1))
+        for axis, by_byte in enumerate(layers.embeddings[:BYTES].T.copy()):
+            inputs[slots, axis] = np.bincount(owners, by_byte.take(letters) * shares, len(slots))
+        inputs = inputs.reshape(len(masked), -1)
         hidden = np.ones((self.hidden + 1, len(masked)), inputs.dtype)
         active = np.matmul(layers.mixing, inputs.T, out=hidden[:-1])
         np.tanh(np.add(active, layers.offsets[:, None], out=active), out=active)
@@ -83,22 +114,71 @@ class WindowNetwork:
                 errors.reshape(-1)[picked] += 1
                 slopes.outputs[rivals] += errors @ hidden[:, columns].T
                 pull[:, columns] += layers.outputs[rivals, :-1].T @ errors
+        tail = slice(np.searchsorted(masked, self.side**2), None)
+        narrow = np.ones((len(masked[tail]), self.embedding + 1), inputs.dtype)
+        narrow[:, :-1] = (layers.narrowing @ active[:, tail]).T
+        narrow_pull = np.zeros_like(narrow)
+        for own, nodes in self._paths(masked[tail]):
+            forks, signs = layers.forks.take(nodes >> 1, axis=0), (2 * (nodes & 1) - 1).astype(narrow.dtype)
+            odds = signs * np.einsum("ij,ij->i", forks, narrow[own])
+            turns = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
+            result[tail][own] += turns
+            if slopes:
+                errors = (signs * (1 - np.exp(turns)))[:, None]
+                starts = np.flatnonzero(np.diff(nodes >> 1, prepend=-1))
+                slopes.forks[nodes[starts] >> 1] += np.add.reduceat(errors * narrow[own], starts)
+                narrow_pull[own] += errors * forks
         if slopes:
+            slopes.narrowing[:] += narrow_pull[:, :-1].T @ active[:, tail].T
+            pull[:, tail] += layers.narrowing.T @ narrow_pull[:, :-1].T
             pull *= np.subtract(1, np.square(active, out=active), out=active)
             slopes.mixing[:] += pull @ inputs
             slopes.offsets[:] += pull.sum(axis=1)
-            by_neighbour = (layers.mixing.T @ pull).reshape(-1, self.embedding, len(masked))
-            for tokens, pulls in zip(neighbours.T.copy(), by_neighbour, strict=True):
-                slopes.embeddings[:] += np.transpose([np.bincount(tokens, own, self.tokens + 1) for own in pulls])
+            by_axis = layers.mixing.reshape(self.hidden, -1, self.embedding).transpose(2, 0, 1).copy()
+            known = np.minimum(neighbours, self.tokens)
+            for slope, mixing in zip(slopes.embeddings.T, by_axis, strict=True):
+                pulls = (pull.T @ mixing).ravel()
+                np.add.at(slope, letters, pulls[slots].take(owners) * shares)
+                pulls[slots] = 0
+                np.add.at(slope, known, pulls)
         result[order] = result.copy()
         return result
 
+    def learn(self, weights: np.ndarray, rate: float, batches: Iterable[tuple]) -> np.ndarray:
+        """The weights after AdaGrad over ``(neighbours, masked, spelled)``. A step visits only the rows it used."""
+        weights, squares, gradient = weights.copy(), np.ones_like(weights), np.zeros_like(weights)
+        layers = list(zip(_Layers._fields, *map(self._layers, (weights, squares, gradient)), strict=True))
+        for neighbours, masked, spelled in batches:
+            self.log_probabilities(weights, neighbours, masked, gradient, spelled)
+            used = {"embeddings": np.zeros(self.tokens + 1, bool), "forks": np.zeros(self.tail, bool)}
+            used["embeddings"][:BYTES] = used["embeddings"][np.minimum(neighbours, self.tokens)] = True
+            for _, nodes in self._paths(np.sort(masked[masked >= self.side**2])):
+                used["forks"][nodes >> 1] = True
+            for name, values, squared, slopes in layers:
+                rows = np.flatnonzero(used[name]) if name in used else np.arange(len(values))
+                slope = slopes.take(rows, axis=0)
+                squared[rows] = total = squared.take(rows, axis=0) + slope**2
+                values[rows] = values.take(rows, axis=0) + rate * slope / np.sqrt(total)
+                slopes[rows] = 0
+        return weights
+
+    def _paths(self, masked: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """From ascending tail tokens up to the root, node 1: who is still on the way, and at which node.
+
+        Node n has the children 2n and 2n + 1, and row n of ``forks`` gives the log odds of the second.
+        """
+        nodes = masked - self.side**2 + self.tail
+        while (start := np.searchsorted(nodes, 2)) < len(nodes):
+            yield slice(start, None), nodes[start:]
+            nodes = nodes >> 1
+
     def _choices(self, masked: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """The softmaxes for tokens in ascending order: their rows of ``outputs``, their tokens and the right rows."""
-        classes = np.sqrt(masked).astype(np.intp)
+        classes = np.minimum(np.sqrt(masked).astype(np.intp), self.side)
         for start in range(0, len(masked), TOKENS_IN_CACHE):
             own = slice(start, start + TOKENS_IN_CACHE)
-            yield slice(self.tokens, None), own, classes[own]
+            yield slice(self.side**2, None), own, classes[own]
+        classes = classes[classes < self.side]
         for start, end in pairwise(np.flatnonzero(np.diff(classes, prepend=-1, append=-1)).tolist()):
             own = int(classes[start])
             yield slice(own**2, (own + 1) ** 2), slice(start, end), masked[start:end] - own**2
@@ -106,11 +186,22 @@ class WindowNetwork:
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
             (self.tokens + 1, self.embedding),
-            (self.hidden, 2 * self.radius * self.embedding),
+            (self.hidden, (2 * self.radius + self.prefix) * self.embedding),
             (self.hidden,),
-            (self.tokens + self.side, self.hidden + 1),
+            (self.side**2 + self.side + bool(self.tail), self.hidden + 1),
+            (self.embedding, self.hidden),
+            (self.tail, self.embedding + 1),
         ]
 
     def _layers(self, weights: np.ndarray) -> _Layers:
         parts = np.split(weights, offsets_of([math.prod(shape) for shape in self._shapes()])[1:-1])
         return _Layers(*map(np.reshape, parts, self._shapes()))
+
+
+def _spellings(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every byte of the words: itself, its word, and a weight that rises along the word, of norm 1 in each."""
+    letters, offsets = flat_values(words)
+    owners, sizes = owners_of(offsets), np.diff(offsets)
+    positions = np.arange(1, len(letters) + 1) - offsets.take(owners)
+    shares = np.sqrt(positions * (2 / (sizes * (sizes + 1))).take(owners), dtype=np.float32)
+    return letters.astype(np.intp), owners, shares

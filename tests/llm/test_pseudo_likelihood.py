@@ -1,6 +1,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortflow.llm import jobs
@@ -45,11 +46,15 @@ def test_the_gradient_matches_finite_differences(tiny):
 def test_a_score_is_the_sum_over_tokens_given_both_sides(spark, model):
     ids = {word.decode(): 256 + rank for rank, word in enumerate(model.vocabulary.to_pylist())}
     outside = [model.network.tokens] * 2
-    padded = np.array([*outside, ids["red"], ids["green"], ord("o"), ord("!"), ids["blue"], *outside])
-    expected = model.spelling[[ord("o"), ord("x"), ord("!")], [ord("x"), 256, 256]].sum()
+    rare, first = [b"ox ", b"! "], model.network.tokens + 1
+    padded = [*outside, ids["red"], ids["green"], first, first + 1, ids["blue"], *outside]
+    expected = 0
     for at in range(2, 7):
-        neighbours = padded[None, [at - 2, at - 1, at + 1, at + 2]]
-        expected += model.network.log_probabilities(model.weights, neighbours, padded[[at]])[0]
+        written = [*outside]
+        for piece in rare[padded[at] - first] if padded[at] >= first else [padded[at]]:
+            window = np.array([padded[at - 2 : at] + padded[at + 1 : at + 3] + written[-2:]])
+            expected += model.network.log_probabilities(model.weights, window, np.r_[piece], None, pa.array(rare))[0]
+            written.append(piece)
     docs = table_of(spark, [Doc(0, "pink"), Doc(1, "Red green ox! blue"), Doc(2, "grey")]).coalesce(1)
     found = score_documents(docs, model).where("doc_id = 1").first()
     assert_close(found[-3:], [5, expected, np.exp(-expected / 5)], 1e-4)
@@ -63,10 +68,44 @@ def test_training_learns_word_order_from_either_side(spark, model):
 
     ids = np.array([256 + model.vocabulary.to_pylist().index(word.encode()) for word in CYCLE])
     windows = ids[[[0, 1, 3, 4], [6, 5, 3, 4], [0, 1, 7, 6]]]
+    windows = np.c_[windows, np.full((3, model.network.prefix), model.network.tokens)]
     intact, *damaged = model.network.log_probabilities(model.weights, windows, ids[[2, 2, 2]])
     assert intact > max(damaged)
 
 
+@pytest.mark.parametrize("tail", [1, 2, 11])
+def test_tail_tokens_and_spelled_neighbours_are_normalised_and_learned(tail):
+    network, random = WindowNetwork(3, 1, 2, 4, tail=tail, prefix=1), np.random.default_rng(2)
+    every, spelled = np.arange(network.tokens), pa.array([bytes([1, 2, 1]), bytes([5])])
+    weights = random.normal(size=len(network.initial_weights(every + 1.0, 0)))
+    window = np.tile([4, network.tokens + 1, 2], (len(every), 1))
+    assert_close(np.exp(network.log_probabilities(weights, window, every, None, spelled)).sum(), 1)
+
+    batch = random.integers(0, network.tokens + 3, (40, 3)), random.choice(every, 40)
+    gradient = np.zeros_like(weights)
+    network.log_probabilities(weights, *batch, gradient, spelled)
+    totals = [
+        [network.log_probabilities(weights + sign * step, *batch, None, spelled).sum() for sign in (-1, 1)]
+        for step in 1e-5 * np.eye(len(weights))
+    ]
+    assert_close(gradient, np.diff(totals).ravel() / 2e-5, 1e-5)
+    assert_close(network.learn(weights, 1, [(*batch, spelled)]), weights + gradient / np.sqrt(1 + gradient**2))
+
+
+def test_the_vocabulary_grows_with_the_corpus(spark):
+    words = [f"w{number}" for number in range(5000)]
+    docs = [Doc(number, " ".join(words)) for number in range(20)] + [Doc(20, "once")]
+    learned = train_masked_model(table_of(spark, docs), rounds=1)
+    assert {word.decode() for word in learned.vocabulary.to_pylist()} == set(words)
+
+
+def test_swapping_rare_words_changes_the_score(spark, model):
+    pairs = [("quartzite", "quarrzite"), ("quarrzite", "quartzite"), ("дом", "мир"), ("мир", "дом")]
+    docs = [Doc(at, "red green {} black white grey {} brown red".format(*pair)) for at, pair in enumerate(pairs)]
+    scores = to_pandas(score_documents(table_of(spark, docs), model)).sort_values("doc_id").pseudo_log_likelihood
+    assert (np.abs(np.diff(scores)[::2]) > 1e-3).all()
+
+
 def test_the_job_scores_every_document(spark, data_dir, corpus):
     found = to_pandas(jobs.score_pseudo_likelihood(spark, data_dir)).sort_values("doc_id")
     assert found.n_tokens.tolist() == corpus.text.str.count(r"[^\W_]+|[^\w\s]+").tolist()
