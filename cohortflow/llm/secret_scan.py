@@ -28,10 +28,22 @@ ISSUER_PREFIXES = "AKIA|ASIA|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|npm_|[rs]k_li
 SAMPLE_PATHS = r"test|example|sample|fixture|mock|docs?/|\.md$|\block\b"
 SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.(ini|toml|ya?ml|properties|pem)$"
 
-# Whatever is assigned to a credential word, or 16 or more key characters with a digit or in mixed case.
-_ASSIGNED = rf"""(?<=[:=] ?["']?)(?<=(?i:{CREDENTIAL_WORDS})["']? ?[:=] ?["']?)[^\s"'\[][^\s"']{{6,}}[^\s"',.;]"""
-_KEY_LIKE = r"(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++(?:==?(?![\w+/-]))?"
-CANDIDATE = rf"(?<![\w+/-])(?=\S{{8}})(?:{_ASSIGNED}|{_KEY_LIKE})"
+# 16 or more key characters with a digit or in mixed case. After a credential word, "=" assigns and is no padding.
+_PADDING = rf"(?<!(?i:{CREDENTIAL_WORDS}))==?(?![\w+/-])"
+_KEY_LIKE = rf"(?<![\w+/-])(?=[\w+/-]{{16}})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++(?:{_PADDING})?"
+# Whatever is assigned to a credential word.
+_ASSIGNMENT = rf"""(?<=\w)(?=["']?\h*+[:=])(?<=(?i:{CREDENTIAL_WORDS}))["']?\h*+(?>=>|[:=]=*)\h*+["']?"""
+_ASSIGNED = r"""(?!\[)[^\s"']*[^\s"',.;]"""
+# A URL's password. A key-like user name is a candidate itself, and \G carries on from its end.
+_URL_USER = rf"""(?::(?!{_KEY_LIKE})//|\G(?!\A))(?:(?!{_KEY_LIKE})[^\s/:="'])*+:"""
+_URL_PASSWORD = r"""(?!\[)[^\s/"']+(?=@)"""
+
+# A look-behind cannot be of any length, so a match includes what leads up to its value. Empty groups mark the kind.
+CANDIDATE = (
+    rf"({_ASSIGNMENT}(?<assigned>)|{_URL_USER}(?<url>)|)"
+    rf"(\k<assigned>{_ASSIGNED}|\k<url>{_URL_PASSWORD}|{_KEY_LIKE})"
+)
+_LEAD_GROUP, _VALUE_GROUP = 1, 4
 
 
 @dataclass(frozen=True)
@@ -113,9 +125,11 @@ def _scan(docs: DataFrame, forest: SecretForest, path: str | None, threshold: fl
 
     # The text is gaps[0], candidates[0], gaps[1] and so on. Ends are prefix sums, found in log n passes.
     features = _features_sql("value", "gaps[at]", "gaps[at + 1]", "path", forest.dictionary)
+    leads = f"regexp_extract_all(text, {literal(CANDIDATE)}, {_LEAD_GROUP})"
+    gaps = f"zip_with(split(text, {literal(CANDIDATE)}), {leads}, (gap, lead) -> concat(gap, nvl(lead, '')))"
     steps = {
-        "candidates": f"regexp_extract_all(text, {literal(CANDIDATE)}, 0)",
-        "gaps": f"IF(size(candidates) = 0, array(), split(text, {literal(CANDIDATE)}))",
+        "candidates": f"regexp_extract_all(text, {literal(CANDIDATE)}, {_VALUE_GROUP})",
+        "gaps": f"IF(size(candidates) = 0, array(), {gaps})",
         "scores": f"transform(transform(candidates, (value, at) -> {features}), features -> {forest.vote_sql})",
         "ends": """aggregate(sequence(0, int(log2(size(candidates) + 1))),
             transform(candidates, (value, at) -> length(gaps[at]) + length(value)),
@@ -141,6 +155,7 @@ def _features_sql(value: str, before: str, after: str, path: str, dictionary: Se
     def has(text: str, pattern: str) -> str:
         return f"double(regexp_like({text}, {literal(pattern)}))"
 
+    before = f"regexp_replace({before}, {literal(r'\h{2,}')}, ' ')"
     before, after = f"lower(right({before}, {CONTEXT_CHARACTERS}))", f"lower(left({after}, {CONTEXT_CHARACTERS}))"
     parts = f"regexp_extract_all({value}, '[A-Z]?[a-z]+|[A-Z]+(?![a-z])', 0)"
     known = f"lower(part) IN ({', '.join(map(literal, ['', *dictionary]))})"
@@ -161,6 +176,7 @@ def _features_sql(value: str, before: str, after: str, path: str, dictionary: Se
         "harmless word just before": has(before, rf"({HARMLESS_WORDS})\w*\W*$"),
         "harmless word after": has(after, HARMLESS_WORDS),
         "assigned": has(before, r"[:=]\W*$"),
+        "between user and host": f"double(endswith({before}, ':') AND startswith({after}, '@'))",
     }
     return f"array({', '.join(features.values())})"
 

@@ -44,6 +44,8 @@ _LAYERS = [
         "location": "concat_ws('/', '', first, second, string(2000 + size), third)",
         "name": f"""concat_ws({_one_of("joint", "", "_", "-", ".")}, first, initcap(second), initcap(third),
             {_one_of("ending", "", "2", "V1", "Utf8", "2024")})""",
+        "letters": "left(translate(hex, '0123456789', 'ghilmnorst'), 2 + size % 7)",
+        "constant": _one_of("constant", "true", "false", "None", "null", "0", "1", "42", "{", "str", "***"),
         "word": "first || second || 'ed'",
         "filler": f"repeat({_one_of('filler', 'x', 'X', '0', '*')}, 8 + size)",
         "hint": f"replace({_one_of('hint', 'your_@_key_here', '${@_TOKEN}', '<@-secret>')}, '@', first)",
@@ -56,6 +58,9 @@ _LAYERS = [
         "issued": f"{_one_of('issuer', 'AIza', 'eyJ', 'ghp_', 'glpat-', 'npm_', 'sk_live_', 'sk-', 'xoxb-')} || random",
         "password": f"""{_either("stem", "left(random, 6 + size % 10)", "initcap(first) || second")}
             || {_one_of("mark", "!", "#", "$", "@", "")} || string({_draw("digits", 3000)})""",
+        "short": f"""{_either("stem", "first", "letters", "initcap(letters)", "left(random, 3 + size % 4)")}
+            || string({_either("digits", _draw("digit", 10), _draw("number", 1000))})""",
+        "url": f"prose || {_one_of('scheme', 'postgres', 'https', 'redis', 'amqp')} || '://' || third || ':'",
         "credential": f"prose || {_one_of('label', 'api_key', 'SECRET', 'token', 'auth', 'Bearer')} || operator",
         "login": f"prose || {_one_of('label', 'password', 'DB_PASSWORD', 'passwd', 'pwd')} || operator",
         "harmless": f"prose || {_one_of('label', 'commit', 'sha256', 'checksum', 'etag', 'request_id')} || operator",
@@ -71,6 +76,10 @@ _KINDS = [
     ("random encoded", "prose", "settings_file", True),
     ("key_id issued issued", "prose credential", _ANY_FILE, True),
     ("password", "login", _ANY_FILE, True),
+    ("short", "login", _ANY_FILE, True),
+    ("password short letters word random digest", "url", _ANY_FILE, True),
+    ("first letters constant", "credential login", _ANY_FILE, False),
+    ("filler hint", "url", _ANY_FILE, False),
     ("digest digest uuid number", "prose harmless", _ANY_FILE, False),
     ("random encoded", "prose harmless", "other_file", False),
     ("name name location", "prose credential login", _ANY_FILE, False),
@@ -87,4 +96,5 @@ def starter_findings(spark: SparkSession, count: int = 9000) -> DataFrame:
         for name, by_kind in (("value", values), ("before", befores), ("path", paths))
     }
     findings = with_sql(ingredients, columns | {"is_secret": _either("kind", *map(str, labels))})
-    return findings.select("value", "before", "after", "path", "is_secret")
+    after = "IF(contains(before, '://'), '@' || next, after) AS after"
+    return findings.selectExpr("value", "before", after, "path", "is_secret")
