@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from cohortflow.functions.hashing import scramble
+
 LEAF = 255
 UNLIMITED = np.iinfo(np.int16).max
 
@@ -113,17 +115,6 @@ class Seating(NamedTuple):
     statistics: np.ndarray
 
 
-def scramble(*numbers: np.ndarray | int) -> np.ndarray:
-    """Random-looking 64-bit numbers that depend only on the given ones (the SplitMix64 finalizer)."""
-    mixed = np.zeros(1, dtype=np.uint64)
-    for number in numbers:
-        mixed = mixed + np.asarray(number).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-        mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
-        mixed ^= mixed >> 31
-    return mixed
-
-
 def roots(bank: Bank, stage: int, rows: int) -> np.ndarray:
     """The open root of each tree of a stage."""
     nodes = np.zeros(len(bank.seed), NODE)

@@ -8,7 +8,8 @@ import math
 
 import numpy as np
 
-from cohortflow.models.splitting import Bank, scramble
+from cohortflow.functions.hashing import scramble
+from cohortflow.models.splitting import Bank
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 

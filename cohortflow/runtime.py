@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortflow.sources.folders import locate
+
 SMALL_TABLE_ROWS = 100_000
 
 SESSION_DEFAULTS = {
@@ -20,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_SCRATCH: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A UTC session that releases unused checkpoints. Sizing is left to ``spark-submit`` or to ``settings``."""
@@ -51,13 +56,35 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored_table(df: DataFrame, name: str) -> DataFrame:
+def stored_table(df: DataFrame, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for large tables of which later steps read only some columns."""
     folder = output_folder(df.sparkSession, None, name)
-    df.write.parquet(folder, compression="zstd")
+    df.write.options(**(options or {})).parquet(folder, compression="zstd")
+    if (scratch := _SCRATCH.get()) is not None:
+        scratch.append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+class Scratch:
+    """Notes the tables that this thread stores inside ``with`` blocks, so that they can be released together."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, []
+
+    def __enter__(self) -> "Scratch":
+        self._outer = _SCRATCH.set(self._folders)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _SCRATCH.reset(self._outer)
+
+    def release(self) -> None:
+        """Remove those tables, each a folder that ``stored_table`` has named and made. Nothing may read them later."""
+        while self._folders:
+            files, location = locate(self._spark, self._folders.pop())
+            files.delete(location, True)
+
+
 def spread_out(stored: DataFrame) -> DataFrame:
     """A checkpointed table in at least one partition per core, ahead of work that is heavy for its size."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

@@ -14,27 +14,28 @@ from pyspark.sql import SparkSession
 MARKER = "_COMPLETE"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority under which Spark would open it."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.makeQualified(location).toString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file, such as a manifest."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     with closing(files.create(location, False)) as stream:
         stream.write(bytearray(text.encode()))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small file without starting a job."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     with closing(files.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
@@ -46,7 +47,7 @@ def literal_path(path: str) -> str:
 
 def matching_paths(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """The paths under ``parent`` that match a glob pattern, sorted, on any file system that Spark can reach."""
-    files, location = _locate(spark, f"{literal_path(parent)}/{pattern}")
+    files, location = locate(spark, f"{literal_path(parent)}/{pattern}")
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
