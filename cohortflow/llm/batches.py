@@ -24,6 +24,17 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def sums_of(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each stretch of whole numbers, 0 for an empty one."""
+    return np.diff(offsets_of(values)[offsets])
+
+
+def ranges_of(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ``sizes`` numbers from each of ``starts`` on, back to back."""
+    offsets = offsets_of(sizes)
+    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
 def slices_by_size(sizes, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to ``limit`` at most. A larger row comes alone, and whole."""
     offsets, start = offsets_of(sizes), 0

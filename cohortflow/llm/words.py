@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,11 @@ def split_runs(texts: pa.Array, classes: bytes) -> Words:
     return binaries(data[kinds > 0], offsets_of(np.diff(cuts)[runs])), np.searchsorted(cuts[runs], offsets)
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary, the same in every task."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+
+
 def word_counts(docs: DataFrame, split: Callable[[pa.Array], Words], by: Sequence[str] = ()) -> DataFrame:
     """How often each ``word`` occurs in all texts, per value of the string columns ``by``. Tasks count first."""
 
