@@ -72,26 +72,26 @@ class DocumentEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = keeps_words_apart(json.loads(definition))
-        plain = [" ", *filter(PLAIN_WORD.fullmatch, map(chr, range(0x500)))] if self._by_word else []
+        self.by_word = keeps_words_apart(json.loads(definition))
+        plain = [" ", *filter(PLAIN_WORD.fullmatch, map(chr, range(0x500)))] if self.by_word else []
         self._spelling = {ord(character): self._pre_token(character) for character in plain}
-        self._cache = WordCache(self._encode_words, pa.list_(pa.uint32()))
+        self._cache = WordCache(self.encode_words, pa.list_(pa.uint32()))
         self._end_id = end_id
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and their offsets."""
-        words, firsts = split_at_word_ends(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
+        words, firsts = split_at_word_ends(texts) if self.by_word else (texts, np.arange(len(texts) + 1))
         distinct, places = self._cache(words.cast(pa.binary()))
         ids = distinct.take(places)
         offsets = ids.offsets.to_numpy()[firsts]
         return np.insert(ids.values.to_numpy(), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def encode_words(self, words: pa.Array) -> pa.Array:
         """Plain words go straight to the model, which spares the library its costly tracking of offsets."""
         tokenize = self._tokenizer.model.tokenize
         ids = [
             [token.id for token in tokenize(word.translate(self._spelling))]
-            if self._by_word and PLAIN_WORD.fullmatch(word)
+            if self.by_word and PLAIN_WORD.fullmatch(word)
             else self._tokenizer.encode(word, add_special_tokens=False).ids
             for word in words.cast(pa.string()).to_numpy(zero_copy_only=False)
         ]

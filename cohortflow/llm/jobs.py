@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm import presets
+from cohortflow.llm.alignment import align_documents, count_links, shared_aligner
+from cohortflow.llm.collocations import count_phrases, rank_collocations
 from cohortflow.llm.decontamination import find_contamination
 from cohortflow.llm.documents import read_benchmark, read_documents
 from cohortflow.llm.language import identify_languages, train_language_model
@@ -16,6 +18,7 @@ from cohortflow.llm.quality import judge_quality
 from cohortflow.llm.repeats import remove_repeats
 from cohortflow.llm.secret_scan import scan_secrets
 from cohortflow.llm.simhash import near_duplicate_groups
+from cohortflow.llm.similar_sets import similar_groups
 from cohortflow.llm.token_counts import count_tokens
 from cohortflow.llm.token_store import read_token_store, write_token_store
 from cohortflow.llm.vocabularies import read_byte_pieces, read_scored_pieces, tokenizer_file
@@ -135,3 +138,30 @@ def count_unigram_tokens(spark: SparkSession, data_dir: str, vocabulary: str = p
     """Count each document's tokens under a unigram tokenizer with the pieces and scores of a SentencePiece file."""
     pieces = read_scored_pieces(tokenizer_file(vocabulary))
     return count_tokens(read_documents(spark, data_dir), pieces).select("doc_id", "n_tokens")
+
+
+def group_similar_documents(
+    spark: SparkSession, data_dir: str, shingle_words: int = 2, threshold: float = 0.8
+) -> DataFrame:
+    """Group the documents whose sets of word shingles are nearly the same, and mark the first of each group."""
+    return similar_groups(read_documents(spark, data_dir), shingle_words, threshold)
+
+
+def mine_collocations(
+    spark: SparkSession, data_dir: str, min_count: int = 100, max_words: int = 5, top: int = 2000
+) -> DataFrame:
+    """Rank each language's frequent phrases by how much more often they occur than their parts would suggest."""
+    return rank_collocations(count_phrases(read_documents(spark, data_dir), min_count, max_words), top)
+
+
+def align_tokenizers(
+    spark: SparkSession,
+    data_dir: str,
+    byte_level: str = presets.PACKING_TOKENIZER,
+    sentence_piece: str = presets.SCORED_PIECES,
+) -> DataFrame:
+    """Align two tokenizations of every document, and report how well the corpus's usual id pairs cover its links."""
+    docs = read_documents(spark, data_dir)
+    aligner = shared_aligner(spark, tokenizer_file(byte_level), tokenizer_file(sentence_piece))
+    aligned = align_documents(docs, aligner, count_links(docs, aligner))
+    return aligned.withColumn("groups_sha256", F.expr("IF(groups = '', '', sha2(groups, 256))")).drop("groups")
