@@ -1,14 +1,14 @@
 """Random forests, gradient boosting and adaptive boosting as learners that share their passes and their trees.
 
-They serve searches and comparisons, and what MLlib lacks; a single ensemble is best left to ``mllib.SparkLearner``.
-Candidates that differ only in their number of trees read the first trees of one ensemble. Forests also share
-across ``depth`` and ``min_split``, since a smaller tree is the top of a larger one.
+Candidates that differ only in their number of trees read the first trees of one ensemble. Shallow forests also share
+across ``depth`` and ``min_split``, since a smaller tree is the top of a larger one. Of a deep forest, a fit holds
+only the tops; the rest is a table (see ``subtrees``).
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -20,19 +20,21 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import vector
 from cohortflow.functions.hashing import seeded_uniform
-from cohortflow.models import weighting
+from cohortflow.models import subtrees, weighting
 from cohortflow.models.binning import bin_edges, binned, feature_quantiles
 from cohortflow.models.learner import FittedModels, Learner, Tables, inputs_of, training_blocks
 from cohortflow.models.splitting import LEAF, UNLIMITED, Bank, Trees
 from cohortflow.models.trees import grow
 from cohortflow.operators import statistics
-from cohortflow.operators.matrices import map_rows
-from cohortflow.runtime import concurrently, shared_folder
+from cohortflow.operators.matrices import map_rows, rows_by_label, to_matrix
+from cohortflow.runtime import checkpoint, collect_small, concurrently
 
 TREES_PER_BANK = 16
 SCORED_CELLS = 100_000
+BATCHES_PER_BLOCK = 5
 
-_NODE_COLUMNS = {"feature": "i2", "cut": "i2", "left": "i4", "value": "f8", "rows": "i4"}
+_NODE_COLUMNS = {"feature": "i2", "cut": "i2", "left": "i4", "value": "f8", "gain": "f4", "subtree": "i8", "rows": "i4"}
+_VISITS = "_row long, tree long, value double, parcel long, slot long, bins array<short>"
 
 
 class _Lane(NamedTuple):
@@ -49,11 +51,12 @@ class _Lane(NamedTuple):
 
 
 class _Ensemble(NamedTuple):
-    """One part's trees, which several learners may share, with its label's mean and each feature's bin edges."""
+    """One part's trees, which learners may share, with its label's mean, the bin edges and any table of subtrees."""
 
     trees: Trees
     baseline: float
     edges: Sequence[np.ndarray]
+    subtrees: DataFrame | None = None
 
 
 class _Fit(NamedTuple):
@@ -61,6 +64,9 @@ class _Fit(NamedTuple):
     parts: Mapping[int, _Ensemble]
     # Given trees and baseline, makes the function from the leaves that rows reach to their predictions.
     reader: Callable
+    # For a forest, the same as an aggregate over the ``value`` of each ``tree``, before its filter on the trees.
+    verdict: str
+    trees: int
 
 
 @dataclass(eq=False, kw_only=True)
@@ -72,6 +78,8 @@ class _TreeLearner(Learner):
     bins: int = 32
     seed: int = 0
 
+    classes = 0
+
     def _shared_by(self) -> tuple:
         """Learners of one class, features and label that agree on this read the same trees."""
         raise NotImplementedError
@@ -83,6 +91,9 @@ class _TreeLearner(Learner):
     def _reader(self) -> Callable:
         raise NotImplementedError
 
+    def _as_fit(self, features: Sequence[str], parts: Mapping[int, _Ensemble]) -> _Fit:
+        return _Fit(features, parts, self._reader(), "mode(value, true)" if self.classes else "avg(value)", self.trees)
+
     @staticmethod
     def fit_together(learners: Sequence["_TreeLearner"], rows: DataFrame) -> list[_Fit]:
         features, labels = inputs_of(learners)
@@ -96,30 +107,36 @@ class _TreeLearner(Learner):
             edges = {part: [bin_edges(own, bins) for own in quantiles[part]] for part in sizes}
             alike = [learner for learner in learners if learner.bins == bins]
             ensembles |= _fit_ensembles(alike, rows, features, labels, sizes, baselines, edges)
-        return [_Fit(features, ensembles.get(learner, {}), learner._reader()) for learner in learners]
+        return [learner._as_fit(features, ensembles.get(learner, {})) for learner in learners]
 
     @staticmethod
     def score_together(fits: Sequence[_Fit], rows: DataFrame, output: str) -> DataFrame:
-        return rows.withColumn(output, _read(fits, len(fits), "_part"))
+        held_whole = _read([fit._replace(parts={}) if _is_deep(fit) else fit for fit in fits], len(fits), "_part")
+        if not any(map(_is_deep, fits)):
+            return rows.withColumn(output, held_whole)
+        numbered = checkpoint(rows.withColumns({output: held_whole, "_row": F.monotonically_increasing_id()}))
+        scored = numbered.join(_read_deep(fits, numbered), "_row", "left")
+        either = F.zip_with(output, F.coalesce("_verdicts", output), lambda whole, deep: F.coalesce(whole, deep))
+        return scored.withColumn(output, either).drop("_row", "_verdicts")
 
     def to_tables(self, fit: _Fit, part: int) -> Tables:
         if part not in fit.parts:
             return {}
-        shared, baseline, edges = fit.parts[part]
+        shared, baseline, edges, lower = fit.parts[part]
         trees = shared.only(slice(self.trees)).compact()
         return {
             "nodes": pa.table({name: getattr(trees, name).astype(kind) for name, kind in _NODE_COLUMNS.items()}),
             "trees": pa.table({"root": trees.root, "say": trees.say, "baseline": np.full(len(trees.say), baseline)}),
             "edges": pa.table({"feature": fit.features, "edges": pa.array(edges, pa.list_(pa.float64()))}),
-        }
+        } | ({} if lower is None else {"subtrees": subtrees.below(trees, lower)})
 
     def from_tables(self, tables: Tables) -> _Fit:
         if not tables:
-            return _Fit(self.features, {}, self._reader())
+            return self._as_fit(self.features, {})
         root, say, baseline = (column.to_numpy() for column in tables["trees"].columns)
         trees = Trees(*(tables["nodes"][name].to_numpy() for name in _NODE_COLUMNS), root, say)
         features, edges = (column.to_pylist() for column in tables["edges"].columns)
-        return _Fit(features, {0: _Ensemble(trees, float(baseline[0]), edges)}, self._reader())
+        return self._as_fit(features, {0: _Ensemble(trees, float(baseline[0]), edges, tables.get("subtrees"))})
 
 
 @dataclass(eq=False, kw_only=True)
@@ -127,29 +144,40 @@ class Forest(_TreeLearner):
     """A random forest, grown until nothing splits unless a ``depth`` is given.
 
     ``per_split`` is a number of candidate features, or ``all``, a ``third`` or the ``sqrt`` of them. Nodes with
-    under ``min_split`` distinct rows are never split.
+    under ``min_split`` distinct rows are never split. With ``classes``, the label is a class number below that, and
+    the prediction is the class for which most trees vote, the lower one on a tie.
     """
 
     depth: int | None = None
     per_split: int | str = "all"
     min_split: int = 2
+    classes: int = 0
+
+    @property
+    def _is_deep(self) -> bool:
+        return (self.depth or UNLIMITED) > subtrees.TOP_DEPTH
 
     def _shared_by(self):
-        return self.per_split, self.seed, self.depth is None
+        return self.per_split, self.seed, self.classes, self._is_deep and (self.depth, self.min_split)
 
     def _lanes(self, trees, depth):
         count = len(self.features)
         named = {"all": count, "third": math.ceil(count / 3), "sqrt": math.isqrt(count)}
         per_split = named[self.per_split] if isinstance(self.per_split, str) else self.per_split
-        return [_Lane(weighting.Bootstrap, depth, per_split, 1, self.seed << 32 | tree) for tree in range(trees)]
+        rule = weighting.ClassBootstrap if self.classes else weighting.Bootstrap
+        lane = partial(_Lane, rule, depth, per_split, 1, min_split=self.min_split if self._is_deep else 2)
+        return [lane(self.seed << 32 | tree) for tree in range(trees)]
 
     def _reader(self):
-        return partial(_forest_mean, self.trees, self.depth or UNLIMITED, self.min_split)
+        return partial(_forest_verdict, self.trees, self.depth or UNLIMITED, self.min_split, self.classes)
 
 
 @dataclass(eq=False, kw_only=True)
 class GradientBoosting(_TreeLearner):
-    """Gradient-boosted trees on squared error, or with ``classify`` on the log loss of a true-or-false label."""
+    """Gradient-boosted trees on squared error, or with ``classify`` on the log loss of a true-or-false label.
+
+    The prediction starts at the label's mean, and every tree, the first too, adds ``rate`` times its leaf.
+    """
 
     rate: float = 0.1
     per_split: int | None = None
@@ -197,11 +225,42 @@ class AdaptiveBoosting(_TreeLearner):
         return partial(_weighted_vote if self.classify else _weighted_median, self.trees)
 
 
-def tree_outputs(model: FittedModels) -> tuple[Column, list[float]]:
-    """For a single tree model, the array of every tree's value for a row, and the trees' weights."""
-    fit = model.only_fit()._replace(reader=lambda trees, _: lambda leaves: trees.value.take(leaves).T)
-    weights = fit.parts[model.part].trees.say.tolist() if model.part in fit.parts else []
-    return _read([fit], len(weights), F.lit(model.part)), weights
+class TreeByTree(NamedTuple):
+    """Arrays of the leaf that a row reaches in each tree and of its value, each tree's weight, and the label's mean."""
+
+    leaves: Column
+    values: Column
+    weights: list[float]
+    mean: float | None
+
+
+def tree_by_tree(model: FittedModels) -> TreeByTree:
+    """How the prediction of a single boosted model or shallow forest comes about."""
+    fit = model.only_fit()
+    if _is_deep(fit):
+        raise ValueError("A deep forest is not held whole, so it cannot be read tree by tree.")
+    ensemble = fit.parts.get(model.part)
+    weights, mean = (ensemble.trees.say.tolist(), float(ensemble.baseline)) if ensemble else ([], None)
+
+    def per_tree(read):
+        return _read([fit._replace(reader=lambda trees, _: partial(read, trees))], len(weights), F.lit(model.part))
+
+    leaves, values = per_tree(lambda _, leaves: leaves.T), per_tree(lambda trees, leaves: trees.value.take(leaves).T)
+    return TreeByTree(leaves.cast("array<int>"), values, weights, mean)
+
+
+def feature_importances(model: FittedModels) -> dict[str, float]:
+    """Each feature's share of what a single tree model takes off the squared error; all 0 if nothing is split."""
+    fit = model.only_fit()
+    gains = np.zeros(len(fit.features))
+    if ensemble := fit.parts.get(model.part):
+        tops = ensemble.trees.compact()
+        np.add.at(gains, tops.feature, tops.gain)
+        if ensemble.subtrees is not None:
+            nodes = subtrees.below(tops, ensemble.subtrees).select(F.inline(F.arrays_zip("feature", "gain")))
+            for feature, gain in collect_small(nodes.groupBy("feature").sum("gain")):
+                gains[feature] += gain
+    return dict(zip(fit.features, (gains / (gains.sum() or 1)).tolist(), strict=True))
 
 
 def _fit_ensembles(
@@ -215,10 +274,11 @@ def _fit_ensembles(
 ) -> dict[_TreeLearner, dict[int, _Ensemble]]:
     """Grow all that some learners with the same bins need. Those that read the same trees get the same mapping."""
 
-    def prepare(block):
-        part, matrix = block
-        inputs, outcomes, draws = np.split(matrix, [len(features), -1], axis=1)
-        return part, (binned(inputs, edges[part]), outcomes.T.copy(), (draws[:, 0] * 2**53).astype(np.uint64))
+    def prepare(batches):
+        for part, own in groupby(sorted(batches, key=itemgetter(0)), itemgetter(0)):
+            for matrices in batched(map(itemgetter(1), own), BATCHES_PER_BLOCK):
+                inputs, outcomes, draws = np.split(np.concatenate(matrices), [len(features), -1], axis=1)
+                yield part, (binned(inputs, edges[part]), outcomes.T.copy(), (draws[:, 0] * 2**53).astype(np.uint64))
 
     sharers = {}
     for each in learners:
@@ -226,9 +286,8 @@ def _fit_ensembles(
     banks, seats = _seat_lanes(list(sharers.values()), features, labels)
     key, work = learners[0].key, sum(len(bank.seed) * bank.per_split for bank in banks)
     drawn = rows.withColumn("_draw", seeded_uniform("rows", key, vector(features)))
-    blocks = training_blocks(drawn, [*features, *labels, "_draw"], key, sizes, work, np.asarray).map(prepare)
-    shared_folder(rows.sparkSession)
-    grown = grow(blocks, banks, baselines, sizes)
+    blocks = training_blocks(drawn, [*features, *labels, "_draw"], key, sizes, work, np.asarray)
+    grown, lower = grow(rows.sparkSession, blocks.mapPartitions(prepare), banks, baselines, sizes)
 
     def gather(part, lanes):
         for number, own in groupby(lanes, itemgetter(0)):
@@ -238,8 +297,8 @@ def _fit_ensembles(
 
     ensembles = {}
     for group, lanes in zip(sharers.values(), seats):
-        label = labels.index(group[0].label)
-        parts = {p: _Ensemble(Trees.join([*gather(p, lanes)]), baselines[p][label], edges[p]) for p in sizes}
+        label, table = labels.index(group[0].label), lower if subtrees.is_deep_forest(banks[lanes[0][0]]) else None
+        parts = {p: _Ensemble(Trees.join([*gather(p, lanes)]), baselines[p][label], edges[p], table) for p in sizes}
         ensembles |= dict.fromkeys(group, parts)
     return ensembles
 
@@ -251,8 +310,10 @@ def _seat_lanes(ensembles: list[list[_TreeLearner]], features: list[str], labels
         first, depth = sharers[0], max(each.depth or UNLIMITED for each in sharers)
         columns, label = tuple(features.index(name) for name in first.features), labels.index(first.label)
         for lane in first._lanes(max(each.trees for each in sharers), depth):
-            shape = (lane.rule, columns, label, lane.depth, min(lane.per_split, len(columns)), lane.stages, first.bins)
-            by_shape.setdefault(shape, []).append((number, lane))
+            if lane.depth == UNLIMITED and not lane.rule.bagged:
+                raise ValueError("Boosted trees need a depth.")
+            sizes = lane.depth, min(lane.per_split, len(columns)), lane.stages, first.bins, first.classes
+            by_shape.setdefault((lane.rule, columns, label, *sizes), []).append((number, lane))
     banks, seats = [], [[] for _ in ensembles]
     for (rule, columns, *sizes), waiting in by_shape.items():
         for seated in batched(waiting, TREES_PER_BANK):
@@ -273,7 +334,7 @@ def _read(fits: Sequence[_Fit], width: int, part: Column | str) -> Column:
         outputs = np.full((len(matrix), len(fits), width // len(fits)), np.nan)
         for parts, makers in sharers.values():
             if part in parts:
-                trees, baseline, edges = parts[part]
+                trees, baseline, edges, _ = parts[part]
                 readers = {place: make(trees, baseline) for place, make in makers.items()}
                 step = max(SCORED_CELLS // len(trees.say), 1)
                 for rows in (slice(start, start + step) for start in range(0, len(matrix), step)):
@@ -285,12 +346,55 @@ def _read(fits: Sequence[_Fit], width: int, part: Column | str) -> Column:
     return map_rows(predict, vector(fits[0].features), width, part)
 
 
-def _forest_mean(count: int, depth: int, min_split: int, trees: Trees, baseline: float) -> Callable:
+def _is_deep(fit: _Fit) -> bool:
+    return any(ensemble.subtrees is not None for ensemble in fit.parts.values())
+
+
+def _read_deep(fits: Sequence[_Fit], rows: DataFrame) -> DataFrame:
+    """Per ``_row``, the ``_verdicts`` of those fits that are deep forests, with null in the place of the others."""
+    forests = list({id(fit.parts): fit.parts for fit in fits if _is_deep(fit)}.values())
+    points = rows.select("_row", "_part", vector(fits[0].features).alias("point"))
+
+    def leaf_values(number, parts):
+        tops = {part: (ensemble.trees, ensemble.edges) for part, ensemble in parts.items()}
+        visits = points.mapInArrow(partial(_descend_tops, tops), _VISITS)
+        further = subtrees.leaf_values(visits.where("parcel > 0").drop("value"), next(iter(parts.values())).subtrees)
+        return further.union(visits.where("parcel = 0").select(*further.columns)).withColumn("forest", F.lit(number))
+
+    def verdict(fit):
+        number = list(map(id, forests)).index(id(fit.parts))
+        return f"{fit.verdict} FILTER (WHERE forest = {number} AND tree < {fit.trees})"
+
+    verdicts = ", ".join(verdict(fit) if _is_deep(fit) else "NULL" for fit in fits)
+    values = reduce(DataFrame.union, (leaf_values(*forest) for forest in enumerate(forests)))
+    return values.groupBy("_row").agg(F.expr(f"array({verdicts}) AS _verdicts"))
+
+
+def _descend_tops(tops: Mapping[int, tuple], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One visit per row and tree: to a leaf with its value, or to a subtree with the row's bins."""
+    for batch in batches:
+        for part, members in rows_by_label(batch["_part"].to_numpy()):
+            if part not in tops:
+                continue
+            trees, edges = tops[part]
+            step = max(SCORED_CELLS // len(trees.say), 1)
+            for own in (batch.take(members[start : start + step]) for start in range(0, len(members), step)):
+                bins = binned(to_matrix(own["point"]), edges)
+                leaves = trees.descend(bins).ravel()
+                tree, row = np.divmod(np.arange(len(leaves)), len(own))
+                listed = pa.FixedSizeListArray.from_arrays(bins.T[row].ravel(), len(bins)).cast(pa.list_(pa.int16()))
+                columns = [own["_row"].take(row), tree, trees.value[leaves], *subtrees.address(trees.subtree[leaves])]
+                yield pa.record_batch([*columns, listed], ["_row", "tree", "value", "parcel", "slot", "bins"])
+
+
+def _forest_verdict(count: int, depth: int, min_split: int, classes: int, trees: Trees, baseline: float) -> Callable:
     """Below a node that this forest would not have split, every node takes that node's value."""
     value = trees.value.copy()
     for level, nodes in enumerate(trees.only(slice(count)).levels()):
         closed = nodes[(trees.cut[nodes] != LEAF) & ((trees.rows[nodes] < min_split) | (level >= depth))]
         value[trees.left[closed]] = value[trees.left[closed] + 1] = value[closed]
+    if classes:
+        return lambda leaves: (value.take(leaves[:count, :, None]) == np.arange(classes)).sum(axis=0).argmax(axis=1)
     return lambda leaves: value.take(leaves[:count]).mean(axis=0)
 
 

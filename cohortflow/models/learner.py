@@ -27,8 +27,10 @@ from cohortflow.runtime import concurrently
 # Iterative learners give a task at most this many rows, and no less than this many operations per pass.
 ROWS_PER_TASK = 200_000
 MIN_WORK_PER_TASK = 500_000
+MIN_TASKS = 4
 
-Tables = Mapping[str, pa.Table]
+# What a fit has learned. A DataFrame is too large to fetch.
+Tables = Mapping[str, pa.Table | DataFrame]
 
 
 @dataclass(eq=False, kw_only=True)
@@ -155,15 +157,17 @@ def training_blocks(
 ) -> RDD:
     """The rows as evenly sized blocks for an iterative learner.
 
-    Parts are laid end to end before they are cut into partitions, so a task reports on few parts' models.
+    One half of every part is laid end to end, then the other, and that line is cut into partitions. So a task reports
+    on few parts' models, and never holds a whole part.
     """
     total = sum(sizes.values())
     busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total * work_per_row / MIN_WORK_PER_TASK))
-    partitions = max(math.ceil(total / ROWS_PER_TASK), busy, 2)
+    partitions = 2 * math.ceil(max(total / ROWS_PER_TASK, busy, MIN_TASKS) / 2)
     starts = dict(zip(sizes, (np.cumsum([0, *sizes.values()]) / total).tolist()))
     shares = {part: size / total for part, size in sizes.items()}
     place = F.expr(per_group("_part", starts)) + F.expr(per_group("_part", shares)) * seeded_uniform("block", key)
-    target = F.least((place * partitions).cast("int"), F.lit(partitions - 1))
+    half = F.floor(2 * seeded_uniform("half", key))
+    target = F.least(((half + place) * (partitions / 2)).cast("int"), F.lit(partitions - 1))
     spread = (
         rows.select("_part", vector(columns).alias("values"), target.alias("target"))
         .repartitionById(partitions, "target")

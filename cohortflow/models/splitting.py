@@ -6,6 +6,7 @@ also draws its candidate features, so a subtree comes out the same wherever and
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +20,18 @@ UNLIMITED = np.iinfo(np.int16).max
 NODES_AT_ONCE = 256
 CELLS_AT_ONCE = 1 << 16
 
+# ``parent`` is a place among the nodes that were split together, and ``subtree`` one in the table of subtrees.
 NODE = np.dtype(
-    [("path", "u8"), ("rows", "i8"), ("value", "f8"), ("tree", "i2"), ("level", "i2"), ("feature", "i2"), ("cut", "u2")]
+    [("path", "u8"), ("rows", "i8"), ("value", "f8"), ("subtree", "i8"), ("parent", "i4"), ("gain", "f4")]
+    + [("tree", "i2"), ("level", "i2"), ("feature", "i2"), ("cut", "u2")]
 )
 
 
 class Bank(NamedTuple):
-    """Trees that differ only in ``seed``, ``min_leaf``, ``min_split`` and ``rate``, which have one entry per tree."""
+    """Trees that differ only in ``seed``, ``min_leaf``, ``min_split`` and ``rate``, which have one entry per tree.
+
+    With ``classes``, the label is a class number, and each class is a target of its own.
+    """
 
     rule: type
     columns: np.ndarray
@@ -34,22 +40,31 @@ class Bank(NamedTuple):
     per_split: int
     stages: int
     bins: int
+    classes: int
     seed: np.ndarray
     min_leaf: np.ndarray
     min_split: np.ndarray
     rate: np.ndarray
 
+    @property
+    def cells(self) -> int:
+        """About how many numbers the histogram of one node has."""
+        return (2 + max(self.classes, 1)) * self.per_split * self.bins
+
 
 class Trees(NamedTuple):
-    """Five arrays over nodes, then each tree's ``root`` and its ``say`` in the ensemble.
+    """Seven arrays over nodes, then each tree's ``root`` and its ``say`` in the ensemble.
 
     A bin above ``cut`` leads to ``left`` + 1. A leaf is its own left child, and no bin is above its cut.
+    ``gain`` is what a split takes off the squared error. A leaf with a ``subtree`` goes on in their table.
     """
 
     feature: np.ndarray
     cut: np.ndarray
     left: np.ndarray
     value: np.ndarray
+    gain: np.ndarray
+    subtree: np.ndarray
     rows: np.ndarray
     root: np.ndarray
     say: np.ndarray
@@ -65,10 +80,12 @@ class Trees(NamedTuple):
         nodes = nodes[order]
         children = np.searchsorted(names(nodes["path"], nodes["tree"]), names(_left_path(nodes["path"]), nodes["tree"]))
         left = np.where(nodes["cut"] == LEAF, np.arange(len(nodes)), children).astype(np.int32)
-        roots = np.flatnonzero(nodes["level"] == 0)
-        fields = nodes["feature"].copy(), nodes["cut"].astype(np.uint8), left, nodes["value"].copy()
+        is_root, children = np.ones(len(nodes), bool), children[nodes["cut"] != LEAF]
+        is_root[children] = is_root[children + 1] = False
+        roots = np.flatnonzero(is_root)[np.lexsort((nodes["subtree"][is_root], nodes["tree"][is_root]))]
+        feature, *measures = (nodes[name].copy() for name in ("feature", "value", "gain", "subtree"))
         rows = np.minimum(nodes["rows"], np.iinfo(np.int32).max).astype(np.int32)
-        return cls(*fields, rows, roots[np.argsort(nodes["tree"][roots])], np.ones(len(roots))), order
+        return cls(feature, nodes["cut"].astype(np.uint8), left, *measures, rows, roots, np.ones(len(roots))), order
 
     @classmethod
     def join(cls, groups: Sequence["Trees"]) -> "Trees":
@@ -94,12 +111,12 @@ class Trees(NamedTuple):
         """The same trees without the nodes of any others."""
         used = np.sort(np.concatenate(list(self.levels())))
         left, root = np.searchsorted(used, self.left[used]), np.searchsorted(used, self.root)
-        return Trees(self.feature[used], self.cut[used], left, self.value[used], self.rows[used], root, self.say)
+        return Trees(*(field[used] for field in self[:-2]), root, self.say)._replace(left=left)
 
-    def descend(self, bins: np.ndarray) -> np.ndarray:
-        """For features-by-rows ``bins``, the leaf that each row reaches in each tree."""
+    def descend(self, bins: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
+        """For features-by-rows ``bins``, the leaf that each row reaches in each tree, or from its own of ``starts``."""
         row = np.arange(bins.shape[1])
-        reached = np.repeat(self.root[:, None], len(row), axis=1)
+        reached = np.repeat(self.root[:, None], len(row), axis=1) if starts is None else starts
         while ((cut := self.cut.take(reached)) != LEAF).any():
             above = bins.take(self.feature.take(reached) * np.intp(len(row)) + row) > cut
             reached = np.add(self.left.take(reached), above, dtype=np.intp)
@@ -119,7 +136,7 @@ def roots(bank: Bank, stage: int, rows: int) -> np.ndarray:
     """The open root of each tree of a stage."""
     nodes = np.zeros(len(bank.seed), NODE)
     nodes["path"], nodes["tree"] = scramble(bank.seed, stage), np.arange(len(nodes))
-    nodes["rows"], nodes["cut"] = rows, LEAF
+    nodes["rows"], nodes["cut"], nodes["parent"] = rows, LEAF, nodes["tree"]
     return nodes
 
 
@@ -142,10 +159,12 @@ def candidates(bank: Bank, nodes: np.ndarray) -> np.ndarray:
 
 
 def histogram(bank: Bank, features: np.ndarray, seating: Seating) -> np.ndarray:
-    """The rows and each statistic, summed per slot, bin and node."""
+    """The rows, each statistic and the weight of each class, summed per slot, bin and node."""
     bins, row, node, statistics = seating
+    if bank.classes:
+        statistics, classes = statistics[:1], statistics[1].astype(np.intp)
     nodes, step = features.shape[1], max(CELLS_AT_ONCE // max(len(row), 1), 1)
-    sums = np.empty((1 + len(statistics), bank.per_split, bank.bins, nodes))
+    sums = np.empty((1 + len(statistics) + bank.classes, bank.per_split, bank.bins, nodes))
     for first in range(0, bank.per_split, step):
         slots = features[first : first + step]
         places = (slots * bins.shape[1]).take(node, axis=1)
@@ -153,8 +172,12 @@ def histogram(bank: Bank, features: np.ndarray, seating: Seating) -> np.ndarray:
         cells = np.multiply(bins.take(places), nodes, dtype=np.intp)
         cells += node
         cells += np.arange(len(slots))[:, None] * (bank.bins * nodes)
-        for own, values in zip(sums[:, first : first + step], [None, *np.tile(statistics, len(slots))]):
+        tiled = np.tile(statistics, len(slots))
+        for own, values in zip(sums[:, first : first + step], [None, *tiled]):
             own[:] = np.bincount(cells.ravel(), values, own.size).reshape(own.shape)
+        if bank.classes:
+            own = sums[-bank.classes :, first : first + step]
+            own[:] = np.bincount((cells + classes * own[0].size).ravel(), tiled[0], own.size).reshape(own.shape)
     return sums
 
 
@@ -165,14 +188,15 @@ def split(bank: Bank, baseline: float, nodes: np.ndarray, features: np.ndarray,
         left[:, :, upper] += left[:, :, upper - 1]
     # From here on the weight and the weighted target come first. Without weights, the row count is the weight.
     first = int(bank.rule.weighted)
-    (weight, target), totals = left[first : first + 2], left[:, 0, -1]
+    (weight, *targets), totals = left[first : first + 1 + max(bank.classes, 1)], left[:, 0, -1]
     whole, rest = weight[:, -1:], weight[:, -1:] - weight
     allowed = np.minimum(weight, rest) >= np.maximum(bank.min_leaf[nodes["tree"]], 1e-12 * totals[first] + 1e-100)
-    contrast = np.square(target * whole - target[:, -1:] * weight) * allowed
+    contrast = reduce(np.add, (np.square(own * whole - own[:, -1:] * weight) for own in targets)) * allowed
     # Single precision makes gains that differ only by summation order tie, and ties go to the first.
     gains = (contrast / np.maximum(weight * rest, 1e-300)).astype(np.float32).reshape(-1, len(nodes))
     best = gains.argmax(axis=0)
-    worthwhile = gains[best, np.arange(len(nodes))] > 1e-24 * np.square(totals[first + 1])
+    gain = gains[best, np.arange(len(nodes))]
+    worthwhile = gain > 1e-24 * np.square(totals[first + 1])
     parents = np.flatnonzero(worthwhile & (totals[0] >= bank.min_split[nodes["tree"]]))
     slot, cut = np.divmod(best[parents], bank.bins)
 
@@ -182,8 +206,10 @@ def split(bank: Bank, baseline: float, nodes: np.ndarray, features: np.ndarray,
     halves = np.stack([below, left[:, slot, -1, parents] - below], axis=2).reshape(len(sums), -1)
     children["path"] = _left_path(children["path"]) + (np.arange(len(children), dtype=np.uint64) & np.uint64(1))
     children["level"] += 1
+    children["parent"] = parents.repeat(2)
     children["rows"], children["value"] = halves[0], bank.rule.node_value(halves[first:], baseline)
     decided["feature"][parents], decided["cut"][parents] = features[slot, parents], cut
+    decided["gain"][parents] = gain[parents] / totals[first, parents]
     return decided, children
 
 

@@ -1,129 +1,109 @@
-"""Growing many regression trees in the same Spark jobs (Panda et al., 2009; Sparks et al., 2015).
+"""Growing many trees in the same passes over partitioned rows (Panda et al., 2009; Sparks et al., 2015).
 
 MLlib fits one ensemble at a time, which for a boosting grid means over a hundred thousand passes. Here all candidates
-and folds advance together, under one rule. A node with more rows than a task should hold is split from histograms that
-tasks sum over their own rows. A node that fits a task has nothing to merge, so that task grows all that lies under it,
-and if it is a root, the later stages too. The trees are the same either way.
+and folds advance together. For each level, tasks sum histograms over their own rows, the sums are merged, and only
+the chosen splits come back. At every size that is how roots are split, and the rows stay where they are.
+
+Rows move only under small nodes that still have far to go (see ``subtrees``). The trees are the same either way.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import count
+from operator import itemgetter
 
 import numpy as np
 from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.models import splitting
+from cohortflow.models import histograms, splitting, subtrees
 from cohortflow.models.splitting import Bank, Seating, Trees
-from cohortflow.operators.matrices import collect_by_key, reduce_by_key, rows_by_label
+from cohortflow.operators.matrices import collect_by_key, reduce_by_key
+from cohortflow.runtime import concurrently, shared_folder
 
-TASK_ROWS = 65_536
-TASKS_PER_CORE = 4
 CHECKPOINT_EVERY = 10
+# A level whose histograms have no more cells than this is merged where it is fetched, which saves a shuffle.
+FETCHED_CELLS = 400_000
 
 # A part and a bank's number.
 Name = tuple[int, int]
+Nodes = dict[Name, np.ndarray]
 
 
 def grow(
-    blocks: RDD, banks: Sequence[Bank], baselines: Mapping[int, np.ndarray], sizes: Mapping[int, int]
-) -> dict[Name, Trees]:
-    """The trees of every stage, one stage after the other, per part and bank.
+    spark: SparkSession,
+    blocks: RDD,
+    banks: Sequence[Bank],
+    baselines: Mapping[int, np.ndarray],
+    sizes: Mapping[int, int],
+) -> tuple[dict[Name, Trees], DataFrame | None]:
+    """Per part and bank, the trees of one stage after the other; and the table of the deep forests' subtrees.
 
     ``blocks`` holds ``(part, (bins, labels, draws))``, ``baselines`` each part's label means and ``sizes`` its rows.
+    Banks that need different numbers of passes run side by side, so that none waits for another's levels.
     """
-
-    def finish(item):
-        (part, number), own_blocks = item
-        bank, (bins, labels, draws) = banks[number], (np.concatenate(arrays, axis=-1) for arrays in zip(*own_blocks))
-        stages = _stages(bank, baselines[part][bank.label], bins, labels[bank.label], draws)
-        return (part, number), Trees.join(list(stages))
-
-    names = [(part, number) for number in range(len(banks)) for part in sizes]
-    small = {name for name in names if sizes[name[0]] <= TASK_ROWS}
-    copies = blocks.flatMap(lambda block: ((name, block[1]) for name in small if name[0] == block[0]))
-    grown = _in_tasks(copies, [name for name in names if name in small], finish)
-    if large := [name for name in names if name not in small]:
-        grown |= _grow_in_passes(_Passes(blocks, banks, baselines, large), large, sizes)
-    return grown
-
-
-def _in_tasks(pieces: RDD, keys: Sequence, finish: Callable) -> dict:
-    """``finish((key, all its pieces))`` for every key, dealt evenly over the cluster."""
-    if not keys:
-        return {}
-    tasks = min(len(keys), TASKS_PER_CORE * pieces.context.defaultParallelism)
-    return pieces.groupByKey(tasks, {key: place for place, key in enumerate(keys)}.get).map(finish).collectAsMap()
-
-
-def _stages(bank: Bank, baseline: float, bins: np.ndarray, label: np.ndarray, draws: np.ndarray) -> Iterator[Trees]:
-    state, own_root = bank.rule.start(bank, draws), np.arange(len(bank.seed))[:, None]
-    for stage in range(1, bank.stages + 1):
-        seating = splitting.seat(bank, baseline, bins, label, state, own_root)
-        trees, _ = Trees.of_nodes(splitting.grow_subtrees(bank, baseline, splitting.roots(bank, stage, 0), seating))
-        review = _errors(bank, baseline, bins, label, state, trees) if bank.rule.reviews else None
-        trees.say[:], carry_on = bank.rule.judge(bank, review, stage)
-        yield trees
-        if not carry_on or stage == bank.stages:
-            return
-        state = _advance(bank, baseline, bins, label, state, trees, review)
-
-
-def _grow_in_passes(passes: "_Passes", due: list[Name], sizes: Mapping[int, int]) -> dict[Name, Trees]:
-    grown, stage = {name: [] for name in due}, 0
-    try:
-        while due:
-            stage += 1
-            tops = {name: splitting.roots(passes.bank(name)[0], stage, sizes[name[0]]) for name in due}
-            trees = _grow_stage(passes, tops)
-            reviewed = {name: (trees[name],) for name in due if passes.bank(name)[0].rule.reviews}
-            reviews = collect_by_key(passes.run(_errors, reviewed), _merge_errors) if reviewed else {}
-            due = []
-            for name, finished in trees.items():
-                bank, _ = passes.bank(name)
-                finished.say[:], carry_on = bank.rule.judge(bank, reviews.get(name), stage)
-                grown[name].append(finished)
-                if carry_on and stage < bank.stages:
-                    due.append(name)
-            passes.apply({name: (trees[name], reviews.get(name)) for name in due})
-    finally:
-        passes.release()
-    return {name: Trees.join(stages) for name, stages in grown.items()}
-
-
-def _grow_stage(passes: "_Passes", frontier: dict[Name, np.ndarray]) -> dict[Name, Trees]:
-    """One pass per level for the large nodes, then one shuffle of the rows under the small ones."""
-    banks = {name: passes.bank(name) for name in frontier}
+    shared_folder(spark)
+    by_pace, parcel_numbers = {}, count(1)
+    for number, bank in enumerate(banks):
+        settings = {(part, number): (bank, baselines[part][bank.label]) for part in sizes}
+        by_pace.setdefault((bank.rule.bagged, bank.rule.reviews, bank.depth), {}).update(settings)
+
+    def grow_alike(settings):
+        passes = _Passes(blocks, settings)
+        try:
+            return _grow_stages(spark, passes, sizes, parcel_numbers)
+        finally:
+            passes.release()
+
+    grown, tables = zip(*concurrently(spark, [partial(grow_alike, settings) for settings in by_pace.values()]))
+    tables = [table for table in tables if table is not None]
+    return reduce(dict.__or__, grown), reduce(DataFrame.union, tables) if tables else None
+
+
+def _grow_stages(
+    spark: SparkSession, passes: "_Passes", sizes: Mapping[int, int], parcel_numbers: Iterator[int]
+) -> tuple[dict[Name, Trees], DataFrame | None]:
+    banks = {name: bank for name, (bank, _) in passes.settings.items()}
+    grown, due, table = {name: [] for name in banks}, list(banks), None
+    for stage in count(1):
+        roots = {name: splitting.roots(banks[name], stage, sizes[name[0]]) for name in due}
+        tops, small = _grow_tops(passes, roots, sizes)
+        small = {n: subtrees.parcel_out(banks[n], nodes, sizes[n[0]], parcel_numbers) for n, nodes in small.items()}
+        if small:
+            rows = passes.run(_rows_by_parcel, {name: (nodes, tops[name]) for name, nodes in small.items()})
+            finished = subtrees.finish(rows, small, passes.settings)
+            if subtrees.is_deep_forest(banks[due[0]]):
+                table = subtrees.store(spark, finished)
+            else:
+                small = subtrees.fetch(finished)
+        trees = {name: Trees.of_nodes(np.concatenate([own, small.get(name, own[:0])]))[0] for name, own in tops.items()}
+
+        reviewed = {name: (trees[name],) for name in due if banks[name].rule.reviews}
+        reviews, due = collect_by_key(passes.run(_errors, reviewed), _merge_errors) if reviewed else {}, []
+        for name, own in trees.items():
+            own.say[:], carry_on = banks[name].rule.judge(banks[name], reviews.get(name), stage)
+            grown[name].append(own)
+            if carry_on and stage < banks[name].stages:
+                due.append(name)
+        if not due:
+            return {name: Trees.join(stages) for name, stages in grown.items()}, table
+        passes.apply({name: (trees[name], reviews.get(name)) for name in due})
+
+
+def _grow_tops(passes: "_Passes", frontier: Nodes, sizes: Mapping[int, int]) -> tuple[Nodes, Nodes]:
+    """One pass per level. Gives the nodes that are settled, and those that are better finished by a task."""
     closed, small = ({name: nodes[:0] for name, nodes in frontier.items()} for _ in range(2))
-
-    def split(opened, item):
-        (name, sums), (bank, baseline) = item, banks[item[0]]
-        return name, splitting.split(bank, baseline, opened[name], splitting.candidates(bank, opened[name]), sums)
-
-    def finish(item):
-        (name, place), pieces = item
-        bins, statistics = (np.concatenate(arrays, axis=1) for arrays in zip(*pieces))
-        row = np.arange(bins.shape[1])
-        seating = Seating(np.ascontiguousarray(bins), row, np.zeros_like(row), statistics)
-        return (name, place), splitting.grow_subtrees(*banks[name], small[name][[place]], seating)
-
     while frontier:
         requests = {name: (nodes, np.concatenate([closed[name], small[name]])) for name, nodes in frontier.items()}
-        splits = reduce_by_key(passes.run(_histogram, requests), np.add).map(partial(split, frontier)).collectAsMap()
-        frontier = {}
+        splits, frontier = passes.split(passes.run(_histogram, requests), frontier), {}
         for name, (decided, children) in splits.items():
-            bank, goes_on = banks[name][0], splitting.is_open(banks[name][0], children)
-            # Moving a node's rows only pays if its subtree may have about as many leaves.
-            moves = children["rows"] <= np.minimum(TASK_ROWS, 2.0 ** np.minimum(bank.depth - children["level"], 62))
+            bank, _ = passes.settings[name]
+            goes_on, moves = splitting.is_open(bank, children), subtrees.is_small(bank, children, sizes[name[0]])
             closed[name] = np.concatenate([closed[name], decided, children[~goes_on]])
             small[name] = np.concatenate([small[name], children[goes_on & moves]])
             if (goes_on & ~moves).any():
                 frontier[name] = children[goes_on & ~moves]
-
-    rows = passes.run(_rows_by_node, {name: (nodes, closed[name]) for name, nodes in small.items() if len(nodes)})
-    pieces = rows.flatMap(lambda item: (((item[0], place), piece) for place, piece in item[1]))
-    keys = {name: [(name, place) for place in range(len(nodes))] for name, nodes in small.items()}
-    subtrees = _in_tasks(pieces, [key for own in keys.values() for key in own], finish)
-    return {name: Trees.of_nodes(np.concatenate([closed[name], *map(subtrees.get, keys[name])]))[0] for name in closed}
+    return closed, {name: nodes for name, nodes in small.items() if len(nodes)}
 
 
 def _seating(bank: Bank, baseline, bins, label, state, opened: np.ndarray, others: np.ndarray) -> Seating:
@@ -132,14 +112,23 @@ def _seating(bank: Bank, baseline, bins, label, state, opened: np.ndarray, other
     return splitting.seat(bank, baseline, bins, label, state, node)
 
 
-def _histogram(bank: Bank, baseline, bins, label, state, opened: np.ndarray, others: np.ndarray) -> np.ndarray:
-    seating = _seating(bank, baseline, bins, label, state, opened, others)
-    return splitting.histogram(bank, splitting.candidates(bank, opened), seating)
+def _histogram(bank: Bank, baseline, bins, label, state, opened: np.ndarray, others: np.ndarray) -> histograms.Sums:
+    counted = histograms.needs_counting(bank, opened)
+    seating = _seating(bank, baseline, bins, label, state, opened[counted], np.concatenate([opened[~counted], others]))
+    return histograms.of_rows(splitting.histogram(bank, splitting.candidates(bank, opened[counted]), seating))
 
 
-def _rows_by_node(*arguments) -> list[tuple[int, tuple]]:
-    bins, row, node, statistics = _seating(*arguments)
-    return [(place, (bins[:, row[own]], statistics[:, own])) for place, own in rows_by_label(node)]
+def _decide(settings: Mapping[Name, tuple], frontier: Nodes, item: tuple[Name, histograms.Sums]) -> tuple:
+    """The name, and then its splits with what the next level can subtract from."""
+    name, merged = item
+    (bank, baseline), nodes = settings[name], frontier[name]
+    sums = histograms.complete(bank, nodes, merged)
+    splits = splitting.split(bank, baseline, nodes, splitting.candidates(bank, nodes), sums)
+    return name, (splits, histograms.for_children(bank, sums))
+
+
+def _rows_by_parcel(bank: Bank, baseline, bins, label, state, opened: np.ndarray, others: np.ndarray) -> list:
+    return subtrees.pack_rows(opened, _seating(bank, baseline, bins, label, state, opened, others))
 
 
 def _errors(bank: Bank, baseline, bins, label, state, trees: Trees) -> np.ndarray:
@@ -158,30 +147,43 @@ def _advance(bank: Bank, baseline, bins, label, state, trees: Trees, review: np.
 
 
 class _Passes:
-    """The cached blocks with each bank's state per row, advanced once per stage and checkpointed now and then."""
+    """The cached blocks, each with every bank's weights or residuals for its rows.
 
-    def __init__(self, blocks: RDD, banks: Sequence[Bank], baselines: Mapping[int, np.ndarray], names: Iterable[Name]):
-        self._banks = settings = {(part, n): (banks[n], baselines[part][banks[n].label]) for part, n in names}
+    Those advance once per stage and are checkpointed now and then. ``settings`` has each bank and its label's mean.
+    """
 
+    def __init__(self, blocks: RDD, settings: Mapping[Name, tuple[Bank, float]]):
         def start(block):
             part, (bins, labels, draws) = block
             return bins, labels, {name: b.rule.start(b, draws) for name, (b, _) in settings.items() if name[0] == part}
 
-        self._cached, self._stages = [blocks.map(start).persist(StorageLevel.MEMORY_AND_DISK)], 0
-
-    def bank(self, name: Name) -> tuple[Bank, float]:
-        """A bank and the mean of its label."""
-        return self._banks[name]
+        self.settings, self._stages, self._level_above = settings, 0, []
+        self._cached = [blocks.map(start).persist(StorageLevel.MEMORY_AND_DISK)]
 
     def run(self, task: Callable, requests: Mapping[Name, tuple]) -> RDD:
         """``(name, result)`` of ``task`` on every block, for each requested name with its arguments."""
-        return self._cached[-1].flatMap(partial(_on_block, self._banks, task, requests))
+        return self._cached[-1].flatMap(partial(_on_block, self.settings, task, requests))
+
+    def split(self, sums: RDD, frontier: Nodes) -> dict[Name, tuple]:
+        """Merge a level's histograms, and give its nodes with their splits and their children."""
+        banks, decide = {name: self.settings[name][0] for name in frontier}, partial(_decide, self.settings, frontier)
+        subtracts = any(map(histograms.subtracts, banks.values()))
+        if not subtracts and sum(len(frontier[name]) * bank.cells for name, bank in banks.items()) <= FETCHED_CELLS:
+            return {name: splits for name, (splits, _) in map(decide, collect_by_key(sums, histograms.merge).items())}
+
+        above = self._level_above
+        for level in above:
+            sums = sums.union(level.filter(lambda item: item[0] in banks).mapValues(itemgetter(1)))
+        decided = reduce_by_key(sums, histograms.merge).map(decide)
+        self._level_above = [decided.persist(StorageLevel.MEMORY_AND_DISK)] if subtracts else []
+        splits = decided.mapValues(itemgetter(0)).collectAsMap()
+        _unpersist(above)
+        return splits
 
     def apply(self, finished: Mapping[Name, tuple]) -> None:
         """Let later passes see a stage's trees. Banks that are not among them are done."""
-        for stale in self._cached[:-1]:
-            stale.unpersist()
-        advance = partial(_on_block, self._banks, _advance, finished)
+        _unpersist(self._cached[:-1])
+        advance = partial(_on_block, self.settings, _advance, finished)
         advanced = self._cached[-1].map(lambda block: (*block[:2], dict(advance(block))))
         self._cached = [self._cached[-1], advanced.persist(StorageLevel.MEMORY_AND_DISK)]
         self._stages += 1
@@ -189,8 +191,12 @@ class _Passes:
             advanced.checkpoint()
 
     def release(self) -> None:
-        for blocks in self._cached:
-            blocks.unpersist()
+        _unpersist([*self._cached, *self._level_above])
+
+
+def _unpersist(cached: Iterable[RDD]) -> None:
+    for blocks in cached:
+        blocks.unpersist()
 
 
 def _on_block(banks: Mapping[Name, tuple], task: Callable, requests: Mapping[Name, tuple], block: tuple) -> Iterator:

@@ -28,6 +28,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 class Bootstrap:
     """Random forests (Breiman, 2001): each tree sees each row a Poisson number of times. There is one stage."""
 
+    bagged = True
     reviews = False
     weighted = True
 
@@ -49,14 +50,27 @@ class Bootstrap:
         return bank.rate, True
 
 
+class ClassBootstrap(Bootstrap):
+    """A forest for class numbers. The classes' squared errors sum to Gini impurity; a leaf votes for the heaviest."""
+
+    @staticmethod
+    def statistics(state, label, baseline):
+        return np.broadcast_arrays(state.astype(float), label)
+
+    @staticmethod
+    def node_value(sums, baseline):
+        return sums[1:].argmax(axis=0)
+
+
 class SquaredLoss(Bootstrap):
     """Gradient boosting (Friedman, 2001): the state is what the trees so far add to the label's mean."""
 
+    bagged = False
     weighted = False
 
     @staticmethod
     def start(bank, draws):
-        return np.zeros((len(bank.seed), len(draws)), dtype=np.float32)
+        return np.zeros((len(bank.seed), len(draws)))
 
     @staticmethod
     def statistics(state, label, baseline):
@@ -68,7 +82,7 @@ class SquaredLoss(Bootstrap):
 
     @staticmethod
     def advance(bank: Bank, state: np.ndarray, label: np.ndarray, outputs: np.ndarray, review) -> np.ndarray:
-        return (state + bank.rate[:, None] * outputs).astype(np.float32)
+        return state + bank.rate[:, None] * outputs
 
     @staticmethod
     def prediction(added: np.ndarray, baseline: float) -> np.ndarray:
@@ -97,6 +111,7 @@ class LogLoss(SquaredLoss):
 class Reweighting(Bootstrap):
     """AdaBoost.R2 with linear loss (Drucker, 1997): the state is the row's weight. A bank holds one tree."""
 
+    bagged = False
     reviews = True
 
     @staticmethod

@@ -13,16 +13,17 @@ from cohortflow.functions.classes import digitize, ordinal_scores
 from cohortflow.functions.hashing import digest_bucket
 from cohortflow.functions.rowwise import array_total, first_max_position
 from cohortflow.models.bagging import Bagging
-from cohortflow.models.ensembles import AdaptiveBoosting, Forest, GradientBoosting, tree_outputs
+from cohortflow.models.ensembles import AdaptiveBoosting, Forest, GradientBoosting, tree_by_tree
 from cohortflow.models.learner import Learner, fit_models
 from cohortflow.models.linear import Linear
 from cohortflow.models.logistic import Logistic, MultinomialLogistic
-from cohortflow.models.mllib import SparkClassifier, SparkLearner, boosted_trees
+from cohortflow.models.mllib import SparkClassifier, SparkLearner
 from cohortflow.models.neighbours import Neighbours, TrainingNeighbours, class_shares
 from cohortflow.models.ordinal import Ordinal
 from cohortflow.operators import metrics
 from cohortflow.operators.imputation import MeanImputer
 from cohortflow.operators.neighbours import NeighbourSearch
+from cohortflow.operators.relational import stack
 from cohortflow.plans.preparation import steps
 from cohortflow.plans.preparation.model_inputs import ready_sides, self_completed
 from cohortflow.plans.preparation.stages import modelling_tables
@@ -39,6 +40,20 @@ FEATURES = study.CLINIC_FEATURES
 KNOWN_CLASS = f"sii BETWEEN {study.CLASSES[0]} AND {study.CLASSES[-1]}"
 
 
+def _final_model() -> GradientBoosting:
+    return GradientBoosting(features=study.STEADY_PREDICTORS, label=TOTAL, **candidates.FINAL_BOOSTING)
+
+
+def _whole_cohort_model() -> GradientBoosting:
+    return GradientBoosting(features=study.PREDICTORS, label=TOTAL, **candidates.WHOLE_COHORT_BOOSTING)
+
+
+def _ready_split(spark: SparkSession, data_dir: str, stage_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The classed rows of the train and the test split, each completed on its own."""
+    tables = modelling_tables(spark, data_dir, stage_dir)
+    return ready_sides(tables["train"].where(KNOWN_CLASS), tables["test"].where(KNOWN_CLASS))
+
+
 def _reduced(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return steps.reduce_columns(steps.read_cleaned(spark, data_dir, table, clean_outcomes=False))
 
@@ -52,11 +67,11 @@ def _ready_cohorts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return ready_sides(*concurrently(spark, [labelled, partial(_reduced, spark, data_dir, "new_participants")]))
 
 
-def _predict_new_cohort(spark: SparkSession, data_dir: str, output_dir: str | None, model: Learner) -> DataFrame:
-    train, new = _ready_cohorts(spark, data_dir)
+def _predict_new_cohort(train: DataFrame, new: DataFrame, model: Learner, output_dir: str | None) -> DataFrame:
+    folder = output_folder(train.sparkSession, output_dir, "severity")
     totals = model.fit(train).transform(new).withColumnRenamed("prediction", "predicted_total")
     predictions = totals.withColumn("sii", digitize("predicted_total", study.TUNED_EDGES))
-    write_csv(predictions.select("id", "sii"), f"{output_folder(spark, output_dir, 'severity')}/predictions")
+    write_csv(predictions.select("id", "sii"), f"{folder}/predictions")
     return predictions
 
 
@@ -69,14 +84,14 @@ def _hold_out(cohort: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def predict_severity_boosted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From raw tables and series to every new participant's total and class, by boosted trees; classes go to CSV."""
-    boosting = boosted_trees(trees=100, depth=3, rate=0.07, per_split=8, min_leaf=9, seed=study.SEED)
-    model = SparkLearner(estimator=boosting, features=study.PREDICTORS, label=TOTAL)
-    return _predict_new_cohort(spark, data_dir, output_dir, model).select("id", "predicted_total", "sii")
+    predictions = _predict_new_cohort(*_ready_cohorts(spark, data_dir), _whole_cohort_model(), output_dir)
+    return predictions.select("id", "predicted_total", "sii")
 
 
 def predict_severity_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From raw tables and series to every new participant's total and class, by a linear model; classes go to CSV."""
-    predictions = _predict_new_cohort(spark, data_dir, output_dir, Linear(features=study.KEY_FEATURES, label=TOTAL))
+    model = Linear(features=study.KEY_FEATURES, label=TOTAL)
+    predictions = _predict_new_cohort(*_ready_cohorts(spark, data_dir), model, output_dir)
     return predictions.select("id", *study.KEY_FEATURES, "predicted_total", "sii")
 
 
@@ -117,18 +132,36 @@ def evaluate_final_model(
     ``stage_dir`` reuses the output of ``prepare_study_tables``.
     """
     folder = output_folder(spark, output_dir, "evaluation")
-    tables = modelling_tables(spark, data_dir, stage_dir or f"{folder}/stages")
-    train, test = ready_sides(tables["train"].where(KNOWN_CLASS), tables["test"].where(KNOWN_CLASS))
-    boosting = boosted_trees(trees=50, depth=3, rate=0.1, per_split=10, min_leaf=8, seed=study.SEED)
-    model = SparkLearner(estimator=boosting, features=study.STEADY_PREDICTORS, label=TOTAL)
-    pairs = checkpoint(
-        metrics.label_pairs(model.fit(train).transform(test), "sii", digitize("prediction", study.TUNED_EDGES))
-    )
+    train, test = _ready_split(spark, data_dir, stage_dir or f"{folder}/stages")
+    scored = _final_model().fit(train).transform(test)
+    pairs = checkpoint(metrics.label_pairs(scored, "sii", digitize("prediction", study.TUNED_EDGES)))
     kappa = F.lit(metrics.kappa_of_pairs(pairs).first().kappa).cast("double")
     cells = metrics.confusion_cells(pairs, study.CLASSES, range(-1, len(study.CLASSES) + 1))
     return publish_csv(cells.toDF("sii", "predicted_sii", "n").withColumn("kappa", kappa), f"{folder}/confusion")
 
 
+def fit_final_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stage_dir: str | None = None
+) -> DataFrame:
+    """Fit the chosen boosted model on the train split, and show how each prediction builds up tree by tree.
+
+    One row per participant of either split and per synthetic training row. A prediction is ``start_total``, the mean
+    of the training rows, plus the ``contributions`` of the row's ``leaves``. The model is saved as ``model``.
+    """
+    train, test = _ready_split(spark, data_dir, stage_dir)
+    model = _final_model().fit(train)
+    save_model(spark, model, f"{output_folder(spark, output_dir, 'final-model')}/model")
+    trees = tree_by_tree(model)
+    return model.transform(stack({"train": train, "test": test}, "split")).select(
+        *("id", F.col("copy_no").cast("int"), "split", TOTAL, "sii"),
+        F.lit(trees.mean).cast("double").alias("start_total"),
+        trees.leaves.alias("leaves"),
+        F.transform(trees.values, lambda value: value * _final_model().rate).alias("contributions"),
+        F.col("prediction").alias("predicted_total"),
+        digitize("prediction", study.TUNED_EDGES).alias("predicted_sii"),
+    )
+
+
 def logistic_extreme_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold chances of being in the most severe class, and of being unaffected, with each fold's accuracy."""
     features, targets = ["age", "sex", "internet_hours"], {"severe": "sii > 2", "none": "sii < 1"}
@@ -201,7 +234,7 @@ def adaptive_boosting_regression(spark: SparkSession, data_dir: str) -> DataFram
     """Held-out participants' totals as the weighted median of adaptively reweighted trees."""
     train, test = _hold_out(read_cohort(spark, data_dir, FEATURES, having=[TOTAL]))
     model = AdaptiveBoosting(features=FEATURES, label=TOTAL, trees=50, depth=3).fit(train)
-    outputs, weights = tree_outputs(model)
+    _, outputs, weights, _ = tree_by_tree(model)
     per_tree = [outputs.alias("tree_predictions"), F.lit(weights).cast("array<double>").alias("tree_weights")]
     return model.transform(test).select("id", TOTAL, *per_tree, F.col("prediction").alias("predicted_total"))
 

@@ -6,7 +6,6 @@ from itertools import chain
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +13,9 @@ from cohortflow import study
 from cohortflow.functions.columns import columns_by_name
 from cohortflow.functions.hashing import digest_bucket
 from cohortflow.functions.rowwise import row_sum
-from cohortflow.models import mllib
 from cohortflow.models.components import PrincipalComponents
+from cohortflow.models.ensembles import Forest
+from cohortflow.models.likeliest import LikeliestValue
 from cohortflow.models.linear import Linear
 from cohortflow.models.polynomial import lasso_curves
 from cohortflow.operators import metrics
@@ -178,7 +178,7 @@ def lasso_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lasso_selected_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, depth: int = mllib.DEEPEST
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, depth: int | None = None
 ) -> DataFrame:
     """Held-out participants' likeliest total under a forest on the predictors that a lasso picks on the training rows.
 
@@ -193,9 +193,8 @@ def lasso_selected_forest(
         schema = f"id string, {TOTAL} double, alpha double, features array<string>, predicted_total double"
         return small_table(spark, [], schema)
 
-    forest = RandomForestClassifier(numTrees=100, maxDepth=depth, featureSubsetStrategy="sqrt", seed=study.SEED)
-    likeliest = mllib.LikeliestValue(estimator=forest, features=selection.selected, label=TOTAL)
-    scored = checkpoint(Pipeline(stages=[selection, likeliest]).fit(train).transform(test))
+    forest = Forest(features=selection.selected, label=TOTAL, depth=depth, per_split="sqrt", seed=study.SEED)
+    scored = checkpoint(Pipeline(stages=[selection, LikeliestValue(forest)]).fit(train).transform(test))
     write_csv(small_table(spark, selection.report(), LASSO_REPORT).coalesce(1), f"{folder}/coefficients")
     pairs = scored.groupBy(F.col(TOTAL).alias("true_label"), F.col("prediction").alias("predicted_label"))
     write_csv(metrics.class_report(pairs.agg(F.count("*").alias("n"))), f"{folder}/class_report")

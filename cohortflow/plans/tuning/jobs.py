@@ -2,22 +2,20 @@
 
 Jobs on the modelling tables take ``stage_dir``, to reuse the output of ``prepare_study_tables``. Grid searches
 save their best candidate, refitted on all rows, as ``model`` in their output folder. Untuned forests are grown in full,
-so they grow with the cohort; ``forest_depth`` bounds them.
+unless a ``forest_depth`` is given.
 """
 
 import json
-import math
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import study
 from cohortflow.functions.hashing import digest_bucket
 from cohortflow.functions.rowwise import holds
-from cohortflow.models import mllib
+from cohortflow.models.ensembles import Forest, feature_importances
 from cohortflow.models.linear import Linear
 from cohortflow.operators import metrics
 from cohortflow.operators.correlation import pairwise_correlations
@@ -59,10 +57,9 @@ def _search(
     return search.report
 
 
-def _forest_importances(rows: DataFrame, features: list[str], depth: int) -> dict[str, float]:
-    per_split = str(math.isqrt(len(features)))
-    forest = RandomForestRegressor(numTrees=300, maxDepth=depth, featureSubsetStrategy=per_split, seed=study.SEED)
-    return mllib.forest_importances(forest, rows, features, TOTAL)
+def _forest_importances(rows: DataFrame, features: list[str], depth: int | None) -> dict[str, float]:
+    forest = Forest(features=features, label=TOTAL, trees=300, depth=depth, per_split="sqrt", seed=study.SEED)
+    return feature_importances(forest.fit(rows))
 
 
 def compare_models(
@@ -287,7 +284,7 @@ def interaction_candidates(
     *,
     min_importance: float = 0.1,
     min_correlation: float = 0.5,
-    depth: int = mllib.DEEPEST,
+    depth: int | None = None,
 ) -> DataFrame:
     """Pairs of predictors worth an interaction term: both important to a deep forest, and correlated."""
     features = study.CLINIC_FEATURES

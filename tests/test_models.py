@@ -1,17 +1,19 @@
+import pickle
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from cohortflow.models import trees
+from cohortflow.models import histograms, subtrees, trees
 from cohortflow.models.binning import bin_edges
-from cohortflow.models.ensembles import AdaptiveBoosting, Forest, GradientBoosting
-from cohortflow.models.learner import fit_models
+from cohortflow.models.ensembles import AdaptiveBoosting, Forest, GradientBoosting, feature_importances
+from cohortflow.models.learner import fit_models, training_blocks
 from cohortflow.models.linear import Linear
 from cohortflow.models.logistic import Logistic
 from cohortflow.models.mllib import SparkLearner
@@ -21,7 +23,7 @@ from cohortflow.operators.sampling import replicate_rows
 from cohortflow.operators.stages import Resampled
 from cohortflow.selection.cross_validation import out_of_fold
 from cohortflow.sources.model_files import load_model, save_model
-from tests.support import assert_close, linear_fit, to_pandas
+from tests.support import assert_close, assert_same_rows, linear_fit, to_pandas
 
 FEATURES = ["a", "b", "c"]
 
@@ -50,9 +52,9 @@ def exhaustive_tree(x, y, weights, depth):
     return fitted
 
 
-@pytest.mark.parametrize("task_rows", [trees.TASK_ROWS, 0])
-def test_boosting_matches_exhaustive_trees_on_every_part(table, rows, monkeypatch, task_rows):
-    monkeypatch.setattr(trees, "TASK_ROWS", task_rows)
+@pytest.mark.parametrize("fetched_cells", [trees.FETCHED_CELLS, 0])
+def test_boosting_matches_exhaustive_trees_on_every_part(table, rows, monkeypatch, fetched_cells):
+    monkeypatch.setattr(trees, "FETCHED_CELLS", fetched_cells)
     monkeypatch.setattr(trees, "CHECKPOINT_EVERY", 2)
     boosted = partial(GradientBoosting, features=FEATURES, label="y", depth=2, rate=0.3)
     learners = {
@@ -77,6 +79,29 @@ def test_boosting_matches_exhaustive_trees_on_every_part(table, rows, monkeypatc
         assert_close(part.adaptive, np.quantile(outputs, 0.5, axis=0, weights=says, method="inverted_cdf"))
 
 
+def test_boosting_starts_at_the_mean_and_shrinks_the_first_tree(spark):
+    halves = spark.range(40, numPartitions=2).selectExpr("id", "id % 2 AS a", "100 * a AS y")
+    found = to_pandas(GradientBoosting(features=["a"], label="y", trees=1, rate=0.07).fit(halves).transform(halves))
+    assert_close(found.prediction, np.where(found.a, 53.5, 46.5))
+
+
+def test_deep_boosted_trees_are_alike_wherever_their_twigs_grow(table, monkeypatch):
+    learner = GradientBoosting(features=FEATURES, label="y", trees=3, depth=6, per_split=2, min_leaf=3)
+    by_tasks = learner.fit(table).transform(table).withColumnRenamed("prediction", "by_tasks")
+    monkeypatch.setattr(subtrees, "TWIG_ROWS", 0)
+    found = to_pandas(learner.fit(table).transform(by_tasks))
+    assert_close(found.prediction, found.by_tasks)
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_no_task_trains_on_a_whole_part(table, parts):
+    sizes = dict.fromkeys(range(parts), 600 // parts)
+    blocks = training_blocks(table.selectExpr("*", f"int(id % {parts}) AS _part"), FEATURES, "id", sizes, 1, len)
+    by_task = blocks.glom().collect()
+    assert len(by_task) >= 4 and all(by_task) and sum(rows for task in by_task for _, rows in task) == 600
+    assert max(rows / sizes[part] for task in by_task for part, rows in task) < 0.65
+
+
 def test_boosting_survives_losing_its_cached_blocks(table, monkeypatch):
     learner = GradientBoosting(features=FEATURES, label="y", trees=5, depth=1)
     undisturbed = learner.fit(table).transform(table).withColumnRenamed("prediction", "undisturbed")
@@ -87,16 +112,15 @@ def test_boosting_survives_losing_its_cached_blocks(table, monkeypatch):
         apply(passes, finished)
 
     monkeypatch.setattr(trees._Passes, "apply", lose_cache_then_apply)
-    monkeypatch.setattr(trees, "TASK_ROWS", 0)
     monkeypatch.setattr(trees, "CHECKPOINT_EVERY", 2)
     found = to_pandas(learner.fit(table).transform(undisturbed))
     assert_close(found.prediction, found.undisturbed)
 
 
-def test_a_forest_read_from_a_larger_one_equals_one_grown_alone(table, monkeypatch):
+def test_a_forest_read_from_a_larger_one_equals_one_grown_alone_without_subtraction(table, monkeypatch):
     small = Forest(features=FEATURES, label="y", trees=5, depth=2, min_split=250)
     shared = fit_models({"shared": small, "large": Forest(features=FEATURES, label="y", trees=20, depth=4)}, table)
-    monkeypatch.setattr(trees, "TASK_ROWS", 0)
+    monkeypatch.setattr(histograms, "subtracts", lambda bank: False)
     found = to_pandas(small.fit(table.repartition(5)).transform(shared.transform(table)))
     assert_close(found.shared, found.prediction)
     assert (found.large - found.y).std() < (found.shared - found.y).std() < found.y.std()
@@ -106,14 +130,54 @@ def test_an_untuned_forest_grows_in_full_and_alike_wherever_its_nodes_are_split(
     # Each label is far above all smaller ones together, so every split peels off the last few rows.
     steep = spark.range(1000, numPartitions=2).selectExpr("id", "id % 50 AS a", "id % 7 AS b", "pow(2, id % 50) AS y")
     forest = Forest(features=["a", "b"], label="y", trees=3, bins=64)
-    in_one_task = forest.fit(steep)
-    assert len(list(in_one_task.only_fit().parts[0].trees.levels())) > 20
-    monkeypatch.setattr(trees, "TASK_ROWS", 500)
-    scored = in_one_task.transform(steep).withColumnRenamed("prediction", "first")
+    from_high_up = forest.fit(steep)
+    assert len(list(from_high_up.only_fit().parts[0].trees.levels())) > 10
+    monkeypatch.setattr(subtrees, "SUBTREE_SHARE", 1)
+    scored = from_high_up.transform(steep).withColumnRenamed("prediction", "first")
     found = to_pandas(forest.fit(steep).transform(scored))
     assert_close([found["first"], found.prediction], [found.y, found.y])
 
 
+@pytest.mark.parametrize("settings", [{"label": "y", "per_split": 2}, {"label": "pmod(floor(y), 3)", "classes": 3}])
+def test_a_forest_in_a_table_equals_one_held_whole(table, monkeypatch, settings):
+    forest = partial(Forest, features=FEATURES, depth=7, min_split=6, **settings)
+    whole = fit_models({"few": forest(trees=3), "many": forest(trees=20)}, table, "fold")
+    monkeypatch.setattr(subtrees, "TOP_DEPTH", 2)
+    stored = fit_models({"stored_few": forest(trees=3), "stored_many": forest(trees=20)}, table, "fold")
+    assert stored.pick("stored_few").only_fit().parts[0].subtrees.count() > 40
+    found = to_pandas(stored.transform(whole.transform(table.withColumn("fold", F.col("id") % 3))))
+    assert_close(found[["stored_few", "stored_many"]], found[["few", "many"]])
+    assert found.many.isna().equals(found.fold == 2) and not found.few.equals(found.many)
+
+
+def test_what_is_fetched_of_a_full_forest_does_not_grow_with_its_rows(spark, monkeypatch):
+    fetched, collect = [], RDD.collect
+
+    def measured(rdd):
+        fetched.append(len(pickle.dumps(results := collect(rdd))))
+        return results
+
+    def fetched_bytes_and_stored_nodes(size):
+        columns = [f"pmod(hash(id, '{name}'), 30) AS {name}" for name in FEATURES]
+        rows = spark.range(size, numPartitions=2).selectExpr("id", *columns, "a + b + c + hash(id) % 9 AS y")
+        fetched.clear()
+        table = Forest(features=FEATURES, label="y", trees=4).fit(rows).only_fit().parts[0].subtrees
+        return sum(fetched), table.selectExpr("sum(size(value))").first()[0]
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    few, many = fetched_bytes_and_stored_nodes(1000), fetched_bytes_and_stored_nodes(20_000)
+    assert many[0] < 1.5 * few[0] < 10_000 and many[1] > 10 * few[1]
+
+
+def test_importances_are_shares_of_the_explained_variance(spark, monkeypatch):
+    grid = spark.range(4000, numPartitions=2).selectExpr("id", "id % 2 AS a", "id % 5 AS b", "id % 7 AS c")
+    forest = Forest(features=FEATURES, label="8 * a + b", trees=10)
+    in_tops = feature_importances(forest.fit(grid))
+    monkeypatch.setattr(subtrees, "SUBTREE_SHARE", 1)
+    assert in_tops == pytest.approx({"a": 16 / 18, "b": 2 / 18, "c": 0}, abs=0.003)
+    assert feature_importances(forest.fit(grid)) == pytest.approx(in_tops)
+
+
 def test_a_rare_flag_is_learned_under_both_codings(spark):
     flags = spark.range(12_000, numPartitions=2).selectExpr("id", "int(id % 50 = 0) AS rare", "1 - rare AS common")
     learners = {f"by_{name}": Forest(features=[name], label="100 * rare", trees=3) for name in ("rare", "common")}
@@ -146,13 +210,15 @@ def test_stored_models_predict_as_before(spark, table, tmp_path):
         "linear": Linear(**inputs),
         "forest": Forest(**inputs, trees=3, depth=3, min_split=100),
         "larger": Forest(**inputs, trees=20, depth=5),
+        "full": Forest(**inputs, trees=3),
         "adaptive": AdaptiveBoosting(**inputs, trees=3),
         "ordinal": Ordinal(GradientBoosting(**inputs, trees=4, rate=1.0, classify=True), [0, 5, 10]),
         "logistic": Logistic(features=FEATURES, label="y > 5"),
     }
     model = fit_models(learners, table)
     save_model(spark, model, f"{tmp_path}/model")
-    assert load_model(spark, f"{tmp_path}/model").transform(table).collect() == model.transform(table).collect()
+    loaded = load_model(spark, f"{tmp_path}/model")
+    assert_same_rows(to_pandas(loaded.transform(table)), to_pandas(model.transform(table)))
 
 
 def test_constant_labels_predict_themselves(table):
@@ -160,6 +226,7 @@ def test_constant_labels_predict_themselves(table):
     learners = {
         "logistic": Logistic(**inputs),
         "forest": Forest(**inputs, trees=2, depth=1),
+        "full": Forest(**inputs, trees=2),
         "adaptive": AdaptiveBoosting(**inputs, depth=1, classify=True),
         "boosted": GradientBoosting(**inputs, trees=2, depth=1, classify=True),
         "mllib": SparkLearner(**inputs, estimator=LogisticRegression()),

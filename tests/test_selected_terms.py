@@ -5,10 +5,10 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
 
 from cohortflow import study
-from cohortflow.models.mllib import LikeliestValue
+from cohortflow.models.ensembles import Forest
+from cohortflow.models.likeliest import LikeliestValue
 from cohortflow.models.polynomial import lasso_curves
 from cohortflow.plans.preparation.steps import read_cleaned
 from cohortflow.plans.regression.jobs import LASSO_CANDIDATES
@@ -85,11 +85,18 @@ def test_lasso_selected_forest(result, data_dir, tmp_path):
     assert_close(report.recall_score["weighted"], (found.predicted_total == found.pciat_total).mean())
 
 
+def test_the_lasso_selected_forest_follows_the_total_on_a_larger_cohort(spark, large_dir):
+    found = to_pandas(all_jobs()["lasso_selected_forest"](spark, large_dir))
+    assert len(found) > 250 and found.predicted_total.corr(found.pciat_total) > 0.2
+
+
 def test_any_number_can_be_a_class(spark):
-    rows = pd.DataFrame({"a": np.arange(130.0).repeat(8)}).eval("y = a / 4 - 3").iloc[3:]
+    rows = pd.DataFrame({"a": np.arange(130.0).repeat(8)}).eval("y = a / 4 - 3").iloc[3:].reset_index(names="id")
     table = spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False)).coalesce(2)
-    forest = RandomForestClassifier(numTrees=1, maxDepth=3, maxBins=200, bootstrap=False)
-    found = to_pandas(LikeliestValue(estimator=forest, features=["a"], label="y").fit(table).transform(table))
-    assert found.prediction.nunique() > 1 and set(found.prediction) <= set(rows.y)
-    commonest = LikeliestValue(estimator=forest, features=[], label="y").fit(table)
+    forest = partial(Forest, label="y", key="id", trees=15, bins=200)
+    found = to_pandas(LikeliestValue(forest(features=["a"])).fit(table).transform(table))
+    assert found.prediction.tolist() == found.y.tolist()
+    shallow = to_pandas(LikeliestValue(forest(features=["a"], depth=3)).fit(table).transform(table))
+    assert shallow.prediction.nunique() > 1 and set(shallow.prediction) <= set(rows.y)
+    commonest = LikeliestValue(forest(features=[])).fit(table)
     assert commonest.transform(table).first().prediction == -2.75
