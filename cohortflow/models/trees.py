@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.models import histograms, splitting, subtrees
 from cohortflow.models.splitting import Bank, Seating, Trees
+from cohortflow.models.subtrees import pack_rows
 from cohortflow.operators.matrices import collect_by_key, reduce_by_key
 from cohortflow.runtime import concurrently, shared_folder
 
@@ -128,7 +129,7 @@ def _decide(settings: Mapping[Name, tuple], frontier: Nodes, item: tuple[Name, h
 
 
 def _rows_by_parcel(bank: Bank, baseline, bins, label, state, opened: np.ndarray, others: np.ndarray) -> list:
-    return subtrees.pack_rows(opened, _seating(bank, baseline, bins, label, state, opened, others))
+    return pack_rows(opened, _seating(bank, baseline, bins, label, state, opened, others))
 
 
 def _errors(bank: Bank, baseline, bins, label, state, trees: Trees) -> np.ndarray:

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import ContextVar
+from threading import get_ident
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -23,7 +23,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-_SCRATCH: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+# Per thread, the folders of its innermost open ``Scratch``.
+_SCRATCH: dict[int, list[str] | None] = {}
 
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,7 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="cohortflow-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortflow-"))
+        folder = context.getCheckpointDir()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -56,11 +58,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored_table(df: DataFrame, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
+def stored_table(
+    df: DataFrame, name: str, options: Mapping[str, object] | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for large tables of which later steps read only some columns."""
     folder = output_folder(df.sparkSession, None, name)
-    df.write.options(**(options or {})).parquet(folder, compression="zstd")
-    if (scratch := _SCRATCH.get()) is not None:
+    df.write.options(**(options or {})).parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
+    if (scratch := _SCRATCH.get(get_ident())) is not None:
         scratch.append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
@@ -72,11 +76,11 @@ class Scratch:
         self._spark, self._folders = spark, []
 
     def __enter__(self) -> "Scratch":
-        self._outer = _SCRATCH.set(self._folders)
+        self._outer, _SCRATCH[get_ident()] = _SCRATCH.get(get_ident()), self._folders
         return self
 
     def __exit__(self, *failure) -> None:
-        _SCRATCH.reset(self._outer)
+        _SCRATCH[get_ident()] = self._outer
 
     def release(self) -> None:
         """Remove those tables, each a folder that ``stored_table`` has named and made. Nothing may read them later."""

@@ -1,6 +1,7 @@
 """Lasso selection as a stage before a forest, and powers as inputs of a lasso."""
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from cohortflow.models.ensembles import Forest
 from cohortflow.models.likeliest import LikeliestValue
 from cohortflow.models.polynomial import lasso_curves
 from cohortflow.plans.preparation.steps import read_cleaned
-from cohortflow.plans.regression.jobs import LASSO_CANDIDATES
+from cohortflow.plans.regression.jobs import LASSO_CANDIDATES, lasso_selected_forest
 from tests.support import assert_close, digest_folds, load_cohort, read_csv_folder, to_pandas
 
 
@@ -86,7 +87,7 @@ def test_lasso_selected_forest(result, data_dir, tmp_path):
 
 
 def test_the_lasso_selected_forest_follows_the_total_on_a_larger_cohort(spark, large_dir):
-    found = to_pandas(all_jobs()["lasso_selected_forest"](spark, large_dir))
+    found = to_pandas(lasso_selected_forest(spark, large_dir))
     assert len(found) > 250 and found.predicted_total.corr(found.pciat_total) > 0.2
 
 
