@@ -6,22 +6,26 @@
 3. Every point descends to a promising leaf, which gives it a radius that its neighbours must lie within.
 4. It descends again, into only those boxes that reach into that radius, so the result is exact.
 
+Boxes rule out little among twenty noisy coordinates. Points of small whole numbers therefore go through an equality
+join on their segments first (``segments``), and only what that cannot settle goes through the regions.
+
 Both sides are tables of ``part`` (an integer; parts are searched separately), ``key`` and ``point``
 (equally long arrays of doubles). Ties at 9 decimals go to the smaller donor key.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import Accumulator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.hashing import seeded_hash
 from cohortflow.operators import regions
 from cohortflow.operators.matrices import from_matrix, to_matrix
 from cohortflow.operators.region_index import RegionIndex, meet
+from cohortflow.operators.segments import MAX_LEVELS, Segments
 from cohortflow.runtime import checkpoint, collect_small, small_table
 
 
@@ -32,6 +36,7 @@ class NeighbourSearch:
     With ``slack`` above 0 the search is approximate at every size: it skips boxes that could only improve on a
     neighbour's distance by a factor of up to 1 + slack (Arya et al., 1998), and leaves ties open. A task holds at
     most about ``region_rows`` donors and a leaf ``leaf_rows``. ``compared`` counts the pairs that were measured.
+    ``levels`` says that most coordinates are whole numbers from 0 to less than that. It changes no exact result.
     """
 
     count: int
@@ -39,6 +44,11 @@ class NeighbourSearch:
     region_rows: int = 32_768
     leaf_rows: int = 256
     compared: Accumulator | None = None
+    levels: int | None = None
+
+    def __post_init__(self):
+        if self.levels is not None and not 2 <= self.levels <= MAX_LEVELS:
+            raise ValueError(f"Use from 2 to {MAX_LEVELS} levels.")
 
     def attach(self, rows: DataFrame, donors: DataFrame) -> DataFrame:
         """Add ``neighbours``: nearest first, each donor's ``key``, ``squared_distance`` and any ``payload`` array.
@@ -68,19 +78,62 @@ class NeighbourSearch:
         both = first_copies.where(F.col("copy") <= self.count).unionByName(
             tagged.select("part", "search", "point").distinct(), allowMissingColumns=True
         )
-        both = checkpoint(both.withColumn("region", F.col("part").cast("long")))
-        parts = collect_small(both.groupBy("region").agg(F.count("copy"), F.count("search"), F.max(F.size("point"))))
-        roots = small_table(both.sparkSession, parts, "region long, size long, visitors long, width int")
+        # Keys need not be unique, so ``id`` tells whether two steps of a search have met the same donor.
+        identity = F.xxhash64("copy", F.col("point").cast("string"))
+        both = checkpoint(both.withColumns({"region": F.col("part").cast("long"), "id": identity}))
+        parts = _count_regions(both)
         aim = regions.Aim(self.count, per_column, 1 if per_column or not parts else parts[0][-1], self.slack)
-        # Keys need not be unique, so ``id`` tells whether both descents have met the same donor.
-        identity = F.xxhash64("copy", F.col("point").cast("string")).alias("id")
-        donors = both.where("search IS NULL").select("region", "key", "point", "payload", identity)
+        if self.levels and parts:
+            return self._by_segments(both, Segments(parts[0][-1], self.levels, max(part[1] for part in parts)), aim)
+        return self._by_regions(both, parts, aim)
+
+    def _by_segments(self, both: DataFrame, segments: Segments, aim: regions.Aim) -> DataFrame:
+        """A short reach gives most points enough neighbours, and the reach that these set finds any nearer ones."""
+        donors, seekers = both.where("search IS NULL"), both.where("search IS NOT NULL")
+        indexed = donors.where(segments.fits()).select("region", "key", "point", "payload", "id")
+        listed = segments.codes(indexed, -1, F.lit(len(segments.columns) - 1)).withColumnRenamed("point", "donor")
+        asking = seekers.where(segments.fits()).select("region", "search", "point")
+        every_place = f"sequence(0, {segments.width - 1})"
+        places = f"filter({every_place}, at -> point[at] IS NULL)" if aim.per_column else "array(0)"
+        asking = asking.selectExpr(*(f"{name} AS {name}" for name in asking.columns), f"{places} AS places")
+
+        def hits(rows, beyond, within):
+            pairs = segments.codes(rows, beyond, within).join(listed, ["region", "code"])
+            if self.compared is not None:
+                self.compared.add(pairs.count())
+            measured = pairs.withColumn("squared_distance", segments.mean_square("point", "donor") * aim.scale)
+            by_place = measured.withColumn("place", F.expr("explode(IF(squared_distance IS NULL, NULL, places))"))
+            if aim.per_column:
+                value = F.expr("double(donor[place])")
+                by_place = by_place.where(value.isNotNull()).withColumn("payload", F.array(value))
+            return by_place.select("search", "place", "key", "squared_distance", "payload", "id")
+
+        near = checkpoint(self._best_once(hits(asking, -1, F.lit(segments.near))))
+        last = near.where(F.col("rank") == self.count).groupBy("search")
+        reach = last.agg(F.count("*").alias("served"), F.max("squared_distance").alias("farthest"))
+        within = F.floor(F.col("farthest") / aim.scale * F.size(F.array_compact("point")) + 1e-6)
+        settled = asking.join(reach, "search").where("served = size(places)").where(within <= segments.farthest)
+        farther = hits(settled.where(within > segments.near), segments.near, within)
+
+        # In even regions, unsettled points meet the indexed donors. In odd ones, all points meet the other donors.
+        rest = [
+            donors.withColumn("region", 2 * F.col("region") + (~segments.fits()).cast("int")),
+            seekers.join(settled, "search", "left_anti").withColumn("region", 2 * F.col("region")),
+            seekers.withColumn("region", 2 * F.col("region") + 1),
+        ]
+        rest = checkpoint(reduce(DataFrame.unionByName, rest))
+        by_regions = self._by_regions(rest, _count_regions(rest), aim)
+        return self._best_once(by_regions.unionByName(near).drop("rank").unionByName(farther))
+
+    def _by_regions(self, both: DataFrame, parts: list[Row], aim: regions.Aim) -> DataFrame:
+        roots = small_table(both.sparkSession, parts, "region long, size long, visitors long, width int")
+        donors = both.where("search IS NULL").select("region", "key", "point", "payload", "id")
         index = RegionIndex(donors, roots, max((part[1] for part in parts), default=0), self.region_rows)
 
         key_type = donors.schema["key"].dataType.simpleString()
         schema = f"search binary, place int, key {key_type}, squared_distance double, payload array<double>, id long"
         compare = partial(_compare, aim, self.leaf_rows, self.compared)
-        unbounded = "transform(point, x -> IF(x IS NULL, double('inf'), -1))" if per_column else "array(double('inf'))"
+        unbounded = f"transform({'point' if aim.per_column else 'array(NULL)'}, x -> IF(x IS NULL, double('inf'), -1))"
         seekers = both.where("search IS NOT NULL").selectExpr("region", "search", "point", f"{unbounded} AS radii")
         if not index.levels:
             # The roots have been counted above, and no other region is left for a second descent.
@@ -99,6 +152,17 @@ class NeighbourSearch:
         rank = F.row_number().over(Window.partitionBy("search", "place").orderBy(_closeness(), "key", "payload"))
         return hits.repartition("search").withColumn("rank", rank).where(F.col("rank") <= self.count)
 
+    def _best_once(self, hits: DataFrame) -> DataFrame:
+        """For hits that may repeat. Tasks drop all but their nearest before the shuffle."""
+        nearest = Window.partitionBy("search", "place").orderBy(_closeness(), "key", "payload", "id")
+        ranked = hits.withColumn("rank", F.dense_rank().over(nearest)).where(F.col("rank") <= self.count)
+        return ranked.dropDuplicates(["search", "place", "rank"])
+
+
+def _count_regions(both: DataFrame) -> list[Row]:
+    """Each region with its donors, its points and their width."""
+    return collect_small(both.groupBy("region").agg(F.count("copy"), F.count("search"), F.max(F.size("point"))))
+
 
 def _with_search_id(rows: DataFrame) -> DataFrame:
     """Equal points share a search. The salt keeps a very common point from landing in one task on the way back."""

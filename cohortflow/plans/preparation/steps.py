@@ -13,6 +13,7 @@ from cohortflow.functions.rowwise import known_count, null_count, row_mean, row_
 from cohortflow.operators import cleaning
 from cohortflow.operators.activity import ActivityRules, activity_features
 from cohortflow.operators.imputation import NeighbourImputer
+from cohortflow.operators.neighbours import NeighbourSearch
 from cohortflow.operators.relational import where_across
 from cohortflow.operators.sampling import stratified_split
 from cohortflow.runtime import checkpoint
@@ -68,7 +69,7 @@ def score_items(cohort: DataFrame, edges: Sequence[float] = study.STANDARD_EDGES
     Adds ``items_filled``.
     """
     respondents = checkpoint(where_across(cohort, known_count(study.ITEMS) > 0))
-    imputer = NeighbourImputer([study.ITEMS]).fit(respondents)
+    imputer = NeighbourImputer([study.ITEMS], search=NeighbourSearch(5, levels=study.ITEM_LEVELS)).fit(respondents)
     filled = imputer.transform(respondents.withColumn("items_filled", null_count(study.ITEMS)))
     totalled = filled.withColumns(
         {

@@ -6,6 +6,8 @@ from cohortflow.functions.columns import columns_by_name
 from cohortflow.functions.zones import Standard, ZoneRule
 
 ITEMS = [f"pciat_{number:02d}" for number in range(1, 21)]
+# An item is answered from 0 to 5.
+ITEM_LEVELS = 6
 
 # Each instrument has a season column and these numeric fields, in table order.
 INSTRUMENT_FIELDS = {
@@ -55,6 +57,17 @@ CODEBOOK_NAMES = dict(
         strict=True,
     )
 )
+# The codebook's names of the sensor columns that differ, and where a delivery has its tables.
+SENSOR_NAMES = {
+    "x": "X",
+    "y": "Y",
+    "z": "Z",
+    "non_wear_flag": "non-wear_flag",
+    "relative_date_pciat": "relative_date_PCIAT",
+}
+DELIVERED_NAMES = CODEBOOK_NAMES | SENSOR_NAMES
+COHORT_FILES = {"participants": "train.csv", "new_participants": "test.csv"}
+SERIES_FOLDERS = {"actigraphy": "series_train.parquet", "new_actigraphy": "series_test.parquet"}
 
 # Reports fold these wide column groups into one array each.
 PACKED_COLUMNS = {"bia_values": INSTRUMENTS["bia"], "pciat_items": ITEMS}

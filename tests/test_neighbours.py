@@ -74,6 +74,52 @@ def test_compared_pairs_grow_about_as_the_rows_and_slack_saves_most_of_them(spar
     assert compared(8000, 1) < 0.6 * many
 
 
+@pytest.fixture(scope="module")
+def answers():
+    """Made-up answers from 0 to 3, with copies, many ties, rows that miss most of them and values off the grid."""
+    random = np.random.default_rng(4)
+    values = (random.normal(1.5, 1, (700, 1)) + random.normal(0, 0.7, (700, 11))).round().clip(0, 3)
+    values[random.random(values.shape) < random.choice([0, 0.1, 0.8], (700, 1), p=[0.5, 0.45, 0.05])] = np.nan
+    values[::5], values[1::50, 3], values[2::50, 4], values[3] = values[7], 1.25, 300, np.nan
+    return pd.DataFrame(values).add_prefix("item").assign(id=range(700))
+
+
+def test_segments_find_what_comparing_all_pairs_finds(spark, answers):
+    table, items = spark.createDataFrame(pa.Table.from_pandas(answers)), list(answers.columns[:-1])
+    search, points = NeighbourSearch(5, levels=4), answers[items].to_numpy()
+    filled = NeighbourImputer([items], search=search).fit(table).transform(table)
+    assert_close(to_pandas(filled.sort("id").drop("id")), neighbour_filled(points, points))
+
+    rows = table.selectExpr("int(id % 2) AS part", "id AS key", f"array({', '.join(items)}) AS point")
+    for row in search.attach(rows, rows).collect():
+        order, distances = (values[:5] for values in by_distance(points[row.key], points[row.part :: 2], 11))
+        assert [other.key for other in row.neighbours or []] == (2 * order + row.part).tolist()
+        assert_close([other.squared_distance for other in row.neighbours or []], distances)
+
+
+def compared_share(spark, cohort, levels):
+    """Fill a table exactly, and give the share of the pairs of an incomplete row and any row that were measured."""
+    counter, points = spark.sparkContext.accumulator(0), cohort.to_numpy(float)
+    table = spark.createDataFrame(pa.Table.from_pandas(cohort.astype(float).reset_index()))
+    imputer = NeighbourImputer([list(cohort)], search=NeighbourSearch(5, compared=counter, levels=levels))
+    filled = to_pandas(imputer.fit(table).transform(table)).set_index("id").sort_index()
+    incomplete = np.flatnonzero(cohort.isna().any(axis=1))
+    assert_close(filled.iloc[incomplete[:300]], neighbour_filled(points[incomplete[:300]], points))
+    return counter.value / (len(incomplete) * len(cohort))
+
+
+def test_the_questionnaire_search_compares_a_small_and_shrinking_share(spark, large_dir):
+    respondents = load_cohort(large_dir)[study.ITEMS].dropna(how="all")
+    few, many = (compared_share(spark, respondents[::step], study.ITEM_LEVELS) for step in (4, 1))
+    assert many < 0.6 * few and many < 0.5 * compared_share(spark, respondents, None)
+
+
+def test_the_search_over_all_measures_compares_a_shrinking_share(spark, large_dir):
+    cohort = load_cohort(large_dir)[columns_by_name(study.RAW_PREDICTORS, suffix="_zone", invert=True)]
+    few, many = (compared_share(spark, cohort[::step], None) for step in (8, 2))
+    assert cohort.shape[1] == 41 and many < 0.9 * few
+
+
 def test_nearest_participants(result, data_dir):
     donors, new = load_cohort(data_dir)[FEATURES], load_cohort(data_dir, "new_participants")[FEATURES]
     nearest = [[values[:5] for values in by_distance(point, donors.to_numpy(), 7)] for point in new.to_numpy()]
