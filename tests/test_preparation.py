@@ -3,9 +3,11 @@ import pandas as pd
 import pytest
 
 from cohortflow import study
+from cohortflow.operators.imputation import MeanImputer
 from cohortflow.plans import equivalent_sql
 from cohortflow.plans.preparation import jobs, steps
-from tests.support import assert_close, load_cohort, neighbour_filled, run_sql, to_pandas
+from cohortflow.selection.cross_validation import expand_folds, store_filled_folds
+from tests.support import assert_close, assert_same_rows, load_cohort, neighbour_filled, run_sql, to_pandas
 
 
 def cleaned_with_pandas(data_dir):
@@ -81,3 +83,11 @@ def test_preparation_resumes_after_a_half_written_stage(spark, odd_dir, tmp_path
     expected.loc[scored.index, outcomes] = scored[outcomes]
     assert found.query("destination == 'train'").index.tolist() == scored.index.tolist()
     assert_close(found.drop(columns="destination"), expected[[*study.PREDICTORS, *outcomes]])
+
+
+def test_folds_stored_as_patches_equal_the_filled_copies(spark):
+    table = spark.range(90).selectExpr("id", "IF(id % 4 = 0, NULL, id / 2) AS a", "nullif(id % 7, 1) AS b", "-id AS y")
+    rows = expand_folds(table.selectExpr("*", "int(id % 3) AS fold", "array(a, b) AS original"), 3, refit=True)
+    filled = MeanImputer(["a", "b"], "fold").fit(rows.where("NOT held_out")).transform(rows)
+    patched = store_filled_folds(table, filled, "id", ["a", "b"])
+    assert_same_rows(to_pandas(patched), to_pandas(filled.drop("original")))
