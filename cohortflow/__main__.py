@@ -27,7 +27,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--input", required=True, help="the folder that holds the Parquet tables")
+        command.add_argument("--input", required=True, help="the folder that holds the Parquet tables or the delivery")
         command.add_argument(
             "--output", help="a folder for the job's files and its result; without it, the result is shown"
         )

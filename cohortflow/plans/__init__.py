@@ -31,8 +31,13 @@ def all_jobs() -> dict[str, Job]:
 
 
 def equivalent_sql(name: str) -> str | None:
-    """The SQL statement of this name, with each ``{{other}}`` replaced by that statement; None if there is none."""
+    """The expanded SQL statement of this name; None if there is none."""
     for area in resources.files(__name__).iterdir():
         if area.is_dir() and (file := area / f"{name}.sql").is_file():
-            return re.sub(r"\{\{(\w+)}}", lambda other: equivalent_sql(other[1]), file.read_text())
+            return expand_sql(file.read_text())
     return None
+
+
+def expand_sql(statement: str) -> str:
+    """A statement with each ``{{other}}`` replaced by the statement of that name."""
+    return re.sub(r"\{\{(\w+)}}", lambda other: equivalent_sql(other[1]), statement)

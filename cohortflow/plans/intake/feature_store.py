@@ -25,15 +25,15 @@ class FeatureStore:
     def deliver(self, samples: DataFrame, name: str | None = None) -> None:
         """Recompute the delivered wearers from these samples alone.
 
-        A delivery is known by its content, so the same samples take effect once, whatever their files are called.
-        It is an error if a ``name`` comes again with other samples.
+        Every new ``name`` takes effect once, and it is an error if it comes again with other samples. A delivery
+        without a name is known by its content, whatever its files are called.
         """
         if name == UNNAMED:
             raise ValueError(f"The name {UNNAMED!r} is reserved.")
         digest, known = _content_digest(samples), [label.rpartition("-") for label in self.table.labels()]
         if any(earlier == name and content != digest for earlier, _, content in known):
             raise ValueError(f"A delivery named {name!r} has been applied before, with other samples.")
-        if any(content == digest for _, _, content in known):
+        if any(content == digest and name in (None, earlier) for earlier, _, content in known):
             return
         features = checkpoint(activity_features(samples, self.rules))
         stored = self.table.lookup(features.select("id")).select("id", F.lit("replaced").alias("origin"))

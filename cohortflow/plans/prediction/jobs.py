@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortflow import study
 from cohortflow.functions.classes import digitize, ordinal_scores
 from cohortflow.functions.hashing import digest_bucket
-from cohortflow.functions.rowwise import array_total, first_max_position
+from cohortflow.functions.rowwise import array_total, first_max_position, null_count
 from cohortflow.models.bagging import Bagging
 from cohortflow.models.ensembles import AdaptiveBoosting, Forest, GradientBoosting, tree_by_tree
 from cohortflow.models.learner import Learner, fit_models
@@ -21,17 +21,19 @@ from cohortflow.models.mllib import SparkClassifier, SparkLearner
 from cohortflow.models.neighbours import Neighbours, TrainingNeighbours, class_shares
 from cohortflow.models.ordinal import Ordinal
 from cohortflow.operators import metrics
+from cohortflow.operators.activity import ActivityRules, activity_features
 from cohortflow.operators.imputation import MeanImputer
 from cohortflow.operators.neighbours import NeighbourSearch
 from cohortflow.operators.relational import stack
 from cohortflow.plans.preparation import steps
-from cohortflow.plans.preparation.model_inputs import ready_sides, self_completed
+from cohortflow.plans.preparation.model_inputs import IMPUTED, ready_sides, self_completed
 from cohortflow.plans.preparation.stages import modelling_tables
 from cohortflow.plans.tuning import candidates, final_selection
 from cohortflow.plans.tuning.jobs import compare_tuned_models
 from cohortflow.runtime import checkpoint, concurrently, output_folder
 from cohortflow.selection.cross_validation import expand_folds
 from cohortflow.sources.delimited import publish_csv, write_csv
+from cohortflow.sources.delivery import read_delivery
 from cohortflow.sources.model_files import load_model, save_model
 from cohortflow.sources.tables import read_cohort
 
@@ -95,6 +97,38 @@ def predict_severity_linear(spark: SparkSession, data_dir: str, output_dir: str
     return predictions.select("id", *study.KEY_FEATURES, "predicted_total", "sii")
 
 
+def predict_from_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files: Mapping[str, str] | None = None,
+    headers: Mapping[str, str] = study.DELIVERED_NAMES,
+) -> DataFrame:
+    """From a raw delivery of CSV cohorts and per-wearer sensor folders to every new participant's class, as CSV.
+
+    It prepares, fits and predicts like ``predict_severity_boosted``. ``files`` says where under ``data_dir`` a table
+    lies if not in its usual place, and ``headers`` what columns are called. Nothing is written if a file lacks one.
+    The result also has each participant's sensor features and the number of predictors that had to be filled.
+    """
+    tables = read_delivery(spark, data_dir, study.COHORT_FILES | study.SERIES_FOLDERS | dict(files or {}), headers)
+
+    def reduced(cohort):
+        features = checkpoint(activity_features(tables[study.SERIES_OF[cohort]], ActivityRules()))
+        cleaned = steps.clean_cohort(tables[cohort].distinct(), features, clean_outcomes=False)
+        return steps.reduce_columns(cleaned), features
+
+    def labelled():
+        return steps.score_items(reduced("participants")[0], study.CLOSED_EDGES)
+
+    train, (new, features) = concurrently(spark, [labelled, partial(reduced, "new_participants")])
+    predictions = _predict_new_cohort(*ready_sides(train, new), _whole_cohort_model(), output_dir)
+    inputs = new.select("id", null_count(IMPUTED).alias("predictors_missing")).join(features, "id", "left")
+    return inputs.join(predictions.select("id", "predicted_total", "sii"), "id").select(
+        "id", *study.ACTIVITY_FEATURES, "predictors_missing", "predicted_total", "sii"
+    )
+
+
 def predict_with_saved_model(
     spark: SparkSession,
     data_dir: str,

@@ -8,27 +8,20 @@ from pyspark.sql.types import StructType
 from cohortflow.functions.columns import quote
 from cohortflow.sources.tables import nan_as_null
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(df: DataFrame, path: str, *, quote_all: bool = False) -> None:
     """Write a new folder of headered CSV files, one per partition."""
-    df.write.options(**_DIALECT).csv(path, header=True, quoteAll=quote_all)
+    df.write.options(**DIALECT).csv(path, header=True, quoteAll=quote_all)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: StructType | str,
-    *,
-    multi_line: bool = True,
-    check_header: bool = True,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, multi_line: bool = True) -> DataFrame:
     """Read headered CSV, failing on a header or a value that does not fit the schema.
 
     Turn ``multi_line`` off for very large files without line breaks in their values, so that they can be split.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=not check_header)
+    reader = spark.read.schema(schema).options(**DIALECT, enforceSchema=False)
     return nan_as_null(reader.csv(path, header=True, multiLine=multi_line, mode="FAILFAST"))
 
 
@@ -43,7 +36,7 @@ def write_delimited(df: DataFrame, path: str, *, separator: str = "\t", comment:
     first, *rest = df.columns
     commented = df.toDF(f"{comment} {first}", *rest)
     # The writer quotes a line that starts with its own comment mark, so it is given one that never occurs.
-    commented.write.options(**_DIALECT, comment="\x01").csv(path, sep=separator, header=True)
+    commented.write.options(**DIALECT, comment="\x01").csv(path, sep=separator, header=True)
 
 
 def read_delimited(
@@ -56,5 +49,5 @@ def read_delimited(
     comment: str = "#",
 ) -> DataFrame:
     """Read all or some columns of headerless text, skipping comment lines."""
-    rows = spark.read.schema(schema).options(**_DIALECT).csv(path, sep=separator, comment=comment, mode="FAILFAST")
+    rows = spark.read.schema(schema).options(**DIALECT).csv(path, sep=separator, comment=comment, mode="FAILFAST")
     return nan_as_null(rows.selectExpr(*map(quote, columns)) if columns else rows)

@@ -12,35 +12,39 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from cohortflow.functions.columns import literal, quote
 from cohortflow.runtime import collect_small
 from cohortflow.sources.csv_lines import DECIMAL_PATTERN, INTEGER_PATTERN, MISSING_TOKENS
-from cohortflow.sources.delimited import read_csv
-from cohortflow.sources.folders import literal_path
+from cohortflow.sources.csv_records import CsvRecords
+from cohortflow.sources.delimited import DIALECT
 
 
-def read_headered_csv(spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str]) -> DataFrame:
+def read_headered_csv(
+    spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str], *, multi_line: bool = True
+) -> DataFrame:
     """Every record of a file, folder or pattern, as ``schema``. ``headers`` gives a column's name in the files.
 
     Each file is matched by its own header, and columns that are not declared are ignored. An empty field, ``NA``
     and ``NaN`` are null. An absent column is an error at once, and a record that does not fit is one when it is read.
+    A large file is read by many tasks; see ``CsvRecords``, also for ``multi_line``.
     """
-    tables = []
-    for header, files in _files_by_header(spark, path).items():
+    texts, tables = CsvRecords(spark, path, multi_line=multi_line), []
+    options = {name: str(value) for name, value in DIALECT.items()} | {"mode": "FAILFAST"}
+    for header, files in _files_by_header(texts).items():
         wanted = [headers.get(name, name) for name in schema.names]
-        if unclear := [name for name in wanted if header.count(name) != 1]:
-            raise ValueError(f"{files[0]} needs exactly one column of each of these names: {', '.join(unclear)}.")
+        if unclear := ", ".join(name for name in wanted if header.count(name) != 1):
+            raise ValueError(f"{unquote(files[0])} needs exactly one column of each of these names: {unclear}.")
         fields = ", ".join(f"field_{place} string" for place in range(len(header)))
         typed = [_typed(f"field_{header.index(name)}", name, field) for name, field in zip(wanted, schema, strict=True)]
-        tables.append(read_csv(spark, list(map(literal_path, files)), fields, check_header=False).selectExpr(*typed))
+        # Filters cannot be pushed through a generator, so a record is parsed only once.
+        parsed = F.inline(F.array(F.from_csv("record", fields, options)))
+        tables.append(texts.records().where(F.col("file").isin(files)).select("file", parsed).selectExpr(*typed))
     if not tables:
         raise ValueError(f"{path} holds no file with a header.")
     return reduce(DataFrame.union, tables)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("number"))
+def _files_by_header(texts: CsvRecords) -> dict[tuple[str, ...], list[str]]:
     files = {}
-    for file, line in sorted(collect_small(numbered.groupBy("file_path").agg(F.min_by("value", "number")))):
-        files.setdefault(tuple(next(csv.reader([line]))), []).append(unquote(file))
+    for file, line in sorted(collect_small(texts.headers())):
+        files.setdefault(tuple(next(csv.reader([line]))), []).append(file)
     return files
 
 
@@ -51,6 +55,6 @@ def _typed(text: str, header: str, field: StructField) -> str:
         pattern = rf"{INTEGER_PATTERN}(?:\.0*)?" if isinstance(field.dataType, IntegerType) else DECIMAL_PATTERN
         number = f"try_cast(try_cast({text} AS double) AS {kind})"
         fits = f"{text} RLIKE {literal(rf'\A{pattern}\z')} AND abs(double({number})) < double('inf')"
-        complaint = f"concat({literal(f'Column {header} holds no {kind} but ')}, {text}, ' in ', input_file_name())"
+        complaint = f"concat({literal(f'Column {header} holds no {kind} but ')}, {text}, ' in ', file)"
         value = f"IF({fits}, {number}, raise_error({complaint}))"
     return f"IF(nvl({text}, '') IN ({', '.join(map(literal, MISSING_TOKENS))}), NULL, {value}) AS {quote(field.name)}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
 from cohortflow import study
-from cohortflow.functions.columns import columns_by_type, quote, with_sql
+from cohortflow.functions.columns import columns_by_type, quote, require_columns, with_sql
 
 
 def nan_as_null(df: DataFrame) -> DataFrame:
@@ -15,7 +15,10 @@ def nan_as_null(df: DataFrame) -> DataFrame:
 
 
 def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(study.SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Spark would read an absent column as null, so the stored columns are checked first."""
+    path, schema = f"{data_dir}/{table}.parquet", study.SCHEMAS[table]
+    require_columns(spark.read.parquet(path), schema.names, f"read {path}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -1,3 +1,6 @@
+import csv
+
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql.types import StructType
@@ -12,8 +15,19 @@ from tests.support import assert_same_rows
 SCHEMA = "id string, age int, note string, x double"
 
 
-def load(spark, path):
-    return sorted(read_headered_csv(spark, str(path), StructType.fromDDL(SCHEMA), {"age": "Demos-Age"}).collect())
+def read(spark, path, **options):
+    return read_headered_csv(spark, str(path), StructType.fromDDL(SCHEMA), {"age": "Demos-Age"}, **options)
+
+
+def load(spark, path, **options):
+    return sorted(read(spark, path, **options).collect())
+
+
+@pytest.fixture
+def small_blocks(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_a_callers_files_become_the_given_tables(spark, odd_dir, tmp_path):
@@ -34,6 +48,23 @@ def test_awkward_values_survive_the_round_trip(spark, tmp_path):
     assert load(spark, tmp_path / "csv") == rows
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, small_blocks, tmp_path, line_end):
+    # Some notes look like records or headers, and one is longer than several blocks.
+    tricky = ['a\n00001,1,"b",2\n', "\n\n", '"\n"', 'x,"\r\n",y', "\nid,Demos-Age,note,x\n", 'say "hi"', "plain"]
+    notes = [*np.random.default_rng(0).choice(tricky, 2000).tolist(), "1,2,3,4\n" * 2000, *["plain"] * 2000]
+    rows = [(f"{number:05d}", number, note, number / 4) for number, note in enumerate(notes)]
+    with open(tmp_path / "site.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "Demos-Age", "note", "x"), *rows])
+    found = sorted(read(spark, tmp_path).selectExpr("*", "spark_partition_id()").collect())
+    assert [row[:-1] for row in found] == rows and len({row[-1] for row in found}) > 10
+
+
+def test_a_bare_quote_is_text_if_no_value_holds_a_line_break(spark, tmp_path):
+    (tmp_path / "site.csv").write_text('id,Demos-Age,note,x\n01,7,5" tall,1\n\n02,8,b,2')
+    assert load(spark, tmp_path, multi_line=False) == [("01", 7, '5" tall', 1.0), ("02", 8, "b", 2.0)]
+
+
 def test_each_file_is_matched_by_its_own_header(spark, tmp_path):
     (tmp_path / "site [1].csv").write_text('﻿id,Demos-Age,note,x\r\n01,7.0,"NA",NaN\r\n')
     (tmp_path / "site 2.csv").write_text('x,other,note,Demos-Age,id\n1e2,?,"",NA,02\n')
@@ -48,6 +79,9 @@ def test_each_file_is_matched_by_its_own_header(spark, tmp_path):
         ("id,Demos-Age,note,x\n01,7.5,a,1\n", "Demos-Age holds no int but 7.5"),
         ("id,Demos-Age,note,x\n01,7,a,1d\n", "x holds no double but 1d"),
         ("id,Demos-Age,note,x\n01,7,a\n", "MALFORMED_RECORD"),
+        ("id,Demos-Age,note,x\n01,7,a,1,2\n", "MALFORMED_RECORD"),
+        ('id,Demos-Age,note,x\n01,7,"a,1\n02,7,b,1\n', "never closed"),
+        ('id,Demos-Age,note,x\n01,7,5",1\n02,7,6",1\n', "quote inside an unquoted value"),
     ],
 )
 def test_a_file_that_does_not_fit_is_refused(spark, tmp_path, text, message):

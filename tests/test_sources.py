@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 
 from cohortflow import study
 from cohortflow.__main__ import main
+from cohortflow.operators.activity import ActivityRules
+from cohortflow.plans.intake.feature_store import FeatureStore
 from cohortflow.plans.intake.jobs import upsert_activity_features
 from cohortflow.runtime import small_table
 from cohortflow.sources import csv_lines, delimited, series_tree
 from cohortflow.sources.keyed_table import KeyedTable
+from cohortflow.sources.tables import read_table
 from tests.support import assert_close, series_table
 
 SCHEMA = "id string, age int, note string, x double"
@@ -126,6 +129,19 @@ def test_every_new_delivery_is_applied_and_a_repeated_one_is_not(spark, tmp_path
         deliver("d", delivery="week-3")
 
 
+def test_a_new_name_applies_content_that_came_before(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path), ActivityRules(min_bouts=1))
+    for name, bouts, stored in [("jan", 1, 1), ("feb", 2, 2), ("mar", 1, 1), ("feb", 2, 1)]:
+        store.deliver(spark.createDataFrame(series_table("a", [(at, 3, 0.5, 1.0) for at in range(bouts)])), name)
+        assert store.table.read().first().mvpa192 == stored
+
+
+def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
+    pq.write_table(series_table("a", [(0, 3, 0.1, 1.0)]).drop_columns("enmo"), tmp_path / "actigraphy.parquet")
+    with pytest.raises(ValueError, match="no column enmo"):
+        read_table(spark, str(tmp_path), "actigraphy")
+
+
 def test_command_line_passes_locations_and_cutoffs(spark, odd_dir, tmp_path):
     main(["activity_features", "--input", odd_dir, "--output", str(tmp_path), "--set", 'cutoffs={"brisk": 0.2}'])
     assert spark.read.csv(f"{tmp_path}/activity_features", header=True).columns == ["id", "brisk", "positive_anglez"]
