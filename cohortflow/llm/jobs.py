@@ -122,8 +122,8 @@ def cut_repeated_passages(
 ) -> DataFrame:
     """Cut every passage that already occurred earlier in the corpus, and list where it stood.
 
-    Lines are compared clause by clause, and a repeat of under ``min_words`` words is a stock phrase and stays.
-    Clauses of under ``min_unit_words`` words count where their line or their order is repeated too.
+    A repeated line goes at any length. Within lines, clauses are compared, and a repeat of under ``min_words`` words
+    is a stock phrase and stays. Clauses of under ``min_unit_words`` words count where their order is repeated too.
     """
     return remove_repeats(read_documents(spark, data_dir), unit, min_words, min_unit_words).selectExpr(
         "doc_id",

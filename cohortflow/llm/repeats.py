@@ -34,6 +34,10 @@ UNIT_ENDS = {
     "line": r"\n",
     "clause": r"[.,;:!?] +|[\n。，；！？]",
 }
+# Scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han. Each character counts as a word.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 
 # A digest's place is the number of its first unit times this, plus the length of its span, or 0 for a unit alone.
 _PLACE = 1 << 32
@@ -57,8 +61,9 @@ def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1, min_
     """Every row, with its repeated stretches cut from ``text`` and listed in ``removed``.
 
     A stretch is a maximal run of units that all occurred earlier, in a document with a smaller id or in the same
-    one. It needs ``min_words`` words. Units of under ``min_unit_words`` recur by chance, so they count only as the
-    clauses of a repeated line, or within ``min_words`` words of units that occurred earlier in the same order.
+    one. It needs ``min_words`` words. Units of under ``min_unit_words`` recur by chance, so they count only within
+    ``min_words`` words of units that occurred earlier in the same order. Among clauses, a repeated whole line is cut
+    however short it is. In a script without spaces, every character is a word.
     A stretch is listed with all its ``words``, and with a ``start`` and an ``end`` that count the original text's
     code points from 0, the end excluded. One that starts inside a line leaves the line break at its end. Units are
     equal if they are after NFKC, case folding and collapsing white space.
@@ -91,9 +96,10 @@ def _repeated_places(docs: DataFrame, digests_of: Callable) -> DataFrame:
 
 
 def _units(text: str, unit_end: re.Pattern) -> Iterator[_Unit]:
-    numbers, line = count(), 0
+    numbers, line, has_unspaced = count(), 0, not text.isascii() and _UNSPACED.search(text)
     for start, end in pairwise(chain([0], (match.end() for match in unit_end.finditer(text)), [len(text)])):
-        if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
+        normalised = unicodedata.normalize("NFKC", text[start:end]).casefold()
+        if words := (_UNSPACED.sub(r" \g<0> ", normalised) if has_unspaced else normalised).split():
             yield _Unit(next(numbers), start, end, line, len(words), " ".join(words).encode())
         line += text[end - 1 : end] == "\n"
 
@@ -149,10 +155,12 @@ def _cut_texts(unit_end: re.Pattern, min_words: int, min_unit_words: int, texts:
         numbers = copied.union(first for first, _ in spans)
         runs = groupby(_units(text, unit_end), lambda unit: unit.number in numbers)
         for run in (list(units) for is_repeat, units in runs if is_repeat):
-            if sum(unit.words for unit in run if unit.words >= min_unit_words or unit.number in copied) >= min_words:
-                start, end = run[0].start, run[-1].end
+            counted = sum(unit.words for unit in run if unit.words >= min_unit_words or unit.number in copied)
+            parts = groupby(run, lambda unit: counted >= min_words or unit.number in copied)
+            for part in (list(units) for is_cut, units in parts if is_cut):
+                start, end = part[0].start, part[-1].end
                 joins_lines = start > 0 and text[start - 1] != "\n" and text[end - 1] == "\n"
-                yield start, end - joins_lines, sum(unit.words for unit in run)
+                yield start, end - joins_lines, sum(unit.words for unit in part)
 
     kept, removed = [], []
     for text, places in zip(texts.to_pylist(), repeated.to_pylist(), strict=True):

@@ -59,6 +59,19 @@ def test_every_word_of_a_repeated_line_counts(spark):
     assert cleaned(spark, texts, "clause", 20, 4) == [(texts[0],), *(("", (0, len(text), 21)) for text in texts[1:])]
 
 
+def test_a_repeated_line_goes_at_any_length_and_a_stock_phrase_beside_it_stays(spark):
+    texts = ["Menu\nThank you, Ann.", "Hello\nMENU\nThank you, Bob."]
+    assert cleaned(spark, texts, "clause", 20, 4) == [(texts[0],), ("Hello\nThank you, Bob.", (6, 11, 1))]
+
+
+def test_text_without_spaces_is_measured_in_characters(spark):
+    passage = "今天的天气非常好，我们一起去公园散步，然后回家吃晚饭。"
+    texts = [f"谢谢你们。{passage}", f"谢谢你们。{passage}", f"他说，{passage}再见", "谢谢你们。明天见"]
+    assert cleaned(spark, texts, "clause", 20, 4) == [
+        (texts[0],), ("", (0, 32, 32)), ("他说，再见", (3, 30, 27)), (texts[3],)
+    ]
+
+
 def test_the_job_equals_one_pass_in_id_order(spark, data_dir, corpus):
     seen, expected = set(), []
 
@@ -85,11 +98,17 @@ def test_the_job_equals_one_pass_in_id_order(spark, data_dir, corpus):
         for old, run in groupby(range(len(clauses)), marked.__getitem__):
             run = list(run)
             if not old or sum(sizes[at] for at in run if sizes[at] >= 4 or at in copied) < 20:
-                expected[-1] += [word for at in run for word in clauses[at].split()]
+                expected[-1] += [word for at in run if at not in copied for word in clauses[at].split()]
     found = to_pandas(jobs.cut_repeated_passages(spark, data_dir)).sort_values("doc_id")
     assert found.text.str.split().tolist() == expected
     assert found.removed_words.tolist() == [len(text.split()) - len(kept) for text, kept in zip(corpus.text, expected)]
-    assert 0 < (found.n_removed > 0).mean() < 0.3
+    assert 0 < (found.removed_words >= 40).mean() < 0.3
+
+    def lines(texts):
+        return Counter(" ".join(line.casefold().split()) for text in texts for line in text.split("\n") if line.split())
+
+    before, after = lines(corpus.text), lines(found.text)
+    assert max(before.values()) > 100 and max(after[line] for line in before) == 1
 
 
 def test_odd_rows_however_they_are_partitioned(odd_docs, no_docs):
