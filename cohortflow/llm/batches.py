@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
-MERGE_LANES = 16
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -98,20 +97,3 @@ def sum_tables(df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None
     total = np.zeros(shape)
     total.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
     return total
-
-
-def weighted_mean(vectors: DataFrame) -> np.ndarray | None:
-    """The mean of equally long float32 ``vector`` binaries by ``weight``, merged on executors; None without rows."""
-
-    def merge(batches: Batches) -> Batches:
-        total, weight = 0.0, 0
-        for batch in batches:
-            for vector, own_weight in zip(batch["vector"], batch["weight"].to_pylist(), strict=True):
-                total += np.frombuffer(vector.as_buffer(), np.float32) * np.float64(own_weight)
-                weight += own_weight
-        if weight:
-            yield pa.record_batch({"vector": [(total / weight).astype(np.float32).tobytes()], "weight": [weight]})
-
-    lanes = vectors.repartition(MERGE_LANES).mapInArrow(merge, "vector binary, weight long").toArrow()
-    merged = next(iter(merge(lanes.to_batches())), None)
-    return None if merged is None else np.frombuffer(merged["vector"][0].as_py(), np.float32)

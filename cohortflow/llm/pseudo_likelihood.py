@@ -5,10 +5,13 @@ an id of its own, so the vocabulary grows with the corpus. The network spells ou
 given the tokens on both sides and the bytes just before it. As a neighbour, such a token is read from all its bytes.
 
 Training is one epoch over every token. The documents are dealt into rounds. In each, replicas start from the same
-weights and learn from a bounded share, and their weights are averaged. A lost replica simply runs again.
+weights and learn from their files of ids. They pass on only the weights that they changed, and executors average the
+changes block by block. A lost replica simply runs again.
 """
 
 import math
+import pickle
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -16,19 +19,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import (
-    Batches,
-    binaries,
-    flat_values,
-    offsets_of,
-    owners_of,
-    slices,
-    sum_tables,
-    weighted_mean,
-)
+from cohortflow.llm.batches import Batches, PerWorker, binaries, flat_values, offsets_of, owners_of, slices, sum_tables
 from cohortflow.llm.documents import annotate, doc_id
 from cohortflow.llm.window_network import BYTES, WindowNetwork
 from cohortflow.llm.words import Words, byte_classes, split_runs, word_counts
@@ -38,10 +33,13 @@ from cohortflow.runtime import stored_table
 END = ord(" ")
 PREFIX_BYTES = 2
 PRIOR_COUNT = 0.01
-BATCH_TOKENS = 16384
+# No power of two, or the rows of a layer would all compete for the same cache lines.
+BATCH_TOKENS = 16_000
 SHUFFLE_BYTES = 2 << 20
+BLOCK_WEIGHTS = 1 << 17
 
 _TOKEN_BYTES = byte_classes(rb"[a-z0-9\x80-\xff]", rb"\S")
+_CHANGES = "block long, tokens long, changed binary, steps binary"
 
 
 @dataclass(frozen=True)
@@ -58,54 +56,64 @@ def train_masked_model(
     network: WindowNetwork = WindowNetwork(),
     *,
     min_count: int = 20,
+    max_vocabulary: int = 4_000_000,
     rounds: int = 4,
     replica_tokens: int = 2_000_000,
     learning_rate: float = 0.15,
     seed: int = 0,
 ) -> MaskedModel:
-    """Learn from every token of every row. A replica takes about ``replica_tokens`` in each of the ``rounds``.
+    """Learn from every token of every row. In each of the ``rounds``, a replica takes ``replica_tokens`` or more.
 
-    Tokens that occur ``min_count`` times get an id, and the network's ``tail`` and ``prefix`` are set to fit.
+    Tokens that occur ``min_count`` times get an id. The model is broadcast, at 68 bytes for each id by default, so
+    they are counted first: beyond ``max_vocabulary``, the count is doubled until they fit, and the rest are spelled.
     Null and empty texts add nothing, and repeated rows count each time. Without any token the model is uniform.
     """
-    if network.side**2 <= BYTES:
-        raise ValueError("The network's side must be at least 17.")
-    words = stored_table(word_counts(docs, _split), "token-counts")
+    words, context = stored_table(word_counts(docs, _split), "token-counts"), docs.sparkSession.sparkContext
     is_frequent = F.col("count") >= min_count
+    while words.where(is_frequent).count() > max_vocabulary:
+        is_frequent = F.col("count") >= (min_count := max(2 * min_count, 1))
     frequent = words.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    vocabulary = frequent["word"].combine_chunks()
-    network = replace(network, tail=max(BYTES + len(vocabulary) - network.side**2, 0), prefix=PREFIX_BYTES)
     letters = PRIOR_COUNT + sum_tables(words.where(~is_frequent), _count_bytes, (BYTES,))
-    unused = np.full(network.tokens - BYTES - len(vocabulary), PRIOR_COUNT)
-    weights = network.initial_weights(np.concatenate([letters, frequent["count"], unused]), seed)
+    vocabulary, counts = context.broadcast(frequent["word"].combine_chunks()), np.r_[letters, frequent["count"]]
+    network = replace(network, prefix=PREFIX_BYTES).for_counts(counts)
+    weights = network.initial_weights(counts, seed)
 
     def encode(texts: pa.Array) -> dict:
-        ids, offsets, n_tokens = _encode(texts, vocabulary)
+        ids, offsets, n_tokens = _encode(texts, vocabulary.value)
         return {"ids": binaries(ids, offsets), "n_tokens": n_tokens}
 
     encoded = annotate(docs.select(doc_id(), "text"), encode, "ids binary, n_tokens long")
     draw = F.xxhash64(F.lit(seed), "doc_id", "ids")
-    encoded = encoded.select("ids", "n_tokens", draw.alias("draw"), F.pmod(draw, F.lit(rounds)).alias("round"))
-    encoded = stored_table(encoded.where("n_tokens > 0"), "token-ids")
-    for number, tokens in sorted(encoded.groupBy("round").agg(F.sum("n_tokens")).collect()):
-        shares = encoded.where(F.col("round") == number).repartition(math.ceil(tokens / replica_tokens))
-        train = partial(_train_replica, network, weights, learning_rate / math.sqrt(1 + number), seed)
-        weights = weighted_mean(shares.sortWithinPartitions("draw").mapInArrow(train, "vector binary, weight long"))
-    return MaskedModel(vocabulary, network, weights)
+    dealt = encoded.where("n_tokens > 0").withColumn("round", F.pmod(draw, F.lit(rounds)))
+    dealt = dealt.sortWithinPartitions("round", draw).select("ids", "n_tokens", "round")
+    dealt = stored_table(dealt, "token-ids", partition_by=["round"])
+    for number, tokens in sorted(dealt.groupBy("round").agg(F.sum("n_tokens")).collect()):
+        shares = dealt.where(F.col("round") == number).coalesce(math.ceil(tokens / replica_tokens))
+        start = _shared(docs.sparkSession, network, weights)
+        train = partial(_train_replica, start, learning_rate / math.sqrt(1 + number), seed)
+        changes = shares.mapInArrow(train, _CHANGES).repartition("block")
+        for block, mean in changes.mapInArrow(partial(_mean_changes, tokens), "block long, mean binary").collect():
+            own = weights[block * BLOCK_WEIGHTS :][:BLOCK_WEIGHTS]
+            own += np.frombuffer(mean, np.float32, len(own))
+        start.release()
+    return MaskedModel(vocabulary.value, network, weights)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity`` for the whole text of every row.
 
     The second is the sum, over all tokens, of the natural log of the token's probability given both its sides. The
-    third is the exponential of its negative mean. A text without tokens, null included, gets 0, 0 and null.
+    third is the exponential of its negative mean. A text without tokens, null included, gets 0, 0 and null. Repeated
+    rows get equal results, other columns stay unless they have one of these names, and an empty table gives no rows.
     """
+    shared = _shared(docs.sparkSession, model.vocabulary, model.network, model.weights)
 
     def score(texts: pa.Array) -> dict:
-        ids, offsets, n_tokens = _encode(texts, model.vocabulary)
+        vocabulary, network, weights = shared.get()
+        ids, offsets, n_tokens = _encode(texts, vocabulary)
         scores = np.zeros(len(ids))
-        for places, neighbours, rare in _windows(model.network, ids, offsets, np.arange(len(ids))):
-            scores[places] = model.network.log_probabilities(model.weights, neighbours, ids[places], spelled=rare)
+        for places, neighbours, rare in _windows(network, ids, offsets, np.arange(len(ids))):
+            scores[places] = network.log_probabilities(weights, neighbours, ids[places], spelled=rare)
         return {"n_tokens": n_tokens, "pseudo_log_likelihood": np.bincount(owners_of(offsets), scores, len(texts))}
 
     scored = annotate(docs, score, "n_tokens long, pseudo_log_likelihood double")
@@ -157,9 +165,9 @@ def _windows(
         yield places, neighbours.take(places, axis=0), rare
 
 
-def _train_replica(network: WindowNetwork, weights: np.ndarray, rate: float, seed: int, batches: Batches) -> Batches:
-    """AdaGrad over all tokens of a partition, shuffled a few megabytes at a time."""
-    random, tokens = np.random.default_rng(seed), 0
+def _train_replica(start: PerWorker, rate: float, seed: int, batches: Batches) -> Batches:
+    """AdaGrad over all tokens of a partition, shuffled a few megabytes at a time. Gives the steps taken, by block."""
+    (network, weights), random, tokens = start.get(), np.random.default_rng(seed), 0
 
     def examples():
         nonlocal tokens
@@ -169,5 +177,23 @@ def _train_replica(network: WindowNetwork, weights: np.ndarray, rate: float, see
                 yield neighbours, ids[places], rare
             tokens += pc.sum(part["n_tokens"]).as_py()
 
-    weights = network.learn(weights, rate, examples())
-    yield pa.record_batch({"vector": [weights.tobytes()], "weight": [tokens]})
+    steps = (network.learn(weights, rate, examples()) - weights).astype(np.float16)
+    for block, own in enumerate(np.split(steps, range(BLOCK_WEIGHTS, len(steps), BLOCK_WEIGHTS))):
+        if (changed := own != 0).any():
+            row = block, tokens, np.packbits(changed).tobytes(), own[changed].tobytes()
+            yield pa.record_batch([[value] for value in row], ["block", "tokens", "changed", "steps"])
+
+
+def _mean_changes(all_tokens: int, batches: Batches) -> Batches:
+    """Per block, the replicas' steps weighted by their shares of the round's tokens."""
+    means = defaultdict(lambda: np.zeros(BLOCK_WEIGHTS))
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        changed = np.flatnonzero(np.unpackbits(np.frombuffer(row["changed"], np.uint8)))
+        means[row["block"]][changed] += np.frombuffer(row["steps"], np.float16) * np.float64(row["tokens"] / all_tokens)
+    for block, mean in means.items():
+        yield pa.record_batch({"block": [block], "mean": [mean.astype(np.float32).tobytes()]})
+
+
+def _shared(spark: SparkSession, *values) -> PerWorker:
+    """Values for every worker. They travel with their classes, which executors need not have installed."""
+    return PerWorker(spark, pickle.loads, cloudpickle.dumps(values))

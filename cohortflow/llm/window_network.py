@@ -2,25 +2,24 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from cohortflow.llm.batches import flat_values, offsets_of, owners_of
+from cohortflow.llm.batches import flat_values, offsets_of, owners_of, ranges_of
 
 # In a network that reads spelled tokens, the ids below this are bytes.
 BYTES = 256
 # Scores of up to this size can be exponentiated and summed in single precision as they are.
 SAFE_SCORE = 80
-# A softmax takes at most this many tokens at once, so that its scores stay in a core's cache.
-TOKENS_IN_CACHE = 2000
+PATHS_AT_ONCE = 1 << 16
 
 
 class _Layers(NamedTuple):
-    """Views of a flat vector. ``outputs`` has a row per token and then per class, and the biases as its last column."""
+    """Views of a flat vector. ``outputs`` has a row per group and then per class, and the biases as its last column."""
 
     embeddings: np.ndarray
     mixing: np.ndarray
@@ -30,47 +29,88 @@ class _Layers(NamedTuple):
     forks: np.ndarray
 
 
-@dataclass(frozen=True)
+class TokenTree(NamedTuple):
+    """Tokens by falling count, cut into groups and these into classes: each one's ``rank``, and where the cuts lie."""
+
+    rank: np.ndarray
+    group_of: np.ndarray
+    groups: np.ndarray
+    classes: np.ndarray
+
+    @classmethod
+    def of_counts(cls, counts: np.ndarray, side: int) -> "TokenTree":
+        """At most ``side`` classes of ``side`` groups each, all about equally likely."""
+        order = np.argsort(-counts, kind="stable")
+        reached, rank = np.r_[0, np.cumsum(counts[order])], np.argsort(order).astype(np.int32)
+
+        def starts(first, stop):
+            for left in range(side, 0, -1):
+                if first < stop:
+                    yield first
+                    share = (reached[stop] - reached[first]) / left
+                    first = max(int(np.searchsorted(reached, reached[first] + share)), first + 1)
+
+        by_class = [list(starts(*ranks)) for ranks in pairwise([*starts(0, len(counts)), len(counts)])]
+        groups = np.concatenate([*by_class, [len(counts)]])
+        return cls(rank, owners_of(groups).astype(np.uint16)[rank], groups, offsets_of(list(map(len, by_class))))
+
+    def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many forks lead to each token within its group, which forks, and whether each is left by its second way.
+
+        In a group of s tokens, node n has the children 2n and 2n + 1, and the nodes from s on are the tokens.
+        """
+        group = self.group_of[tokens]
+        first, size = self.groups[group], np.diff(self.groups)[group]
+        leaves = self.rank[tokens] - first + size
+        depths = np.frexp(leaves)[1] - 1
+        nodes = leaves.repeat(depths) >> ranges_of(0, depths)
+        return depths, first.repeat(depths) + (nodes >> 1), nodes & 1
+
+
+@dataclass(frozen=True, eq=False)
 class WindowNetwork:
-    """Embeddings of ``radius`` tokens to each side, one tanh layer, and a softmax in two levels.
+    """Embeddings of ``radius`` tokens to each side, a tanh layer and a hierarchical softmax (Morin and Bengio, 2005).
 
-    There are ``side`` classes, and class c holds the tokens from c squared on, so low ids, the frequent ones, have
-    few rivals. A token's probability is that of its class times its own within the class, which is exactly
-    normalised and far cheaper than one softmax. The weights are one flat vector, so replicas are easy to average.
+    A token's probability is that of its class among ``side`` classes, times that of its group among ``side`` groups,
+    times that of its path through the group's binary tree. That is exactly normalised. Frequent tokens are groups of
+    their own, and the work for a rare one grows only with the logarithm of the vocabulary.
 
-    Any number of further tokens form the ``tail``. That is one more class, whose tokens are the leaves of a binary
-    tree (Morin and Bengio, 2005), so the work for one grows only with the logarithm of their number.
     A row of neighbours ends with ``prefix`` more ids: the bytes so far of a token that is being spelled out.
+    The weights are one flat vector, so replicas are easy to average.
     """
 
-    side: int = 64
+    side: int = 16
     radius: int = 2
     embedding: int = 8
     hidden: int = 32
-    tail: int = 0
     prefix: int = 0
+    tree: TokenTree | None = None
+
+    def for_counts(self, counts: np.ndarray) -> "WindowNetwork":
+        """The network for a vocabulary whose tokens have these counts."""
+        return replace(self, tree=TokenTree.of_counts(counts, self.side))
 
     @property
     def tokens(self) -> int:
         """The size of the vocabulary, and the id that stands for the outside of a document."""
-        return self.side**2 + self.tail
+        return len(self.tree.rank)
 
     def initial_weights(self, counts: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict every token by its share of ``counts``, whatever its neighbours."""
         random = np.random.default_rng(seed)
         weights = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
         embeddings, mixing, _, outputs, narrowing, forks = self._layers(weights)
-        embeddings[:] = random.normal(0, 0.3, embeddings.shape)
+        embeddings[:] = 0.3 * random.standard_normal(embeddings.shape, np.float32)
         mixing[:] = random.normal(0, mixing.shape[1] ** -0.5, mixing.shape)
         narrowing[:] = random.normal(0, self.hidden**-0.5, narrowing.shape)
-        head = self.side**2
-        by_class = np.add.reduceat(counts, np.arange(self.side + bool(self.tail)) ** 2)
-        outputs[:head, -1] = np.log(counts[:head] / by_class[: self.side].repeat(2 * np.arange(self.side) + 1))
-        outputs[head:, -1] = np.log(by_class / counts.sum())
-        under = np.zeros(2 * self.tail)
-        for own, nodes in self._paths(np.arange(head, self.tokens)):
-            under += np.bincount(nodes, counts[head:][own], len(under))
-        forks[1:, -1] = np.log(under[3::2] / under[2::2])
+        by_group = np.bincount(self.tree.group_of, counts)
+        by_class = np.add.reduceat(by_group, self.tree.classes[:-1])
+        outputs[:, -1] = np.log(np.r_[by_group / by_class[owners_of(self.tree.classes)], by_class / counts.sum()])
+        ways = np.full(2 * self.tokens, 1e-30)
+        for tokens in np.split(np.arange(self.tokens), range(PATHS_AT_ONCE, self.tokens, PATHS_AT_ONCE)):
+            depths, passed, way = self.tree.paths(tokens)
+            np.add.at(ways, 2 * passed + way, counts[tokens].repeat(depths))
+        forks[:, -1] = np.log(ways[1::2] / ways[::2])
         return weights
 
     def log_probabilities(
@@ -86,20 +126,54 @@ class WindowNetwork:
         The neighbour ``tokens + 1 + k`` is ``spelled[k]``: the embeddings of all its bytes, weighted by position.
         """
         layers, slopes = self._layers(weights), None if gradient is None else self._layers(gradient)
-        order = np.argsort(masked, kind="stable")
-        neighbours, masked = neighbours.take(order, axis=0).astype(np.intp), masked[order].astype(np.intp)
-        neighbours = neighbours.ravel()
-        inputs = layers.embeddings.take(neighbours, axis=0, mode="clip")
+        return self._evaluate(layers, slopes, neighbours, masked, spelled)[0]
+
+    def learn(self, weights: np.ndarray, rate: float, batches: Iterable[tuple]) -> np.ndarray:
+        """The weights after AdaGrad over ``(neighbours, masked, spelled)``. A step visits only the rows it used."""
+        weights, squares, gradient = weights.copy(), np.ones_like(weights), np.zeros_like(weights)
+        layers, all_squares, all_slopes = map(self._layers, (weights, squares, gradient))
+        for neighbours, masked, spelled in batches:
+            _, passed = self._evaluate(layers, all_slopes, neighbours, masked, spelled)
+            used = {"embeddings": np.zeros(self.tokens + 1, bool), "forks": np.zeros(self.tokens, bool)}
+            used["embeddings"][:BYTES] = used["embeddings"][np.minimum(neighbours, self.tokens)] = True
+            used["forks"][passed] = True
+            for name, values, squared, slopes in zip(_Layers._fields, layers, all_squares, all_slopes, strict=True):
+                rows = np.flatnonzero(used[name]) if name in used else np.arange(len(values))
+                slope = slopes.take(rows, axis=0)
+                _put_rows(squared, rows, total := squared.take(rows, axis=0) + slope**2)
+                _put_rows(values, rows, values.take(rows, axis=0) + rate * slope / np.sqrt(total))
+                _put_rows(slopes, rows, np.zeros_like(slope))
+        return weights
+
+    def _evaluate(self, layers: _Layers, slopes: _Layers | None, neighbours, masked, spelled) -> tuple:
+        """The log probabilities, and the forks that were passed."""
+        order = np.argsort(self.tree.group_of[masked], kind="stable")
+        neighbours, masked = neighbours.take(order, axis=0).astype(np.intp).ravel(), masked[order].astype(np.intp)
+        inputs, letters = layers.embeddings.take(neighbours, axis=0, mode="clip"), layers.embeddings[:BYTES]
         slots = np.flatnonzero(neighbours > self.tokens)
-        letters, owners, shares = _spellings(spelled.take(neighbours[slots] - self.tokens - 1))
-        for axis, by_byte in enumerate(layers.embeddings[:BYTES].T.copy()):
-            inputs[slots, axis] = np.bincount(owners, by_byte.take(letters) * shares, len(slots))
+        spellings = _spellings(spelled.take(neighbours[slots] - self.tokens - 1), len(letters))
+        inputs[slots] = spellings @ letters
         inputs = inputs.reshape(len(masked), -1)
         hidden = np.ones((self.hidden + 1, len(masked)), inputs.dtype)
         active = np.matmul(layers.mixing, inputs.T, out=hidden[:-1])
         np.tanh(np.add(active, layers.offsets[:, None], out=active), out=active)
 
         result, pull = np.zeros(len(masked)), np.zeros_like(active) if slopes else None
+        self._choose_groups(layers, slopes, hidden, masked, result, pull)
+        passed = self._follow_forks(layers, slopes, active, masked, result, pull)
+        if slopes:
+            pull *= np.subtract(1, np.square(active, out=active), out=active)
+            slopes.mixing[:] += pull @ inputs
+            slopes.offsets[:] += pull.sum(axis=1)
+            pulls = (pull.T @ layers.mixing).reshape(-1, self.embedding)
+            slopes.embeddings[:BYTES] += spellings.T @ pulls[slots]
+            pulls[slots] = 0
+            _add_rows(slopes.embeddings, np.minimum(neighbours, self.tokens), pulls)
+        result[order] = result.copy()
+        return result, passed
+
+    def _choose_groups(self, layers: _Layers, slopes: _Layers | None, hidden, masked, result, pull) -> None:
+        """Add the log probabilities of the tokens' classes and groups to ``result``, and their slopes to ``pull``."""
         may_overflow = np.abs(layers.outputs).sum(axis=1).max() > SAFE_SCORE
         for rivals, columns, right in self._choices(masked):
             scores = layers.outputs[rivals] @ hidden[:, columns]
@@ -114,83 +188,42 @@ class WindowNetwork:
                 errors.reshape(-1)[picked] += 1
                 slopes.outputs[rivals] += errors @ hidden[:, columns].T
                 pull[:, columns] += layers.outputs[rivals, :-1].T @ errors
-        tail = slice(np.searchsorted(masked, self.side**2), None)
-        narrow = np.ones((len(masked[tail]), self.embedding + 1), inputs.dtype)
-        narrow[:, :-1] = (layers.narrowing @ active[:, tail]).T
-        narrow_pull = np.zeros_like(narrow)
-        for own, nodes in self._paths(masked[tail]):
-            forks, signs = layers.forks.take(nodes >> 1, axis=0), (2 * (nodes & 1) - 1).astype(narrow.dtype)
-            odds = signs * np.einsum("ij,ij->i", forks, narrow[own])
-            turns = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
-            result[tail][own] += turns
-            if slopes:
-                errors = (signs * (1 - np.exp(turns)))[:, None]
-                starts = np.flatnonzero(np.diff(nodes >> 1, prepend=-1))
-                slopes.forks[nodes[starts] >> 1] += np.add.reduceat(errors * narrow[own], starts)
-                narrow_pull[own] += errors * forks
-        if slopes:
-            slopes.narrowing[:] += narrow_pull[:, :-1].T @ active[:, tail].T
-            pull[:, tail] += layers.narrowing.T @ narrow_pull[:, :-1].T
-            pull *= np.subtract(1, np.square(active, out=active), out=active)
-            slopes.mixing[:] += pull @ inputs
-            slopes.offsets[:] += pull.sum(axis=1)
-            by_axis = layers.mixing.reshape(self.hidden, -1, self.embedding).transpose(2, 0, 1).copy()
-            known = np.minimum(neighbours, self.tokens)
-            for slope, mixing in zip(slopes.embeddings.T, by_axis, strict=True):
-                pulls = (pull.T @ mixing).ravel()
-                np.add.at(slope, letters, pulls[slots].take(owners) * shares)
-                pulls[slots] = 0
-                np.add.at(slope, known, pulls)
-        result[order] = result.copy()
-        return result
-
-    def learn(self, weights: np.ndarray, rate: float, batches: Iterable[tuple]) -> np.ndarray:
-        """The weights after AdaGrad over ``(neighbours, masked, spelled)``. A step visits only the rows it used."""
-        weights, squares, gradient = weights.copy(), np.ones_like(weights), np.zeros_like(weights)
-        layers = list(zip(_Layers._fields, *map(self._layers, (weights, squares, gradient)), strict=True))
-        for neighbours, masked, spelled in batches:
-            self.log_probabilities(weights, neighbours, masked, gradient, spelled)
-            used = {"embeddings": np.zeros(self.tokens + 1, bool), "forks": np.zeros(self.tail, bool)}
-            used["embeddings"][:BYTES] = used["embeddings"][np.minimum(neighbours, self.tokens)] = True
-            for _, nodes in self._paths(np.sort(masked[masked >= self.side**2])):
-                used["forks"][nodes >> 1] = True
-            for name, values, squared, slopes in layers:
-                rows = np.flatnonzero(used[name]) if name in used else np.arange(len(values))
-                slope = slopes.take(rows, axis=0)
-                squared[rows] = total = squared.take(rows, axis=0) + slope**2
-                values[rows] = values.take(rows, axis=0) + rate * slope / np.sqrt(total)
-                slopes[rows] = 0
-        return weights
-
-    def _paths(self, masked: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """From ascending tail tokens up to the root, node 1: who is still on the way, and at which node.
-
-        Node n has the children 2n and 2n + 1, and row n of ``forks`` gives the log odds of the second.
-        """
-        nodes = masked - self.side**2 + self.tail
-        while (start := np.searchsorted(nodes, 2)) < len(nodes):
-            yield slice(start, None), nodes[start:]
-            nodes = nodes >> 1
 
     def _choices(self, masked: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """The softmaxes for tokens in ascending order: their rows of ``outputs``, their tokens and the right rows."""
-        classes = np.minimum(np.sqrt(masked).astype(np.intp), self.side)
-        for start in range(0, len(masked), TOKENS_IN_CACHE):
-            own = slice(start, start + TOKENS_IN_CACHE)
-            yield slice(self.side**2, None), own, classes[own]
-        classes = classes[classes < self.side]
-        for start, end in pairwise(np.flatnonzero(np.diff(classes, prepend=-1, append=-1)).tolist()):
-            own = int(classes[start])
-            yield slice(own**2, (own + 1) ** 2), slice(start, end), masked[start:end] - own**2
+        """The softmaxes for tokens in group order: their rows of ``outputs``, their tokens and the right rows."""
+        groups, firsts = self.tree.group_of[masked].astype(np.intp), self.tree.classes
+        yield slice(firsts[-1], None), slice(None), owners_of(firsts)[groups]
+        for rivals, (start, stop) in zip(pairwise(firsts), pairwise(np.searchsorted(groups, firsts))):
+            if start < stop and rivals[0] + 1 < rivals[1]:
+                yield slice(*rivals), slice(start, stop), groups[start:stop] - rivals[0]
+
+    def _follow_forks(self, layers: _Layers, slopes: _Layers | None, active, masked, result, pull) -> np.ndarray:
+        """The same for the paths within the groups, whose forks see a narrow projection of the hidden layer."""
+        depths, passed, way = self.tree.paths(masked)
+        narrow = np.ones((len(masked), self.embedding + 1), active.dtype)
+        narrow[:, :-1] = (layers.narrowing @ active).T
+        seen, forks = narrow.repeat(depths, axis=0), layers.forks.take(passed, axis=0)
+        signs, owners = (2 * way - 1).astype(active.dtype), owners_of(offsets_of(depths))
+        odds = signs * np.einsum("ij,ij->i", forks, seen)
+        turns = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
+        result += np.bincount(owners, turns, len(masked))
+        if slopes:
+            errors = (signs * (1 - np.exp(turns))).repeat(seen.shape[1]).reshape(seen.shape)
+            narrow_pull = np.zeros((len(masked), self.embedding), active.dtype)
+            _add_rows(slopes.forks, passed, errors * seen)
+            _add_rows(narrow_pull, owners, (errors * forks)[:, :-1])
+            slopes.narrowing[:] += narrow_pull.T @ active.T
+            pull += layers.narrowing.T @ narrow_pull.T
+        return passed
 
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
             (self.tokens + 1, self.embedding),
             (self.hidden, (2 * self.radius + self.prefix) * self.embedding),
             (self.hidden,),
-            (self.side**2 + self.side + bool(self.tail), self.hidden + 1),
+            (len(self.tree.groups) + len(self.tree.classes) - 2, self.hidden + 1),
             (self.embedding, self.hidden),
-            (self.tail, self.embedding + 1),
+            (self.tokens, self.embedding + 1),
         ]
 
     def _layers(self, weights: np.ndarray) -> _Layers:
@@ -198,10 +231,25 @@ class WindowNetwork:
         return _Layers(*map(np.reshape, parts, self._shapes()))
 
 
-def _spellings(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of the words: itself, its word, and a weight that rises along the word, of norm 1 in each."""
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at``, which is only fast in one dimension. Two columns at a time pass as one of complex numbers."""
+    pair, even = np.result_type(table, np.complex64), table.shape[1] // 2 * 2
+    columns = ([*side[:, :even].view(pair).T, *side[:, even:].T] for side in (table, values))
+    for column, own in zip(*columns, strict=True):
+        np.add.at(column, rows, own)
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, with each row moved as one item."""
+    whole_row = f"V{table[:1].nbytes}"
+    table.view(whole_row).put(rows, values.view(whole_row))
+
+
+def _spellings(words: pa.Array, alphabet: int) -> np.ndarray:
+    """Per word and byte value, the sum of weights that rise along the word and have the norm 1 in each."""
     letters, offsets = flat_values(words)
     owners, sizes = owners_of(offsets), np.diff(offsets)
-    positions = np.arange(1, len(letters) + 1) - offsets.take(owners)
-    shares = np.sqrt(positions * (2 / (sizes * (sizes + 1))).take(owners), dtype=np.float32)
-    return letters.astype(np.intp), owners, shares
+    shares = np.sqrt(ranges_of(1, sizes) * (2 / (sizes * (sizes + 1))).take(owners), dtype=np.float32)
+    spellings = np.zeros((len(words), alphabet), np.float32)
+    np.add.at(spellings.reshape(-1), owners * alphabet + letters, shares)
+    return spellings

@@ -1,3 +1,5 @@
+import re
+from bisect import bisect
 from dataclasses import replace
 
 import numpy as np
@@ -5,17 +7,19 @@ import pyarrow as pa
 import pytest
 
 from cohortflow.llm import jobs
+from cohortflow.llm.documents import read_documents
 from cohortflow.llm.pseudo_likelihood import score_documents, train_masked_model
 from cohortflow.llm.window_network import WindowNetwork
 from tests.llm.samples import Doc, odd_rows, table_of
 from tests.support import assert_close, to_pandas
 
 CYCLE = "red green blue black white grey pink brown".split()
+TOKEN = r"[^\W_]+|[^\w\s]+"
 
 
 @pytest.fixture(scope="module")
 def tiny():
-    network = WindowNetwork(side=3, radius=1, embedding=2, hidden=4)
+    network = WindowNetwork(side=3, radius=1, embedding=2, hidden=4).for_counts(np.ones(9))
     size = len(network.initial_weights(np.ones(9), 0))
     return network, np.random.default_rng(0).normal(size=size)
 
@@ -43,21 +47,52 @@ def test_the_gradient_matches_finite_differences(tiny):
     assert_close(gradient, np.diff(totals).ravel() / 2e-5, 1e-5)
 
 
-def test_a_score_is_the_sum_over_tokens_given_both_sides(spark, model):
-    ids = {word.decode(): 256 + rank for rank, word in enumerate(model.vocabulary.to_pylist())}
-    outside = [model.network.tokens] * 2
-    rare, first = [b"ox ", b"! "], model.network.tokens + 1
-    padded = [*outside, ids["red"], ids["green"], first, first + 1, ids["blue"], *outside]
-    expected = 0
-    for at in range(2, 7):
-        written = [*outside]
-        for piece in rare[padded[at] - first] if padded[at] >= first else [padded[at]]:
-            window = np.array([padded[at - 2 : at] + padded[at + 1 : at + 3] + written[-2:]])
-            expected += model.network.log_probabilities(model.weights, window, np.r_[piece], None, pa.array(rare))[0]
-            written.append(piece)
-    docs = table_of(spark, [Doc(0, "pink"), Doc(1, "Red green ox! blue"), Doc(2, "grey")]).coalesce(1)
-    found = score_documents(docs, model).where("doc_id = 1").first()
-    assert_close(found[-3:], [5, expected, np.exp(-expected / 5)], 1e-4)
+def plain_log_probability(network, weights, window, token):
+    """One prediction, layer by layer. A neighbour in ``window`` is an id, or the bytes of a rare token."""
+    embeddings, mixing, offsets, outputs, narrowing, forks = network._layers(weights)
+    groups, classes, rank = network.tree.groups.tolist(), network.tree.classes.tolist(), network.tree.rank[token]
+
+    def embedded(neighbour):
+        if not isinstance(neighbour, bytes):
+            return embeddings[neighbour]
+        places = np.arange(1, len(neighbour) + 1)
+        return np.sqrt(places / places.sum()) @ embeddings[list(neighbour)]
+
+    hidden = np.tanh(mixing @ np.concatenate(list(map(embedded, window)), dtype=float) + offsets)
+    group = bisect(groups, rank) - 1
+    kind, scores = bisect(classes, group) - 1, np.exp(outputs @ np.r_[hidden, 1])
+    chance = scores[classes[-1] + kind] / scores[classes[-1] :].sum()
+    chance *= scores[group] / scores[classes[kind] : classes[kind + 1]].sum()
+    node = rank - groups[group] + groups[group + 1] - groups[group]
+    while node > 1:
+        second = 1 / (1 + np.exp(-forks[groups[group] + node // 2] @ np.r_[narrowing @ hidden, 1]))
+        chance, node = chance * (second if node % 2 else 1 - second), node // 2
+    return np.log(chance)
+
+
+def test_a_score_is_the_sum_over_tokens_given_both_sides(spark, data_dir):
+    docs = read_documents(spark, data_dir)
+    learned = train_masked_model(docs, rounds=2)
+    ids = {word.decode(): 256 + rank for rank, word in enumerate(learned.vocabulary.to_pylist())}
+    outside = [learned.network.tokens] * 2
+    for found in score_documents(docs, learned).collect()[::100]:
+        tokens = [ids.get(word, f"{word} ".encode()) for word in re.findall(TOKEN, found.text.lower())]
+        padded, expected = [*outside, *tokens, *outside], 0
+        for at, token in enumerate(tokens):
+            written = [*outside]
+            for piece in token if isinstance(token, bytes) else [token]:
+                window = padded[at : at + 2] + padded[at + 3 : at + 5] + written[-2:]
+                expected += plain_log_probability(learned.network, learned.weights, window, piece)
+                written.append(piece)
+        assert_close(found[-3:], [len(tokens), expected, np.exp(-expected / len(tokens))], 1e-4)
+
+
+def test_untrained_weights_predict_every_token_by_its_share():
+    counts = np.random.default_rng(0).permutation(1 / np.arange(1, 3000))
+    network = WindowNetwork().for_counts(counts)
+    windows, every = np.zeros((len(counts), 4), int), np.arange(len(counts))
+    found = network.log_probabilities(network.initial_weights(counts, 0), windows, every)
+    assert_close(found, np.log(counts / counts.sum()), 1e-5)
 
 
 def test_training_learns_word_order_from_either_side(spark, model):
@@ -75,7 +110,7 @@ def test_training_learns_word_order_from_either_side(spark, model):
 
 @pytest.mark.parametrize("tail", [1, 2, 11])
 def test_tail_tokens_and_spelled_neighbours_are_normalised_and_learned(tail):
-    network, random = WindowNetwork(3, 1, 2, 4, tail=tail, prefix=1), np.random.default_rng(2)
+    network, random = WindowNetwork(3, 1, 2, 4, prefix=1).for_counts(np.arange(1, 10 + tail)), np.random.default_rng(2)
     every, spelled = np.arange(network.tokens), pa.array([bytes([1, 2, 1]), bytes([5])])
     weights = random.normal(size=len(network.initial_weights(every + 1.0, 0)))
     window = np.tile([4, network.tokens + 1, 2], (len(every), 1))
@@ -99,6 +134,14 @@ def test_the_vocabulary_grows_with_the_corpus(spark):
     assert {word.decode() for word in learned.vocabulary.to_pylist()} == set(words)
 
 
+def test_tokens_that_a_broadcast_cannot_hold_are_spelled_and_not_dropped(spark):
+    docs = table_of(spark, [Doc(number, "often " * 9 + f"rare{number % 3} words") for number in range(60)])
+    learned = train_masked_model(docs, max_vocabulary=2, rounds=1)
+    assert learned.vocabulary.to_pylist() == [b"often", b"words"]
+    found = to_pandas(score_documents(docs, learned))
+    assert set(found.n_tokens) == {11} and found.pseudo_log_likelihood.round(4).nunique() >= 3
+
+
 def test_swapping_rare_words_changes_the_score(spark, model):
     pairs = [("quartzite", "quarrzite"), ("quarrzite", "quartzite"), ("дом", "мир"), ("мир", "дом")]
     docs = [Doc(at, "red green {} black white grey {} brown red".format(*pair)) for at, pair in enumerate(pairs)]
@@ -108,17 +151,17 @@ def test_swapping_rare_words_changes_the_score(spark, model):
 
 def test_the_job_scores_every_document(spark, data_dir, corpus):
     found = to_pandas(jobs.score_pseudo_likelihood(spark, data_dir)).sort_values("doc_id")
-    assert found.n_tokens.tolist() == corpus.text.str.count(r"[^\W_]+|[^\w\s]+").tolist()
+    assert found.n_tokens.tolist() == corpus.text.str.count(TOKEN).tolist()
     assert np.isfinite(found.pseudo_perplexity).all() and (found.pseudo_log_likelihood < 0).all()
 
 
 def test_odd_rows(odd_docs, no_docs):
     learned, blank = train_masked_model(odd_docs, rounds=1), train_masked_model(no_docs)
-    totals = []
-    for model in (learned, replace(learned, weights=blank.weights), blank):
+    totals, uniform = [], learned.network.initial_weights(np.ones(learned.network.tokens), 0)
+    for model in (learned, replace(learned, weights=uniform), blank):
         found = to_pandas(score_documents(odd_docs, model)).set_index("doc_id")
         assert len(found) == len(odd_rows()) and np.isfinite(found.pseudo_log_likelihood).all()
         assert set(found.index[found.pseudo_perplexity.isna() & found.pseudo_log_likelihood.eq(0)]) == {1, 2, 3}
         totals.append(found.pseudo_log_likelihood.sum())
-    assert totals == sorted(totals, reverse=True)
+    assert totals[0] > max(totals[1:])
     assert score_documents(no_docs, learned).collect() == []
