@@ -19,10 +19,11 @@ SEQUENCE_TOKENS = 1024
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 BENCHMARK_WINDOW = 10
-DICTIONARY_WORDS = 6000
+# The languages that the pipeline keeps; None for all that its input is labelled with.
+WANTED_LANGUAGES = None
 
 
 def secret_forest(spark: SparkSession, findings_table: str | None = None) -> SecretForest:
     """A forest trained on a Parquet table of reviewed findings, or else on the starter set."""
     findings = spark.read.parquet(findings_table) if findings_table else starter_findings(spark)
-    return train_secret_forest(findings, read_whole_words(tokenizer_file(ENGLISH_PIECES), DICTIONARY_WORDS))
+    return train_secret_forest(findings, read_whole_words(tokenizer_file(ENGLISH_PIECES)))

@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,25 +23,36 @@ REDACTION = "[REDACTED]"
 
 # Words and prefixes that the candidate pattern and the features look for.
 CREDENTIAL_WORDS = "key|token|secret|password|passwd|pwd|credential|auth|bearer"
+PASSWORD_WORDS = "password|passwd|pwd"
+PLACEHOLDERS = r"^(true|false|none|null|nil|str|string|required)$|^[<{]|^\$[{(]|your|_here$"
 HARMLESS_WORDS = r"commit|sha\d|md5|hash|checksum|digest|uuid|(?<![a-z])id\b|etag|integrity|base64|example"
-ISSUER_PREFIXES = "AKIA|ASIA|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|npm_|[rs]k_live_|sk-|xox[abps]-"
+ISSUER_PREFIXES = "AKIA|ASIA|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|npm_|[rs]k_live_|sk-|xox[abps]-|-----BEGIN"
 SAMPLE_PATHS = r"test|example|sample|fixture|mock|docs?/|\.md$|\block\b"
 SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.(ini|toml|ya?ml|properties|pem)$"
 
 # 16 or more key characters with a digit or in mixed case. After a credential word, "=" assigns and is no padding.
 _PADDING = rf"(?<!(?i:{CREDENTIAL_WORDS}))==?(?![\w+/-])"
-_KEY_LIKE = rf"(?<![\w+/-])(?=[\w+/-]{{16}})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++(?:{_PADDING})?"
-# Whatever is assigned to a credential word.
+_KEY = r"(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++(?:\.[\w+/-]{16,}+)*+"
+_WEB_TOKEN = r"eyJ[\w-]++(?:\.\.?+[\w-]++)++"
+# A private key in PEM form, up to its closing line or, if it is cut short, its last full line.
+_PEM_BODY = r"(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----|(?:(?:\s|\\[rn])++[\w+/=]{16,}+)++"
+_PRIVATE_KEY = rf"-----BEGIN (?:[A-Z0-9]++ ){{0,3}}PRIVATE KEY(?: BLOCK)?-----(?:{_PEM_BODY})"
+_KEY_LIKE = rf"(?<![\w+/-])(?:{_WEB_TOKEN}|{_KEY})(?:{_PADDING})?"
+# Whatever is assigned to a credential word: all between its quotes, or else up to the next space.
 _ASSIGNMENT = rf"""(?<=\w)(?=["']?\h*+[:=])(?<=(?i:{CREDENTIAL_WORDS}))["']?\h*+(?>=>|[:=]=*)\h*+["']?"""
-_ASSIGNED = r"""(?!\[)[^\s"']*[^\s"',.;]"""
-# A URL's password. A key-like user name is a candidate itself, and \G carries on from its end.
-_URL_USER = rf"""(?::(?!{_KEY_LIKE})//|\G(?!\A))(?:(?!{_KEY_LIKE})[^\s/:="'])*+:"""
+_QUOTED = "|".join(rf"(?<={mark})(?:[^{mark}\\\n]++|\\.)++(?={mark})" for mark in "\"'")
+_ASSIGNED = rf"""(?!\[)(?:{_PRIVATE_KEY}|{_QUOTED}|[^\s"']*[^\s"',.;])"""
+# A URL's password. A key-like user name is a candidate itself, and \G carries on from its end. There the @ must come
+# within a few colons, or a long run of joined keys would be searched to its end once for each of them.
+_USER_NAME = rf"""(?:(?!{_KEY_LIKE})[^\s/:="'])*+:"""
+_AT_IS_NEAR = r"""(?=(?:[^\s/:"'@]*+:){0,8}+[^\s/:"'@]*+@)"""
+_URL_USER = rf"(?::(?!{_KEY_LIKE})//{_USER_NAME}|\G(?!\A){_USER_NAME}{_AT_IS_NEAR})"
 _URL_PASSWORD = r"""(?!\[)[^\s/"']+(?=@)"""
 
 # A look-behind cannot be of any length, so a match includes what leads up to its value. Empty groups mark the kind.
 CANDIDATE = (
     rf"({_ASSIGNMENT}(?<assigned>)|{_URL_USER}(?<url>)|)"
-    rf"(\k<assigned>{_ASSIGNED}|\k<url>{_URL_PASSWORD}|{_KEY_LIKE})"
+    rf"(\k<assigned>{_ASSIGNED}|\k<url>{_URL_PASSWORD}|{_PRIVATE_KEY}|{_KEY_LIKE})"
 )
 _LEAD_GROUP, _VALUE_GROUP = 1, 4
 
@@ -59,7 +70,7 @@ def train_secret_forest(
     dictionary: Sequence[str],
     *,
     trees: int = 24,
-    depth: int = 8,
+    depth: int = 12,
     max_findings: int = 200_000,
     seed: int = 0,
 ) -> SecretForest:
@@ -72,15 +83,14 @@ def train_secret_forest(
     labelled = findings.where("value != '' AND is_secret IS NOT NULL").selectExpr(
         *(f"nvl(string({name}), '') AS {name}" for name in columns), "double(is_secret) AS label"
     )
-    features = F.expr(_features_sql(*columns, dictionary)).alias("features")
+    features = F.expr(features_sql(*columns, dictionary)).alias("features")
     numbered = labelled.withColumn("number", F.monotonically_increasing_id())
     examples = checkpoint(bounded_sample(numbered, max_findings, "number").select(features, "label"))
     if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
         raise ValueError("The findings must include both secrets and false alarms.")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
     fitted = forest.fit(examples.withColumn("features", array_to_vector("features")))
-    votes = [_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in fitted.trees]
-    return SecretForest(dictionary, f"({' + '.join(votes)}) / {len(votes)}")
+    return SecretForest(dictionary, votes_sql(fitted))
 
 
 def scan_secrets(
@@ -124,7 +134,8 @@ def _scan(docs: DataFrame, forest: SecretForest, path: str | None, threshold: fl
     rows = docs.select(*numbered, whole_text(), origin.alias("path"))
 
     # The text is gaps[0], candidates[0], gaps[1] and so on. Ends are prefix sums, found in log n passes.
-    features = _features_sql("value", "gaps[at]", "gaps[at + 1]", "path", forest.dictionary)
+    before = f"concat(right(nvl(get(candidates, at - 1), ''), {CONTEXT_CHARACTERS}), gaps[at])"
+    features = features_sql("value", before, "gaps[at + 1]", "path", forest.dictionary)
     leads = f"regexp_extract_all(text, {literal(CANDIDATE)}, {_LEAD_GROUP})"
     gaps = f"zip_with(split(text, {literal(CANDIDATE)}), {leads}, (gap, lead) -> concat(gap, nvl(lead, '')))"
     steps = {
@@ -146,7 +157,7 @@ def _scan(docs: DataFrame, forest: SecretForest, path: str | None, threshold: fl
     return rows.withColumn("redacted", F.expr(f"array_join({pieces}, '')"))
 
 
-def _features_sql(value: str, before: str, after: str, path: str, dictionary: Sequence[str]) -> str:
+def features_sql(value: str, before: str, after: str, path: str, dictionary: Sequence[str]) -> str:
     """The feature array, as SQL over the four given expressions. Training and scanning share it."""
 
     def share(pattern: str) -> str:
@@ -170,17 +181,26 @@ def _features_sql(value: str, before: str, after: str, path: str, dictionary: Se
         "doubled characters": share(r"(.)(?=\1)"),
         "dictionary coverage": f"length(array_join(filter({parts}, part -> {known}), '')) / length({value})",
         "issuer prefix": has(value, f"^({ISSUER_PREFIXES})"),
+        "placeholder": has(f"lower({value})", PLACEHOLDERS),
         "sample path": has(f"lower({path})", SAMPLE_PATHS),
         "settings path": has(f"lower({path})", SETTINGS_PATHS),
         "credential word just before": has(before, rf"({CREDENTIAL_WORDS})( is)?\W*$"),
+        "password word just before": has(before, rf"({PASSWORD_WORDS})( is)?\W*$"),
         "harmless word just before": has(before, rf"({HARMLESS_WORDS})\w*\W*$"),
         "harmless word after": has(after, HARMLESS_WORDS),
         "assigned": has(before, r"[:=]\W*$"),
+        "quoted": has(before, "[\"']$"),
         "between user and host": f"double(endswith({before}, ':') AND startswith({after}, '@'))",
     }
     return f"array({', '.join(features.values())})"
 
 
+def votes_sql(forest: RandomForestClassificationModel) -> str:
+    """SQL for the share of a fitted forest's trees that predict 1 for the array ``features``."""
+    votes = [_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees]
+    return f"({' + '.join(votes)}) / {len(votes)}"
+
+
 def _tree_sql(lines: Iterator[str]) -> str:
     """The next node of MLlib's description of a tree: a "Predict" line, or an "If" and an "Else" with a node each."""
     line = next(lines)

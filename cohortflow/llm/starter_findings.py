@@ -33,6 +33,9 @@ _LAYERS = [
         "base64": "base64(unhex(sha2(string(id), 512)))",
         "size": _draw("size", 44),
         "operator": _one_of("operator", " = ", "=", ": ", ' = "', "='", '": "', " ", " is "),
+        "bare_operator": _one_of("operator", " = ", "=", ": ", " ", " is "),
+        "quoting_operator": _one_of("operator", ' = "', "='", '": "', ": '"),
+        "password_word": _one_of("label", "password", "DB_PASSWORD", "passwd", "pwd"),
         "link": _one_of("link", "of", "was", "and", "see:", "it."),
     },
     {
@@ -47,6 +50,9 @@ _LAYERS = [
         "letters": "left(translate(hex, '0123456789', 'ghilmnorst'), 2 + size % 7)",
         "constant": _one_of("constant", "true", "false", "None", "null", "0", "1", "42", "{", "str", "***"),
         "word": "first || second || 'ed'",
+        "phrase": f"""concat_ws({_one_of("gap", "", " ", " ")}, first, second,
+            {_either("more", "NULL", "third")}, {_either("last", "NULL", "next", "string(size)")})""",
+        "key_kind": _one_of("key_kind", "PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY"),
         "filler": f"repeat({_one_of('filler', 'x', 'X', '0', '*')}, 8 + size)",
         "hint": f"replace({_one_of('hint', 'your_@_key_here', '${@_TOKEN}', '<@-secret>')}, '@', first)",
         "prose": "concat_ws(' ', next, near, link, '')",
@@ -56,13 +62,18 @@ _LAYERS = [
     {
         "key_id": f"{_one_of('issuer', 'AKIA', 'ASIA')} || upper(left(random, 16))",
         "issued": f"{_one_of('issuer', 'AIza', 'eyJ', 'ghp_', 'glpat-', 'npm_', 'sk_live_', 'sk-', 'xoxb-')} || random",
+        "web_token": "concat_ws('.', 'eyJ' || random, 'eyJ' || reverse(random), right(random, 20) || left(random, 23))",
+        "private_key": """concat('-----BEGIN ', key_kind, '-----', repeat(chr(10) || left(base64, 64), 1 + size % 20),
+            chr(10), '-----END ', key_kind, '-----')""",
         "password": f"""{_either("stem", "left(random, 6 + size % 10)", "initcap(first) || second")}
             || {_one_of("mark", "!", "#", "$", "@", "")} || string({_draw("digits", 3000)})""",
         "short": f"""{_either("stem", "first", "letters", "initcap(letters)", "left(random, 3 + size % 4)")}
             || string({_either("digits", _draw("digit", 10), _draw("number", 1000))})""",
         "url": f"prose || {_one_of('scheme', 'postgres', 'https', 'redis', 'amqp')} || '://' || third || ':'",
         "credential": f"prose || {_one_of('label', 'api_key', 'SECRET', 'token', 'auth', 'Bearer')} || operator",
-        "login": f"prose || {_one_of('label', 'password', 'DB_PASSWORD', 'passwd', 'pwd')} || operator",
+        "login": "prose || password_word || operator",
+        "bare_login": "prose || password_word || bare_operator",
+        "quoted_login": "prose || password_word || quoting_operator",
         "harmless": f"prose || {_one_of('label', 'commit', 'sha256', 'checksum', 'etag', 'request_id')} || operator",
         "after": f"concat({_one_of('closing', '', '"', ',', '.')}, ' ', next)",
     },
@@ -75,15 +86,18 @@ _KINDS = [
     ("random encoded uuid", "credential", _ANY_FILE, True),
     ("random encoded", "prose", "settings_file", True),
     ("key_id issued issued", "prose credential", _ANY_FILE, True),
+    ("web_token private_key", "prose credential", _ANY_FILE, True),
+    ("first word phrase phrase letters", "login", _ANY_FILE, True),
+    ("name phrase random encoded password", "quoted_login", _ANY_FILE, True),
     ("password", "login", _ANY_FILE, True),
     ("short", "login", _ANY_FILE, True),
     ("password short letters word random digest", "url", _ANY_FILE, True),
-    ("first letters constant", "credential login", _ANY_FILE, False),
+    ("first letters word", "credential", _ANY_FILE, False),
     ("filler hint", "url", _ANY_FILE, False),
     ("digest digest uuid number", "prose harmless", _ANY_FILE, False),
     ("random encoded", "prose harmless", "other_file", False),
-    ("name name location", "prose credential login", _ANY_FILE, False),
-    ("filler hint word", "credential login", _ANY_FILE, False),
+    ("name name location", "prose credential bare_login", _ANY_FILE, False),
+    ("filler hint constant", "credential login", _ANY_FILE, False),
 ]
 
 

@@ -28,10 +28,10 @@ def read_byte_pieces(path: Path | str) -> list[bytes]:
     return [piece for piece in pieces if piece]
 
 
-def read_whole_words(path: Path | str, count: int) -> list[str]:
-    """The ``count`` most common lower-case words of three or more letters that a rank file has as one piece."""
+def read_whole_words(path: Path | str) -> list[str]:
+    """All lower-case words of three or more letters that a rank file has as one piece."""
     starts = (piece[1:] for piece in read_byte_pieces(path) if piece.startswith(b" "))
-    return [word.decode() for word in starts if len(word) >= 3 and word.isalpha() and word.islower()][:count]
+    return [word.decode() for word in starts if len(word) >= 3 and word.isalpha() and word.islower()]
 
 
 def read_scored_pieces(path: Path | str) -> UnigramVocabulary:
