@@ -28,7 +28,10 @@ UTF8_STEPS = [0x80, 0x800, 0x10000]
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
-    """Add ``n_tokens`` for the whole text of every row; 0 if it is null or empty. Nothing is shuffled."""
+    """Add ``n_tokens`` for the whole text of every row; 0 if it is null or empty. Nothing is shuffled.
+
+    Repeated rows get equal counts, other columns stay, and an empty table gives no rows.
+    """
     if not vocabulary.pieces:
         raise ValueError("The vocabulary has no pieces.")
     counter = PerWorker(docs.sparkSession, TokenCounter, *vocabulary)

@@ -1,4 +1,10 @@
-"""From raw documents to packed training sequences. Each stage works on all that the one before it kept."""
+"""From raw documents to packed training sequences. Each stage works on all that the one before it kept.
+
+Every stage reads texts whole however long they are, and gives no rows for an empty table. All but the last pass
+further columns through, whatever their names. Repeated rows are treated alike until the second stage keeps one.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +17,18 @@ from cohortflow.llm.packing import pack_documents
 from cohortflow.llm.secret_scan import redact_documents
 from cohortflow.llm.simhash import drop_near_duplicates
 from cohortflow.llm.vocabularies import read_byte_pieces, tokenizer_file
-from cohortflow.runtime import stored_table
+from cohortflow.runtime import Scratch, stored_table
 
 
-def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop texts without a letter or with no language likelier than not."""
+def language_id(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = presets.WANTED_LANGUAGES
+) -> DataFrame:
+    """Learn the labelled languages, keep the texts that are likelier than not in one of ``languages``, and label them.
+
+    A null ``lang`` becomes the identified language. Null texts and texts without a letter go.
+    """
     pieces = read_byte_pieces(tokenizer_file(presets.LANGUAGE_PIECES))
-    return keep_identified(docs, train_language_model(docs, pieces))
+    return keep_identified(docs, train_language_model(docs, pieces), languages=languages)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +63,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``, writing each result as Parquet and reading it for the next."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to the documents in ``sf_dir``, writing each result as Parquet and reading it for the next.
+
+    Once a result is written, the stage's side tables and the result before it are released.
+    """
+    docs, spent = read_documents(spark, sf_dir), Scratch(spark)
     for name, stage in STAGES:
-        docs = stored_table(stage(spark, docs, sf_dir), name)
+        with spent:
+            planned = stage(spark, docs, sf_dir)
+        with Scratch(spark) as result:
+            docs = stored_table(planned, name)
+        spent.release()
+        spent = result
     return docs

@@ -1,11 +1,15 @@
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortflow.llm import presets
+from cohortflow.llm.documents import read_documents
 from cohortflow.llm.secret_scan import REDACTION
-from cohortflow.runtime import stored_table
+from cohortflow.runtime import shared_folder, stored_table
 from tests.llm.brute_force import token_ids
 from tests.llm.samples import Doc, prose, table_of
 from tests.support import to_pandas
@@ -26,12 +30,22 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ]
     table_of(spark, [Doc(*numbered) for numbered in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
     pd.DataFrame({"item_id": [1], "text": [prose(9, 15)]}).to_parquet(tmp_path / "benchmark.parquet")
+    before = set(os.listdir(shared := shared_folder(spark).removeprefix("file:")))
     pieces = to_pandas(corpus_pipeline.run(spark, str(tmp_path))).sort_values("piece")
+    assert [name.split("-")[0] for name in set(os.listdir(shared)) - before] == ["best_fit_packing"]
     packed = {doc_id: np.frombuffer(b"".join(own.ids), "<u4").tolist() for doc_id, own in pieces.groupby("doc_id")}
     expected = token_ids([long, leaky.format(REDACTION), texts[6]], presets.PACKING_TOKENIZER, 2)
     assert packed == dict(zip([0, 5, 6], expected))
 
 
+def test_language_id_fills_missing_labels_and_drops_unwanted_languages(spark, small_dir):
+    labelled = read_documents(spark, small_dir).selectExpr("*", "lang AS truth")
+    docs = labelled.withColumn("lang", F.when(F.col("doc_id") % 3 > 0, F.col("lang")))
+    kept = to_pandas(corpus_pipeline.language_id(spark, docs, small_dir, ["en", "de"]))
+    assert set(kept.truth) == {"en", "de"} and kept.lang.equals(kept.truth) and (kept.doc_id % 3 == 0).any()
+    assert len(kept) == labelled.where("truth IN ('en', 'de')").count() < labelled.count()
+
+
 @pytest.mark.parametrize(("table", "survivors"), [("odd_docs", [-8, 4, 6, 7, 7, 9, 2**40, None]), ("no_docs", [])])
 def test_odd_and_empty_tables_pass_through_all_stages(spark, small_dir, request, table, survivors):
     docs = request.getfixturevalue(table)
