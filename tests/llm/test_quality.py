@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 
 from cohortflow.llm import jobs
-from cohortflow.llm.quality import COUNTS, judge_quality, text_counts
+from cohortflow.llm.documents import read_documents
+from cohortflow.llm.quality import COUNTS, FEATURES, judge_quality, text_counts
 from cohortflow.llm.robust_covariance import chi_square_probability, chi_square_quantile, robust_estimates
 from cohortflow.runtime import checkpoint, small_table
 from tests.llm.brute_force import quality_counts
@@ -61,6 +62,25 @@ def test_the_job_counts_exactly_and_agrees_with_the_labels(spark, data_dir, corp
     assert junk < 0.2 and clean > 0.97
 
 
+def test_distances_equal_plain_concentration_steps(spark, data_dir, corpus):
+    found = to_pandas(judge_quality(read_documents(spark, data_dir), by=[])).sort_values("doc_id", ignore_index=True)
+    texts, found = corpus.text[~found.base_failed], found[~found.base_failed]
+    words, chars, symbols, repeated_lines, repeated_words = np.array(list(map(quality_counts, texts))).T
+    lines = [sum(bool(line.split()) for line in text.split("\n")) for text in texts]
+    shares = np.c_[symbols / chars, texts.str.count("[A-Z]") / chars, repeated_lines / lines, repeated_words / words]
+    points = np.c_[np.log(words), np.log(chars / words), np.arcsin(np.sqrt(shares))]
+
+    consistency = 0.75 / chi_square_probability(chi_square_quantile(0.75, 6), 8)
+    centre, covariance = np.median(points, axis=0), (floor := np.diag(np.square(list(FEATURES.values()))))
+    for _ in range(50):
+        distance = np.sqrt(np.einsum("ij,jk,ik->i", points - centre, np.linalg.inv(covariance), points - centre))
+        inner = points[distance <= np.quantile(distance, 0.75)]
+        centre, covariance = inner.mean(axis=0), consistency * np.cov(inner.T, ddof=0) + floor
+    assert_close(found.distance, distance, 0.03)
+    clear = np.abs(distance - 22.4577**0.5) > 0.15
+    assert found.kept[clear].tolist() == (distance[clear] ** 2 < 22.4577).tolist() and not found.kept.all()
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = judge_quality(odd_docs).collect()
     assert len(found) == len(odd_rows())
