@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 import xxhash
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -17,6 +18,11 @@ def lower_ascii(text: str | None) -> str:
     return re.sub("[A-Z]+", lambda letters: letters[0].lower(), text or "")
 
 
+def sql_rows(statement: str, documents) -> list[tuple]:
+    with duckdb.connect() as database:
+        return database.register("documents", documents).sql(statement).fetchall()
+
+
 def token_ids(texts, name: str, end_id: int) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     tokenizer.encode_special_tokens = True

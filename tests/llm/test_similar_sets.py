@@ -5,11 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortflow.llm import jobs
+from cohortflow.llm import jobs, statements
 from cohortflow.llm.meetings import DECISIVE_EVIDENCE, Comparison
 from cohortflow.llm.set_sketch import JointLikelihood, shingle_sets, sketch
 from cohortflow.llm.similar_sets import similar_groups
-from tests.llm.brute_force import SPACED_WORD, lower_ascii
+from tests.llm.brute_force import SPACED_WORD, lower_ascii, sql_rows
 from tests.llm.samples import Doc, odd_rows, prose, table_of
 
 
@@ -66,7 +66,7 @@ def test_the_joint_estimate_is_unbiased_and_the_likeliest(first, second, shared)
 
 def test_the_job_equals_comparing_all_pairs(spark, data_dir, corpus):
     found = Counter(map(tuple, jobs.group_similar_documents(spark, data_dir).collect()))
-    assert found == plain_groups(corpus.itertuples(), 2)
+    assert found == plain_groups(corpus.itertuples(), 2) == Counter(sql_rows(statements.SIMILAR_GROUPS, corpus))
     assert sum(not row[-1] for row in found) > corpus.text.duplicated().sum()
 
 
