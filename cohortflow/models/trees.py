@@ -20,7 +20,7 @@ from cohortflow.models import histograms, splitting, subtrees
 from cohortflow.models.splitting import Bank, Seating, Trees
 from cohortflow.models.subtrees import pack_rows
 from cohortflow.operators.matrices import collect_by_key, reduce_by_key
-from cohortflow.runtime import concurrently, shared_folder
+from cohortflow.runtime import TaskLibrary, concurrently, shared_folder
 
 CHECKPOINT_EVERY = 10
 # A level whose histograms have no more cells than this is merged where it is fetched, which saves a shuffle.
@@ -55,6 +55,7 @@ def grow(
             return _grow_stages(spark, passes, sizes, parcel_numbers)
         finally:
             passes.release()
+            passes.library.release()
 
     grown, tables = zip(*concurrently(spark, [partial(grow_alike, settings) for settings in by_pace.values()]))
     tables = [table for table in tables if table is not None]
@@ -77,11 +78,12 @@ def _grow_stages(
                 table = subtrees.store(spark, finished)
             else:
                 small = subtrees.fetch(finished)
-        trees = {name: Trees.of_nodes(np.concatenate([own, small.get(name, own[:0])]))[0] for name, own in tops.items()}
+        trees = {name: np.concatenate([own, small.get(name, own[:0])]) for name, own in tops.items()}
 
         reviewed = {name: (trees[name],) for name in due if banks[name].rule.reviews}
         reviews, due = collect_by_key(passes.run(_errors, reviewed), _merge_errors) if reviewed else {}, []
-        for name, own in trees.items():
+        for name, nodes in trees.items():
+            own, _ = Trees.of_nodes(nodes)
             own.say[:], carry_on = banks[name].rule.judge(banks[name], reviews.get(name), stage)
             grown[name].append(own)
             if carry_on and stage < banks[name].stages:
@@ -132,9 +134,14 @@ def _rows_by_parcel(bank: Bank, baseline, bins, label, state, opened: np.ndarray
     return pack_rows(opened, _seating(bank, baseline, bins, label, state, opened, others))
 
 
-def _errors(bank: Bank, baseline, bins, label, state, trees: Trees) -> np.ndarray:
+def _outputs(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    trees, _ = Trees.of_nodes(nodes)
+    return trees.value[trees.descend(bins)]
+
+
+def _errors(bank: Bank, baseline, bins, label, state, nodes: np.ndarray) -> np.ndarray:
     """Per tree: the rows, their summed weight, their weighted absolute error and the largest error."""
-    errors = np.abs(trees.value[trees.descend(bins)] - label)
+    errors = np.abs(_outputs(nodes, bins) - label)
     rows = np.full(len(state), len(label))
     return np.stack([rows, state.sum(axis=1), (state * errors).sum(axis=1), errors.max(axis=1)])
 
@@ -143,8 +150,8 @@ def _merge_errors(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.vstack([left[:-1] + right[:-1], np.maximum(left[-1], right[-1])])
 
 
-def _advance(bank: Bank, baseline, bins, label, state, trees: Trees, review: np.ndarray | None) -> np.ndarray:
-    return bank.rule.advance(bank, state, label, trees.value[trees.descend(bins)], review)
+def _advance(bank: Bank, baseline, bins, label, state, nodes: np.ndarray, review: np.ndarray | None) -> np.ndarray:
+    return bank.rule.advance(bank, state, label, _outputs(nodes, bins), review)
 
 
 class _Passes:
@@ -159,11 +166,14 @@ class _Passes:
             return bins, labels, {name: b.rule.start(b, draws) for name, (b, _) in settings.items() if name[0] == part}
 
         self.settings, self._stages, self._level_above = settings, 0, []
+        tasks = _histogram, _rows_by_parcel, _errors, _advance
+        on_blocks = {task.__name__: partial(_on_block, settings, task) for task in tasks}
+        self.library = TaskLibrary(blocks.context, on_blocks | {"decide": partial(_decide, settings)})
         self._cached = [blocks.map(start).persist(StorageLevel.MEMORY_AND_DISK)]
 
     def run(self, task: Callable, requests: Mapping[Name, tuple]) -> RDD:
         """``(name, result)`` of ``task`` on every block, for each requested name with its arguments."""
-        return self._cached[-1].flatMap(partial(_on_block, self.settings, task, requests))
+        return self._cached[-1].flatMap(self.library.call(task.__name__, requests))
 
     def split(self, sums: RDD, frontier: Nodes) -> dict[Name, tuple]:
         """Merge a level's histograms, and give its nodes with their splits and their children."""
@@ -175,7 +185,7 @@ class _Passes:
         above = self._level_above
         for level in above:
             sums = sums.union(level.filter(lambda item: item[0] in banks).mapValues(itemgetter(1)))
-        decided = reduce_by_key(sums, histograms.merge).map(decide)
+        decided = reduce_by_key(sums, histograms.merge).map(self.library.call("decide", frontier))
         self._level_above = [decided.persist(StorageLevel.MEMORY_AND_DISK)] if subtracts else []
         splits = decided.mapValues(itemgetter(0)).collectAsMap()
         _unpersist(above)
@@ -184,7 +194,7 @@ class _Passes:
     def apply(self, finished: Mapping[Name, tuple]) -> None:
         """Let later passes see a stage's trees. Banks that are not among them are done."""
         _unpersist(self._cached[:-1])
-        advance = partial(_on_block, self.settings, _advance, finished)
+        advance = self.library.call(_advance.__name__, finished)
         advanced = self._cached[-1].map(lambda block: (*block[:2], dict(advance(block))))
         self._cached = [self._cached[-1], advanced.persist(StorageLevel.MEMORY_AND_DISK)]
         self._stages += 1

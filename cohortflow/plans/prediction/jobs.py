@@ -256,6 +256,16 @@ def forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(test).selectExpr("id", TOTAL, "prediction AS predicted_total")
 
 
+def full_forest_regression(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, trees: int = 100
+) -> DataFrame:
+    """Held-out participants' totals under a fully grown forest, which is saved as ``model`` and scored from there."""
+    train, test = _hold_out(read_cohort(spark, data_dir, FEATURES, having=[TOTAL]))
+    forest = Forest(features=FEATURES, label=TOTAL, trees=trees, per_split="third", seed=study.SEED)
+    save_model(spark, forest.fit(train), path := f"{output_folder(spark, output_dir, 'full-forest')}/model")
+    return load_model(spark, path).transform(test).selectExpr("id", TOTAL, "prediction AS predicted_total")
+
+
 def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out participants' class chances and likeliest class under a random forest."""
     train, test = _hold_out(read_cohort(spark, data_dir, FEATURES, having=["sii"]).where(KNOWN_CLASS))

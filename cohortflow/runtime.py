@@ -4,10 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pickle import loads
 from threading import get_ident
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -116,6 +117,28 @@ def broadcast_if_small(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFram
     return F.broadcast(stored) if stored.count() <= limit else stored
 
 
+class TaskLibrary:
+    """Functions that are sent to the workers once, for loops in which sending them would cost as much as a pass."""
+
+    def __init__(self, context: SparkContext, functions: Mapping[str, Callable]):
+        self._shared = context.broadcast({"code": cloudpickle.dumps(functions)})
+
+    def call(self, name: str, *leading) -> Callable:
+        """Like ``partial`` of the named function."""
+        shared = self._shared
+
+        def run(*arguments):
+            slot = shared.value
+            if "functions" not in slot:
+                slot["functions"] = loads(slot["code"])
+            return slot["functions"][name](*leading, *arguments)
+
+        return run
+
+    def release(self) -> None:
+        self._shared.destroy()
+
+
 def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]], threads: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     if len(actions) < 2:

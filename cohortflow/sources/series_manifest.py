@@ -12,12 +12,12 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortflow.runtime import checkpoint
-from cohortflow.sources.folders import literal_path
+from cohortflow.sources.folders import literal_path, qualified
 
 PARQUET_MAGIC = b"PAR1"
 
@@ -39,6 +39,19 @@ def series_manifest(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return checkpoint(in_id_folders.mapInArrow(_read_footers, from_arrow_schema(_FOOTER)))
 
 
+def directly_in(spark: SparkSession, tree: str) -> Column:
+    """Whether a file's ``id=`` folder lies in this very tree, and not in a copy further down."""
+    return F.regexp_replace("path", "/[^/]*/[^/]*$", "") == qualified(spark, tree)
+
+
+def problem(names: Sequence[str]) -> Column:
+    """Why a file of the manifest cannot give the numeric columns of these names; null if it can."""
+    absent = F.array_except(F.lit(list(names)), F.map_keys("types"))
+    lack = F.concat(F.lit("needs a numeric column of each of these names: "), F.array_join(absent, ", "))
+    reason = F.coalesce(F.concat(F.lit("is damaged: "), "damage"), F.when(F.size(absent) > 0, lack))
+    return F.concat("path", F.lit(" "), reason)
+
+
 def _read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     @cache
     def store(authority):

@@ -11,7 +11,7 @@ import pytest
 from cohortflow import study
 from cohortflow.__main__ import main
 from cohortflow.plans import equivalent_sql
-from cohortflow.plans.intake.jobs import features_from_delivery
+from cohortflow.plans.intake.jobs import audit_series_files, features_from_delivery
 from cohortflow.plans.prediction.jobs import predict_from_delivery
 from cohortflow.plans.preparation.model_inputs import IMPUTED
 from cohortflow.plans.preparation.steps import read_cleaned
@@ -84,6 +84,16 @@ def test_one_file_without_a_column_stops_the_run_before_anything_is_written(spar
     assert not (tmp_path / "out").exists()
 
 
+def test_the_audit_lists_all_problems_at_once(spark, tmp_path):
+    for wearer, changes in {"a": {}, "b": {"x": None, "enmo": None}, "c": {}}.items():
+        write_samples(tmp_path / "wrist", wearer, **changes)
+    # A file that is deliberately cut short for the test.
+    (tmp_path / "wrist" / "id=c" / "part-1.parquet").write_bytes(b"PAR1 and no more")
+    found = sorted(audit_series_files(spark, str(tmp_path), files={"actigraphy": "wrist"}, headers={}).collect())
+    assert [row[1:4] for row in found] == [("a", 3, 0), ("b", 3, 1), ("c", 3, 1)] and found[0].first_problem is None
+    assert found[1].first_problem.endswith("names: x, enmo") and "part-1.parquet is damaged" in found[2].first_problem
+
+
 def test_values_are_kept_or_refused_but_never_changed(spark, tmp_path):
     write_samples(tmp_path, "a", light=pa.array([0.5, np.nan, None], pa.float32()), x=pa.nulls(3), y=[1, 2, 3])
     write_samples(tmp_path, "b", weekday=[1.0, 1.5, 1.0])
@@ -102,7 +112,7 @@ def test_values_are_kept_or_refused_but_never_changed(spark, tmp_path):
 
 def test_command_line_takes_a_callers_folders_names_and_cutoffs(spark, tmp_path):
     write_samples(tmp_path / "wrist", "00000012", enmo=None, movement=[0.3, 0.3, 0.3])
-    settings = ['files={"actigraphy": "wrist"}', 'headers={"enmo": "movement"}', 'cutoffs={"brisk": 0.2}', "min_bouts=1"]
-    places = ["--input", str(tmp_path), "--output", f"{tmp_path}/out"]
+    settings = ['files={"actigraphy": "wrist"}', 'headers={"enmo": "movement"}', 'cutoffs={"brisk": 0.2}']
+    places = ["--input", str(tmp_path), "--output", f"{tmp_path}/out", "--set=min_bouts=1"]
     main(["features_from_delivery", *places, *(f"--set={setting}" for setting in settings)])
     assert read_csv_folder(tmp_path / "out" / "actigraphy_features").values.tolist() == [["00000012", 1, 0]]

@@ -7,7 +7,7 @@ import pytest
 
 from cohortflow.plans.prediction.jobs import predict_with_saved_model
 from cohortflow.plans.preparation.stages import modelling_tables
-from cohortflow.plans.tuning import jobs
+from cohortflow.plans.tuning import candidates, jobs
 from cohortflow.sources.model_files import load_model
 from tests.support import assert_close, assert_same_rows, kappa, load_cohort, read_csv_folder, to_pandas
 
@@ -84,6 +84,15 @@ def test_tune_boosted_class_on_a_callers_grid(spark, data_dir, stage_dir, tmp_pa
     assert kappa(scored.sii, np.rint(scored.prediction)) > 0.25
 
 
+def test_more_rate_depth_and_trees_each_fit_the_training_rows_better(spark, data_dir, stage_dir):
+    grid = candidates.BOOSTING_CLASS_GRID
+    assert len(candidates.boosting_grid(grid, "sii").learners) == 972
+    grid = grid | {"features": [10, 25], "min_leaf": [5, 11], "trees": [5, 10, 20]}
+    found = to_pandas(jobs.tune_boosted_class(spark, data_dir, grid=grid, stage_dir=stage_dir))
+    assert_search(found, 324, 0.3, 0.75)
+    assert all(found.groupby(name).mean_train.mean().diff().min() > 0 for name in ("rate", "depth", "trees"))
+
+
 def test_the_best_tuned_model_scores_new_participants(result, data_dir, stage_dir, tmp_path):
     found = result("predict_with_saved_model", output_dir=str(tmp_path), stage_dir=stage_dir)
     [best] = result("compare_tuned_models", stage_dir=stage_dir).query("is_best").itertuples()
