@@ -4,17 +4,21 @@ Each shard of one language's texts becomes an FM-index, which is stored; the tex
 their phrases one length at a time, and the counts are summed across shards. A phrase can only be frequent if it
 extends a frequent phrase to the left and another to the right, so nothing else is listed. Shards learn what is
 frequent from a Bloom filter of bounded size. A full filter lets more through, and never changes a result.
+Phrases are dealt into lanes by their hash and travel in compressed bundles, since most are seen only a few times.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +34,8 @@ from cohortflow.runtime import broadcast_if_small, stored_table
 SHARD_BYTES = 8 << 20
 FILTER_CELLS = 1 << 22
 PHRASES_PER_CELL = 3
+WORDS_PER_LANE = 1_000_000
+BUNDLED_BYTES = 16 << 20
 RANKING_LANES = 256
 
 # The marks that end a stretch of words. Spaces and tabs only separate words.
@@ -37,6 +43,8 @@ _BREAKS = rb"[.,;:!?\x0A-\x0D]"
 _CLASSES = byte_classes(_BREAKS, rb"[^\x20\x09]")
 
 _INDEX = "lang string, n_words long, vocabulary binary, transforms binary"
+_BUNDLES = "lang string, lane int, phrases binary, counts binary"
+_COUNT_TYPE = "<u4"
 # An index is one row of megabytes, so Parquet must check its buffers after every row.
 _LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
@@ -69,20 +77,26 @@ def count_phrases(
     language = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))).alias("lang")
     indexed = docs.select(language, whole_text()).mapInArrow(partial(_index_shards, shard_bytes), _INDEX)
     shards = stored_table(indexed, "phrase-index", _LARGE_ROWS)
+    totals = shards.groupBy("lang").agg(F.sum("n_words").alias("n"))
+    lanes = math.ceil((totals.agg(F.max("n")).first()[0] or 0) / WORDS_PER_LANE)
+    lanes = max(lanes, docs.sparkSession.sparkContext.defaultParallelism)
+
+    def sum_lane(bundles: pa.Table) -> pa.Table:
+        return _frequent_in_lane(bundles, min_count)
 
     phrases, filters = None, []
     for length in range(1, max_words + 1):
-        listed = shards.mapInArrow(partial(_list_phrases, tuple(filters)), "lang string, phrase string, count long")
-        # The shards have done the partial count, and most of what they list occurs in no other shard of the task.
-        summed = listed.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-        frequent = stored_table(summed.where(F.col("count") >= min_count).withColumn("words", F.lit(length)), "phrases")
+        bundles = shards.mapInArrow(partial(_bundle_phrases, tuple(filters), lanes), _BUNDLES)
+        by_lane = bundles.repartition(lanes, "lang", "lane").groupBy("lang", "lane")
+        summed = by_lane.applyInArrow(sum_lane, "lang string, phrase string, count long")
+        frequent = stored_table(summed.withColumn("words", F.lit(length)), "phrases")
         phrases = frequent if phrases is None else phrases.union(frequent)
         if length == max_words or not (found := frequent.count()):
             break
         filters.append(_bloom_filter(frequent, length, min(math.ceil(found / PHRASES_PER_CELL), filter_cells)))
     for used in filters:
         used.destroy()
-    return PhraseCounts(phrases, shards.groupBy("lang").agg(F.sum("n_words").alias("n")))
+    return PhraseCounts(phrases, totals)
 
 
 def rank_collocations(counts: PhraseCounts, top: int = 2000, absorbing_share: float = 1.0) -> DataFrame:
@@ -162,17 +176,49 @@ def _symbols(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return runs.dictionary.filter(is_word), np.insert(numbers[runs.indices.to_numpy()], ends, BREAK)
 
 
-def _list_phrases(filters: Sequence[Broadcast], batches: Batches) -> Batches:
-    """Each shard's phrases of one word more than there are filters, if both their shorter forms may be frequent."""
+def _list_phrases(shard: pa.RecordBatch, filters: Sequence[Broadcast], lanes: int) -> pa.Table:
+    """A shard's phrases of one word more than there are filters, if both their shorter forms may be frequent."""
+    vocabulary = pc.split_pattern(shard["vocabulary"], b" ").flatten()
+    planes = np.frombuffer(shard["transforms"][0].as_buffer(), np.uint8).reshape(4, -1)
+    index, hashes = FmIndex(np.stack(planes, axis=1).view("<i4").reshape(2, -1)), hash_words(vocabulary)
+    phrases = _enumerate(index, hashes, filters) if filters else index.words()
+    spelled = pc.binary_join_element_wise(*(vocabulary.take(words - 1) for words in phrases.words), b" ")
+    lane = (scramble(*hashes[phrases.words - 1]) % lanes).astype(np.int32)
+    return pa.table({"lane": lane, "phrase": spelled, "count": phrases.count.astype(_COUNT_TYPE)})
+
+
+def _bundle_phrases(filters: Sequence[Broadcast], lanes: int, batches: Batches) -> Batches:
+    """Per language and lane, the phrases of several shards as compressed lines, and their compressed counts."""
+    compress, waiting = zstandard.ZstdCompressor().compress, defaultdict(list)
+
+    def bundles():
+        while waiting:
+            language, listed = waiting.popitem()
+            lane, phrases, counts = (own.combine_chunks() for own in pa.concat_tables(listed).sort_by("lane").columns)
+            bounds = np.flatnonzero(np.diff(lane, prepend=-1, append=lanes))
+            lines = pc.binary_join(pa.ListArray.from_arrays(bounds, phrases), b"\n")
+            texts = [compress(own.as_buffer()) for own in lines]
+            numbers = [compress(counts[start:stop].to_numpy()) for start, stop in pairwise(bounds)]
+            if texts:
+                columns = [[language] * len(texts), lane.take(bounds[:-1]), texts, numbers]
+                yield pa.record_batch(columns, ["lang", "lane", "phrases", "counts"])
+
     for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        vocabulary = pc.split_pattern(shard["vocabulary"], b" ").flatten()
-        planes = np.frombuffer(shard["transforms"][0].as_buffer(), np.uint8).reshape(4, -1)
-        index = FmIndex(np.stack(planes, axis=1).view("<i4").reshape(2, -1))
-        phrases = _enumerate(index, hash_words(vocabulary), filters) if filters else index.words()
-        spelled = pc.binary_join_element_wise(*(vocabulary.take(words - 1) for words in phrases.words), b" ")
-        language = pa.repeat(shard["lang"][0], len(spelled))
-        yield pa.record_batch({"lang": language, "phrase": spelled.cast(pa.string()), "count": phrases.count})
+        waiting[shard["lang"][0].as_py()].append(_list_phrases(shard, filters, lanes))
+        if sum(table.nbytes for listed in waiting.values() for table in listed) > BUNDLED_BYTES:
+            yield from bundles()
         pa.default_memory_pool().release_unused()
+    yield from bundles()
+
+
+def _frequent_in_lane(bundles: pa.Table, min_count: int) -> pa.Table:
+    decompress = zstandard.ZstdDecompressor().decompress
+    lines, counts = (list(map(decompress, bundles[name].to_pylist())) for name in ("phrases", "counts"))
+    phrases, counts = pc.split_pattern(pa.array(lines), b"\n").flatten(), np.frombuffer(b"".join(counts), _COUNT_TYPE)
+    listed = pa.table({"phrase": phrases.cast(pa.string()), "count": counts.astype(np.int64)})
+    summed = listed.group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+    frequent = summed.filter(pc.greater_equal(summed["count_sum"], min_count)).rename_columns(["phrase", "count"])
+    return frequent.add_column(0, "lang", pa.repeat(bundles["lang"][0], len(frequent)))
 
 
 def _enumerate(index: FmIndex, hashes: np.ndarray, filters: Sequence[Broadcast]) -> Phrases:

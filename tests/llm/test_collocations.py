@@ -6,12 +6,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cohortflow.llm import jobs
+from cohortflow.llm import jobs, statements
 from cohortflow.llm.collocations import PhraseCounts, count_phrases, rank_collocations
 from cohortflow.llm.documents import read_documents
 from cohortflow.llm.fm_index import BREAK, LEFT, RIGHT, FmIndex, burrows_wheeler
 from cohortflow.runtime import small_table
-from tests.llm.brute_force import lower_ascii
+from tests.llm.brute_force import lower_ascii, sql_rows
 from tests.llm.samples import Doc, odd_rows, table_of
 
 
@@ -54,7 +54,9 @@ def test_extending_on_any_sides_lists_every_phrase_with_its_count(symbols, sides
 
 def test_the_job_equals_plain_counting(spark, data_dir, corpus):
     expected = plain_collocations(corpus.itertuples(), 100)
-    assert expected and listed(jobs.mine_collocations(spark, data_dir)) == expected
+    found = sorted(map(tuple, jobs.mine_collocations(spark, data_dir).collect()))
+    assert expected and [row[:8] for row in found] == expected
+    assert found == sorted(sql_rows(statements.RANKED_COLLOCATIONS, corpus))
 
 
 @pytest.mark.parametrize("filter_cells, percent", [(1 << 20, 100), (8, 70)])
