@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from cohortflow.functions.hashing import seeded_hash
 from cohortflow.operators import regions
 from cohortflow.operators.matrices import from_matrix, to_matrix
-from cohortflow.operators.region_index import RegionIndex, meet
-from cohortflow.operators.segments import MAX_LEVELS, Segments
+from cohortflow.operators.region_index import POINTS_PER_TASK, RegionIndex, meet
+from cohortflow.operators.segments import MAX_LEVELS, MAX_WIDTH, Segments
 from cohortflow.runtime import checkpoint, collect_small, small_table
 
 
@@ -83,32 +83,38 @@ class NeighbourSearch:
         both = checkpoint(both.withColumns({"region": F.col("part").cast("long"), "id": identity}))
         parts = _count_regions(both)
         aim = regions.Aim(self.count, per_column, 1 if per_column or not parts else parts[0][-1], self.slack)
-        if self.levels and parts:
-            return self._by_segments(both, Segments(parts[0][-1], self.levels, max(part[1] for part in parts)), aim)
+        if self.levels and parts and parts[0][-1] <= MAX_WIDTH:
+            return self._by_segments(both, parts, aim)
         return self._by_regions(both, parts, aim)
 
-    def _by_segments(self, both: DataFrame, segments: Segments, aim: regions.Aim) -> DataFrame:
+    def _by_segments(self, both: DataFrame, parts: list[Row], aim: regions.Aim) -> DataFrame:
         """A short reach gives most points enough neighbours, and the reach that these set finds any nearer ones."""
+        segments = Segments(parts[0][-1], self.levels, max(part[1] for part in parts))
         donors, seekers = both.where("search IS NULL"), both.where("search IS NOT NULL")
         indexed = donors.where(segments.fits()).select("region", "key", "point", "payload", "id")
-        listed = segments.codes(indexed, -1, F.lit(len(segments.columns) - 1)).withColumnRenamed("point", "donor")
-        asking = seekers.where(segments.fits()).select("region", "search", "point")
+        listed = segments.codes(indexed, -1, F.lit(len(segments.columns) - 1))
+        listed = listed.withColumnsRenamed({"point": "donor", "planes": "donor_planes"})
         every_place = f"sequence(0, {segments.width - 1})"
         places = f"filter({every_place}, at -> point[at] IS NULL)" if aim.per_column else "array(0)"
-        asking = asking.selectExpr(*(f"{name} AS {name}" for name in asking.columns), f"{places} AS places")
+        asking = seekers.where(segments.fits()).selectExpr("region", "search", "point", f"{places} AS places")
+        # Each point is about to become hundreds of rows.
+        tasks = sum(part[2] for part in parts) // POINTS_PER_TASK + both.sparkSession.sparkContext.defaultParallelism
 
         def hits(rows, beyond, within):
-            pairs = segments.codes(rows, beyond, within).join(listed, ["region", "code"])
+            pairs = segments.codes(rows.repartition(tasks, "search"), beyond, within).join(listed, ["region", "code"])
             if self.compared is not None:
                 self.compared.add(pairs.count())
-            measured = pairs.withColumn("squared_distance", segments.mean_square("point", "donor") * aim.scale)
-            by_place = measured.withColumn("place", F.expr("explode(IF(squared_distance IS NULL, NULL, places))"))
+            # A generator keeps the optimizer from computing the distance once more for the filter.
+            distance = F.explode(F.array(segments.mean_square("planes", "donor_planes") * aim.scale))
+            measured = pairs.withColumn("squared_distance", distance)
+            by_place = measured.where("squared_distance <= farthest + 1e-6").withColumn("place", F.explode("places"))
             if aim.per_column:
                 value = F.expr("double(donor[place])")
                 by_place = by_place.where(value.isNotNull()).withColumn("payload", F.array(value))
             return by_place.select("search", "place", "key", "squared_distance", "payload", "id")
 
-        near = checkpoint(self._best_once(hits(asking, -1, F.lit(segments.near))))
+        unbounded = asking.withColumn("farthest", F.lit(float("inf")))
+        near = checkpoint(self._best_once(hits(unbounded, -1, F.lit(segments.near))))
         last = near.where(F.col("rank") == self.count).groupBy("search")
         reach = last.agg(F.count("*").alias("served"), F.max("squared_distance").alias("farthest"))
         within = F.floor(F.col("farthest") / aim.scale * F.size(F.array_compact("point")) + 1e-6)

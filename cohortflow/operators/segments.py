@@ -24,6 +24,7 @@ from cohortflow.operators.matrices import rows_by_label, to_matrix
 # Answers are alike enough that each coordinate of a segment divides the donors by only about this much.
 DIVISION_PER_COORDINATE = 3.5
 MAX_LEVELS = 16
+MAX_WIDTH = 63
 MAX_MISSING = 2
 MAX_PROBES = 20_000
 CELLS_AT_ONCE = 1 << 20
@@ -67,24 +68,44 @@ class Segments:
     def codes(self, rows: DataFrame, beyond: int, within: Column) -> DataFrame:
         """Each row once per segment value, as ``code``, that takes its reach from one sum of squares to the other.
 
-        From -1 to one less than the number of segments, these are just the row's own values.
+        From -1 to one less than the number of segments, these are just the row's own values. Adds ``planes`` too.
         """
         compact = rows.withColumn("point", F.col("point").cast("array<tinyint>"))
 
         def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for owners, codes in self._codes(to_matrix(batch["point"]), beyond, batch["within"].to_numpy()):
-                    yield batch.drop_columns("within").take(owners).append_column("code", pa.array(codes))
+                points = to_matrix(batch["point"])
+                listed = batch.drop_columns("within").append_column("planes", pa.array(list(self._planes(points))))
+                for owners, codes in self._codes(points, beyond, batch["within"].to_numpy()):
+                    yield listed.take(owners).append_column("code", pa.array(codes))
 
-        schema = f"{compact.schema.toNullable().toDDL()}, code long"
+        schema = f"{compact.schema.toNullable().toDDL()}, planes array<long>, code long"
         return compact.withColumn("within", within.cast("long")).mapInArrow(expand, schema)
 
     def mean_square(self, left: str, right: str) -> Column:
-        """The mean squared difference of two points over the coordinates that both have; null without any."""
-        differences = [f"int({left}[{place}] - {right}[{place}])" for place in range(self.width)]
-        squares = " + ".join(f"nvl({difference} * {difference}, 0)" for difference in differences)
-        shared = " + ".join(f"int({difference} IS NOT NULL)" for difference in differences)
-        return F.expr(f"try_divide({squares}, {shared})")
+        """From two points' ``planes``, their mean squared difference where both have a value; null if nowhere.
+
+        (a - b)² is a² + b² - 2ab, and the sum of each over all coordinates takes only a few bit counts.
+        """
+
+        def shared(left_plane, right_plane, weight):
+            return f"{weight} * bit_count({left}[{left_plane}] & {right}[{right_plane}])"
+
+        bits, square_bits = self._bits
+        squares = [(1 + len(bits) + bit, 1 << bit) for bit in square_bits]
+        terms = [shared(*planes, weight) for plane, weight in squares for planes in ((plane, 0), (0, plane))]
+        terms += [shared(1 + first, 1 + second, -2 << first + second) for first, second in product(bits, bits)]
+        return F.expr(f"try_divide({' + '.join(terms)}, {shared(0, 0, 1)})")
+
+    @property
+    def _bits(self) -> tuple[range, range]:
+        return tuple(range(((self.levels - 1) ** power).bit_length()) for power in (1, 2))
+
+    def _planes(self, points: np.ndarray) -> np.ndarray:
+        """Longs with a bit per coordinate: whether it is known, each bit of its value, and each bit of its square."""
+        values, (bits, square_bits) = np.nan_to_num(points).astype(np.int64), self._bits
+        planes = [~np.isnan(points), *(values >> bit & 1 for bit in bits), *(values**2 >> at & 1 for at in square_bits)]
+        return np.stack(planes, axis=1) @ (1 << np.arange(self.width))
 
     def _codes(self, points: np.ndarray, beyond: int, within: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """A code is a linear hash of a segment's values. A collision only adds a pair to be measured."""
