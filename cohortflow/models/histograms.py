@@ -6,7 +6,7 @@ same features, only the smaller child is counted, and the larger one is the pare
 
 import numpy as np
 
-from cohortflow.models.splitting import Bank
+from cohortflow.models.splitting import Bank, is_open
 
 # What was counted for a level and what the level above handed down, each packed, plain or None.
 Sums = tuple
@@ -30,9 +30,9 @@ def of_rows(counted: np.ndarray) -> Sums:
     return _packed(counted), None
 
 
-def for_children(bank: Bank, sums: np.ndarray) -> Sums:
+def for_children(bank: Bank, sums: np.ndarray, children: np.ndarray) -> Sums:
     """What a finished level contributes to the next."""
-    return None, _packed(sums) if subtracts(bank) else None
+    return None, _packed(sums) if subtracts(bank) and is_open(bank, children).any() else None
 
 
 def merge(left: Sums, right: Sums) -> Sums:

@@ -26,7 +26,7 @@ from cohortflow.runtime import concurrently
 
 # Iterative learners give a task at most this many rows, and no less than this many operations per pass.
 ROWS_PER_TASK = 200_000
-MIN_WORK_PER_TASK = 500_000
+MIN_WORK_PER_TASK = 1_000_000
 MIN_TASKS = 4
 
 # What a fit has learned. A DataFrame is too large to fetch.

@@ -39,6 +39,11 @@ def is_deep_forest(bank: Bank) -> bool:
     return bank.rule.bagged and bank.depth > TOP_DEPTH
 
 
+def may_move(bank: Bank) -> bool:
+    """Whether a bank's trees are deep enough for any node to be finished by a task."""
+    return is_deep_forest(bank) if bank.rule.bagged else bank.depth > TWIG_LEVELS + 1
+
+
 def is_small(bank: Bank, nodes: np.ndarray, part_rows: int) -> np.ndarray:
     """Which of some nodes below the root are better finished by a task than by further passes."""
     if bank.rule.bagged:

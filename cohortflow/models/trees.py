@@ -41,23 +41,26 @@ def grow(
     """Per part and bank, the trees of one stage after the other; and the table of the deep forests' subtrees.
 
     ``blocks`` holds ``(part, (bins, labels, draws))``, ``baselines`` each part's label means and ``sizes`` its rows.
-    Banks that need different numbers of passes run side by side, so that none waits for another's levels.
+    Banks that need different kinds of passes run side by side, so that none waits for another's.
     """
     shared_folder(spark)
+    settings = {(part, n): (bank, baselines[part][bank.label]) for n, bank in enumerate(banks) for part in sizes}
+    tasks = _histogram, _rows_by_parcel, _errors, _advance
+    on_blocks = {task.__name__: partial(_on_block, settings, task) for task in tasks}
+    library = TaskLibrary(blocks.context, on_blocks | {"decide": partial(_decide, settings)})
     by_pace, parcel_numbers = {}, count(1)
-    for number, bank in enumerate(banks):
-        settings = {(part, number): (bank, baselines[part][bank.label]) for part in sizes}
-        by_pace.setdefault((bank.rule.bagged, bank.rule.reviews, bank.depth), {}).update(settings)
+    for name, (bank, _) in settings.items():
+        by_pace.setdefault((bank.rule.bagged, bank.rule.reviews, subtrees.may_move(bank)), {})[name] = settings[name]
 
-    def grow_alike(settings):
-        passes = _Passes(blocks, settings)
+    def grow_alike(own_settings):
+        passes = _Passes(blocks, own_settings, library)
         try:
             return _grow_stages(spark, passes, sizes, parcel_numbers)
         finally:
             passes.release()
-            passes.library.release()
 
-    grown, tables = zip(*concurrently(spark, [partial(grow_alike, settings) for settings in by_pace.values()]))
+    grown, tables = zip(*concurrently(spark, [partial(grow_alike, own) for own in by_pace.values()]))
+    library.release()
     tables = [table for table in tables if table is not None]
     return reduce(dict.__or__, grown), reduce(DataFrame.union, tables) if tables else None
 
@@ -127,7 +130,7 @@ def _decide(settings: Mapping[Name, tuple], frontier: Nodes, item: tuple[Name, h
     (bank, baseline), nodes = settings[name], frontier[name]
     sums = histograms.complete(bank, nodes, merged)
     splits = splitting.split(bank, baseline, nodes, splitting.candidates(bank, nodes), sums)
-    return name, (splits, histograms.for_children(bank, sums))
+    return name, (splits, histograms.for_children(bank, sums, splits[1]))
 
 
 def _rows_by_parcel(bank: Bank, baseline, bins, label, state, opened: np.ndarray, others: np.ndarray) -> list:
@@ -160,20 +163,17 @@ class _Passes:
     Those advance once per stage and are checkpointed now and then. ``settings`` has each bank and its label's mean.
     """
 
-    def __init__(self, blocks: RDD, settings: Mapping[Name, tuple[Bank, float]]):
+    def __init__(self, blocks: RDD, settings: Mapping[Name, tuple[Bank, float]], library: TaskLibrary):
         def start(block):
             part, (bins, labels, draws) = block
             return bins, labels, {name: b.rule.start(b, draws) for name, (b, _) in settings.items() if name[0] == part}
 
-        self.settings, self._stages, self._level_above = settings, 0, []
-        tasks = _histogram, _rows_by_parcel, _errors, _advance
-        on_blocks = {task.__name__: partial(_on_block, settings, task) for task in tasks}
-        self.library = TaskLibrary(blocks.context, on_blocks | {"decide": partial(_decide, settings)})
+        self.settings, self._library, self._stages, self._level_above = settings, library, 0, []
         self._cached = [blocks.map(start).persist(StorageLevel.MEMORY_AND_DISK)]
 
     def run(self, task: Callable, requests: Mapping[Name, tuple]) -> RDD:
         """``(name, result)`` of ``task`` on every block, for each requested name with its arguments."""
-        return self._cached[-1].flatMap(self.library.call(task.__name__, requests))
+        return self._cached[-1].flatMap(self._library.call(task.__name__, requests))
 
     def split(self, sums: RDD, frontier: Nodes) -> dict[Name, tuple]:
         """Merge a level's histograms, and give its nodes with their splits and their children."""
@@ -185,7 +185,8 @@ class _Passes:
         above = self._level_above
         for level in above:
             sums = sums.union(level.filter(lambda item: item[0] in banks).mapValues(itemgetter(1)))
-        decided = reduce_by_key(sums, histograms.merge).map(self.library.call("decide", frontier))
+        merged = reduce_by_key(sums, histograms.merge, sums.getNumPartitions())
+        decided = merged.map(self._library.call("decide", frontier))
         self._level_above = [decided.persist(StorageLevel.MEMORY_AND_DISK)] if subtracts else []
         splits = decided.mapValues(itemgetter(0)).collectAsMap()
         _unpersist(above)
@@ -194,7 +195,7 @@ class _Passes:
     def apply(self, finished: Mapping[Name, tuple]) -> None:
         """Let later passes see a stage's trees. Banks that are not among them are done."""
         _unpersist(self._cached[:-1])
-        advance = self.library.call(_advance.__name__, finished)
+        advance = self._library.call(_advance.__name__, finished)
         advanced = self._cached[-1].map(lambda block: (*block[:2], dict(advance(block))))
         self._cached = [self._cached[-1], advanced.persist(StorageLevel.MEMORY_AND_DISK)]
         self._stages += 1

@@ -80,11 +80,14 @@ def matrix_blocks(
     return rows.mapInArrow(prepare_batches, "blocks binary").rdd.flatMap(lambda row: pickle.loads(row.blocks))
 
 
-def reduce_by_key(pairs: RDD, merge: Callable) -> RDD:
-    """One value per key. Many partitions are merged in two steps, so no task receives a value from all of them."""
+def reduce_by_key(pairs: RDD, merge: Callable, tasks: int = DIRECT_MERGE_PARTITIONS) -> RDD:
+    """One value per key. Many partitions are merged in two steps, so no task receives a value from all of them.
+
+    Few partitions are merged in one step, by at most ``tasks`` tasks.
+    """
     partitions = pairs.getNumPartitions()
     if partitions <= DIRECT_MERGE_PARTITIONS:
-        return pairs.reduceByKey(merge, min(pairs.context.defaultParallelism, DIRECT_MERGE_PARTITIONS))
+        return pairs.reduceByKey(merge, min(pairs.context.defaultParallelism, tasks))
     lanes = math.isqrt(partitions)
     salted = pairs.mapPartitionsWithIndex(lambda index, items: (((key, index % lanes), value) for key, value in items))
     return salted.reduceByKey(merge, lanes).map(lambda item: (item[0][0], item[1])).reduceByKey(merge, lanes)

@@ -87,7 +87,7 @@ def test_tune_boosted_class_on_a_callers_grid(spark, data_dir, stage_dir, tmp_pa
 def test_more_rate_depth_and_trees_each_fit_the_training_rows_better(spark, data_dir, stage_dir):
     grid = candidates.BOOSTING_CLASS_GRID
     assert len(candidates.boosting_grid(grid, "sii").learners) == 972
-    grid = grid | {"features": [10, 25], "min_leaf": [5, 11], "trees": [5, 10, 20]}
+    grid = grid | {"features": [10, 25], "min_leaf": [5, 11], "trees": [10, 15, 20]}
     found = to_pandas(jobs.tune_boosted_class(spark, data_dir, grid=grid, stage_dir=stage_dir))
     assert_search(found, 324, 0.3, 0.75)
     assert all(found.groupby(name).mean_train.mean().diff().min() > 0 for name in ("rate", "depth", "trees"))
