@@ -20,6 +20,8 @@ UNLIMITED = np.iinfo(np.int16).max
 NODES_AT_ONCE = 256
 CELLS_AT_ONCE = 1 << 16
 
+_TREE_STRIDE = np.uint64(0x9E3779B97F4A7C16)
+
 # ``parent`` is a place among the nodes that were split together, and ``subtree`` one in the table of subtrees.
 NODE = np.dtype(
     [("path", "u8"), ("rows", "i8"), ("value", "f8"), ("subtree", "i8"), ("parent", "i4"), ("gain", "f4")]
@@ -72,13 +74,11 @@ class Trees(NamedTuple):
     @classmethod
     def of_nodes(cls, nodes: np.ndarray) -> tuple["Trees", np.ndarray]:
         """Link nodes that come in any order. Also gives, for each stored node, its place in ``nodes``."""
-
-        def names(paths, trees):
-            return paths + (scramble(trees) << np.uint64(1))
-
-        order = np.argsort(names(nodes["path"], nodes["tree"]))
-        nodes = nodes[order]
-        children = np.searchsorted(names(nodes["path"], nodes["tree"]), names(_left_path(nodes["path"]), nodes["tree"]))
+        # Trees with the same seed have the same paths, so each tree's are shifted by a large even number.
+        shift = nodes["tree"].astype(np.uint64) * _TREE_STRIDE
+        order = np.argsort(nodes["path"] + shift)
+        nodes, shift = nodes.take(order), shift[order]
+        children = np.searchsorted(nodes["path"] + shift, _left_path(nodes["path"]) + shift)
         left = np.where(nodes["cut"] == LEAF, np.arange(len(nodes)), children).astype(np.int32)
         is_root, children = np.ones(len(nodes), bool), children[nodes["cut"] != LEAF]
         is_root[children] = is_root[children + 1] = False
@@ -132,6 +132,11 @@ class Seating(NamedTuple):
     statistics: np.ndarray
 
 
+def joined(*groups: np.ndarray) -> np.ndarray:
+    """Nodes one after the other. As plain bytes, NumPy need not match up their fields."""
+    return np.concatenate([nodes.view(np.uint8) for nodes in groups]).view(NODE)
+
+
 def roots(bank: Bank, stage: int, rows: int) -> np.ndarray:
     """The open root of each tree of a stage."""
     nodes = np.zeros(len(bank.seed), NODE)

@@ -17,7 +17,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.models import histograms, splitting, subtrees
-from cohortflow.models.splitting import Bank, Seating, Trees
+from cohortflow.models.splitting import Bank, Seating, Trees, joined
 from cohortflow.models.subtrees import pack_rows
 from cohortflow.operators.matrices import collect_by_key, reduce_by_key
 from cohortflow.runtime import TaskLibrary, concurrently, shared_folder
@@ -81,7 +81,7 @@ def _grow_stages(
                 table = subtrees.store(spark, finished)
             else:
                 small = subtrees.fetch(finished)
-        trees = {name: np.concatenate([own, small.get(name, own[:0])]) for name, own in tops.items()}
+        trees = {name: joined(own, small.get(name, own[:0])) for name, own in tops.items()}
 
         reviewed = {name: (trees[name],) for name in due if banks[name].rule.reviews}
         reviews, due = collect_by_key(passes.run(_errors, reviewed), _merge_errors) if reviewed else {}, []
@@ -100,27 +100,27 @@ def _grow_tops(passes: "_Passes", frontier: Nodes, sizes: Mapping[int, int]) ->
     """One pass per level. Gives the nodes that are settled, and those that are better finished by a task."""
     closed, small = ({name: nodes[:0] for name, nodes in frontier.items()} for _ in range(2))
     while frontier:
-        requests = {name: (nodes, np.concatenate([closed[name], small[name]])) for name, nodes in frontier.items()}
+        requests = {name: (nodes, joined(closed[name], small[name])) for name, nodes in frontier.items()}
         splits, frontier = passes.split(passes.run(_histogram, requests), frontier), {}
         for name, (decided, children) in splits.items():
             bank, _ = passes.settings[name]
             goes_on, moves = splitting.is_open(bank, children), subtrees.is_small(bank, children, sizes[name[0]])
-            closed[name] = np.concatenate([closed[name], decided, children[~goes_on]])
-            small[name] = np.concatenate([small[name], children[goes_on & moves]])
+            closed[name] = joined(closed[name], decided, children[~goes_on])
+            small[name] = joined(small[name], children[goes_on & moves])
             if (goes_on & ~moves).any():
                 frontier[name] = children[goes_on & ~moves]
     return closed, {name: nodes for name, nodes in small.items() if len(nodes)}
 
 
 def _seating(bank: Bank, baseline, bins, label, state, opened: np.ndarray, others: np.ndarray) -> Seating:
-    trees, places = Trees.of_nodes(np.concatenate([opened, others]))
+    trees, places = Trees.of_nodes(joined(opened, others))
     node = np.where(places < len(opened), places, -1)[trees.descend(bins)]
     return splitting.seat(bank, baseline, bins, label, state, node)
 
 
 def _histogram(bank: Bank, baseline, bins, label, state, opened: np.ndarray, others: np.ndarray) -> histograms.Sums:
     counted = histograms.needs_counting(bank, opened)
-    seating = _seating(bank, baseline, bins, label, state, opened[counted], np.concatenate([opened[~counted], others]))
+    seating = _seating(bank, baseline, bins, label, state, opened[counted], joined(opened[~counted], others))
     return histograms.of_rows(splitting.histogram(bank, splitting.candidates(bank, opened[counted]), seating))
 
 
