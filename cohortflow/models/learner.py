@@ -115,7 +115,11 @@ class FittedModels(Configured, Model):
     def predictions(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and learner: the ``keep`` columns, ``model`` and ``prediction``."""
         scored, outputs = self.member_outputs(rows)
-        values = F.array(*(learner.combine(outputs[name]) for name, learner in self.learners.items()))
+        if "_outputs1" not in scored.columns and all(each.members() == [each] for each in self.learners.values()):
+            # A grid's outputs are its predictions. Listing hundreds one by one would be too much code to compile.
+            values = F.coalesce("_outputs0", F.array_repeat(F.lit(None), len(self.learners)))
+        else:
+            values = F.array(*(learner.combine(outputs[name]) for name, learner in self.learners.items()))
         names = ", ".join(map(literal, self.learners))
         long = scored.select(*keep, F.posexplode(values).alias("_place", "prediction"))
         return long.selectExpr(
