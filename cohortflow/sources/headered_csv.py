@@ -54,7 +54,8 @@ def _typed(text: str, header: str, field: StructField) -> str:
     if not isinstance(field.dataType, StringType):
         pattern = rf"{INTEGER_PATTERN}(?:\.0*)?" if isinstance(field.dataType, IntegerType) else DECIMAL_PATTERN
         number = f"try_cast(try_cast({text} AS double) AS {kind})"
-        fits = f"{text} RLIKE {literal(rf'\A{pattern}\z')} AND abs(double({number})) < double('inf')"
+        fits = f"{text} RLIKE {literal(rf'\A{pattern}\z')} AND abs(double(number)) < double('inf')"
         complaint = f"concat({literal(f'Column {header} holds no {kind} but ')}, {text}, ' in ', file)"
-        value = f"IF({fits}, {number}, raise_error({complaint}))"
+        # A lambda parses the number once, and keeps a wide table's checks from becoming one oversized method.
+        value = f"transform(array({number}), number -> IF({fits}, number, raise_error({complaint})))[0]"
     return f"IF(nvl({text}, '') IN ({', '.join(map(literal, MISSING_TOKENS))}), NULL, {value}) AS {quote(field.name)}"
