@@ -78,11 +78,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    languages: Sequence[str] | None = None,
+    *,
+    fill_missing: bool = False,
 ) -> DataFrame:
     """The rows whose text is in one of ``languages`` (by default any learned one) with ``min_score``.
 
-    A null ``lang`` becomes the identified language, and all else stays as it is.
+    Rows stay as they are, except that with ``fill_missing`` a null ``lang`` becomes the identified language.
     A model without languages has no ground to reject a text, so it removes only those without a letter.
     """
     if not model.languages:
@@ -90,6 +95,8 @@ def keep_identified(
     identified = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     kept = identified.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score))
+    if not fill_missing:
+        return kept.select("row.*")
     filled = F.coalesce(F.col("row.lang").cast("string"), "lang_pred")
     return kept.select(*((filled if name == "lang" else F.col("row")[name]).alias(name) for name in docs.columns))
 

@@ -28,7 +28,7 @@ def language_id(
     A null ``lang`` becomes the identified language. Null texts and texts without a letter go.
     """
     pieces = read_byte_pieces(tokenizer_file(presets.LANGUAGE_PIECES))
-    return keep_identified(docs, train_language_model(docs, pieces), languages=languages)
+    return keep_identified(docs, train_language_model(docs, pieces), languages=languages, fill_missing=True)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
