@@ -3,11 +3,16 @@
 Done row by row, every column of every sweep would take a pass over the table. But among rows that miss the same
 columns, each filled value is one and the same affine function of the observed ones. So one pass condenses the
 rows of each missingness pattern (see ``summaries``), and the regressions give identical results on that.
+
+With too many patterns for one task, the summaries stay spread out. A run of k steps only tells apart the 2^k patterns
+of its own columns, so one pass that sums cross-products by those serves the whole run.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +36,12 @@ from cohortflow.runtime import shared_folder
 # Shape and rate of the gamma priors on the noise and weight precisions.
 PRIOR = 1e-6
 CHECKPOINT_EVERY = 20
+# The most numbers that a pass sums for one part, unless a single step needs more.
+PASS_CELLS = 1_000_000
 
 # Rows carry a leading constant. A chain is the columns' means and, in order, (column, weights) regression steps.
-Chain = tuple[np.ndarray, list[tuple[int, np.ndarray]]]
+Step = tuple[int, np.ndarray]
+Chain = tuple[np.ndarray, list[Step]]
 
 
 @dataclass(eq=False)
@@ -46,7 +54,7 @@ class IterativeImputer(Configured, Estimator):
     columns: Sequence[str]
     sweeps: int = 10
     by: str | None = None
-    # A part's pattern summaries are solved in one task up to this size, and by one Spark pass per step beyond it.
+    # A part's pattern summaries are solved in one task up to this size, and by a pass per run of steps beyond it.
     task_cells: int = 4_000_000
 
     def _fit(self, dataset: DataFrame) -> "IterativeImputerModel":
@@ -63,7 +71,7 @@ class IterativeImputer(Configured, Estimator):
                 chains = reduce_by_key(blocks, _condense).mapValues(lambda rows: _solve(rows, sweeps)).collectAsMap()
             else:
                 shared_folder(dataset.sparkSession)
-                chains = _solve_in_passes(blocks, sweeps)
+                chains = _solve_in_passes(blocks, sweeps, _steps_per_pass(len(self.columns) + 1))
         finally:
             for stored in cached:
                 stored.unpersist()
@@ -203,59 +211,79 @@ def _replay(rows: np.ndarray, chain: Chain) -> np.ndarray:
     """The rows as deviations from the column means, with missing cells filled by the chain."""
     means, steps = chain
     missing = np.isnan(rows)
-    current = np.where(missing, 0.0, rows - rows[:, :1] * means)
+    return _fill(np.where(missing, 0.0, rows - rows[:, :1] * means), missing, steps)
+
+
+def _fill(current: np.ndarray, missing: np.ndarray, steps: Sequence[Step]) -> np.ndarray:
     for column, weights in steps:
         np.copyto(current[:, column], current @ weights, where=missing[:, column])
     return current
 
 
-def _observed_products(current: np.ndarray, missing: np.ndarray, column: int) -> np.ndarray:
-    observed = current[~missing[:, column]]
-    return observed.T @ observed
-
-
 def _solve(rows: np.ndarray, sweeps: int) -> Chain:
     (means, steps), order = _start(_column_totals(rows), sweeps)
     current, missing = _replay(rows, (means, steps)), np.isnan(rows)
     for column in order:
-        weights = bayesian_ridge(_observed_products(current, missing, column), column)
-        np.copyto(current[:, column], current @ weights, where=missing[:, column])
-        steps.append((column, weights))
+        observed = current[~missing[:, column]]
+        steps.append((column, bayesian_ridge(observed.T @ observed, column)))
+        _fill(current, missing, steps[-1:])
     return means, steps
 
 
-def _products(targets: Mapping[int, int], block: tuple) -> Iterator[tuple[int, np.ndarray]]:
+def _steps_per_pass(width: int) -> int:
+    """As many as keep a part's products within ``PASS_CELLS`` even if every pattern of their gaps occurs."""
+    return max((PASS_CELLS // width**2).bit_length() - 1, 1)
+
+
+def _products_by_gaps(runs: Mapping[int, Sequence[int]], block: tuple) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """Cross-products by part and gaps. Bit k of the gaps says that rows miss the column of the run's k-th step."""
     part, current, missing = block
-    if part in targets:
-        yield part, _observed_products(current, missing, targets[part])
+    if run := runs.get(part):
+        for gaps, members in rows_by_label(missing[:, run] @ (1 << np.arange(len(run)))):
+            alike = current[members]
+            yield (part, gaps), alike.T @ alike
+
+
+def _solve_run(run: Sequence[int], by_gaps: Mapping[int, np.ndarray]) -> list[Step]:
+    """Consecutive steps without the rows: filling a column is linear, so it carries over to their cross-products."""
+    gaps, products, steps = np.array(list(by_gaps)), np.stack(list(by_gaps.values())), []
+    for place, column in enumerate(run):
+        misses = gaps >> place & 1 == 1
+        weights = bayesian_ridge(products[~misses].sum(axis=0), column)
+        with_filled = products[misses] @ weights
+        with_filled[:, column] = with_filled @ weights
+        products[misses, column] = products[misses, :, column] = with_filled
+        steps.append((column, weights))
+    return steps
 
 
-def _advance(steps: Mapping[int, tuple[int, np.ndarray]], block: tuple) -> Iterator[tuple]:
-    """A block after its part's newest step. Blocks of parts that are finished drop out."""
+def _advance(steps: Mapping[int, Sequence[Step]], block: tuple) -> Iterator[tuple]:
+    """A block after its part's newest steps. Blocks of parts that are finished drop out."""
     part, current, missing = block
     if part in steps:
-        (column, weights), advanced = steps[part], current.copy()
-        np.copyto(advanced[:, column], current @ weights, where=missing[:, column])
-        yield part, advanced, missing
+        yield part, _fill(current.copy(), missing, steps[part]), missing
 
 
-def _solve_in_passes(blocks: RDD, sweeps: int) -> dict[int, Chain]:
-    """The filled blocks stay cached. Each pass applies the one newest step and sums the products for the next."""
+def _solve_in_passes(blocks: RDD, sweeps: int, steps_per_pass: int) -> dict[int, Chain]:
+    """The filled blocks stay cached. Each pass applies the newest run of steps and sums the products for the next."""
     chains, orders = {}, {}
     for part, totals in collect_by_key(blocks.mapValues(_column_totals), np.add).items():
         chains[part], orders[part] = _start(totals, sweeps)
     means = {part: chain[0] for part, chain in chains.items()}
     previous, filled = None, blocks.map(lambda b: (b[0], _replay(b[1], (means[b[0]], [])), np.isnan(b[1])))
     try:
-        for number in range(max(map(len, orders.values()), default=0)):
+        for number, first in enumerate(range(0, max(map(len, orders.values()), default=0), steps_per_pass), 1):
             filled.persist(StorageLevel.MEMORY_AND_DISK)
-            if number % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+            if number % CHECKPOINT_EVERY == 0:
                 filled.checkpoint()
-            targets = {part: order[number] for part, order in orders.items() if number < len(order)}
-            sums = collect_by_key(filled.flatMap(partial(_products, targets)), np.add)
-            steps = {part: (targets[part], bayesian_ridge(products, targets[part])) for part, products in sums.items()}
-            for part, step in steps.items():
-                chains[part][1].append(step)
+            runs = {part: order[first : first + steps_per_pass] for part, order in orders.items() if first < len(order)}
+            sums = collect_by_key(filled.flatMap(partial(_products_by_gaps, runs)), np.add)
+            steps = {
+                part: _solve_run(runs[part], {gaps: sums[part, gaps] for _, gaps in keys})
+                for part, keys in groupby(sorted(sums), itemgetter(0))
+            }
+            for part, own in steps.items():
+                chains[part][1].extend(own)
             if previous:
                 previous.unpersist()
             previous, filled = filled, filled.flatMap(partial(_advance, steps))

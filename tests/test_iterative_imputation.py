@@ -73,7 +73,7 @@ def test_iterative_impute(result, data_dir, row_level):
     assert errors.abs().to_numpy().max() < 0.01
 
 
-def test_the_plan_for_large_tables_applies_each_step_once_per_block(spark, data_dir, row_level, monkeypatch):
+def test_the_plan_for_large_tables_takes_nine_steps_in_each_pass(spark, data_dir, row_level, monkeypatch):
     columns, applied, advance = [*ANCHORS, *READINGS], spark.sparkContext.accumulator(0), iterative_imputation._advance
 
     def counted(steps, block):
@@ -84,4 +84,18 @@ def test_the_plan_for_large_tables_applies_each_step_once_per_block(spark, data_
     table, cohort = read_cohort(spark, data_dir, columns).repartition(2), load_cohort(data_dir)[columns]
     filled = to_pandas(IterativeImputer(columns, task_cells=0).fit(table).transform(table)).set_index("id").sort_index()
     assert ((filled - row_level) / cohort.std()).abs().to_numpy().max() < 0.01
-    assert 0 < applied.value <= 2 * 10 * len(columns)
+    assert 0 < applied.value <= 2 * 10 * len(columns) / 9
+
+
+@pytest.mark.parametrize("pass_cells", [0, 500, 10**6])
+def test_the_chain_does_not_depend_on_how_many_steps_share_a_pass(spark, pass_cells, monkeypatch):
+    random, columns = np.random.default_rng(7), list("abcde")
+    values = random.normal(size=(600, 5)) @ random.normal(size=(5, 5)) * np.geomspace(1, 1000, 5)
+    rows = pd.DataFrame(np.where(random.random(values.shape) < 0.3, np.nan, values), columns=columns)
+    rows = rows.assign(side=np.arange(600) % 2, e=lambda own: own.e.where(own.side == 0))
+    table = spark.createDataFrame(pa.Table.from_pandas(rows)).repartition(3)
+    monkeypatch.setattr(iterative_imputation, "PASS_CELLS", pass_cells)
+    in_a_task, in_passes = (IterativeImputer(columns, 3, "side", cells).fit(table).chains for cells in (10**6, 0))
+    assert [len(in_passes[side][1]) for side in (0, 1)] == [15, 12]
+    for side, (_, steps) in in_a_task.items():
+        assert_close([np.r_[step] for step in in_passes[side][1]], [np.r_[step] for step in steps], 1e-6)
