@@ -88,20 +88,3 @@ def most_frequent(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the commonest ``value`` as ``most_frequent``; ties go to the smallest."""
     counts = values.groupBy(*keys, "value").count()
     return counts.groupBy(*keys).agg(F.min(F.struct(-F.col("count"), "value"))["value"].alias("most_frequent"))
-
-
-def approximate_quartiles(df: DataFrame, columns: Sequence[str], by: Sequence[str], accuracy: int = 1000) -> DataFrame:
-    """Per group and column, exact ``n``, ``minimum`` and ``maximum``, and quartiles within n / ``accuracy`` ranks."""
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n"),
-            F.min(name).alias("minimum"),
-            F.percentile_approx(name, list(QUARTILES.values()), accuracy).alias("quartiles"),
-            F.max(name).alias("maximum"),
-        )
-        for name in columns
-    ]
-    rows = df.groupBy(*by).agg(F.array(*sketches).alias("sketches")).select(*by, F.inline("sketches")).where("n > 0")
-    quartiles = [F.col("quartiles")[place].alias(name) for place, name in enumerate(QUARTILES)]
-    return rows.select(*by, "column_name", "n", "minimum", *quartiles, "maximum")

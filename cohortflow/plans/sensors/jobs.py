@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions import clock
 from cohortflow.operators import activity, statistics, timeseries
 from cohortflow.operators.activity import ActivityRules
+from cohortflow.operators.quantile_rollup import rollup_quantiles
 from cohortflow.runtime import checkpoint, output_folder
 from cohortflow.sources.delimited import publish_csv
 from cohortflow.sources.tables import read_table, read_worn_samples
@@ -102,5 +103,5 @@ def series_head_tail(spark: SparkSession, data_dir: str, *, head: int = 30, tail
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of movement, arm angle and light, for every wearer and for ``all`` together."""
     samples, signals = read_worn_samples(spark, data_dir), ["enmo", "anglez", "light"]
-    twice = samples.withColumn("wearer", F.explode(F.array("id", F.lit("all"))))
-    return statistics.approximate_quartiles(twice, signals, ["wearer"]).withColumnRenamed("column_name", "signal")
+    quartiles = rollup_quantiles(samples, signals, "id", statistics.QUARTILES)
+    return quartiles.withColumnsRenamed({"id": "wearer", "column_name": "signal"})
