@@ -2,12 +2,16 @@
 
 from collections.abc import Iterator, Sequence
 from itertools import chain
+from math import exp, inf, log1p
 
 import ahocorasick
 import numpy as np
 
 from cohortflow.llm.batches import offsets_of, owners_of
 
+# A step of array operations costs about as much as this many updates of single numbers.
+NARROW_STEP = 24
+
 
 class PieceMatcher:
     """An Aho-Corasick automaton over pieces. The id after the last piece stands for any other single character."""
@@ -33,7 +37,8 @@ class Lattice:
     """A node before, between and after the characters of each word, and an edge for each piece inside a word.
 
     Edges are sorted into steps by where in its word a piece ends, and then longest first. A step holds at most one
-    edge per word and depends only on earlier steps, so it is a few array operations.
+    edge per word and depends only on earlier steps, so it is a few array operations. Where only a few long words go
+    on, in the tail, the edges are followed one by one in the same order, which gives the same results.
     """
 
     def __init__(self, matcher: PieceMatcher, words: Sequence[str]):
@@ -51,7 +56,8 @@ class Lattice:
         self._is_unknown = self.piece == matcher.unknown
         self._bounds = np.flatnonzero(np.diff(step[edges], prepend=-1, append=-1))
         self._first, self._final = offsets[:-1] + np.arange(len(words)), offsets[1:] + np.arange(len(words))
-        self._nodes = offsets[-1] + len(words)
+        self._nodes, self._depth = offsets[-1] + len(words), depth[edges]
+        self._longest = np.sort(np.diff(offsets))[::-1]
 
     def log_marginals(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per word, the log of the summed probability of all its segmentations, for each column of a piece table."""
@@ -60,8 +66,10 @@ class Lattice:
     def edge_posteriors(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per edge, the share of its word's probability that passes through it."""
         forward, backward = self._forward(log_probabilities), np.full(self._nodes, -np.inf)
-        backward[self._final] = 0
-        for edges, source, target in self._steps(backwards=True):
+        backward[self._final], tail = 0, self._tail()
+        target, source, piece = (own[tail][::-1] for own in (self._target, self._source, self.piece))
+        _add_paths(backward, target, source, log_probabilities[piece])
+        for edges, source, target in self._steps(tail, backwards=True):
             backward[source] = np.logaddexp(backward[source], backward[target] + log_probabilities[self.piece[edges]])
         through = forward[self._source] + log_probabilities[self.piece] + backward[self._target]
         return np.exp(through - forward[self._final][self.word])
@@ -74,24 +82,48 @@ class Lattice:
         """
         best, tokens = np.full(self._nodes, -np.inf), np.zeros(self._nodes, np.int64)
         after_unknown = np.zeros(self._nodes, bool)
-        best[self._first] = 0
-        for edges, source, target in self._steps():
+        best[self._first], tail = 0, self._tail()
+        for edges, source, target in self._steps(tail):
             score = best[source] + scores[self.piece[edges]]
             better = np.flatnonzero(score > best[target])
             source, target, unknown = source[better], target[better], self._is_unknown[edges][better]
             best[target] = score[better]
             tokens[target] = tokens[source] + np.where(unknown & after_unknown[source], 0, edge_tokens[edges][better])
             after_unknown[target] = unknown & fuse_unknown
+
+        best, counted, after_unknown = map(memoryview, (best, tokens, after_unknown))
+        columns = [own[tail] for own in (self._source, self._target, self._is_unknown, edge_tokens)]
+        for source, target, unknown, added, gain in zip(*map(memoryview, [*columns, scores[self.piece[tail]]])):
+            if (score := best[source] + gain) > best[target]:
+                counted[target] = counted[source] + (0 if unknown and after_unknown[source] else added)
+                best[target], after_unknown[target] = score, unknown and fuse_unknown
         return tokens[self._final]
 
     def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
         forward = np.full((self._nodes, *log_probabilities.shape[1:]), -np.inf)
-        forward[self._first] = 0
-        for edges, source, target in self._steps():
+        forward[self._first], tail = 0, self._tail(log_probabilities[0].size)
+        for edges, source, target in self._steps(tail):
             forward[target] = np.logaddexp(forward[target], forward[source] + log_probabilities[self.piece[edges]])
+        for sums, column in zip(np.atleast_2d(forward.T), np.atleast_2d(log_probabilities.T), strict=True):
+            _add_paths(sums, self._source[tail], self._target[tail], column[self.piece[tail]])
         return forward
 
-    def _steps(self, backwards: bool = False) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        for number in range(len(self._bounds) - 1)[:: -1 if backwards else 1]:
+    def _tail(self, columns: int = 1) -> slice:
+        """The edges that lie deeper than enough words reach to make array operations pay."""
+        depth = self._longest[NARROW_STEP // columns :].max(initial=0)
+        return slice(np.searchsorted(self._depth, depth, "right"), None)
+
+    def _steps(self, tail: slice, backwards: bool = False) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        for number in range(np.searchsorted(self._bounds, tail.start))[:: -1 if backwards else 1]:
             edges = slice(self._bounds[number], self._bounds[number + 1])
             yield edges, self._source[edges], self._target[edges]
+
+
+def _add_paths(sums: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> None:
+    """Edge by edge, add the probability of its source times its own to that of its target, all as logarithms."""
+    sums = memoryview(sums)
+    for source, target, weight in zip(*map(memoryview, (sources, targets, weights))):
+        larger, smaller = sums[source] + weight, sums[target]
+        if larger < smaller:
+            larger, smaller = smaller, larger
+        sums[target] = larger + log1p(exp(smaller - larger)) if smaller > -inf else larger

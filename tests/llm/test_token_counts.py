@@ -32,6 +32,11 @@ def test_the_job_counts_what_the_tokenizer_makes(spark, data_dir, corpus, vocabu
     assert found.n_tokens.tolist() == unigram_counts(corpus.text, vocabulary)
 
 
+def test_huge_words_are_counted_like_any_other(corpus, vocabulary):
+    texts = ["".join("".join(corpus.text).split())[:200_000], "a" * 200_000, "日本😀" * 30_000, "a few short words"]
+    assert TokenCounter(*vocabulary)(pa.array(texts)).tolist() == unigram_counts(texts, vocabulary)
+
+
 def test_odd_rows(odd_docs, no_docs, vocabulary):
     found = to_pandas(count_tokens(odd_docs, vocabulary))
     assert len(found) == len(odd_rows()) and found.n_tokens.tolist() == unigram_counts(found.text, vocabulary)
