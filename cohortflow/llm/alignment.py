@@ -108,19 +108,25 @@ def _highest_rare_count(pairs: DataFrame, limit: int) -> int:
 
 
 def _rare_support(rows: DataFrame, aligner: PerWorker, common: PerWorker, pairs: DataFrame) -> DataFrame:
-    """Per ``document``, what the pairs that are not broadcast add to ``n_best`` and ``count_sum``."""
+    """Per ``document``, what the pairs that are not broadcast add to ``n_best`` and ``count_sum``.
+
+    Dropping repeated rows first would shuffle all texts, so the sums are divided by the rows that gave them.
+    """
 
     def rare_links(batches: Batches) -> Batches:
         for part in (batch[own] for batch in batches for own in slices(batch["text"])):
             aligned = aligner.get()(part["text"])
             linked = aligned.pairs()[aligned.in_text_order("links")]
             rare, owners = common.get().look_up(linked)[0] == 0, np.arange(len(part)).repeat(aligned.count("links"))
-            yield pa.record_batch({"document": part["document"].take(owners[rare]), "pair": linked[rare]})
-
-    schema = f"document {rows.schema['document'].dataType.simpleString()}, pair long"
-    links = rows.select("document", "text").dropDuplicates(["document"]).mapInArrow(rare_links, schema)
-    support = [F.count_if("is_best").alias("n_best"), F.sum("count").alias("count_sum")]
-    return links.join(pairs, "pair").groupBy("document").agg(*support)
+            columns = [part["document"].take(owners[rare]), linked[rare], np.diff(owners[rare], prepend=-1) > 0]
+            yield pa.record_batch(columns, ["document", "pair", "opens_row"])
+
+    schema = f"document {rows.schema['document'].dataType.simpleString()}, pair long, opens_row boolean"
+    links = rows.select("document", "text").mapInArrow(rare_links, schema)
+    return links.join(pairs, "pair", "left").groupBy("document").agg(
+        F.expr("count_if(is_best) div count_if(opens_row) AS n_best"),
+        F.expr("sum(count) div count_if(opens_row) AS count_sum"),
+    )
 
 
 def _align(aligner: PerWorker, common: PerWorker, positions: bool, batches: Batches) -> Batches:
