@@ -7,7 +7,8 @@
 4. It descends again, into only those boxes that reach into that radius, so the result is exact.
 
 Boxes rule out little among twenty noisy coordinates. Points of small whole numbers therefore go through an equality
-join on their segments first (``segments``), and only what that cannot settle goes through the regions.
+join on their segments first (``segments``). What that cannot settle with a bounded number of rows goes through the
+regions.
 
 Both sides are tables of ``part`` (an integer; parts are searched separately), ``key`` and ``point``
 (equally long arrays of doubles). Ties at 9 decimals go to the smaller donor key.
@@ -96,9 +97,11 @@ class NeighbourSearch:
         listed = listed.withColumnsRenamed({"point": "donor", "planes": "donor_planes"})
         every_place = f"sequence(0, {segments.width - 1})"
         places = f"filter({every_place}, at -> point[at] IS NULL)" if aim.per_column else "array(0)"
-        asking = seekers.where(segments.fits()).selectExpr("region", "search", "point", f"{places} AS places")
+        points = sum(part[2] for part in parts)
+        asking = seekers.where(segments.fits() & segments.affordable(F.lit(segments.near), points))
+        asking = asking.selectExpr("region", "search", "point", f"{places} AS places")
         # Each point is about to become hundreds of rows.
-        tasks = sum(part[2] for part in parts) // POINTS_PER_TASK + both.sparkSession.sparkContext.defaultParallelism
+        tasks = points // POINTS_PER_TASK + both.sparkSession.sparkContext.defaultParallelism
 
         def hits(rows, beyond, within):
             probes = segments.codes(rows.repartition(tasks, "search"), beyond, within)
@@ -119,7 +122,7 @@ class NeighbourSearch:
         last = near.where(F.col("rank") == self.count).groupBy("search")
         reach = last.agg(F.count("*").alias("served"), F.max("squared_distance").alias("farthest"))
         within = F.floor(F.col("farthest") / aim.scale * F.size(F.array_compact("point")) + 1e-6)
-        settled = asking.join(reach, "search").where("served = size(places)").where(within <= segments.farthest)
+        settled = asking.join(reach, "search").where("served = size(places)").where(segments.affordable(within, points))
         farther = hits(settled.where(within > segments.near), segments.near, within)
 
         # In even regions, unsettled points meet the indexed donors. In odd ones, all points meet the other donors.

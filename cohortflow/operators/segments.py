@@ -27,6 +27,8 @@ MAX_LEVELS = 16
 MAX_WIDTH = 63
 MAX_MISSING = 2
 MAX_PROBES = 20_000
+# The codes that all points of a search may ask for together. Each code is a shuffled row.
+SHARED_PROBES = 10_000_000
 CELLS_AT_ONCE = 1 << 20
 
 
@@ -65,6 +67,18 @@ class Segments:
         )
         return F.expr(" AND ".join([on_grid, *known]))
 
+    def affordable(self, within: Column, points: int) -> Column:
+        """Whether reaching a sum of squares keeps a ``point`` within its even share of the codes of ``points``."""
+        segments, length = len(self.columns), len(self.columns[0])
+        gaps, farthest = range(min(MAX_MISSING, length) + 1), self.farthest
+        codes = [
+            [segments * len(_steps(length - missing, -1, radius)) * self.levels**missing for missing in gaps]
+            for radius in range(farthest // segments + 1)
+        ]
+        missing = F.least(self.width - F.size(F.array_compact("point")), F.lit(gaps[-1]))
+        needed = F.get(F.get(F.lit(codes), (F.least(within, F.lit(farthest)) / segments).cast("int")), missing)
+        return (within <= farthest) & (needed <= SHARED_PROBES / max(points, 1))
+
     def codes(self, rows: DataFrame, beyond: int, within: Column) -> DataFrame:
         """Each row once per segment value, as ``code``, that takes its reach from one sum of squares to the other.
 

@@ -4,8 +4,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from cohortflow.operators import segments
 from cohortflow.operators.matrices import from_matrix
+from cohortflow.operators.neighbours import NeighbourSearch
 from cohortflow.operators.segments import Segments
+from tests.support import by_distance
 
 
 def noisy_answers(rows, missing=0.0):
@@ -25,3 +28,26 @@ def test_segment_codes_are_never_broadcast(spark):
     pairs = index.codes(rows, -1, F.lit(5)).join(index.codes(rows, -1, F.lit(1)).select("code"), "code")
     assert pairs.collect()
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_exact(found, points, count):
+    assert len(found) == len(points)
+    for row in found:
+        assert [other.key for other in row.neighbours] == by_distance(points[row.key], points, 12)[0][:count].tolist()
+
+
+def test_points_that_need_too_many_codes_are_still_served_exactly(spark, monkeypatch):
+    asked, codes, points = [], Segments.codes, noisy_answers(300)
+
+    def counted(index, rows, *reach):
+        with monkeypatch.context() as plain:
+            plain.setattr(Segments, "codes", codes)
+            listed = codes(index, rows, *reach)
+        asked.append(listed.count())
+        return listed
+
+    monkeypatch.setattr(segments, "SHARED_PROBES", 9000, raising=False)
+    monkeypatch.setattr(Segments, "codes", counted)
+    table = points_table(spark, points)
+    assert_exact(NeighbourSearch(3, levels=4).attach(table, table).collect(), points, 3)
+    assert 1000 < max(asked) <= 9000
