@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from cohortflow.operators import segments
+from cohortflow.operators import regions, segments
 from cohortflow.operators.matrices import from_matrix
 from cohortflow.operators.neighbours import NeighbourSearch
 from cohortflow.operators.segments import Segments
@@ -51,3 +52,22 @@ def test_points_that_need_too_many_codes_are_still_served_exactly(spark, monkeyp
     table = points_table(spark, points)
     assert_exact(NeighbourSearch(3, levels=4).attach(table, table).collect(), points, 3)
     assert 1000 < max(asked) <= 9000
+
+
+@pytest.mark.parametrize("unit, offset", [(1, 0), (1e-3, 1e4), (1e3, 0)])
+def test_most_pairs_are_ruled_out_for_all_places_at_once(monkeypatch, unit, offset):
+    ranked, shortlists = [], regions._shortlists
+
+    def counted(rough, *others):
+        ranked.append(rough.size)
+        return shortlists(rough, *others)
+
+    monkeypatch.setattr(regions, "_shortlists", counted)
+    points, donors = np.split(noisy_answers(4000, 0.3) * unit + offset, [150])
+    radii, aim = np.where(np.isnan(points), np.inf, -1.0), regions.Aim(5, True, 1, 0)
+    (rows, places, columns, _), pairs = regions.search(points, radii, donors, aim, *regions.cut_leaves(donors, 64))
+    assert sum(ranked) < 0.2 * pairs
+    for row, place in zip(*np.nonzero(np.isnan(points))):
+        order, _ = by_distance(points[row], donors, 1)
+        expected = order[~np.isnan(donors[order, place])][:5]
+        assert columns[(rows == row) & (places == place)].tolist() == expected.tolist()
