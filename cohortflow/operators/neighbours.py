@@ -4,7 +4,8 @@
 2. The donors are cut into a tree of compact regions with bounding boxes. Its upper levels are tables, and there are
    as many as it takes for a region to fit a task (``region_index``). The task cuts the last level (``regions``).
 3. Every point descends to a promising leaf, which gives it a radius that its neighbours must lie within.
-4. It descends again, into only those boxes that reach into that radius, so the result is exact.
+4. It descends again, into only those boxes that reach into that radius, so the result is exact. Where these
+   are many, the points stay where they are and the regions are read past them (``sweep``).
 
 Boxes rule out little among twenty noisy coordinates. Points of small whole numbers therefore go through an equality
 join on their segments first (``segments``). What that cannot settle with a bounded number of rows goes through the
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.hashing import seeded_hash
 from cohortflow.operators import regions
-from cohortflow.operators.matrices import from_matrix, to_matrix
+from cohortflow.operators.matrices import to_matrix
 from cohortflow.operators.region_index import POINTS_PER_TASK, RegionIndex, meet
 from cohortflow.operators.segments import MAX_LEVELS, MAX_WIDTH, Segments
+from cohortflow.operators.sweep import hit_columns, sweep
 from cohortflow.runtime import checkpoint, collect_small, small_table
 
 
@@ -137,7 +139,7 @@ class NeighbourSearch:
 
     def _by_regions(self, both: DataFrame, parts: list[Row], aim: regions.Aim) -> DataFrame:
         roots = small_table(both.sparkSession, parts, "region long, size long, visitors long, width int")
-        donors = both.where("search IS NULL").select("region", "key", "point", "payload", "id")
+        donors = both.where("search IS NULL").selectExpr("region", "key", "point", "payload", "id", "region AS root")
         index = RegionIndex(donors, roots, max((part[1] for part in parts), default=0), self.region_rows)
 
         key_type = donors.schema["key"].dataType.simpleString()
@@ -154,8 +156,13 @@ class NeighbourSearch:
         farthest = F.map_from_entries(F.collect_list(F.struct("place", F.col("squared_distance") / aim.scale)))
         reach = first_hits.where(F.col("rank") == self.count).groupBy("search").agg(farthest.alias("reach"))
         radii = F.transform("radii", lambda radius, place: F.coalesce(F.try_element_at("reach", place), radius))
-        bounded = seekers.join(reach, "search", "left").withColumn("radii", radii).drop("reach")
-        hits = index.visit(checkpoint(index.descend(bounded, aim, scouting=False)), compare, schema)
+        bounded = checkpoint(seekers.join(reach, "search", "left").withColumn("radii", radii).drop("reach"))
+        swept = [] if self.slack else index.far_reaching(bounded, roots, aim)
+        sent = index.descend(bounded.where(~F.col("region").isin(swept)), aim, scouting=False)
+        hits = index.visit(checkpoint(sent), compare, schema)
+        for root in swept:
+            sides = bounded.where(F.col("region") == root), index.sharded().where(F.col("root") == root)
+            hits = hits.unionByName(sweep(*sides, aim, self.leaf_rows, self.compared, schema))
         return self._best(hits.unionByName(first_hits.drop("rank")).repartition("search").distinct())
 
     def _best(self, hits: DataFrame) -> DataFrame:
@@ -189,10 +196,7 @@ def _compare(
 ) -> list:
     hosts = hosts.sort_by("key")
     points, radii, donors = map(to_matrix, (visitors["point"], visitors["radii"], hosts["point"]))
-    leaves = regions.cut_leaves(donors, leaf_rows)
-    (rows, places, columns, distances), pairs = regions.search(points, radii, donors, aim, *leaves)
+    hits, pairs = regions.search(points, radii, donors, aim, *regions.cut_leaves(donors, leaf_rows))
     if compared is not None:
         compared.add(pairs)
-    payload = from_matrix(donors[columns, places, None]) if aim.per_column else hosts["payload"].take(columns)
-    keys, ids = hosts.select(["key", "id"]).take(columns).columns
-    return [visitors["search"].take(rows), places, keys, distances, payload, ids]
+    return hit_columns(hits, visitors, hosts, donors, aim)

@@ -5,11 +5,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow.operators import regions, segments
+from cohortflow.operators import region_index, regions, segments
+from cohortflow.operators.imputation import NeighbourImputer
 from cohortflow.operators.matrices import from_matrix
 from cohortflow.operators.neighbours import NeighbourSearch
 from cohortflow.operators.segments import Segments
-from tests.support import by_distance
+from tests.support import assert_close, by_distance, neighbour_filled, to_pandas
 
 
 def noisy_answers(rows, missing=0.0):
@@ -71,3 +72,19 @@ def test_most_pairs_are_ruled_out_for_all_places_at_once(monkeypatch, unit, offs
         order, _ = by_distance(points[row], donors, 1)
         expected = order[~np.isnan(donors[order, place])][:5]
         assert columns[(rows == row) & (places == place)].tolist() == expected.tolist()
+
+
+def test_points_that_reach_many_regions_are_not_copied_to_each(spark, monkeypatch):
+    copies, visit, points = [], region_index.RegionIndex.visit, noisy_answers(600, 0.1)
+
+    def counted(index, seekers, *others):
+        copies.append(seekers.count())
+        return visit(index, seekers, *others)
+
+    monkeypatch.setattr(region_index.RegionIndex, "visit", counted)
+    table, search = points_table(spark, points), NeighbourSearch(5, region_rows=80, leaf_rows=5)
+    assert_exact(search.attach(table, table).collect(), points, 5)
+    wide = table.selectExpr("key AS id", *(f"point[{at}] AS item{at}" for at in range(12)))
+    filled = NeighbourImputer([wide.columns[1:]], search=search).fit(wide).transform(wide)
+    assert_close(to_pandas(filled.sort("id").drop("id")), neighbour_filled(points, points))
+    assert max(copies) < 2 * len(points)
