@@ -13,7 +13,7 @@ from cohortflow.functions.clock import floor_div
 from cohortflow.functions.columns import as_column
 from cohortflow.functions.rowwise import magnitude
 from cohortflow.operators.running import running
-from cohortflow.runtime import checkpoint
+from cohortflow.runtime import checkpoint, in_bounded_tasks
 
 # The most consecutive buckets of one series that are sorted or generated together.
 CHUNK_BUCKETS = 4096
@@ -39,6 +39,7 @@ def summed_magnitude(samples: DataFrame, key: str, bucket: Column, axes: Mapping
 
 def _along_series(buckets: DataFrame, key: str, earlier: Mapping, later: Mapping) -> DataFrame:
     chunked = buckets.withColumn("_chunk", floor_div("bucket", CHUNK_BUCKETS))
+    chunked = in_bounded_tasks(chunked, buckets.count(), key, "_chunk")
     later = {**later, "next_bucket": ("min", F.col("bucket"))}
     return running(chunked, [key], "_chunk", ["bucket"], earlier, later).drop("_chunk")
 
@@ -48,7 +49,7 @@ def gap_runs(buckets: DataFrame, key: str, value: str) -> DataFrame:
 
     Adds ``run_id`` (known values so far), ``run_size`` in buckets, ``run_value`` (null before the first known
     value), ``run_closed`` (a known value follows) and ``next_bucket`` (the next recorded one).
-    ``buckets`` is read twice, so checkpoint it if it is costly.
+    ``buckets`` is read more than once, so checkpoint it if it is costly.
     """
     bucket, known = F.col("bucket"), as_column(value).isNotNull()
     reading = F.when(known, F.struct(bucket, as_column(value).alias("value")))
