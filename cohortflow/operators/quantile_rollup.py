@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import literal, quote
-from cohortflow.runtime import checkpoint
+from cohortflow.runtime import checkpoint, in_bounded_tasks
 
 
 def rollup_quantiles(
@@ -30,15 +30,17 @@ def rollup_quantiles(
     ``points``. However large a group is, no task merges more than ``lanes`` times ``points`` of its values. Nulls are
     left out, and a group without values has no row.
     """
-    by_group = _as_points(checkpoint(_sketches(df, columns, by, points, lanes)), points)
-    by_lane = _thinned(by_group, ["column_name", "lane"], points).withColumn("group", F.lit(total))
+    sketches, lane_keys = checkpoint(_sketches(df, columns, by, points, lanes)), ["column_name", "lane"]
+    by_group, rows = _as_points(sketches, points), sketches.agg(F.sum(F.least("n", F.lit(points)))).first()[0] or 0
+    by_lane = _thinned(in_bounded_tasks(by_group, rows, *lane_keys), lane_keys, points)
+    by_lane = by_lane.withColumn("group", F.lit(total))
     both = by_group.withColumn("is_total", F.lit(False)).unionByName(by_lane.withColumn("is_total", F.lit(True)))
     keys = ["group", "column_name", "is_total"]
     quantiles = [
         F.min(F.when(F.col("reached") >= share * F.col("n"), F.col("value"))).alias(name)
         for name, share in probabilities.items()
     ]
-    found = _ranked(both, keys).groupBy(*keys, "n").agg(
+    found = _ranked(in_bounded_tasks(both, rows, *keys), keys).groupBy(*keys, "n").agg(
         F.min("minimum").alias("minimum"), *quantiles, F.max("value").alias("maximum")
     )
     return found.drop("is_total").withColumnRenamed("group", by)

@@ -6,6 +6,7 @@ import pytest
 
 from cohortflow import runtime
 from cohortflow.operators import timeseries
+from cohortflow.operators.quantile_rollup import rollup_quantiles
 
 
 @pytest.fixture
@@ -22,3 +23,9 @@ def tasks_by(df, last_key):
 def test_gap_runs_take_tasks_in_proportion_to_the_buckets(spark, tiny_tasks, rows):
     buckets = spark.range(rows).selectExpr("id % 500 AS id", "id AS bucket", "1D AS value")
     assert tasks_by(timeseries.gap_runs(buckets, "id", "value"), "_chunk") == rows / 10
+
+
+@pytest.mark.parametrize("rows", [2000, 6000])
+def test_quantiles_take_tasks_in_proportion_to_their_points(spark, tiny_tasks, rows):
+    found = rollup_quantiles(spark.range(rows).selectExpr("string(id % 50) AS site", "id"), ["id"], "site", {"q": 0.5})
+    assert tasks_by(found, "lane") == tasks_by(found, "is_total") == rows / 10
