@@ -4,8 +4,12 @@ A bucket table has one row per series key and recorded ``bucket`` (see ``functio
 by subtracting bucket numbers, so empty buckets are only generated where a result asks for them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,11 +164,29 @@ def slot_coverage(samples: DataFrame, key: str, slot: Column, observed: Column,
 def series_ends(df: DataFrame, key: str, order: Sequence[str], head: int, tail: int) -> DataFrame:
     """In one scan, the first and the last rows of each series, with their ``side`` and ``position`` from that end.
 
-    ``order`` names numbers, the first of them a period such as the day. Rows are ranked within their period
-    first and only each period's ends go on, so a long series is never gathered.
+    ``order`` names numbers, the first of them a period such as the day. Only the ends of each batch are shuffled.
+    They are ranked within their period first and only each period's ends go on, so a long series is never gathered.
     """
-    ends = df.selectExpr("*", f"stack(2, 'head', 1, {head}, 'tail', -1, {tail}) AS (side, _sign, _wanted)")
+    candidates = checkpoint(df.mapInArrow(partial(_batch_ends, key, order, head, tail), df.schema))
+    rows = 2 * candidates.count()
+    ends = candidates.selectExpr("*", f"stack(2, 'head', 1, {head}, 'tail', -1, {tail}) AS (side, _sign, _wanted)")
     for group in ([key, "side", order[0]], [key, "side"]):
         window = Window.partitionBy(*group).orderBy(*(F.col("_sign") * F.col(name) for name in order))
-        ends = ends.withColumn("position", F.row_number().over(window)).where(F.col("position") <= max(head, tail))
-    return ends.where("position <= _wanted").drop("_sign", "_wanted")
+        ranked = in_bounded_tasks(ends, rows, *group).withColumn("position", F.row_number().over(window))
+        ends = ranked.where("position <= _wanted")
+    return ends.drop("_sign", "_wanted")
+
+
+def _batch_ends(
+    key: str, order: Sequence[str], head: int, tail: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Arrow and Spark sort null and NaN differently, so rows that have one in ``order`` all go on."""
+    for batch in batches:
+        unordered = reduce(pc.or_, (pc.is_null(batch[name], nan_is_null=True) for name in order))
+        ordered = batch.filter(pc.invert(unordered))
+        series = ordered[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        rows = np.lexsort([*(ordered[name].to_numpy(zero_copy_only=False) for name in reversed(order)), series])
+        sizes = np.bincount(series)
+        after = sizes.cumsum().repeat(sizes) - np.arange(len(rows)) - 1
+        at_an_end = (after < tail) | (after >= sizes.repeat(sizes) - head)
+        yield from (part for part in (ordered.take(rows[at_an_end]), batch.filter(unordered)) if len(part))

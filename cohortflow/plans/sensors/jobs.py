@@ -95,9 +95,10 @@ def epoch_magnitude(spark: SparkSession, data_dir: str, *, seconds: int = SAMPLE
 def series_head_tail(spark: SparkSession, data_dir: str, *, head: int = 30, tail: int = 5) -> DataFrame:
     """The first and the last samples of every series in time order, for a look at how recordings start and end."""
     samples, order = read_table(spark, data_dir, "actigraphy"), [*DAY_AND_TIME, "step"]
-    ends = timeseries.series_ends(samples, "id", order, head, tail)
+    shown = ["enmo", "anglez", "non_wear_flag"]
+    ends = timeseries.series_ends(samples.select("id", *order, *shown), "id", order, head, tail)
     sample_time = clock.sample_time(*DAY_AND_TIME).alias("sample_time")
-    return ends.select("id", "side", "position", sample_time, "step", "enmo", "anglez", "non_wear_flag")
+    return ends.select("id", "side", "position", sample_time, "step", *shown)
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,3 +29,14 @@ def test_gap_runs_take_tasks_in_proportion_to_the_buckets(spark, tiny_tasks, row
 def test_quantiles_take_tasks_in_proportion_to_their_points(spark, tiny_tasks, rows):
     found = rollup_quantiles(spark.range(rows).selectExpr("string(id % 50) AS site", "id"), ["id"], "site", {"q": 0.5})
     assert tasks_by(found, "lane") == tasks_by(found, "is_total") == rows / 10
+
+
+def test_series_ends_are_found_without_sorting_the_scanned_rows(spark):
+    rows = spark.range(0, 6000, 1, 2).selectExpr("nullif(id % 3, 0) AS series", "id div 900 AS day", "id AS step")
+    ends = timeseries.series_ends(rows.union(spark.sql("SELECT 1, NULL, -1")), "series", ["day", "step"], 2, 1)
+    assert {(row.series, row.side, row.position): row.step for row in ends.collect()} == {
+        **{(None, "head", 1): 0, (None, "head", 2): 3, (None, "tail", 1): 5997},
+        **{(1, "head", 1): -1, (1, "head", 2): 1, (1, "tail", 1): -1},
+        **{(2, "head", 1): 2, (2, "head", 2): 5, (2, "tail", 1): 5999},
+    }
+    assert "Range (" not in ends._jdf.queryExecution().executedPlan().toString()
