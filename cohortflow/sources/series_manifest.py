@@ -4,22 +4,21 @@ Spark reads a column that a file lacks as null, which would turn a misnamed sens
 moves. So executors first open every footer, and rows are then read only from files that are known to fit.
 """
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
-from urllib.parse import quote
+from itertools import batched, chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortflow.runtime import checkpoint
-from cohortflow.sources.folders import literal_path, qualified
+from cohortflow.sources.folders import locate, qualified
+from cohortflow.sources.task_files import TaskFiles
 
 PARQUET_MAGIC = b"PAR1"
+PATHS_PER_BATCH = 2048
 
 _FOOTER = pa.schema(
     {"path": pa.string(), "rows": pa.int64(), "types": pa.map_(pa.string(), pa.string()), "damage": pa.string()}
@@ -33,10 +32,14 @@ def series_manifest(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     which says why its footer cannot be read. Hidden files, files outside an ``id=`` folder and files that are not
     named like Parquet or do not start like it are strays, and are left out.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    listed = reader.load(list(map(literal_path, folders))).select("path")
-    in_id_folders = listed.where(F.col("path").rlike("/id=[^/]*/[^/]*$"))
-    return checkpoint(in_id_folders.mapInArrow(_read_footers, from_arrow_schema(_FOOTER)))
+    context, tops = spark.sparkContext, [(qualified(spark, folder),) for folder in folders]
+    for files, location in (locate(spark, folder) for folder in folders):
+        if not files.exists(location):
+            raise FileNotFoundError(f"Path does not exist: {location}")
+    # From a local list, Spark would take all that is read from these folders to be small enough to broadcast.
+    listed = spark.createDataFrame(context.parallelize(tops, 1), "path string").mapInArrow(_id_folders, "path string")
+    spread = listed.repartition(context.defaultParallelism)
+    return checkpoint(spread.mapInArrow(_read_footers, from_arrow_schema(_FOOTER)))
 
 
 def directly_in(spark: SparkSession, tree: str) -> Column:
@@ -52,21 +55,40 @@ def problem(names: Sequence[str]) -> Column:
     return F.concat("path", F.lit(" "), reason)
 
 
+def _is_id_folder(path: str) -> bool:
+    return path.rpartition("/")[2].startswith("id=")
+
+
+def _id_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The uppermost wearers' folders. None of them is opened here."""
+    store = TaskFiles()
+
+    def under(folder):
+        if _is_id_folder(folder):
+            return [folder]
+        return (found for path, is_folder in store.children(folder) if is_folder for found in under(path))
+
+    tops = (top for batch in batches for top in batch["path"].to_pylist())
+    for paths in batched(chain.from_iterable(map(under, tops)), PATHS_PER_BATCH):
+        yield pa.record_batch({"path": paths})
+
+
 def _read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    @cache
-    def store(authority):
-        return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", authority), safe=":/@") + "/")
-
-    def footers(paths):
-        for path in paths:
-            authority, rest = re.fullmatch(r"(?s)(\w+:(?://[^/]*)?)(/.*)", path).groups()
-            files, base = store(authority)
-            with files.open_input_file(base.rstrip("/") + rest) as file:
-                if file.read(len(PARQUET_MAGIC)) == PARQUET_MAGIC:
-                    yield {"path": path} | _describe(file)
-
-    for batch in batches:
-        yield pa.RecordBatch.from_pylist(list(footers(batch["path"].to_pylist())), _FOOTER)
+    store = TaskFiles()
+
+    def footers(folder):
+        for path, is_folder in store.children(folder):
+            if is_folder:
+                yield from footers(path)
+            elif path.endswith(".parquet") and _is_id_folder(folder):
+                files, location = store.locate(path)
+                with files.open_input_file(location) as file:
+                    if file.read(len(PARQUET_MAGIC)) == PARQUET_MAGIC:
+                        yield {"path": path} | _describe(file)
+
+    folders = (folder for batch in batches for folder in batch["path"].to_pylist())
+    for described in batched(chain.from_iterable(map(footers, folders)), PATHS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(described), _FOOTER)
 
 
 def _describe(file: pa.NativeFile) -> dict:
