@@ -52,7 +52,7 @@ def test_points_that_need_too_many_codes_are_still_served_exactly(spark, monkeyp
     monkeypatch.setattr(Segments, "codes", counted)
     table = points_table(spark, points)
     assert_exact(NeighbourSearch(3, levels=4).attach(table, table).collect(), points, 3)
-    assert 1000 < max(asked) <= 9000
+    assert 1000 < sum(asked) <= 9000
 
 
 @pytest.mark.parametrize("unit, offset", [(1, 0), (1e-3, 1e4), (1e3, 0)])
