@@ -70,7 +70,8 @@ class NeighbourSearch:
         tagged = _with_search_id(rows)
         hits = self._hits(tagged, donors, per_column=True)
         means = hits.groupBy("search", "place").agg(F.avg(F.col("payload")[0]).alias("mean"))
-        return tagged.join(means, "search").select("part", "key", "place", "mean")
+        # Spark sizes the rows like the compressed files they came from, and would broadcast them all.
+        return tagged.join(means.hint("merge"), "search").select("part", "key", "place", "mean")
 
     def _hits(self, tagged: DataFrame, donors: DataFrame, per_column: bool) -> DataFrame:
         """The nearest donors per ``search`` and ``place``."""
