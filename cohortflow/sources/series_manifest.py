@@ -74,7 +74,7 @@ def _id_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store = TaskFiles()
+    store, describe = TaskFiles(), _Describer()
 
     def footers(folder):
         for path, is_folder in store.children(folder):
@@ -84,20 +84,28 @@ def _read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 files, location = store.locate(path)
                 with files.open_input_file(location) as file:
                     if file.read(len(PARQUET_MAGIC)) == PARQUET_MAGIC:
-                        yield {"path": path} | _describe(file)
+                        yield {"path": path} | describe(file)
 
     folders = (folder for batch in batches for folder in batch["path"].to_pylist())
     for described in batched(chain.from_iterable(map(footers, folders)), PATHS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(described), _FOOTER)
 
 
-def _describe(file: pa.NativeFile) -> dict:
-    try:
-        footer = pq.read_metadata(file)
-    except pa.ArrowInvalid as error:
-        return {"damage": str(error)}
-    types = {field.name: _readable_as(field.type) for field in footer.schema.to_arrow_schema()}
-    return {"rows": footer.num_rows, "types": [(name, kind) for name, kind in types.items() if kind]}
+class _Describer:
+    """Reads footers, and works out the types anew only where a file's schema differs from the one before."""
+
+    def __init__(self):
+        self._schema, self._types = pa.schema([]), []
+
+    def __call__(self, file: pa.NativeFile) -> dict:
+        try:
+            stored = pq.ParquetFile(file)
+        except pa.ArrowInvalid as error:
+            return {"damage": str(error)}
+        if not (schema := stored.schema_arrow).equals(self._schema):
+            types = {field.name: _readable_as(field.type) for field in schema}
+            self._schema, self._types = schema, [(name, kind) for name, kind in types.items() if kind]
+        return {"rows": stored.metadata.num_rows, "types": self._types}
 
 
 def _readable_as(stored: pa.DataType) -> str | None:
