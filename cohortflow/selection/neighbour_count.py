@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.models.neighbours import TrainingNeighbours, majority
+from cohortflow.models.neighbours import TrainingNeighbours, running_majority
 from cohortflow.operators.neighbours import NeighbourSearch
 from cohortflow.operators.relational import highest, position
 
@@ -17,12 +17,10 @@ def search_neighbour_count(rows: DataFrame, key: str, features: Sequence[str], l
     """
     training = rows.where("NOT held_out")
     index = TrainingNeighbours(training, key, features, [label], NeighbourSearch(most), standardize=False, by="fold")
-    voters = index.attach(rows.where("held_out")).select("fold", label, index.values(label).alias("votes"))
-    ballots = (
-        voters.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(most))))
-        .withColumn("votes", F.slice("votes", 1, "k"))
-    )
-    hit = majority(F.col("votes")) == F.col(label)
+    verdicts = running_majority(index.values(label), most).alias("verdicts")
+    voters = index.attach(rows.where("held_out")).select("fold", label, verdicts)
+    ballots = voters.select("fold", label, F.posexplode("verdicts").alias("place", "verdict"))
+    ballots, hit = ballots.withColumn("k", F.col("place") + 1), F.col("verdict") == F.col(label)
     classes = ballots.groupBy("k", "fold", label).agg(F.count("*").alias("n"), F.count_if(hit).alias("hits"))
     folds = classes.groupBy("k", "fold").agg(F.expr("sum(hits) / sum(n) AS share"), F.expr("avg(hits / n) AS recall"))
     scores = folds.groupBy("k").agg(
