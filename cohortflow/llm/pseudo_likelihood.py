@@ -23,7 +23,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import Batches, PerWorker, binaries, flat_values, offsets_of, owners_of, slices, sum_tables
+from cohortflow.llm.batches import (
+    Batches,
+    PerWorker,
+    binaries,
+    flat_values,
+    offsets_of,
+    owners_of,
+    ranges_of,
+    slices,
+    sum_tables,
+)
 from cohortflow.llm.documents import annotate, doc_id
 from cohortflow.llm.window_network import BYTES, WindowNetwork
 from cohortflow.llm.words import Words, byte_classes, split_runs, word_counts
@@ -148,18 +158,21 @@ def _windows(
     """Batches of the places in ``order``, their neighbours within the document, and the rare tokens these refer to."""
     is_byte = ids < BYTES
     bounds = np.r_[0, np.flatnonzero(~is_byte | (ids == END)) + 1]
-    tokens, owners = ids[bounds[:-1]], owners_of(bounds)
-    spelled = np.flatnonzero(tokens < BYTES)
-    rare = binaries(ids[is_byte].astype(np.uint8), offsets_of(np.diff(bounds)[spelled]))
+    tokens, sizes = ids.take(bounds[:-1]), np.diff(bounds)
+    spelled, letters = np.flatnonzero(tokens < BYTES), np.flatnonzero(is_byte)
+    rare = binaries(ids.take(letters).astype(np.uint8), offsets_of(sizes[spelled]))
     tokens[spelled] = network.tokens + 1 + np.arange(len(spelled))
 
-    moved = np.arange(len(tokens)) + network.radius * (owners_of(np.searchsorted(bounds, offsets)) + 1)
+    moved = np.arange(len(tokens)) + network.radius * owners_of(np.searchsorted(bounds, offsets))
     padded = np.full(len(tokens) + network.radius * len(offsets), network.tokens, np.int32)
-    padded[moved] = tokens
-    centres, written = moved.take(owners), np.arange(len(ids)) - bounds.take(owners)
-    sides = [padded.take(centres + step) for step in np.r_[-network.radius : 0, 1 : network.radius + 1]]
-    prefix = [np.where(written >= back, np.roll(ids, back), network.tokens) for back in range(network.prefix, 0, -1)]
-    neighbours = np.stack(sides + prefix, axis=1)
+    padded[network.radius :][moved] = tokens
+    starts, written = moved.repeat(sizes), ranges_of(0, sizes[spelled])
+    neighbours = np.full((len(ids), 2 * network.radius + network.prefix), network.tokens, np.int32)
+    for side in range(2 * network.radius):
+        neighbours[:, side] = padded[side + (side >= network.radius) :].take(starts, mode="clip")
+    for back in range(1, network.prefix + 1):
+        later = letters[written >= back]
+        neighbours[:, -back][later] = ids.take(later - back)
     for start in range(0, len(order), BATCH_TOKENS):
         places = order[start : start + BATCH_TOKENS]
         yield places, neighbours.take(places, axis=0), rare

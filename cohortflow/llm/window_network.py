@@ -16,6 +16,12 @@ BYTES = 256
 # Scores of up to this size can be exponentiated and summed in single precision as they are.
 SAFE_SCORE = 80
 PATHS_AT_ONCE = 1 << 16
+# So many tokens of one class go through all layers together that their numbers stay in the processor's cache.
+TOKENS_AT_ONCE = 1872
+# BLAS multiplies matrices of so few tokens where they lie, about twice as fast as larger ones, which it first repacks.
+TOKENS_PER_PRODUCT = 624
+# NumPy copies rows that are shorter than its buffer before it computes with them.
+BUFFERED_NUMBERS = 256
 
 
 class _Layers(NamedTuple):
@@ -29,6 +35,16 @@ class _Layers(NamedTuple):
     forks: np.ndarray
 
 
+class _Run(NamedTuple):
+    """Tokens of one class: the rows of ``outputs`` they need, each softmax's size and answers, and their paths."""
+
+    neighbours: np.ndarray
+    rows: np.ndarray
+    choices: list[tuple[int, np.ndarray | int]]
+    passed: np.ndarray
+    ways: np.ndarray
+
+
 class TokenTree(NamedTuple):
     """Tokens by falling count, cut into groups and these into classes: each one's ``rank``, and where the cuts lie."""
 
@@ -54,17 +70,16 @@ class TokenTree(NamedTuple):
         groups = np.concatenate([*by_class, [len(counts)]])
         return cls(rank, owners_of(groups).astype(np.uint16)[rank], groups, offsets_of(list(map(len, by_class))))
 
-    def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many forks lead to each token within its group, which forks, and whether each is left by its second way.
+    def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Levels by tokens: the forks that lead to each within its group, and the way taken, -1 or 1; 0 beyond the top.
 
         In a group of s tokens, node n has the children 2n and 2n + 1, and the nodes from s on are the tokens.
         """
-        group = self.group_of[tokens]
-        first, size = self.groups[group], np.diff(self.groups)[group]
-        leaves = self.rank[tokens] - first + size
-        depths = np.frexp(leaves)[1] - 1
-        nodes = leaves.repeat(depths) >> ranges_of(0, depths)
-        return depths, first.repeat(depths) + (nodes >> 1), nodes & 1
+        group = _rows(self.group_of, tokens).astype(np.intp)
+        first = _rows(self.groups, group)
+        leaves = (_rows(self.rank, tokens) + _rows(self.groups[1:], group) - 2 * first).astype(np.int32)
+        nodes = leaves >> np.arange(int(leaves.max()).bit_length() - 1, dtype=np.int32)[:, None]
+        return first + (nodes >> 1), (2 * (nodes.astype(np.int8) & 1) - 1) * (nodes > 1)
 
 
 @dataclass(frozen=True, eq=False)
@@ -108,8 +123,8 @@ class WindowNetwork:
         outputs[:, -1] = np.log(np.r_[by_group / by_class[owners_of(self.tree.classes)], by_class / counts.sum()])
         ways = np.full(2 * self.tokens, 1e-30)
         for tokens in np.split(np.arange(self.tokens), range(PATHS_AT_ONCE, self.tokens, PATHS_AT_ONCE)):
-            depths, passed, way = self.tree.paths(tokens)
-            np.add.at(ways, 2 * passed + way, counts[tokens].repeat(depths))
+            passed, way = (side.T for side in self.tree.paths(tokens))
+            np.add.at(ways, (2 * passed + (way > 0)).ravel(), (counts[tokens, None] * (way != 0)).ravel())
         forks[:, -1] = np.log(ways[1::2] / ways[::2])
         return weights
 
@@ -125,96 +140,117 @@ class WindowNetwork:
 
         The neighbour ``tokens + 1 + k`` is ``spelled[k]``: the embeddings of all its bytes, weighted by position.
         """
-        layers, slopes = self._layers(weights), None if gradient is None else self._layers(gradient)
-        return self._evaluate(layers, slopes, neighbours, masked, spelled)[0]
+        result, rows, slopes = self._evaluate(self._layers(weights), neighbours, masked, spelled, gradient is not None)
+        if slopes:
+            for total, own, slope in zip(self._layers(gradient), rows, slopes, strict=True):
+                total[own] += slope
+        return result
 
     def learn(self, weights: np.ndarray, rate: float, batches: Iterable[tuple]) -> np.ndarray:
         """The weights after AdaGrad over ``(neighbours, masked, spelled)``. A step visits only the rows it used."""
-        weights, squares, gradient = weights.copy(), np.ones_like(weights), np.zeros_like(weights)
-        layers, all_squares, all_slopes = map(self._layers, (weights, squares, gradient))
-        for neighbours, masked, spelled in batches:
-            _, passed = self._evaluate(layers, all_slopes, neighbours, masked, spelled)
-            used = {"embeddings": np.zeros(self.tokens + 1, bool), "forks": np.zeros(self.tokens, bool)}
-            used["embeddings"][:BYTES] = used["embeddings"][np.minimum(neighbours, self.tokens)] = True
-            used["forks"][passed] = True
-            for name, values, squared, slopes in zip(_Layers._fields, layers, all_squares, all_slopes, strict=True):
-                rows = np.flatnonzero(used[name]) if name in used else np.arange(len(values))
-                slope = slopes.take(rows, axis=0)
-                _put_rows(squared, rows, total := squared.take(rows, axis=0) + slope**2)
-                _put_rows(values, rows, values.take(rows, axis=0) + rate * slope / np.sqrt(total))
-                _put_rows(slopes, rows, np.zeros_like(slope))
+        weights, squares = weights.copy(), np.ones_like(weights)
+        layers, all_squares = self._layers(weights), self._layers(squares)
+        for batch in batches:
+            _, used, slopes = self._evaluate(layers, *batch, learning=True)
+            for values, squared, rows, slope in zip(layers, all_squares, used, slopes, strict=True):
+                _put_rows(squared, rows, total := _rows(squared, rows) + np.square(slope))
+                slope *= np.divide(rate, np.sqrt(total, out=total), out=total)
+                _put_rows(values, rows, np.add(_rows(values, rows), slope, out=slope))
         return weights
 
-    def _evaluate(self, layers: _Layers, slopes: _Layers | None, neighbours, masked, spelled) -> tuple:
-        """The log probabilities, and the forks that were passed."""
-        order = np.argsort(self.tree.group_of[masked], kind="stable")
-        neighbours, masked = neighbours.take(order, axis=0).astype(np.intp).ravel(), masked[order].astype(np.intp)
-        inputs, letters = layers.embeddings.take(neighbours, axis=0, mode="clip"), layers.embeddings[:BYTES]
-        slots = np.flatnonzero(neighbours > self.tokens)
-        spellings = _spellings(spelled.take(neighbours[slots] - self.tokens - 1), len(letters))
-        inputs[slots] = spellings @ letters
-        inputs = inputs.reshape(len(masked), -1)
-        hidden = np.ones((self.hidden + 1, len(masked)), inputs.dtype)
-        active = np.matmul(layers.mixing, inputs.T, out=hidden[:-1])
-        np.tanh(np.add(active, layers.offsets[:, None], out=active), out=active)
+    def _evaluate(self, layers: _Layers, neighbours, masked, spelled, learning: bool) -> tuple:
+        """The log probabilities and, when ``learning``, the rows of each layer that they used, with their slopes.
 
-        result, pull = np.zeros(len(masked)), np.zeros_like(active) if slopes else None
-        self._choose_groups(layers, slopes, hidden, masked, result, pull)
-        passed = self._follow_forks(layers, slopes, active, masked, result, pull)
-        if slopes:
-            pull *= np.subtract(1, np.square(active, out=active), out=active)
-            slopes.mixing[:] += pull @ inputs
-            slopes.offsets[:] += pull.sum(axis=1)
-            pulls = (pull.T @ layers.mixing).reshape(-1, self.embedding)
-            slopes.embeddings[:BYTES] += spellings.T @ pulls[slots]
-            pulls[slots] = 0
-            _add_rows(slopes.embeddings, np.minimum(neighbours, self.tokens), pulls)
-        result[order] = result.copy()
-        return result, passed
-
-    def _choose_groups(self, layers: _Layers, slopes: _Layers | None, hidden, masked, result, pull) -> None:
-        """Add the log probabilities of the tokens' classes and groups to ``result``, and their slopes to ``pull``."""
-        may_overflow = np.abs(layers.outputs).sum(axis=1).max() > SAFE_SCORE
-        for rivals, columns, right in self._choices(masked):
-            scores = layers.outputs[rivals] @ hidden[:, columns]
-            if may_overflow:
-                scores -= scores.max(axis=0)
-            picked = right * len(right) + np.arange(len(right))
-            right_scores = scores.take(picked)
-            totals = np.exp(scores, out=scores).sum(axis=0)
-            result[columns] += right_scores - np.log(totals)
-            if slopes:
-                errors = np.multiply(scores, -1 / totals, out=scores)
-                errors.reshape(-1)[picked] += 1
-                slopes.outputs[rivals] += errors @ hidden[:, columns].T
-                pull[:, columns] += layers.outputs[rivals, :-1].T @ errors
-
-    def _choices(self, masked: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """The softmaxes for tokens in group order: their rows of ``outputs``, their tokens and the right rows."""
-        groups, firsts = self.tree.group_of[masked].astype(np.intp), self.tree.classes
-        yield slice(firsts[-1], None), slice(None), owners_of(firsts)[groups]
-        for rivals, (start, stop) in zip(pairwise(firsts), pairwise(np.searchsorted(groups, firsts))):
-            if start < stop and rivals[0] + 1 < rivals[1]:
-                yield slice(*rivals), slice(start, stop), groups[start:stop] - rivals[0]
-
-    def _follow_forks(self, layers: _Layers, slopes: _Layers | None, active, masked, result, pull) -> np.ndarray:
-        """The same for the paths within the groups, whose forks see a narrow projection of the hidden layer."""
-        depths, passed, way = self.tree.paths(masked)
-        narrow = np.ones((len(masked), self.embedding + 1), active.dtype)
-        narrow[:, :-1] = (layers.narrowing @ active).T
-        seen, forks = narrow.repeat(depths, axis=0), layers.forks.take(passed, axis=0)
-        signs, owners = (2 * way - 1).astype(active.dtype), owners_of(offsets_of(depths))
-        odds = signs * np.einsum("ij,ij->i", forks, seen)
-        turns = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
-        result += np.bincount(owners, turns, len(masked))
-        if slopes:
-            errors = (signs * (1 - np.exp(turns))).repeat(seen.shape[1]).reshape(seen.shape)
-            narrow_pull = np.zeros((len(masked), self.embedding), active.dtype)
-            _add_rows(slopes.forks, passed, errors * seen)
-            _add_rows(narrow_pull, owners, (errors * forks)[:, :-1])
-            slopes.narrowing[:] += narrow_pull.T @ active.T
-            pull += layers.narrowing.T @ narrow_pull.T
-        return passed
+        Those rows are first copied into small tables, in which each distinct spelled token has a row too.
+        """
+        order = np.argsort(self.tree.group_of.take(masked), kind="stable")
+        masked, neighbours = (_rows(ids, order).astype(np.intp) for ids in (masked, neighbours))
+        groups = _rows(self.tree.group_of, masked).astype(np.intp)
+        stretches = list(self._by_class(groups))
+        paths, letters = [self.tree.paths(masked[tokens]) for _, tokens in stretches], layers.embeddings[:BYTES]
+        met, met_at = _distinct([np.arange(len(letters)), neighbours], self.tokens + 1 + len(spelled))
+        passed, passed_at = _distinct([forks for forks, _ in paths], self.tokens)
+        listed, rare = np.split(met, [np.searchsorted(met, self.tokens + 1)])
+        alphabet, spellings = _spellings(spelled.take(rare - self.tokens - 1))
+        # As further rows of the outputs, the narrowing and a constant 1 for the forks' biases share their products.
+        narrowing = np.zeros((self.embedding + 1, self.hidden + 1), layers.outputs.dtype)
+        narrowing[:-1, :-1], narrowing[-1, -1] = layers.narrowing, 1
+        own = layers._replace(
+            embeddings=np.vstack([_rows(layers.embeddings, listed), spellings @ letters[alphabet]]),
+            outputs=np.vstack([layers.outputs, narrowing]),
+            forks=_rows(layers.forks, passed),
+        )
+        turned, sums = own._replace(mixing=np.asfortranarray(own.mixing), forks=own.forks.T.copy()), None
+        if learning:
+            sums = _Layers(_planes(own.embeddings), *map(np.zeros_like, own[1:-1]), _planes(own.forks))
+
+        result, may_overflow = np.empty(len(masked)), np.abs(layers.outputs).sum(axis=1).max() > SAFE_SCORE
+        # Leaving the block restores the buffer's size.
+        with np.errstate():
+            np.setbufsize(BUFFERED_NUMBERS)
+            for (kind, tokens), (forks, ways) in zip(stretches, paths):
+                choices = self._choices(kind, groups[tokens], has_forks=len(forks) > 0)
+                run = _Run(_rows(met_at, neighbours[tokens]), *choices, _rows(passed_at, forks), ways)
+                result[order[tokens]] = self._pass(turned, sums, run, may_overflow)
+        if not learning:
+            return result, None, None
+        embeddings, forks = _from_planes(sums.embeddings, own.embeddings), _from_planes(sums.forks, own.forks)
+        embeddings[alphabet] += (embeddings[len(listed) :].T @ spellings).T
+        outputs, narrowing = np.split(sums.outputs, [len(layers.outputs)])
+        rows = _Layers(listed, *(np.arange(len(layer)) for layer in layers[1:-1]), passed)
+        return result, rows, _Layers(embeddings[: len(listed)], *sums[1:3], outputs, narrowing[:-1, :-1].copy(), forks)
+
+    def _by_class(self, groups: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """Tokens in group order as short stretches, each with the class that all its tokens have."""
+        for kind, (first, stop) in enumerate(pairwise(groups.searchsorted(self.tree.classes).tolist())):
+            for start in range(first, stop, TOKENS_AT_ONCE):
+                yield kind, slice(start, min(start + TOKENS_AT_ONCE, stop))
+
+    def _choices(self, kind: int, groups: np.ndarray, has_forks: bool) -> tuple[np.ndarray, list]:
+        """For tokens of one class, the ``rows`` and ``choices`` of their run."""
+        firsts = self.tree.classes.tolist()
+        classes, rivals = range(firsts[-1], firsts[-1] + len(firsts) - 1), range(*firsts[kind : kind + 2])
+        rows, choices = [*classes], [(len(classes), kind)]
+        if len(rivals) > 1:
+            rows += rivals
+            choices.append((len(rivals), groups - rivals.start))
+        if has_forks:
+            rows += range(classes.stop, classes.stop + self.embedding + 1)
+        return np.array(rows), choices
+
+    def _pass(self, layers: _Layers, sums: _Layers | None, run: _Run, may_overflow: bool) -> np.ndarray:
+        """The log probabilities of a run's tokens, whose slopes are added to ``sums``."""
+        inputs = _rows(layers.embeddings, run.neighbours).reshape(len(run.neighbours), -1)
+        outputs, tokens = _rows(layers.outputs, run.rows), len(inputs)
+        hidden, scores = (np.empty((rows, tokens), inputs.dtype) for rows in (self.hidden + 1, len(outputs)))
+        tiles = [slice(start, start + TOKENS_PER_PRODUCT) for start in range(0, tokens, TOKENS_PER_PRODUCT)]
+        hidden[-1], active = 1, hidden[:-1]
+        for tile in tiles:
+            np.matmul(layers.mixing, inputs[tile].T, out=active[:, tile])
+        np.tanh(np.add(active, layers.offsets[:, None], out=active), out=active)
+        for tile in tiles:
+            np.matmul(outputs, hidden[:, tile], out=scores[:, tile])
+
+        result, rest = np.zeros(tokens), scores
+        for rivals, right in run.choices:
+            result += _choose(rest[:rivals], right, may_overflow, learning=sums is not None)
+            rest = rest[rivals:]
+        if len(run.passed):
+            result += _follow_forks(layers.forks, sums and sums.forks, rest, run.passed, run.ways)
+        if sums:
+            mixing = np.ascontiguousarray(layers.mixing)
+            sums.outputs[run.rows] += sum(scores[:, tile] @ hidden[:, tile].T for tile in tiles)
+            np.subtract(1, np.square(active, out=active), out=active)
+            for tile in tiles:
+                pull = outputs[:, :-1].T @ scores[:, tile]
+                pull *= active[:, tile]
+                sums.offsets[:] += pull @ hidden[-1, tile]
+                sums.mixing[:] += pull @ inputs[tile]
+                # The inputs have served, and make room for their own slopes.
+                np.matmul(pull.T, mixing, out=inputs[tile])
+            for plane, slopes in zip(sums.embeddings, _paired(inputs.reshape(-1, self.embedding)), strict=True):
+                np.add.at(plane, run.neighbours.ravel(), slopes)
+        return result
 
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
@@ -231,12 +267,67 @@ class WindowNetwork:
         return _Layers(*map(np.reshape, parts, self._shapes()))
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``np.add.at``, which is only fast in one dimension. Two columns at a time pass as one of complex numbers."""
-    pair, even = np.result_type(table, np.complex64), table.shape[1] // 2 * 2
-    columns = ([*side[:, :even].view(pair).T, *side[:, even:].T] for side in (table, values))
-    for column, own in zip(*columns, strict=True):
-        np.add.at(column, rows, own)
+def _choose(scores: np.ndarray, right: np.ndarray | int, may_overflow: bool, learning: bool) -> np.ndarray:
+    """The log of each column's softmax at its ``right`` row. When ``learning``, the scores turn into their slopes."""
+    if may_overflow:
+        scores -= scores.max(axis=0)
+    flat, picked = scores.reshape(-1), right * scores.shape[1] + np.arange(scores.shape[1])
+    right_scores = _rows(flat, picked)
+    totals = np.exp(scores, out=scores).sum(axis=0)
+    if learning:
+        scores *= -1 / totals
+        flat[picked] += 1
+    return right_scores - np.log(totals)
+
+
+def _follow_forks(table: np.ndarray, sums: list | None, narrow: np.ndarray, passed, ways) -> np.ndarray:
+    """The log probabilities of paths through the forks, a column of ``table`` each, which see ``narrow``.
+
+    With ``sums``, the forks' slopes are added to these, and ``narrow`` turns into its own.
+    """
+    forks, signs = table.take(passed, axis=1, mode="clip"), ways.astype(narrow.dtype)
+    odds = signs * np.einsum("klt,kt->lt", forks, narrow)
+    turns = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
+    if sums:
+        errors = signs * (1 - np.exp(turns))
+        by_type = {kind: errors.astype(kind) for kind in {plane.dtype for plane in sums}}
+        for plane, seen in zip(sums, _paired(narrow.T.copy()), strict=True):
+            np.add.at(plane, passed.ravel(), (by_type[plane.dtype] * seen.copy()).ravel())
+        np.einsum("lt,klt->kt", errors, forks, out=narrow)
+    return np.einsum("lt,lt->t", turns, np.abs(signs))
+
+
+def _rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``table[rows]`` for rows that are known to exist. Checking them would double the time."""
+    return table.take(rows, axis=0, mode="clip")
+
+
+def _distinct(ids: Iterable[np.ndarray], limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among ids below ``limit`` in rising order, and a table that has the place of each of them."""
+    seen, places = np.zeros(limit, bool), np.empty(limit, np.intp)
+    for own in ids:
+        seen[own.ravel()] = True
+    distinct = np.flatnonzero(seen)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places
+
+
+def _paired(table: np.ndarray) -> list[np.ndarray]:
+    """Views of a table's columns, in which two at a time pass as one of complex numbers."""
+    even = table.shape[1] // 2 * 2
+    return [*table[:, :even].view(np.result_type(table, np.complex64)).T, *table[:, even:].T]
+
+
+def _planes(table: np.ndarray) -> list[np.ndarray]:
+    """Zeros for a table's paired columns, each in one piece, since ``np.add.at`` is only fast in one dimension."""
+    return [np.zeros(len(column), column.dtype) for column in _paired(table)]
+
+
+def _from_planes(planes: list[np.ndarray], table: np.ndarray) -> np.ndarray:
+    """``table``, overwritten with its planes."""
+    for column, plane in zip(_paired(table), planes, strict=True):
+        column[:] = plane
+    return table
 
 
 def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -245,11 +336,12 @@ def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     table.view(whole_row).put(rows, values.view(whole_row))
 
 
-def _spellings(words: pa.Array, alphabet: int) -> np.ndarray:
-    """Per word and byte value, the sum of weights that rise along the word and have the norm 1 in each."""
+def _spellings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that occur and, per word and such byte, the sum of weights that rise along the word, of norm 1."""
     letters, offsets = flat_values(words)
-    owners, sizes = owners_of(offsets), np.diff(offsets)
-    shares = np.sqrt(ranges_of(1, sizes) * (2 / (sizes * (sizes + 1))).take(owners), dtype=np.float32)
-    spellings = np.zeros((len(words), alphabet), np.float32)
-    np.add.at(spellings.reshape(-1), owners * alphabet + letters, shares)
-    return spellings
+    letters, sizes = letters.astype(np.intp), np.diff(offsets)
+    shares = np.sqrt(ranges_of(1, sizes) * (2 / (sizes * (sizes + 1))).repeat(sizes), dtype=np.float32)
+    alphabet, places = _distinct([letters], BYTES)
+    spellings = np.zeros((len(words), len(alphabet)), np.float32)
+    np.add.at(spellings.reshape(-1), owners_of(offsets) * len(alphabet) + _rows(places, letters), shares)
+    return alphabet, spellings
