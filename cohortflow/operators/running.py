@@ -22,13 +22,16 @@ def running(
     order: Sequence[str],
     earlier: Aggregates | None = None,
     later: Aggregates | None = None,
+    *,
+    small_chunks: bool = False,
 ) -> DataFrame:
     """Add aggregates over all ``earlier`` or all ``later`` rows of each row's group, the row itself left out.
 
     An aggregate is ``name: (kind, value)`` with kind ``min``, ``max`` or ``sum``; over no rows they give
     null, null and 0. The ``chunk`` column cuts a group into consecutive stretches of ``order``. Rows are only
     sorted within their chunk, and one summary row per chunk carries the rest, so a dominant group is spread
-    over many tasks. ``by`` and ``chunk`` must not be null, and ``df`` is read twice.
+    over many tasks. ``by`` and ``chunk`` must not be null, and ``df`` is read twice. With ``small_chunks``, the
+    summaries may be nearly as many as the rows, and neither are broadcast.
     """
     keys = [*by, chunk]
     totals, carried, results = [], [], {}
@@ -41,4 +44,5 @@ def running(
             totals.append(aggregate(value).alias(name))
             carried.append(aggregate(name).over(other_chunks).alias(name))
             results[name] = combine(F.col(name), aggregate(value).over(own_chunk))
-    return df.join(df.groupBy(*keys).agg(*totals).select(*keys, *carried), keys).withColumns(results)
+    summaries = df.groupBy(*keys).agg(*totals).select(*keys, *carried)
+    return df.join(summaries.hint("merge") if small_chunks else summaries, keys).withColumns(results)

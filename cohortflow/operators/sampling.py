@@ -45,7 +45,7 @@ def with_random_rank(df: DataFrame, key: str, strata: Sequence[str], seed: int |
     stratum = F.struct(F.lit(0).alias("_any"), *map(quote, strata))
     drawn = df.withColumns({"_stratum": stratum, "_draw": draw, "_range": F.shiftright(draw, 64 - RANK_BITS)})
     by = ["_stratum"] if strata else []
-    ranked = running(drawn, by, "_range", ["_draw", quote(key)], earlier={name: ("sum", F.lit(1))})
+    ranked = running(drawn, by, "_range", ["_draw", quote(key)], earlier={name: ("sum", F.lit(1))}, small_chunks=True)
     return ranked.drop("_stratum", "_draw", "_range")
 
 
