@@ -45,6 +45,7 @@ PREFIX_BYTES = 2
 PRIOR_COUNT = 0.01
 # No power of two, or the rows of a layer would all compete for the same cache lines.
 BATCH_TOKENS = 16_000
+SCORED_TOKENS = 600_000
 SHUFFLE_BYTES = 2 << 20
 BLOCK_WEIGHTS = 1 << 17
 
@@ -96,7 +97,7 @@ def train_masked_model(
     draw = F.xxhash64(F.lit(seed), "doc_id", "ids")
     dealt = encoded.where("n_tokens > 0").withColumn("round", F.pmod(draw, F.lit(rounds)))
     dealt = dealt.sortWithinPartitions("round", draw).select("ids", "n_tokens", "round")
-    dealt = stored_table(dealt, "token-ids", partition_by=["round"])
+    dealt = stored_table(dealt, "token-ids", {"parquet.compression.codec.zstd.level": 1}, partition_by=["round"])
     for number, tokens in sorted(dealt.groupBy("round").agg(F.sum("n_tokens")).collect()):
         shares = dealt.where(F.col("round") == number).coalesce(math.ceil(tokens / replica_tokens))
         start = _shared(docs.sparkSession, network, weights)
@@ -122,7 +123,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         vocabulary, network, weights = shared.get()
         ids, offsets, n_tokens = _encode(texts, vocabulary)
         scores = np.zeros(len(ids))
-        for places, neighbours, rare in _windows(network, ids, offsets, np.arange(len(ids))):
+        for places, neighbours, rare in _windows(network, ids, offsets):
             scores[places] = network.log_probabilities(weights, neighbours, ids[places], spelled=rare)
         return {"n_tokens": n_tokens, "pseudo_log_likelihood": np.bincount(owners_of(offsets), scores, len(texts))}
 
@@ -137,7 +138,7 @@ def _split(texts: pa.Array) -> Words:
 def _encode(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """All ids, a rare token being its bytes and ``END``, with each text's offset in them and its number of tokens."""
     words, offsets = _split(texts)
-    ranks = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
+    ranks = _ranks(words, vocabulary)
     rare, sizes = ranks < 0, np.ones(len(ranks), np.int64)
     data, starts = flat_values(words.filter(rare))
     sizes[rare] += np.diff(starts)
@@ -146,6 +147,14 @@ def _encode(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarr
     return ids, offsets_of(sizes)[offsets], np.diff(offsets)
 
 
+def _ranks(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Each word's place in the vocabulary, or -1. The hash table holds the words, which repeat and so are far fewer."""
+    encoded = words.dictionary_encode()
+    found, ranks = pc.index_in(vocabulary, encoded.dictionary), np.full(len(encoded.dictionary), -1, np.int32)
+    ranks[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+    return ranks.take(encoded.indices.to_numpy(), mode="clip")
+
+
 def _count_bytes(rare: pa.RecordBatch, table: np.ndarray) -> None:
     counts, (data, starts) = rare["count"].to_numpy(), flat_values(rare["word"])
     table += np.bincount(data, counts[owners_of(starts)], BYTES)
@@ -153,9 +162,12 @@ def _count_bytes(rare: pa.RecordBatch, table: np.ndarray) -> None:
 
 
 def _windows(
-    network: WindowNetwork, ids: np.ndarray, offsets: np.ndarray, order: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
-    """Batches of the places in ``order``, their neighbours within the document, and the rare tokens these refer to."""
+    network: WindowNetwork, ids: np.ndarray, offsets: np.ndarray, order: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray | slice, np.ndarray, pa.Array]]:
+    """Batches of the places in ``order``, their neighbours within the document, and the rare tokens these refer to.
+
+    Without an order they come as they are written, in batches that are too large to learn from but cheaper to score.
+    """
     is_byte = ids < BYTES
     bounds = np.r_[0, np.flatnonzero(~is_byte | (ids == END)) + 1]
     tokens, sizes = ids.take(bounds[:-1]), np.diff(bounds)
@@ -173,9 +185,12 @@ def _windows(
     for back in range(1, network.prefix + 1):
         later = letters[written >= back]
         neighbours[:, -back][later] = ids.take(later - back)
-    for start in range(0, len(order), BATCH_TOKENS):
-        places = order[start : start + BATCH_TOKENS]
-        yield places, neighbours.take(places, axis=0), rare
+    if order is None:
+        for places in (slice(start, start + SCORED_TOKENS) for start in range(0, len(ids), SCORED_TOKENS)):
+            yield places, neighbours[places], rare
+    else:
+        for places in (order[start : start + BATCH_TOKENS] for start in range(0, len(order), BATCH_TOKENS)):
+            yield places, neighbours.take(places, axis=0, mode="clip"), rare
 
 
 def _train_replica(start: PerWorker, rate: float, seed: int, batches: Batches) -> Batches:

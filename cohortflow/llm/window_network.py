@@ -3,7 +3,8 @@
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import cached_property, reduce
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,8 @@ BYTES = 256
 # Scores of up to this size can be exponentiated and summed in single precision as they are.
 SAFE_SCORE = 80
 PATHS_AT_ONCE = 1 << 16
+# Copying a table's rows for so many ids costs less than picking out the rows that one token uses.
+IDS_PER_TOKEN = 3
 # So many tokens of one class go through all layers together that their numbers stay in the processor's cache.
 TOKENS_AT_ONCE = 1872
 # BLAS multiplies matrices of so few tokens where they lie, about twice as fast as larger ones, which it first repacks.
@@ -36,13 +39,14 @@ class _Layers(NamedTuple):
 
 
 class _Run(NamedTuple):
-    """Tokens of one class: the rows of ``outputs`` they need, each softmax's size and answers, and their paths."""
+    """Tokens of one class: their paths, rows of ``outputs``, each softmax's size and answers, and places in a batch."""
 
     neighbours: np.ndarray
-    rows: np.ndarray
-    choices: list[tuple[int, np.ndarray | int]]
     passed: np.ndarray
     ways: np.ndarray
+    rows: np.ndarray
+    choices: list[tuple[int, np.ndarray | int]]
+    places: np.ndarray
 
 
 class TokenTree(NamedTuple):
@@ -75,11 +79,18 @@ class TokenTree(NamedTuple):
 
         In a group of s tokens, node n has the children 2n and 2n + 1, and the nodes from s on are the tokens.
         """
-        group = _rows(self.group_of, tokens).astype(np.intp)
-        first = _rows(self.groups, group)
-        leaves = (_rows(self.rank, tokens) + _rows(self.groups[1:], group) - 2 * first).astype(np.int32)
-        nodes = leaves >> np.arange(int(leaves.max()).bit_length() - 1, dtype=np.int32)[:, None]
-        return first + (nodes >> 1), (2 * (nodes.astype(np.int8) & 1) - 1) * (nodes > 1)
+        return next(self.paths_of(tokens, _rows(self.group_of, tokens).astype(np.intp), [slice(None)]))
+
+    def paths_of(self, tokens: np.ndarray, groups: np.ndarray, stretches: Iterable[slice]) -> Iterator[tuple]:
+        """The ``paths`` of each of some stretches of tokens, whose groups are known."""
+        first = _rows(self.groups, groups)
+        leaves = _rows(self.rank, tokens) + _rows(self.groups[1:] - 2 * self.groups[:-1], groups)
+        ways = np.zeros(leaves.max() + 1, np.float32)
+        ways[2::2], ways[3::2] = -1, 1
+        levels = np.arange(len(ways).bit_length())[:, None]
+        for own in stretches:
+            nodes = leaves[own] >> levels[: int(leaves[own].max()).bit_length()]
+            yield first[own] + nodes[1:], _rows(ways, nodes[:-1])
 
 
 @dataclass(frozen=True, eq=False)
@@ -140,10 +151,16 @@ class WindowNetwork:
 
         The neighbour ``tokens + 1 + k`` is ``spelled[k]``: the embeddings of all its bytes, weighted by position.
         """
-        result, rows, slopes = self._evaluate(self._layers(weights), neighbours, masked, spelled, gradient is not None)
+        layers = self._layers(weights)
+        if gradient is None and len(masked) * IDS_PER_TOKEN >= self.tokens + len(spelled) * self.embedding:
+            embeddings = np.vstack([layers.embeddings, *_embedded(spelled, layers.embeddings)])
+            whole = layers._replace(embeddings=embeddings, outputs=self._all_outputs(layers))
+            return self._through(whole, None, self._runs(neighbours, masked), len(masked))
+        result, rows, slopes = self._evaluate(layers, neighbours, masked, spelled, gradient is not None)
         if slopes:
             for total, own, slope in zip(self._layers(gradient), rows, slopes, strict=True):
                 total[own] += slope
+            result, *_ = self._evaluate(layers, neighbours, masked, spelled, learning=False)
         return result
 
     def learn(self, weights: np.ndarray, rate: float, batches: Iterable[tuple]) -> np.ndarray:
@@ -159,46 +176,71 @@ class WindowNetwork:
         return weights
 
     def _evaluate(self, layers: _Layers, neighbours, masked, spelled, learning: bool) -> tuple:
-        """The log probabilities and, when ``learning``, the rows of each layer that they used, with their slopes.
+        """The log probabilities or, when ``learning``, the rows of each layer that they use, with their slopes.
 
         Those rows are first copied into small tables, in which each distinct spelled token has a row too.
         """
-        order = np.argsort(self.tree.group_of.take(masked), kind="stable")
-        masked, neighbours = (_rows(ids, order).astype(np.intp) for ids in (masked, neighbours))
-        groups = _rows(self.tree.group_of, masked).astype(np.intp)
-        stretches = list(self._by_class(groups))
-        paths, letters = [self.tree.paths(masked[tokens]) for _, tokens in stretches], layers.embeddings[:BYTES]
-        met, met_at = _distinct([np.arange(len(letters)), neighbours], self.tokens + 1 + len(spelled))
-        passed, passed_at = _distinct([forks for forks, _ in paths], self.tokens)
+        runs, letters = list(self._runs(neighbours, masked)), layers.embeddings[:BYTES]
+        met, met_at = _distinct([run.neighbours for run in runs], self.tokens + 1 + len(spelled), len(letters))
+        # The forks of the frequent classes are nearly all passed, and simply keep their places.
+        bounds = self.tree.groups[self.tree.classes]
+        common = bounds[bounds <= len(masked) // IDS_PER_TOKEN].max()
+        is_rare = [run.passed.size and run.passed[0, 0] >= common for run in runs]
+        passed, passed_at = _distinct([run.passed for run in compress(runs, is_rare)], self.tokens, common)
         listed, rare = np.split(met, [np.searchsorted(met, self.tokens + 1)])
-        alphabet, spellings = _spellings(spelled.take(rare - self.tokens - 1))
-        # As further rows of the outputs, the narrowing and a constant 1 for the forks' biases share their products.
-        narrowing = np.zeros((self.embedding + 1, self.hidden + 1), layers.outputs.dtype)
-        narrowing[:-1, :-1], narrowing[-1, -1] = layers.narrowing, 1
-        own = layers._replace(
-            embeddings=np.vstack([_rows(layers.embeddings, listed), spellings @ letters[alphabet]]),
-            outputs=np.vstack([layers.outputs, narrowing]),
-            forks=_rows(layers.forks, passed),
+        known, words = _rows(layers.embeddings, listed), spelled.take(rare - self.tokens - 1)
+        own = layers._replace(outputs=self._all_outputs(layers), forks=_rows(layers.forks, passed))
+        placed = (
+            _Run(_rows(met_at, run.neighbours), _rows(passed_at, run.passed) if moved else run.passed, *run[2:])
+            for run, moved in zip(runs, is_rare)
         )
-        turned, sums = own._replace(mixing=np.asfortranarray(own.mixing), forks=own.forks.T.copy()), None
-        if learning:
-            sums = _Layers(_planes(own.embeddings), *map(np.zeros_like, own[1:-1]), _planes(own.forks))
-
-        result, may_overflow = np.empty(len(masked)), np.abs(layers.outputs).sum(axis=1).max() > SAFE_SCORE
-        # Leaving the block restores the buffer's size.
-        with np.errstate():
-            np.setbufsize(BUFFERED_NUMBERS)
-            for (kind, tokens), (forks, ways) in zip(stretches, paths):
-                choices = self._choices(kind, groups[tokens], has_forks=len(forks) > 0)
-                run = _Run(_rows(met_at, neighbours[tokens]), *choices, _rows(passed_at, forks), ways)
-                result[order[tokens]] = self._pass(turned, sums, run, may_overflow)
         if not learning:
-            return result, None, None
+            own = own._replace(embeddings=np.vstack([known, *_embedded(words, letters)]))
+            return self._through(own, None, placed, len(masked)), None, None
+        alphabet, spellings = _spellings(words)
+        own = own._replace(embeddings=np.vstack([known, spellings @ letters[alphabet]]))
+        sums = _Layers(_planes(own.embeddings), *map(np.zeros_like, own[1:-1]), _planes(own.forks))
+        self._through(own, sums, placed, len(masked))
         embeddings, forks = _from_planes(sums.embeddings, own.embeddings), _from_planes(sums.forks, own.forks)
         embeddings[alphabet] += (embeddings[len(listed) :].T @ spellings).T
         outputs, narrowing = np.split(sums.outputs, [len(layers.outputs)])
         rows = _Layers(listed, *(np.arange(len(layer)) for layer in layers[1:-1]), passed)
-        return result, rows, _Layers(embeddings[: len(listed)], *sums[1:3], outputs, narrowing[:-1, :-1].copy(), forks)
+        return None, rows, _Layers(embeddings[: len(listed)], *sums[1:3], outputs, narrowing[:-1, :-1].copy(), forks)
+
+    def _all_outputs(self, layers: _Layers) -> np.ndarray:
+        """As further rows of the outputs, the narrowing and a constant 1 for the forks' biases share their products."""
+        narrowing = np.zeros((self.embedding + 1, self.hidden + 1), layers.outputs.dtype)
+        narrowing[:-1, :-1], narrowing[-1, -1] = layers.narrowing, 1
+        return np.vstack([layers.outputs, narrowing])
+
+    def _runs(self, neighbours: np.ndarray, masked: np.ndarray) -> Iterator[_Run]:
+        groups = _rows(self.tree.group_of, masked)
+        order = np.argsort(groups, kind="stable")
+        groups = _rows(groups, order).astype(np.intp)
+        kinds, stretches = zip(*self._by_class(groups))
+        for kind, own, paths in zip(kinds, stretches, self.tree.paths_of(_rows(masked, order), groups, stretches)):
+            rivals, with_forks, without = self._rivals[kind]
+            choices = [(len(self._rivals), kind)]
+            if len(rivals) > 1:
+                first, last = int(groups[own.start]), int(groups[own.stop - 1])
+                choices.append((len(rivals), (first if first == last else groups[own]) - rivals.start))
+            rows = with_forks if len(paths[0]) else without
+            yield _Run(_rows(neighbours, order[own]).astype(np.intp), *paths, rows, choices, order[own])
+
+    def _through(self, layers: _Layers, sums: _Layers | None, runs: Iterable[_Run], tokens: int) -> np.ndarray:
+        """The log probabilities of the ``tokens`` of all runs, unless their slopes are wanted in ``sums``."""
+        turned = layers._replace(mixing=np.asfortranarray(layers.mixing), forks=layers.forks.T.copy())
+        may_overflow = np.abs(layers.outputs[: -self.embedding - 1]).sum(axis=1).max() > SAFE_SCORE
+        result = np.empty(tokens)
+        # Leaving the block restores the buffer's size.
+        with np.errstate():
+            np.setbufsize(BUFFERED_NUMBERS)
+            for run in runs:
+                if sums:
+                    self._add_slopes(turned, layers.mixing, sums, run, may_overflow)
+                else:
+                    result[run.places] = self._score(turned, run, may_overflow)
+        return result
 
     def _by_class(self, groups: np.ndarray) -> Iterator[tuple[int, slice]]:
         """Tokens in group order as short stretches, each with the class that all its tokens have."""
@@ -206,20 +248,18 @@ class WindowNetwork:
             for start in range(first, stop, TOKENS_AT_ONCE):
                 yield kind, slice(start, min(start + TOKENS_AT_ONCE, stop))
 
-    def _choices(self, kind: int, groups: np.ndarray, has_forks: bool) -> tuple[np.ndarray, list]:
-        """For tokens of one class, the ``rows`` and ``choices`` of their run."""
+    @cached_property
+    def _rivals(self) -> list[tuple[range, np.ndarray, np.ndarray]]:
+        """Per class, its groups and the rows of the outputs that its tokens need, with forks and without."""
         firsts = self.tree.classes.tolist()
-        classes, rivals = range(firsts[-1], firsts[-1] + len(firsts) - 1), range(*firsts[kind : kind + 2])
-        rows, choices = [*classes], [(len(classes), kind)]
-        if len(rivals) > 1:
-            rows += rivals
-            choices.append((len(rivals), groups - rivals.start))
-        if has_forks:
-            rows += range(classes.stop, classes.stop + self.embedding + 1)
-        return np.array(rows), choices
-
-    def _pass(self, layers: _Layers, sums: _Layers | None, run: _Run, may_overflow: bool) -> np.ndarray:
-        """The log probabilities of a run's tokens, whose slopes are added to ``sums``."""
+        classes = firsts[-1] + np.arange(len(firsts) - 1)
+        narrowing = classes[-1] + 1 + np.arange(self.embedding + 1)
+        by_class = [range(*ends) for ends in pairwise(firsts)]
+        chosen = [np.r_[classes, rivals] if len(rivals) > 1 else classes for rivals in by_class]
+        return [(rivals, np.r_[rows, narrowing], rows) for rivals, rows in zip(by_class, chosen)]
+
+    def _forward(self, layers: _Layers, run: _Run) -> tuple:
+        """A run's inputs, its rows of the outputs, its hidden layer, its scores and the tiles of its products."""
         inputs = _rows(layers.embeddings, run.neighbours).reshape(len(run.neighbours), -1)
         outputs, tokens = _rows(layers.outputs, run.rows), len(inputs)
         hidden, scores = (np.empty((rows, tokens), inputs.dtype) for rows in (self.hidden + 1, len(outputs)))
@@ -230,28 +270,42 @@ class WindowNetwork:
         np.tanh(np.add(active, layers.offsets[:, None], out=active), out=active)
         for tile in tiles:
             np.matmul(outputs, hidden[:, tile], out=scores[:, tile])
+        return inputs, outputs, hidden, scores, tiles
 
-        result, rest = np.zeros(tokens), scores
+    def _score(self, layers: _Layers, run: _Run, may_overflow: bool) -> np.ndarray:
+        """The log probabilities of a run's tokens."""
+        result, rest = np.zeros(len(run.places)), self._forward(layers, run)[3]
         for rivals, right in run.choices:
-            result += _choose(rest[:rivals], right, may_overflow, learning=sums is not None)
+            result += _log_softmax(_tamed(rest[:rivals], may_overflow), right)
             rest = rest[rivals:]
         if len(run.passed):
-            result += _follow_forks(layers.forks, sums and sums.forks, rest, run.passed, run.ways)
-        if sums:
-            mixing = np.ascontiguousarray(layers.mixing)
-            sums.outputs[run.rows] += sum(scores[:, tile] @ hidden[:, tile].T for tile in tiles)
-            np.subtract(1, np.square(active, out=active), out=active)
-            for tile in tiles:
-                pull = outputs[:, :-1].T @ scores[:, tile]
-                pull *= active[:, tile]
-                sums.offsets[:] += pull @ hidden[-1, tile]
-                sums.mixing[:] += pull @ inputs[tile]
-                # The inputs have served, and make room for their own slopes.
-                np.matmul(pull.T, mixing, out=inputs[tile])
-            for plane, slopes in zip(sums.embeddings, _paired(inputs.reshape(-1, self.embedding)), strict=True):
-                np.add.at(plane, run.neighbours.ravel(), slopes)
+            signs = run.ways.astype(rest.dtype, copy=False)
+            turns = _turns(layers.forks.take(run.passed, axis=1, mode="clip"), rest, signs)
+            result += np.einsum("lt,lt->t", turns, np.abs(signs))
         return result
 
+    def _add_slopes(self, layers: _Layers, mixing: np.ndarray, sums: _Layers, run: _Run, may_overflow: bool) -> None:
+        """Add the slopes of a run's log probabilities to ``sums``. ``mixing`` is that layer, stored by rows."""
+        inputs, outputs, hidden, scores, tiles = self._forward(layers, run)
+        rest, active = scores, hidden[:-1]
+        for rivals, right in run.choices:
+            _softmax_slopes(_tamed(rest[:rivals], may_overflow), right)
+            rest = rest[rivals:]
+        if len(run.passed):
+            _fork_slopes(layers.forks, sums.forks, rest, run.passed, run.ways)
+        slopes = reduce(np.add, [scores[:, tile] @ hidden[:, tile].T for tile in tiles])
+        sums.outputs[run.rows] = np.add(slopes, _rows(sums.outputs, run.rows), out=slopes)
+        np.subtract(1, np.square(active, out=active), out=active)
+        for tile in tiles:
+            pull = outputs[:, :-1].T @ scores[:, tile]
+            pull *= active[:, tile]
+            np.add(sums.offsets, pull @ hidden[-1, tile], out=sums.offsets)
+            np.add(sums.mixing, pull @ inputs[tile], out=sums.mixing)
+            # The inputs have served, and make room for their own slopes.
+            np.matmul(pull.T, mixing, out=inputs[tile])
+        for plane, slopes in zip(sums.embeddings, _paired(inputs.reshape(-1, self.embedding)), strict=True):
+            np.add.at(plane, run.neighbours.ravel(), slopes)
+
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
             (self.tokens + 1, self.embedding),
@@ -267,34 +321,44 @@ class WindowNetwork:
         return _Layers(*map(np.reshape, parts, self._shapes()))
 
 
-def _choose(scores: np.ndarray, right: np.ndarray | int, may_overflow: bool, learning: bool) -> np.ndarray:
-    """The log of each column's softmax at its ``right`` row. When ``learning``, the scores turn into their slopes."""
-    if may_overflow:
-        scores -= scores.max(axis=0)
-    flat, picked = scores.reshape(-1), right * scores.shape[1] + np.arange(scores.shape[1])
-    right_scores = _rows(flat, picked)
-    totals = np.exp(scores, out=scores).sum(axis=0)
-    if learning:
-        scores *= -1 / totals
-        flat[picked] += 1
-    return right_scores - np.log(totals)
+def _tamed(scores: np.ndarray, may_overflow: bool) -> np.ndarray:
+    """The scores, if need be shifted in place so that each column's highest is 0."""
+    return np.subtract(scores, scores.max(axis=0), out=scores) if may_overflow else scores
 
 
-def _follow_forks(table: np.ndarray, sums: list | None, narrow: np.ndarray, passed, ways) -> np.ndarray:
-    """The log probabilities of paths through the forks, a column of ``table`` each, which see ``narrow``.
+def _cells(right: np.ndarray | int, columns: int) -> np.ndarray | slice:
+    """Where each column's ``right`` row lies in a flattened table."""
+    if isinstance(right, int):
+        return slice(right * columns, (right + 1) * columns)
+    return right * columns + np.arange(columns)
 
-    With ``sums``, the forks' slopes are added to these, and ``narrow`` turns into its own.
-    """
-    forks, signs = table.take(passed, axis=1, mode="clip"), ways.astype(narrow.dtype)
+
+def _log_softmax(scores: np.ndarray, right: np.ndarray | int) -> np.ndarray:
+    """The log of each column's softmax at its ``right`` row. The scores are overwritten."""
+    right_scores = scores.reshape(-1)[_cells(right, scores.shape[1])].copy()
+    return right_scores - np.log(np.add.reduce(np.exp(scores, out=scores)))
+
+
+def _softmax_slopes(scores: np.ndarray, right: np.ndarray | int) -> None:
+    """Turn the scores into the slopes of their ``_log_softmax``."""
+    scores *= -1 / np.add.reduce(np.exp(scores, out=scores))
+    scores.reshape(-1)[_cells(right, scores.shape[1])] += 1
+
+
+def _turns(forks: np.ndarray, narrow: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Levels by tokens: the log probability of the way taken at each of the forks, which see ``narrow``."""
     odds = signs * np.einsum("klt,kt->lt", forks, narrow)
-    turns = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
-    if sums:
-        errors = signs * (1 - np.exp(turns))
-        by_type = {kind: errors.astype(kind) for kind in {plane.dtype for plane in sums}}
-        for plane, seen in zip(sums, _paired(narrow.T.copy()), strict=True):
-            np.add.at(plane, passed.ravel(), (by_type[plane.dtype] * seen.copy()).ravel())
-        np.einsum("lt,klt->kt", errors, forks, out=narrow)
-    return np.einsum("lt,lt->t", turns, np.abs(signs))
+    return np.minimum(odds, np.zeros_like(odds)) - np.log(1 + np.exp(-np.abs(odds)))
+
+
+def _fork_slopes(table: np.ndarray, sums: list, narrow: np.ndarray, passed: np.ndarray, ways: np.ndarray) -> None:
+    """Add the slopes of the ``passed`` forks, columns of ``table``, to ``sums``, and turn ``narrow`` into its own."""
+    forks, signs = table.take(passed, axis=1, mode="clip"), ways.astype(narrow.dtype, copy=False)
+    errors = signs * (1 - np.exp(_turns(forks, narrow, signs)))
+    by_type = {kind: errors.astype(kind, copy=False) for kind in {plane.dtype for plane in sums}}
+    for plane, seen in zip(sums, _paired(narrow.T.copy()), strict=True):
+        np.add.at(plane, passed.ravel(), (by_type[plane.dtype] * seen.copy()).ravel())
+    np.einsum("lt,klt->kt", errors, forks, out=narrow)
 
 
 def _rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -302,9 +366,10 @@ def _rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return table.take(rows, axis=0, mode="clip")
 
 
-def _distinct(ids: Iterable[np.ndarray], limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones among ids below ``limit`` in rising order, and a table that has the place of each of them."""
+def _distinct(ids: Iterable[np.ndarray], limit: int, always: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``always`` ids and the distinct others below ``limit`` in rising order, and a table of their places."""
     seen, places = np.zeros(limit, bool), np.empty(limit, np.intp)
+    seen[:always] = True
     for own in ids:
         seen[own.ravel()] = True
     distinct = np.flatnonzero(seen)
@@ -315,7 +380,8 @@ def _distinct(ids: Iterable[np.ndarray], limit: int) -> tuple[np.ndarray, np.nda
 def _paired(table: np.ndarray) -> list[np.ndarray]:
     """Views of a table's columns, in which two at a time pass as one of complex numbers."""
     even = table.shape[1] // 2 * 2
-    return [*table[:, :even].view(np.result_type(table, np.complex64)).T, *table[:, even:].T]
+    pairs = table[:, :even].view(np.complex64 if table.itemsize == 4 else np.complex128)
+    return [pairs[:, pair] for pair in range(even // 2)] + [table[:, last] for last in range(even, table.shape[1])]
 
 
 def _planes(table: np.ndarray) -> list[np.ndarray]:
@@ -336,6 +402,13 @@ def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     table.view(whole_row).put(rows, values.view(whole_row))
 
 
+def _embedded(words: pa.Array, embeddings: np.ndarray) -> Iterator[np.ndarray]:
+    """The embeddings of spelled words, a bounded number at a time."""
+    for start in range(0, len(words), TOKENS_AT_ONCE):
+        alphabet, spellings = _spellings(words[start : start + TOKENS_AT_ONCE])
+        yield spellings @ embeddings[alphabet]
+
+
 def _spellings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes that occur and, per word and such byte, the sum of weights that rise along the word, of norm 1."""
     letters, offsets = flat_values(words)
