@@ -135,8 +135,9 @@ class NeighbourSearch:
             seekers.withColumn("region", 2 * F.col("region") + 1),
         ]
         rest = checkpoint(reduce(DataFrame.unionByName, rest))
-        by_regions = self._by_regions(rest, _count_regions(rest), aim)
-        return self._best_once(by_regions.unionByName(near).drop("rank").unionByName(farther))
+        # The driver plans and describes a query anew after each of its shuffles, so long ones are stored in steps.
+        by_regions = checkpoint(self._by_regions(rest, _count_regions(rest), aim))
+        return checkpoint(self._best_once(by_regions.unionByName(near).drop("rank").unionByName(farther)))
 
     def _by_regions(self, both: DataFrame, parts: list[Row], aim: regions.Aim) -> DataFrame:
         roots = small_table(both.sparkSession, parts, "region long, size long, visitors long, width int")
