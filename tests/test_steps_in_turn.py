@@ -4,8 +4,10 @@ from unittest.mock import Mock
 
 import pytest
 
+from cohortflow import study
 from cohortflow.plans.prediction import jobs
 from cohortflow.plans.preparation import steps
+from cohortflow.sources.tables import read_table
 
 
 @pytest.fixture
@@ -21,3 +23,11 @@ def test_the_cohorts_are_prepared_in_turn(spark, data_dir, unfinished, job):
     with pytest.raises(InterruptedError):
         job(spark, data_dir)
     assert unfinished.call_count == 1
+
+
+def test_delivered_cohorts_are_prepared_in_turn(spark, data_dir, unfinished, monkeypatch):
+    tables = {name: read_table(spark, data_dir, name) for name in study.COHORT_FILES | study.SERIES_FOLDERS}
+    monkeypatch.setattr(jobs, "read_delivery", Mock(return_value=tables))
+    with pytest.raises(InterruptedError):
+        jobs.predict_from_delivery(spark, data_dir)
+    assert unfinished.call_count == 1
