@@ -31,3 +31,9 @@ def test_delivered_cohorts_are_prepared_in_turn(spark, data_dir, unfinished, mon
     with pytest.raises(InterruptedError):
         jobs.predict_from_delivery(spark, data_dir)
     assert unfinished.call_count == 1
+
+
+def test_no_cohort_is_prepared_beside_the_comparison(spark, data_dir, unfinished):
+    with pytest.raises(InterruptedError):
+        jobs.predict_with_saved_model(spark, data_dir)
+    assert unfinished.call_count == 1
