@@ -7,6 +7,8 @@ import pytest
 from cohortflow import study
 from cohortflow.plans.prediction import jobs
 from cohortflow.plans.preparation import steps
+from cohortflow.plans.tuning import candidates, final_selection
+from cohortflow.selection import cross_validation
 from cohortflow.sources.tables import read_table
 
 
@@ -37,3 +39,14 @@ def test_no_cohort_is_prepared_beside_the_comparison(spark, data_dir, unfinished
     with pytest.raises(InterruptedError):
         jobs.predict_with_saved_model(spark, data_dir)
     assert unfinished.call_count == 1
+
+
+def test_the_searches_of_a_selection_are_scored_in_turn(spark, unfinished, monkeypatch):
+    rows = spark.range(1)
+    monkeypatch.setattr(final_selection, "ready_folds", Mock(return_value=(rows, None)))
+    monkeypatch.setattr(cross_validation, "fit_on_folds", Mock())
+    monkeypatch.setattr(cross_validation, "compare_decodings", unfinished)
+    monkeypatch.setattr(cross_validation, "grid_search", unfinished)
+    with pytest.raises(InterruptedError):
+        final_selection.select_model(rows, candidates.BOOSTING_GRID)
+    assert unfinished.call_count == 1
